@@ -12,8 +12,8 @@ from cardmart.rules import MCC_GROUP_CODES, MCC_GROUP_RANGES, OTHER_MCC_GROUP, B
 
 def first_match(rules: Iterable[tuple[str, str]], otherwise: str) -> Column:
     """The label of the first (condition, label) pair whose condition is true."""
-    branches = " ".join(f"WHEN {condition} THEN {_quoted(label)}" for condition, label in rules)
-    return F.expr(f"CASE {branches} ELSE {_quoted(otherwise)} END")
+    branches = " ".join(f"WHEN {condition} THEN {quoted(label)}" for condition, label in rules)
+    return F.expr(f"CASE {branches} ELSE {quoted(otherwise)} END")
 
 
 def band(banding: Banding) -> Column:
@@ -29,5 +29,6 @@ def mcc_group(column: str) -> Column:
     return first_match(singles + ranges, OTHER_MCC_GROUP)
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def quoted(text: str) -> str:
+    """Any text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\$") + "'"

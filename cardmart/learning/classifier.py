@@ -2,40 +2,64 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart.functions.arithmetic import ratio
+from cardmart.sources import files
 
-def fit_classifier(examples: DataFrame, encoder: Transformer, prior_sd: float) -> PipelineModel:
-    """Fit `label` (0 or 1) to the `features` that `encoder` makes; an example stands for `weight` rows.
+# Scores that agree to this many places count as ties, which bounds the rows that the curve is drawn from.
+SCORE_PLACES = 5
 
-    Coefficients are expected to lie within about `prior_sd` of zero. That keeps a rare feature from
-    being trusted on a few examples, and matters less and less as the examples grow.
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """A fitted model: numeric SQL terms and their coefficients.
+
+    In this form a risk team can read it, and Spark scores with it in generated code, without a vector per row.
     """
-    total = examples.agg(F.sum("weight")).first()[0]
-    regression = LogisticRegression(
-        weightCol="weight", regParam=1 / (total * prior_sd**2), standardization=False, maxIter=100, tol=1e-6
-    )
-    return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
 
+    intercept: float
+    coefficients: dict[str, float]
+
+    def probability(self) -> Column:
+        products = "".join(f" + ({weight!r}D) * ({term})" for term, weight in self.coefficients.items())
+        return F.expr(f"1 / (1 + exp(-({self.intercept!r}D{products})))")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        files.write_text(spark, path, json.dumps(asdict(self), indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LogisticModel:
+        return cls(**json.loads(files.read_bytes(spark, path)))
 
-def scored(model: PipelineModel, rows: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
-    """The columns `keep` of the rows, and the probability of the label 1 as `name`."""
-    return model.transform(rows).select(*keep, vector_to_array("probability")[1].alias(name))
+
+def fit_logistic(examples: DataFrame, terms: Sequence[str], prior_sd: float) -> LogisticModel:
+    """Fit `label` (0 or 1) to the terms with MLlib. An example stands for `weight` equal rows.
+
+    Coefficients are expected to lie within about `prior_sd` of zero. That keeps a rare term from being
+    trusted on a few examples, and matters less and less as the examples grow.
+    """
+    features = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
+    total = examples.agg(F.sum("weight")).first()[0]
+    regression = LogisticRegression(weightCol="weight", regParam=1 / (total * prior_sd**2), standardization=False)
+    fitted = regression.fit(examples.select(features.alias("features"), "label", "weight"))
+    return LogisticModel(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())))
 
 
 def area_under_curve(rows: DataFrame, score: str, label: str) -> float | None:
-    """The chance that a true row outscores a false one, ties counting half; None unless both kinds occur."""
-    counts = rows.groupBy(F.expr(f"double({score}) AS score"), F.expr(f"double({label}) AS label")).count().persist()
-    try:
-        if counts.select("label").distinct().count() < 2:
-            return None
-        return BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0).evaluate(counts)
-    finally:
-        counts.unpersist()
+    """The chance that a true row outscores a false one, ties counting half; None unless both kinds occur.
+
+    `score` is a probability, or a whole number with few values.
+    """
+    steps = rows.groupBy(F.expr(f"round({score}, {SCORE_PLACES}) AS step")).agg(
+        F.expr(f"double(count_if({label})) AS hits"), F.expr(f"double(count_if(NOT {label})) AS misses")
+    )
+    beaten = steps.selectExpr("*", "sum(misses) OVER (ORDER BY step) - misses / 2 AS beaten")
+    return beaten.agg(ratio("sum(hits * beaten)", "sum(hits) * sum(misses)")).first()[0]

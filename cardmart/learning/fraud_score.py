@@ -7,12 +7,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.learning.classifier import area_under_curve, fit_classifier, scored
+from cardmart.functions.banding import quoted
+from cardmart.learning.classifier import LogisticModel, area_under_curve, fit_logistic
 from cardmart.model.star import Star
 from cardmart.operators.joins import enrich
 from cardmart.session import run_together, small_table
@@ -24,15 +23,18 @@ HOLDOUT_FROM = date(2017, 1, 1)
 
 # Every feature takes few values, so any number of training rows collapses into a modest number of cells.
 ATTRIBUTES = ("mcc_group", "card_type", "age_band")
-FEATURES = {
+CATEGORIES = {
     "channel": "channel",
     **{name: name for name in ATTRIBUTES},
-    "amount_kind": "CASE WHEN amount < 0 THEN 'refund' WHEN amount >= 0 THEN 'payment' ELSE 'unreadable' END",
-    "amount_doublings": "coalesce(double(floor(log2(1 + abs(amount)))), 0D)",
+    "amount_kind": "CASE WHEN amount < 0 THEN 'refund' WHEN amount >= 0 THEN 'payment' END",
     "time_of_day": "string(hour(transaction_ts) div 3)",
-    "has_error": "error_category IS NOT NULL",
+    "outcome": "if(error_category IS NULL, 'clean', 'error')",
 }
-HASH_SLOTS = 2**14
+MEASURES = {"amount_doublings": "coalesce(floor(log2(1 + abs(amount))), 0)"}
+FEATURES = CATEGORIES | MEASURES
+
+# A category's commonest members each get a coefficient. Rarer ones, which are stray spellings, get none.
+MEMBERS_PER_CATEGORY = 32
 PRIOR_SD = 0.5
 
 
@@ -46,21 +48,27 @@ def fraud_features(star: Star, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     )
 
 
-def fit_fraud_model(features: DataFrame) -> PipelineModel:
+def fit_fraud_model(features: DataFrame) -> LogisticModel:
     """Learn from all training rows, as weighted cells of equal rows."""
     train = features.where("data_split = 'train'")
     cells = train.groupBy(*FEATURES, F.expr("double(is_fraud) AS label")).agg(F.expr("double(count(*)) AS weight"))
     # Half an example of each kind, so that a fit exists even if one kind is missing.
-    prior = small_table(features.sparkSession, [{"label": y, "weight": 0.5} for y in (0, 1)], "label double, weight double")
-    examples = materialize(cells.unionByName(prior, allowMissingColumns=True), "fraud_cells")
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASH_SLOTS)
-    return fit_classifier(examples, hasher, PRIOR_SD)
+    halves = [{"label": label, "weight": 0.5} for label in (0, 1)]
+    prior = small_table(features.sparkSession, halves, "label double, weight double")
+    examples = materialize(cells.unionByName(prior, allowMissingColumns=True).fillna(0, list(MEASURES)), "cells")
+
+    members = examples.unpivot("weight", list(CATEGORIES), "category", "member").where("member IS NOT NULL")
+    place = "row_number() OVER (PARTITION BY category ORDER BY sum(weight) DESC, member) AS place"
+    common = members.groupBy("category", "member").agg(F.expr(place)).where(f"place <= {MEMBERS_PER_CATEGORY}")
+    terms = [f"int({row.category} <=> {quoted(row.member)})" for row in sorted(common.collect())]
+    return fit_logistic(examples, [*terms, *MEASURES], PRIOR_SD)
 
 
-def channel_baseline(rows: DataFrame) -> DataFrame:
+def channel_baseline(features: DataFrame) -> DataFrame:
     """The holdout rows, each with the fraud rate that its channel had in training, as `baseline`."""
-    rates = rows.where("data_split = 'train'").groupBy("channel").agg(F.expr("avg(int(is_fraud)) AS baseline"))
-    holdout = rows.where("data_split = 'holdout'").select("channel", "is_fraud")
+    train = features.where("data_split = 'train'")
+    rates = train.groupBy("channel").agg(F.expr("avg(int(is_fraud)) AS baseline"))
+    holdout = features.where("data_split = 'holdout'").select("channel", "is_fraud")
     return enrich(holdout, {"channel": rates}, match_nulls=True).fillna({"baseline": 0})
 
 
@@ -68,20 +76,21 @@ def fraud_score_unlabelled(spark: SparkSession, data_dir: str, output_dir: str |
     """Fit and save the model, store a score for every fact, and report its quality beside the baseline."""
     output_dir = output_dir or new_folder(spark, "fraud_score_unlabelled")
     features = materialize(fraud_features(Star.open(spark, data_dir)), "fraud_features")
-    model, model_dir = fit_fraud_model(features), f"{output_dir}/fraud_model/{run_stamp()}"
-    table = Table(spark, f"{output_dir}/fraud_scores")
+    table, model_path = Table(spark, f"{output_dir}/fraud_scores"), f"{output_dir}/fraud_model/{run_stamp()}.json"
 
-    def score_all() -> float | None:
-        scores = table.write(scored(model, features, ["transaction_id", "is_fraud", "data_split"], "fraud_score"))
+    def fit_and_score() -> float | None:
+        model = fit_fraud_model(features)
+        model.save(spark, model_path)
+        score = model.probability().alias("fraud_score")
+        scores = table.write(features.select("transaction_id", "is_fraud", "data_split", score))
         return area_under_curve(scores.where("data_split = 'holdout'"), "fraud_score", "is_fraud")
 
-    found = run_together(
+    quality = run_together(
         spark,
         {
-            "saved": lambda: model.save(model_dir),
-            "model": score_all,
-            "baseline": lambda: area_under_curve(channel_baseline(features), "baseline", "is_fraud"),
+            "holdout_auc": fit_and_score,
+            "channel_auc": lambda: area_under_curve(channel_baseline(features), "baseline", "is_fraud"),
         },
     )
-    report(spark, output_dir, "fraud_score", model=model_dir, holdout_auc=found["model"], channel_auc=found["baseline"])
+    report(spark, output_dir, "fraud_score", model=model_path, **quality)
     return table.read()

@@ -9,12 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.learning.classifier import area_under_curve, fit_classifier, scored
+from cardmart.learning.classifier import LogisticModel, area_under_curve, fit_logistic
 from cardmart.model.star import Star
 from cardmart.session import run_together, small_table
 from cardmart.workspace import materialize, new_folder, report, run_stamp
@@ -22,13 +20,13 @@ from cardmart.workspace import materialize, new_folder, report, run_stamp
 TRAINING_CUTOFF = date(2017, 10, 31)
 SCORING_CUTOFF = date(2018, 10, 31)
 
-FEATURES = {
-    "silence": "log1p(recency_days)",
-    "silence_in_years": "recency_days / 365D",
-    "habit": "log1p(txns_last_year)",
-    # A month of silence says little about a rare customer, and much about a daily one.
-    "missed_txns": "log1p(txns_last_year * recency_days / 365D)",
-}
+TERMS = (
+    "log1p(recency_days)",
+    "recency_days / 365D",
+    "log1p(txns_last_year)",
+    # The transactions missed: a month of silence says little about a rare customer, and much about a daily one.
+    "log1p(txns_last_year * recency_days / 365D)",
+)
 PRIOR_SD = 1.0
 
 # One customer long silent who lapsed and one just seen who stayed. Without real examples, the score
@@ -57,16 +55,12 @@ def activity_at(facts: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
-def _with_features(customers: DataFrame) -> DataFrame:
-    return customers.selectExpr("*", *(f"{formula} AS {name}" for name, formula in FEATURES.items()))
-
-
-def fit_lapse_model(customers: DataFrame) -> PipelineModel:
+def fit_lapse_model(customers: DataFrame) -> LogisticModel:
     """Learn from the customers of one cut-off. Those with the same past and outcome form one example."""
-    prior = small_table(customers.sparkSession, PRIOR_EXAMPLES, "txns_last_year bigint, recency_days bigint, lapsed boolean")
+    schema = "txns_last_year bigint, recency_days bigint, lapsed boolean"
+    prior = small_table(customers.sparkSession, PRIOR_EXAMPLES, schema)
     cells = customers.select(*prior.columns).union(prior).groupBy(*prior.columns).count()
-    examples = _with_features(cells).selectExpr(*FEATURES, "double(lapsed) AS label", "double(count) AS weight")
-    return fit_classifier(examples, VectorAssembler(inputCols=list(FEATURES), outputCol="features"), PRIOR_SD)
+    return fit_logistic(cells.selectExpr("*", "double(lapsed) AS label", "double(count) AS weight"), TERMS, PRIOR_SD)
 
 
 def customer_lapse_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,17 +69,17 @@ def customer_lapse_score(spark: SparkSession, data_dir: str, output_dir: str | N
     facts = Star.open(spark, data_dir).transactions
     activity = materialize(activity_at(facts, [TRAINING_CUTOFF, SCORING_CUTOFF]), "activity")
     model = fit_lapse_model(activity.where(F.col("cutoff") == TRAINING_CUTOFF))
-    model_dir = f"{output_dir}/lapse_model/{run_stamp()}"
+    model_path = f"{output_dir}/lapse_model/{run_stamp()}.json"
+    model.save(spark, model_path)
 
     current = activity.where(F.col("cutoff") == SCORING_CUTOFF).drop("cutoff")
-    scores = scored(model, _with_features(current), current.columns, "lapse_score")
-    found = run_together(
+    scores = current.withColumn("lapse_score", model.probability())
+    quality = run_together(
         spark,
         {
-            "saved": lambda: model.save(model_dir),
-            "model": lambda: area_under_curve(scores, "lapse_score", "lapsed"),
-            "baseline": lambda: area_under_curve(current, "recency_days", "lapsed"),
+            "auc": lambda: area_under_curve(scores, "lapse_score", "lapsed"),
+            "recency_auc": lambda: area_under_curve(scores, "recency_days", "lapsed"),
         },
     )
-    report(spark, output_dir, "lapse_score", model=model_dir, auc=found["model"], recency_auc=found["baseline"])
+    report(spark, output_dir, "lapse_score", model=model_path, **quality)
     return scores
