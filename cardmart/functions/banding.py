@@ -30,5 +30,5 @@ def mcc_group(column: str) -> Column:
 
 
 def quoted(text: str) -> str:
-    """Any text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\$") + "'"
+    """Any text as a SQL string literal. The brace is escaped because Spark would substitute `${name}`."""
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'").replace("{", r"\u007b") + "'"
