@@ -20,7 +20,9 @@ def merge_customers(dimension: Table, user_feed: DataFrame) -> DataFrame:
     return upsert(dimension, banded, "client_id")
 
 
-def upsert_dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
+def upsert_dim_customer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Store the dimension, merge the user feed, and return it with each customer's `change_type`."""
     dimension = Warehouse(spark, output_dir).table("model", "dim_customer")
     before = dimension.write(dim_customer(spark, data_dir))

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmart.functions.parsing import means_fraud
-from cardmart.incremental.upserts import in_batches, upsert
-from cardmart.model.fact import FACT_COLUMNS, in_date_order, unlabelled_facts, with_verdicts
-from cardmart.model.staging import stage_fraud_labels, typed_transactions
-from cardmart.model.star import FACT_TABLE, Star
-from cardmart.operators.latest import latest
+from cardmart.incremental.upserts import in_batches, merge, newest_record, upsert
+from cardmart.model.fact import FACT_CODEC, TRANSACTION_COLUMNS, in_date_order, unlabelled_facts, with_verdicts
+from cardmart.model.staging import stage_fraud_labels, stage_transactions, typed_transactions
+from cardmart.model.star import FACT_TABLE
+from cardmart.operators.differences import WEIGHT, net_changes
+from cardmart.operators.key_filters import narrow_to
 from cardmart.plans.warehouse import Warehouse
 from cardmart.quality.keys import require_unique
 from cardmart.quality.labels import label_coverage
-from cardmart.session import run_together
+from cardmart.session import no_rows, run_together
 from cardmart.sources import schemas
 from cardmart.sources.extract import read_raw
 from cardmart.workspace import report
 
 KEY = "transaction_id"
-FACT_SCHEMA = schemas.ddl(FACT_COLUMNS | {"message_id": "bigint"})
 VERDICT_SCHEMA = "transaction_id bigint, is_fraud boolean, message_id bigint"
 
 
@@ -38,9 +40,16 @@ class LiveFact:
     """
 
     def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
         self.facts = warehouse.table("model", FACT_TABLE)
         self.verdicts = warehouse.table("staging", "fraud_labels")
 
+    def load(self, data_dir: str) -> DataFrame:
+        """Replace both tables with those of an extract, and return the fact as stored."""
+        verdicts = self.verdicts.write(stage_fraud_labels(self.spark, data_dir))
+        facts = with_verdicts(unlabelled_facts(stage_transactions(self.spark, data_dir)), verdicts)
+        return self.facts.write(in_date_order(facts), compression=FACT_CODEC)
+
     def merge(
         self, transactions: DataFrame | None = None, labels: DataFrame | None = None, batch_id: int | None = None
     ) -> DataFrame:
@@ -48,20 +57,39 @@ class LiveFact:
 
         Returns the weighted changes of the fact. If a merge is stopped, running it again completes it.
         """
-        named = []
+        if transactions is None:
+            transactions = no_rows(self.spark, schemas.ddl(schemas.TABLES["transaction_feed"]))
+        facts = fact_messages(transactions).selectExpr(*TRANSACTION_COLUMNS, "boolean(NULL) AS is_fraud", "message_id")
+        ids = facts.select(KEY)
         if labels is not None:
-            upsert(self.verdicts, labels.select(KEY, means_fraud("label").alias("is_fraud"), "message_id"), KEY, batch_id)
-            named.append(labels.select(KEY))
-        if transactions is not None:
-            named.append(transactions.selectExpr(f"id AS {KEY}"))
-        ids = named[0] if len(named) == 1 else named[0].union(named[1])
+            verdicts = labels.select(KEY, means_fraud("label").alias("is_fraud"), "message_id")
+            upsert(self.verdicts, verdicts, KEY, batch_id)
+            ids = ids.union(labels.select(KEY))
+
+        judged = narrow_to(self.verdicts.history(StructType.fromDDL(VERDICT_SCHEMA)), ids)
+        messages = facts.selectExpr(KEY, "struct(*) AS sent").unionByName(
+            judged.selectExpr(KEY, "struct(message_id, is_fraud) AS verdict"), allowMissingColumns=True
+        )
+        return merge(self.facts, facts.schema, ids, messages, _newest_fact, batch_id)
+
 
-        old = self.facts.lookup(ids, StructType.fromDDL(FACT_SCHEMA))
-        rows = old.drop("is_fraud")
-        if transactions is not None:
-            rows = latest(rows.unionByName(fact_messages(transactions)), [KEY], "message_id")
-        new = with_verdicts(rows, self.verdicts.lookup(ids, StructType.fromDDL(VERDICT_SCHEMA)))
-        return self.facts.change(old, new.select(*old.columns), [KEY], batch_id)
+def _newest_fact(stored: Column) -> Column:
+    """Aggregate: a transaction's newest version with its newest verdict; null while it has only verdicts."""
+    is_fraud = F.coalesce(F.max("verdict")["is_fraud"], stored["is_fraud"])
+    return newest_record(stored).withField("is_fraud", is_fraud)
+
+
+def state_changes(changes: DataFrame) -> DataFrame:
+    """From the weighted changes of label merges: each fact that ends in another fraud state than it began in.
+
+    `exposure_change` is the amount of a fact that became fraud, and minus that of one that ceased to be.
+    """
+    ends = net_changes(changes.select(KEY, "amount", "is_fraud", WEIGHT))
+    return ends.groupBy(KEY).agg(
+        F.min_by("is_fraud", WEIGHT).alias("old_is_fraud"),
+        F.max_by("is_fraud", WEIGHT).alias("new_is_fraud"),
+        F.expr(f"CAST(coalesce(sum(if(is_fraud, {WEIGHT} * amount, NULL)), 0) AS DECIMAL(12,2)) AS exposure_change"),
+    )
 
 
 def upsert_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
@@ -69,48 +97,38 @@ def upsert_fact(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     `message_id` is that of the winning message, and null for a row that the feed never touched.
     """
-    warehouse = Warehouse(spark, output_dir)
-    live = LiveFact(warehouse)
-    verdicts = live.verdicts.write(stage_fraud_labels(spark, data_dir))
-    live.facts.write(in_date_order(with_verdicts(Star(spark, data_dir).transactions, verdicts)), compression="zstd")
-
+    live = LiveFact(Warehouse(spark, output_dir))
+    live.load(data_dir)
     deliveries = in_batches(read_raw(spark, data_dir, "transaction_feed"), batches)
     for delivery in deliveries:
         live.merge(transactions=delivery)
     if not live.merge(transactions=deliveries[0]).isEmpty():
         raise RuntimeError("Merging the first batch a second time changed the fact")
-    require_unique({FACT_TABLE: (live.facts.read(), KEY)})
-    return live.facts.read()
+    merged = live.facts.read()
+    require_unique({FACT_TABLE: (merged, KEY)})
+    return merged
 
 
 def merge_late_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Store the fact, apply the label feed to it, and return the transactions whose fraud state changed."""
     warehouse = Warehouse(spark, output_dir)
-    live = LiveFact(warehouse)
-    staged = live.verdicts.write(stage_fraud_labels(spark, data_dir))
-    before = live.facts.write(in_date_order(with_verdicts(Star(spark, data_dir).transactions, staged)), compression="zstd")
-    for delivery in in_batches(read_raw(spark, data_dir, "label_feed"), batches):
-        live.merge(labels=delivery)
-
-    after, verdicts = live.facts.read(), live.verdicts.read().where("message_id IS NOT NULL")
-    unmatched = warehouse.table("quarantine", "unmatched_verdicts")
+    live, feed = LiveFact(warehouse), read_raw(spark, data_dir, "label_feed")
+    before = live.load(data_dir)
+    changes = reduce(DataFrame.union, [live.merge(labels=delivery) for delivery in in_batches(feed, batches)])
+
+    verdicts = live.verdicts.read().where("message_id IS NOT NULL")
+    unmatched = verdicts.join(narrow_to(before.select(KEY), feed.select(KEY)), KEY, "left_anti")
     found = run_together(
         spark,
         {
             "before": lambda: label_coverage(before).first().asDict(),
-            "after": lambda: label_coverage(after).first().asDict(),
-            "unmatched_verdicts": lambda: unmatched.write(verdicts.join(before, KEY, "left_anti")).count(),
+            "after": lambda: label_coverage(live.facts.read()).first().asDict(),
+            "unmatched_verdicts": lambda: warehouse.table("quarantine", "unmatched_verdicts").write(unmatched).count(),
         },
     )
     report(spark, warehouse.root, "merge_late_labels", **found)
     if found["before"]["fact_rows"] != found["after"]["fact_rows"]:
         raise RuntimeError(f"Merging labels changed the number of facts: {found}")
 
-    states = (
-        before.selectExpr(KEY, "amount", "is_fraud AS old_is_fraud")
-        .join(verdicts.selectExpr(KEY, "is_fraud AS new_is_fraud", "message_id"), KEY)
-        .where("NOT old_is_fraud <=> new_is_fraud")
-    )
-    direction = "(int(new_is_fraud) - int(old_is_fraud <=> true))"
-    exposure_change = F.expr(f"CAST({direction} * coalesce(amount, 0) AS DECIMAL(12,2)) AS exposure_change")
-    return states.select(KEY, "old_is_fraud", "new_is_fraud", "message_id", exposure_change)
+    decided = state_changes(changes).join(verdicts, KEY)
+    return decided.select(KEY, "old_is_fraud", "new_is_fraud", "message_id", "exposure_change")

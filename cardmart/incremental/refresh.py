@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.dates import year_month
 from cardmart.incremental.live_fact import KEY, fact_messages
-from cardmart.model import analysis
+from cardmart.model import analysis, dimensions
 from cardmart.model.analysis import CUSTOMER_TOTAL_COLUMNS, CUSTOMER_VALUE_COLUMNS, MONTH_TOTAL_COLUMNS
 from cardmart.model.star import FACT_TABLE, Star
-from cardmart.operators.joins import enrich, join_matching_nulls
+from cardmart.operators.joins import join_matching_nulls
+from cardmart.operators.key_filters import narrow_to, without_keys
 from cardmart.operators.latest import latest
 from cardmart.plans.warehouse import Warehouse
 from cardmart.sources.extract import read_raw
@@ -29,10 +30,11 @@ FEED_SNAPSHOT_DATE = date(2019, 11, 30)
 
 def refreshed_customer_value(stored: DataFrame, facts: DataFrame, changed: DataFrame, snapshot: date) -> DataFrame:
     """The customer values of the current `facts`. `changed` holds both versions of every changed fact."""
-    touched = materialize(changed.select("client_id").distinct().withColumn("touched", F.lit(True)), "touched")
-    own_facts = enrich(facts, {"client_id": touched}, match_nulls=True).where("touched")
+    touched = materialize(changed.select("client_id").distinct(), "touched")
+    # The exact match is made on totals, so that a customer with very many facts is a single row in it.
+    resummed = analysis.customer_totals(narrow_to(facts, touched))
     untouched = join_matching_nulls(stored, touched, ["client_id"], "left_anti").select(*CUSTOMER_TOTAL_COLUMNS)
-    totals = untouched.union(analysis.customer_totals(own_facts))
+    totals = untouched.union(join_matching_nulls(resummed, touched, ["client_id"], "left_semi"))
     return analysis.ranked_customers(totals, snapshot).select(*CUSTOMER_VALUE_COLUMNS)
 
 
@@ -74,12 +76,21 @@ def refresh_analysis(warehouse: Warehouse, snapshot: date) -> None:
         months.write(refreshed_monthly_trend(months.read(), facts, changed), batch_id=version)
 
 
+def advance_snapshot(warehouse: Warehouse, snapshot: date) -> None:
+    """Move a stored model to a later snapshot: its calendar, the cards' tenure and both analysis tables."""
+    warehouse.table("model", "dim_date").write(dimensions.date_dimension(warehouse.spark, last=snapshot))
+    cards = warehouse.table("model", "dim_card")
+    cards.write(dimensions.card_dimension(cards.read(), snapshot))
+    refresh_analysis(warehouse, snapshot)
+
+
 def _with_feed(extract: DataFrame, transaction_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The current facts once the feed is laid over the extract, and both versions of those it changes."""
     messages = fact_messages(transaction_feed)
     newest = latest(messages, [KEY], "message_id").drop("message_id")
-    ids = messages.select(KEY).distinct()
-    return extract.join(ids, KEY, "left_anti").union(newest), extract.join(ids, KEY, "left_semi").union(newest)
+    ids = messages.select(KEY)
+    replaced = narrow_to(extract, ids).join(ids.distinct(), KEY, "left_semi")
+    return without_keys(extract, ids).union(newest), replaced.union(newest)
 
 
 def refresh_customer_value(

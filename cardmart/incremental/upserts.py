@@ -1,43 +1,86 @@
-"""The three ways in which a batch changes a stored table. Each skips a `batch_id` that it has applied."""
+"""The ways in which a batch changes a stored table. Each skips a `batch_id` that it has applied."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cardmart.operators.latest import latest
-from cardmart.sources.tables import Table
+from cardmart.functions.arithmetic import count_sum
+from cardmart.operators.differences import WEIGHT, replacements
+from cardmart.operators.key_filters import narrow_to
+from cardmart.sources.tables import VERSION, Table
 
 
-def upsert(table: Table, messages: DataFrame, key: str, batch_id: int | None = None) -> DataFrame:
-    """Store each key's message with the highest `message_id`, unless the table already has a newer one.
+def merge(
+    table: Table,
+    schema: StructType,
+    keys: DataFrame,
+    messages: DataFrame,
+    new_row: Callable[[Column], Column],
+    batch_id: int | None = None,
+) -> DataFrame:
+    """Work out the rows of `keys` anew, store those that differ, and return the weighted changes.
+
+    `new_row` is given a key's stored row as a struct, null if it has none, and returns an aggregate over the
+    key's `messages`: the row to store, or null for none. Without messages it must return the stored row.
+
+    The table is scanned but not shuffled: only the rows of `keys` meet the messages, in a single aggregation.
+    """
+    if table.has_batch(batch_id):
+        return table.last_changes()
+    versions = narrow_to(table.history(schema), keys).select(
+        *keys.columns,
+        F.expr(f"if({WEIGHT} > 0, struct({', '.join(schema.names)}), NULL) AS _stored"),
+        F.expr(f"struct({VERSION}, {WEIGHT}) AS _written"),
+    )
+    stored = F.max_by("_stored", "_written")
+    per_key = messages.unionByName(versions, allowMissingColumns=True).groupBy(*keys.columns)
+    pairs = per_key.agg(stored.alias("old"), new_row(stored).alias("new"))
+    return table.change(replacements(pairs), keys.columns, batch_id)
+
+
+def newest_record(stored: Column) -> Column:
+    """Aggregate: of the stored record and those in the column `sent`, the one with the highest `message_id`.
 
-    Rows that came from an extract have no `message_id` and yield to any message. Returns the weighted changes.
+    A record that came from an extract has no `message_id`, and yields to any message.
     """
-    old = table.lookup(messages.select(key), messages.schema)
-    return table.change(old, latest(old.unionByName(messages), [key], "message_id"), [key], batch_id)
+    sent = F.max_by("sent", "sent.message_id")
+    return F.when(sent.isNull() | (stored["message_id"] >= sent["message_id"]), stored).otherwise(sent)
+
+
+def upsert(table: Table, messages: DataFrame, key: str, batch_id: int | None = None) -> DataFrame:
+    """Store each key's newest message, unless the table has a newer one. Returns the weighted changes."""
+    sent = messages.selectExpr(key, "struct(*) AS sent")
+    return merge(table, messages.schema, messages.select(key), sent, newest_record, batch_id)
 
 
 def tally(table: Table, deltas: DataFrame, key: Sequence[str], batch_id: int | None = None) -> DataFrame:
     """Add `deltas` to a large table of `txn_count` by key; a key that reaches 0 goes. Returns the changes."""
-    old = table.lookup(deltas.select(*key), deltas.schema)
-    return table.change(old, _summed(old.unionByName(deltas), key).where("txn_count > 0"), key, batch_id)
+
+    def new_row(stored: Column) -> Column:
+        count = F.coalesce(stored["txn_count"], F.lit(0)) + count_sum("txn_count")
+        return F.when(count > 0, F.struct(*key, count.alias("txn_count")))
+
+    deltas = deltas.select(*key, "txn_count")
+    return merge(table, deltas.schema, deltas.drop("txn_count"), deltas, new_row, batch_id)
 
 
 def add_to_report(
-    table: Table, deltas: DataFrame, key: Sequence[str], finish: Callable[[DataFrame], DataFrame], batch_id: int
+    table: Table,
+    deltas: DataFrame,
+    key: Sequence[str],
+    batch_id: int,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Add `deltas` to a report that is small enough to rewrite. `finish` derives what does not add up."""
     if table.has_batch(batch_id):
         return
     rows = deltas.unionByName(table.read().select(*deltas.columns)) if table.exists() else deltas
-    table.write(finish(_summed(rows, key)), batch_id=batch_id)
-
-
-def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in key))
+    sums = rows.groupBy(*key).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in key))
+    table.write(finish(sums) if finish else sums, batch_id=batch_id)
 
 
 def in_batches(feed: DataFrame, batches: int) -> list[DataFrame]:

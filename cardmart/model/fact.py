@@ -28,6 +28,9 @@ FACT_COLUMNS = {
 }
 TRANSACTION_COLUMNS = tuple(name for name in FACT_COLUMNS if name != "is_fraud")
 
+# The fact is by far the largest table, so it alone is worth the stronger compression.
+FACT_CODEC = "zstd"
+
 
 def unlabelled_facts(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Staged transactions in the shape of the fact, without `is_fraud`."""

@@ -13,8 +13,19 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Nulls are equal to each other. Adding the weighted rows to any sum over `old` gives the sum over `new`.
     """
-    signed = new.withColumn(WEIGHT, F.lit(1)).unionByName(old.withColumn(WEIGHT, F.lit(-1)))
-    return signed.groupBy(*new.columns).agg(F.sum(WEIGHT).alias(WEIGHT)).where(f"{WEIGHT} != 0")
+    return net_changes(new.withColumn(WEIGHT, F.lit(1)).unionByName(old.withColumn(WEIGHT, F.lit(-1))))
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Weighted rows without those that were gained and lost again."""
+    columns = [name for name in changes.columns if name != WEIGHT]
+    return changes.groupBy(*columns).agg(F.sum(WEIGHT).alias(WEIGHT)).where(f"{WEIGHT} != 0")
+
+
+def replacements(pairs: DataFrame) -> DataFrame:
+    """The `difference` of rows that are already paired as the structs `old` and `new`, either of them null."""
+    sides = f"inline(array(struct(old AS record, -1L AS {WEIGHT}), struct(new AS record, 1L AS {WEIGHT})))"
+    return pairs.where("NOT old <=> new").selectExpr(sides).where("record IS NOT NULL").select("record.*", WEIGHT)
 
 
 def fingerprint(rows: DataFrame) -> list[Column]:

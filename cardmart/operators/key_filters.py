@@ -1,0 +1,58 @@
+"""Finding or leaving out some keys in a table that is far too large to shuffle for them.
+
+`keys` has the key columns alone, under the names and types that they have in the table. Null is a key like
+any other. Keys that are too many to broadcast are summed up in a Bloom filter, which has a bounded size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardmart.operators.joins import fits_broadcast, join_matching_nulls
+
+# The filter is a table of 64-bit words, in one of which each key sets up to four bits. At four keys to a word,
+# about one stranger in 200 passes for a key. Once the words are at their limit more pass, which costs only time.
+KEYS_PER_WORD = 4
+MAX_WORDS = 2**22
+BIT_SHIFTS = (40, 46, 52, 58)
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All the rows that have one of `keys`, and perhaps a few others. `rows` is not shuffled."""
+    if not fits_broadcast(rows):
+        rows = rows.where(_within_range(keys))
+    if fits_broadcast(keys):
+        return join_matching_nulls(rows, F.broadcast(keys), keys.columns, "left_semi")
+    return _sifted(rows, keys).where("_may_match").drop("_may_match")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that have none of `keys`. Only those that may have one are shuffled."""
+    if fits_broadcast(keys):
+        return join_matching_nulls(rows, F.broadcast(keys), keys.columns, "left_anti")
+    sifted = _sifted(rows, keys)
+    cleared = join_matching_nulls(sifted.where("_may_match"), keys.distinct(), keys.columns, "left_anti")
+    return sifted.where("NOT _may_match").union(cleared).drop("_may_match")
+
+
+def _within_range(keys: DataFrame) -> Column:
+    """Whether the first key column is within the range that `keys` span.
+
+    Ids and dates grow with time, so for recent keys Parquet's statistics rule out most of a table unread.
+    """
+    lead = F.col(keys.columns[0])
+    low, high = keys.agg(F.min(lead), F.max(lead)).first()
+    return lead.isNull() | lead.between(F.lit(low), F.lit(high))
+
+
+def _sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add `_may_match`, which is true for every row that has one of `keys` and false for nearly all others."""
+    words = min(keys.count() // KEYS_PER_WORD + 1, MAX_WORDS)
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({digest}, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in BIT_SHIFTS))
+
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
+    return probed.select(*rows.columns, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias("_may_match"))

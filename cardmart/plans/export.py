@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.arithmetic import count_sum, money_sum
 from cardmart.model.dimensions import DIMENSION_KEYS
-from cardmart.model.fact import in_date_order
+from cardmart.model.fact import FACT_CODEC, in_date_order
 from cardmart.model.star import FACT_TABLE, STAR_TABLES, Star
 from cardmart.operators.differences import WEIGHT, difference, fingerprint
 from cardmart.plans.stages import figures_table
@@ -42,7 +42,7 @@ def _export(warehouse: Warehouse, star: Star, name: str) -> Check:
 
     table, written = warehouse.table("export", name), Observation()
     rows = (in_date_order(model) if name == FACT_TABLE else model).observe(written, *fingerprint(model))
-    table.write(rows, compression="zstd" if name == FACT_TABLE else "snappy")
+    table.write(rows, compression=FACT_CODEC if name == FACT_TABLE else "snappy")
 
     # Read as a reporting tool would: plain Parquet, with the types that the files themselves declare.
     exported = spark.read.parquet(table.location())

@@ -1,4 +1,4 @@
-"""Creating a Spark session, and two conveniences for working with one."""
+"""Creating a Spark session, and a few conveniences for working with one."""
 
 from __future__ import annotations
 
@@ -46,3 +46,8 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schem
     """A few rows that are already in hand as a DataFrame. Going through Arrow starts no Python workers."""
     fields = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame. The limit tells the optimizer so, which then drops it from any plan."""
+    return spark.createDataFrame([], schema).limit(0)

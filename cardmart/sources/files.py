@@ -58,12 +58,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def remove_at_exit(spark: SparkSession, scratch_path: str) -> None:
-    """Have a scratch folder that this application has just made removed when the application ends."""
-    system, location = locate(spark, scratch_path)
-    system.deleteOnExit(location)
-
-
 def parquet_codec(spark: SparkSession, path: str) -> str:
     """The compression that a Parquet file's footer records. A file without rows has it only in its name."""
     _, location = locate(spark, path)

@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardmart.operators.differences import WEIGHT, difference
-from cardmart.operators.joins import join_matching_nulls
+from cardmart.operators.differences import WEIGHT
+from cardmart.operators.key_filters import without_keys
 from cardmart.operators.latest import latest
+from cardmart.session import no_rows
 from cardmart.sources import files
 
 COMMIT_FILE = "_commit.json"
+VERSION = "_version"
 VERSION_FOLDER = re.compile(r"v(\d+)")
 
 # Changes are folded into a new full version once they are this many and this large beside the last one.
@@ -47,6 +49,7 @@ class Version:
     schema: dict
     key: list[str] | None = None
     batch_id: int | None = None
+    compression: str = "snappy"
 
 
 class Table:
@@ -59,8 +62,10 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._committed: dict[int, Version] = {}
 
     def exists(self) -> bool:
+        """Whether the table has a complete version."""
         return bool(self._live_versions())
 
     def location(self) -> str:
@@ -96,7 +101,7 @@ class Table:
         number = self._next_number()
         rows.write.option("compression", compression).parquet(self._folder(number))
         schema = StructType([field for field in rows.schema if field.name not in side_columns])
-        self._commit(Version(number, schema.jsonValue(), batch_id=batch_id))
+        self.commit(Version(number, schema.jsonValue(), batch_id=batch_id, compression=compression))
         return self.spark.read.schema(rows.schema).parquet(self._folder(number))
 
     def read(self) -> DataFrame:
@@ -106,45 +111,33 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(self._folder(full.number))
         if not changes:
             return rows
-        key = changes[-1].key
-        changed = self._read_changes(changes, schema)
-        untouched = join_matching_nulls(rows, changed.select(*key), key, "left_anti")
-        return untouched.unionByName(_surviving(changed, key))
+        key, changed = changes[-1].key, self._read_changes(changes, schema)
+        surviving = latest(changed, key, VERSION, WEIGHT).where(f"{WEIGHT} > 0").drop(VERSION, WEIGHT)
+        return without_keys(rows, changed.where(f"{WEIGHT} < 0").select(*key)).unionByName(surviving)
 
-    def lookup(self, keys: DataFrame, schema: StructType) -> DataFrame:
-        """The current rows whose key is among `keys`; none if the table is new. Columns it lacks are null.
+    def history(self, schema: StructType) -> DataFrame:
+        """The last full version and every row gained or lost since, each with its `weight` and `_version`.
 
-        The scan is limited to the range that the first key column spans. Ids and dates grow with time, so
-        for a recent delivery Parquet's statistics rule out most of the table before anything is joined.
+        This is a plain scan. A table that does not exist has no rows, and columns that it lacks are null.
         """
         versions = self._live_versions()
-        if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
-        full, *changes = versions
-        rows = self.spark.read.schema(schema).parquet(self._folder(full.number))
-        if changes:
-            first = rows.selectExpr("*", f"1L AS {WEIGHT}", f"{full.number} AS _version")
-            rows = first.unionByName(self._read_changes(changes, schema))
-        lead = keys.columns[0]
-        low, high = keys.selectExpr(f"min({lead})", f"max({lead})").first()
-        in_range = rows.where(F.col(lead).isNull() | F.col(lead).between(F.lit(low), F.lit(high)))
-        found = join_matching_nulls(in_range, keys.distinct(), keys.columns, "left_semi")
-        return _surviving(found, keys.columns) if changes else found
-
-    def change(self, old: DataFrame, new: DataFrame, key: Sequence[str], batch_id: int | None = None) -> DataFrame:
-        """Put the rows `new` in place of the current rows `old`, writing only what differs.
-
-        Returns the stored difference: lost rows with `weight` -1, gained rows with +1.
-        """
-        if self.has_batch(batch_id):
-            return self.last_changes()
-        if not self.exists():
-            self.write(new, batch_id=batch_id)
-            return self.last_changes()
-        self._compact_if_due()
-        number = self._next_number()
-        difference(old, new).withColumn("_version", F.lit(number)).write.parquet(self._folder(number))
-        self._commit(Version(number, new.schema.jsonValue(), list(key), batch_id))
+        if versions:
+            first = self.spark.read.schema(schema).parquet(self._folder(versions[0].number))
+        else:
+            first = no_rows(self.spark, schema)
+        rows = first.selectExpr("*", f"1L AS {WEIGHT}", f"0 AS {VERSION}")
+        return rows.union(self._read_changes(versions[1:], schema)) if versions[1:] else rows
+
+    def change(self, changes: DataFrame, key: Sequence[str], batch_id: int | None = None) -> DataFrame:
+        """Store lost rows, with `weight` -1, and gained rows, with +1. Returns them as stored."""
+        rows = changes.drop(WEIGHT)
+        if self.exists():
+            self._compact_if_due()
+            number = self._next_number()
+            changes.withColumn(VERSION, F.lit(number)).write.parquet(self._folder(number))
+            self.commit(Version(number, rows.schema.jsonValue(), list(key), batch_id))
+        else:
+            self.write(rows, batch_id=batch_id)
         return self.last_changes()
 
     def last_changes(self) -> DataFrame:
@@ -152,7 +145,7 @@ class Table:
         newest = self.version()
         if newest.key is None:
             return self.read().selectExpr("*", f"1L AS {WEIGHT}")
-        return self._read_changes([newest], StructType.fromJson(newest.schema)).drop("_version")
+        return self._read_changes([newest], StructType.fromJson(newest.schema)).drop(VERSION)
 
     def changes_since(self, number: int | None) -> DataFrame | None:
         """The weighted rows written after that version, or None if the table was rewritten since."""
@@ -162,33 +155,40 @@ class Table:
         later = [version for version in versions if version.number > number]
         if not later:
             return self.last_changes().limit(0)
-        return self._read_changes(later, StructType.fromJson(later[-1].schema)).drop("_version")
+        return self._read_changes(later, StructType.fromJson(later[-1].schema)).drop(VERSION)
+
+    def commit(self, version: Version) -> None:
+        """Make a version whose files are all written visible to readers."""
+        files.write_text(self.spark, f"{self._folder(version.number)}/{COMMIT_FILE}", json.dumps(asdict(version)))
+        self._committed[version.number] = version
 
     def _compact_if_due(self) -> None:
         full, *changes = self._live_versions()
         if len(changes) >= COMPACT_AFTER_CHANGES:
             sizes = [files.size_in_bytes(self.spark, self._folder(v.number)) for v in (full, *changes)]
             if sum(sizes[1:]) >= COMPACT_AFTER_SHARE * sizes[0]:
-                self.write(self.read())
+                self.write(self.read(), compression=full.compression)
 
     def _read_changes(self, changes: Sequence[Version], schema: StructType) -> DataFrame:
-        stored = StructType(list(schema)).add(WEIGHT, "long").add("_version", "integer")
+        stored = StructType(list(schema)).add(WEIGHT, "long").add(VERSION, "integer")
         return self.spark.read.schema(stored).parquet(*(self._folder(v.number) for v in changes))
 
-    def _commit(self, version: Version) -> None:
-        files.write_text(self.spark, f"{self._folder(version.number)}/{COMMIT_FILE}", json.dumps(asdict(version)))
-
     def _live_versions(self) -> list[Version]:
         """The last complete full version, followed by the complete changes to it."""
         versions = []
-        for number in reversed(self._numbers()):
-            commit = f"{self._folder(number)}/{COMMIT_FILE}"
-            if files.exists(self.spark, commit):
-                versions.insert(0, Version(**json.loads(files.read_bytes(self.spark, commit))))
-                if versions[0].key is None:
-                    break
+        for version in filter(None, map(self._version, reversed(self._numbers()))):
+            versions.insert(0, version)
+            if version.key is None:
+                break
         return versions
 
+    def _version(self, number: int) -> Version | None:
+        """That version, if it is complete. A commit never changes, so each is read once."""
+        commit = f"{self._folder(number)}/{COMMIT_FILE}"
+        if number not in self._committed and files.exists(self.spark, commit):
+            self._committed[number] = Version(**json.loads(files.read_bytes(self.spark, commit)))
+        return self._committed.get(number)
+
     def _required_versions(self) -> list[Version]:
         versions = self._live_versions()
         if not versions:
@@ -204,8 +204,3 @@ class Table:
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
-
-
-def _surviving(changed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Of weighted rows, each key's last one, unless that one took the key away."""
-    return latest(changed, key, "_version", WEIGHT).where(f"{WEIGHT} > 0").drop("_version", WEIGHT)

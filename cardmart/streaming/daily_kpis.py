@@ -34,7 +34,7 @@ class DailyChannelKpis(FeedJob):
             "if(amount IS NULL, 0, weight) AS priced_txns",
             "0L AS active_customers",
         ).union(customers.selectExpr(*DAY, "0L", "NULL", "0L", "weight"))
-        add_to_report(table("report", "daily_channel_kpis"), deltas, DAY, _finish, batch_id)
+        add_to_report(table("report", "daily_channel_kpis"), deltas, DAY, batch_id, _finish)
 
     def result(self) -> DataFrame:
         return self.warehouse.table("report", "daily_channel_kpis").read().drop("priced_txns")

@@ -45,7 +45,7 @@ class FeedChecks(FeedJob):
         deltas = first_seen.selectExpr(
             "hour_start", "0L AS deliveries", "weight AS messages", *(f"weight * {n} AS {n}" for n in FINDINGS)
         ).union(delivered.selectExpr("hour_start", "1L", "0L", *("0L" for _ in FINDINGS)))
-        add_to_report(self.warehouse.table("report", "feed_checks"), deltas, ["hour_start"], lambda hours: hours, batch_id)
+        add_to_report(self.warehouse.table("report", "feed_checks"), deltas, ["hour_start"], batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.table("report", "feed_checks").read()

@@ -15,7 +15,7 @@ from cardmart.plans.warehouse import Warehouse
 from cardmart.session import run_together
 from cardmart.sources import schemas
 from cardmart.sources.extract import read_raw
-from cardmart.workspace import new_folder
+from cardmart.workspace import scratch_folder
 
 # A backlog is worked off in batches of at most this many bytes of each feed.
 MAX_BATCH_BYTES = 64 * 2**30
@@ -43,7 +43,9 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as it is stored now."""
 
-    def start(self, landing_dir: str, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES) -> StreamingQuery:
+    def start(
+        self, landing_dir: str, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+    ) -> StreamingQuery:
         """Read the feeds every `interval`, such as '1 minute'. Without one, read what is there and end."""
         streams = [
             self.spark.readStream.schema(schemas.ddl(schemas.TABLES[feed]))
@@ -64,7 +66,7 @@ class FeedJob(ABC):
 
     def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
         """Backfill from archived feeds: land them in several deliveries, stopping and resuming in between."""
-        landing_dir = new_folder(self.spark, "landing")
+        landing_dir = scratch_folder(self.spark, "landing")
         parts = {feed: in_batches(read_raw(self.spark, data_dir, feed), deliveries) for feed in self.feeds}
         for delivery in range(deliveries):
             writers = {feed: own[delivery].write.mode("append") for feed, own in parts.items()}

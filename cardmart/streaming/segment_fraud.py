@@ -39,7 +39,7 @@ class SegmentFraud(FeedJob):
             "if(amount IS NULL, 0, weight) AS priced_txns",
             "if(is_fraud AND amount IS NOT NULL, weight, 0) AS priced_fraud_txns",
         )
-        add_to_report(self.warehouse.table("report", "segment_fraud"), deltas, SEGMENT, _finish, batch_id)
+        add_to_report(self.warehouse.table("report", "segment_fraud"), deltas, SEGMENT, batch_id, _finish)
 
     def result(self) -> DataFrame:
         return self.warehouse.table("report", "segment_fraud").read().drop(*PRICED_COUNTS)

@@ -11,9 +11,9 @@ from cardmart.functions.arithmetic import money_total
 from cardmart.functions.parsing import money
 from cardmart.incremental.upserts import upsert
 from cardmart.operators.bursts import bursts
+from cardmart.operators.differences import difference
 from cardmart.operators.joins import enrich
 from cardmart.streaming.feed_job import FeedJob
-from cardmart.workspace import materialize
 
 GAP_MINUTES = 30
 MIN_BURST_TXNS = 3
@@ -46,7 +46,7 @@ class VelocityBursts(FeedJob):
             return
 
         known = stored.read() if stored.exists() else None
-        spans = materialize(_spans(changes, known), "burst_spans")
+        spans = self.warehouse.table("state", "burst_spans").write(_spans(changes, known))
         earliest = spans.agg(F.min("read_from")).scalar()
         nearby = enrich(transactions.read().where(F.col("at") >= earliest), {"card_id": spans})
         runs = bursts(
@@ -57,10 +57,15 @@ class VelocityBursts(FeedJob):
             sums=["txn_count", "online_txns", "total_value"],
         )
         new = runs.where(f"txn_count >= {MIN_BURST_TXNS} AND {IS_AFFECTED}").select(
-            "card_id", "burst_start", "burst_end", "txn_count", "online_txns", money_total("total_value").alias("total_value")
+            "card_id",
+            "burst_start",
+            "burst_end",
+            "txn_count",
+            "online_txns",
+            money_total("total_value").alias("total_value"),
         )
         old = new.limit(0) if known is None else _affected(known, spans).select(*new.columns)
-        stored.change(old, new, ["card_id", "burst_start"], batch_id)
+        stored.change(difference(old, new), ["card_id", "burst_start"], batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.table("report", "bursts").read()

@@ -33,15 +33,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cardmart/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder in the shared folder. It is removed when the application ends."""
+    path = new_folder(spark, purpose)
+    system, location = files.locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a scratch table that is removed when the application ends.
+    """Compute `rows` once into a table in a scratch folder.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage and has a known size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
