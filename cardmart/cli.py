@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.incremental.customers import merge_customers
 from cardmart.incremental.live_fact import LiveFact
-from cardmart.incremental.refresh import refresh_analysis
+from cardmart.incremental.refresh import advance_snapshot
 from cardmart.jobs import JOBS
 from cardmart.model.star import Star
 from cardmart.plans.build import STAGES, Build
 from cardmart.plans.export import store_export
 from cardmart.plans.inputs import BuildInputs
-from cardmart.plans.warehouse import Warehouse
+from cardmart.plans.warehouse import LAYERS, Warehouse
 from cardmart.reports.measures import ALL_MEASURES, KPIS, measure_table
 from cardmart.session import create_session
 from cardmart.sources import schemas
@@ -35,6 +35,7 @@ STREAMS_WITH_DIMENSIONS = {"segment_fraud": SegmentFraud, "feed_checks": FeedChe
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command is None:
         for name, job in JOBS.items():
@@ -60,13 +61,14 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("warehouse")
     build.add_argument("--format", choices=["raw", "csv", "parquet"], default="raw", help="raw: 3 CSV and 2 JSON")
     build.add_argument("--resume", action="store_true", help="continue the last build")
-    build.add_argument("--strict", action="store_true", help="fail on unreadable text and on any failed check")
+    build.add_argument("--stage", choices=STAGES, help="run only this stage of the last build")
+    build.add_argument("--strict", action="store_true", help="stop at unreadable text; exit with 1 if a check fails")
     build.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks")
     build.add_argument("--expect", action="append", default=[], metavar="TABLE=ROWS", help="a delivered row count")
 
     merge = command("merge", _merge, "Merge feed deliveries into a built model, refresh it and export it.")
     merge.add_argument("warehouse")
-    merge.add_argument("--snapshot", type=date.fromisoformat, required=True, help="the day that recency counts to")
+    merge.add_argument("--snapshot", type=date.fromisoformat, required=True, help="the new last day of the model")
     for feed in ("transaction_feed", "label_feed", "user_feed"):
         merge.add_argument(f"--{feed.replace('_', '-')}", metavar="PARQUET")
 
@@ -91,7 +93,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data", help="extract or, for reports, stored star")
     run.add_argument("--output", help="folder for the tables of a job that stores some")
-    for own in (measure, run):
+
+    sql = command("sql", _sql, "Run a Spark SQL query over the staging, quarantine and model tables.")
+    sql.add_argument("warehouse")
+    sql.add_argument("query")
+
+    for own in (measure, run, sql):
         own.add_argument("--save", help="new folder for the whole result as Parquet; by default it is shown")
 
     tables = command("tables", _tables, "Show where each table is now, and which folders are superseded.")
@@ -108,7 +115,9 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
         inputs = read(spark, options.source, multiline=options.multiline)
     expected = {table: int(rows) for table, rows in (pair.split("=") for pair in options.expect)}
     warehouse = Warehouse(spark, options.warehouse)
-    checks = Build(warehouse, inputs, resume=options.resume, expected=expected, strict=options.strict).run()
+    resume = options.resume or options.stage is not None
+    build = Build(warehouse, inputs, resume=resume, expected=expected, strict=options.strict)
+    checks = {options.stage: build.run_stage(options.stage)} if options.stage else build.run()
     return int(options.strict and not all(check.passed for own in checks.values() for check in own))
 
 
@@ -122,7 +131,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
         merge_customers(warehouse.table("model", "dim_customer"), delivery("user_feed"))
     if options.transaction_feed or options.label_feed:
         LiveFact(warehouse).merge(delivery("transaction_feed"), delivery("label_feed"))
-    refresh_analysis(warehouse, options.snapshot)
+    advance_snapshot(warehouse, options.snapshot)
     store_export(warehouse, warehouse.star())
 
 
@@ -153,11 +162,16 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(job(spark, options.data, **({"output_dir": options.output} if stores_tables else {})), options.save)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    Warehouse(spark, options.warehouse).register_views()
+    _deliver(spark.sql(options.query), options.save)
+
+
 def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
-    for layer, names in STAGES.values():
-        for table in (warehouse.table(layer, name) for name in names):
-            print(f"current     {table.location()}" if table.exists() else f"missing     {table.path}")
+    for layer in LAYERS:
+        for table in warehouse.tables(layer).values():
+            print(f"current     {table.location()}")
             for folder in table.superseded():
                 print(f"superseded  {folder}")
 

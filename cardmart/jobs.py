@@ -6,8 +6,8 @@ from cardmart.incremental import customers, live_fact, refresh
 from cardmart.learning import clusters, fraud_score, lapse_score, linked_cards, relativities
 from cardmart.model import analysis, dimensions, staging, star
 from cardmart.plans import export, recovery, stages
-from cardmart.quality import domains, keys, labels, profiling, reconciliation, unreadable
-from cardmart.reports import controls, estimates, fraud, overview, retention, segments
+from cardmart.quality import domains, keys, labels, plausibility, profiling, reconciliation, unreadable
+from cardmart.reports import controls, estimates, findings, fraud, overview, retention, segments
 from cardmart.sources import csv_lines, json_documents
 from cardmart.streaming import daily_kpis, fact_load, feed_checks, segment_fraud, velocity_bursts
 
@@ -37,10 +37,13 @@ JOBS = {
         stages.build_analysis,
         domains.check_band_distribution,
         domains.check_value_domains,
+        keys.check_unique_keys,
         keys.check_foreign_keys,
         keys.orphan_keys,
         keys.check_card_ownership,
         keys.date_gaps,
+        plausibility.check_card_validity,
+        plausibility.double_charges,
         labels.check_label_fanout,
         labels.check_label_coverage,
         profiling.profile_columns,
@@ -85,6 +88,7 @@ JOBS = {
         segments.value_by_credit_band,
         segments.segment_crosstab,
         segments.refund_netting,
+        findings.segment_leaders,
         customers.upsert_dim_customer,
         live_fact.upsert_fact,
         live_fact.merge_late_labels,

@@ -40,23 +40,28 @@ class Round:
 
 def _scaled(customers: DataFrame) -> DataFrame:
     """Add the coordinates: each axis as a logarithm, with mean 0 and deviation 1, or 0 if it is constant."""
-    logs = [f"log1p(greatest(double({axis}), 0))" for axis in AXES]
-    figures = customers.selectExpr(*(f"array(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in logs))
-    scaled = [f"({x} - {mean!r}D) / {spread!r}D" if spread else "0D" for x, (mean, spread) in zip(logs, figures.first())]
-    return customers.selectExpr("*", *(f"{x} AS {name}" for x, name in zip(scaled, COORDINATES)))
+    logs = [F.log1p(F.greatest(F.col(axis).cast("double"), F.lit(0))) for axis in AXES]
+    figures = customers.agg(*(F.array(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in logs)).first()
+    scaled = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, figures)]
+    return customers.withColumns(dict(zip(COORDINATES, scaled)))
 
 
 def _distances(centres: np.ndarray) -> str:
     """SQL for the array of a point's squared distances to the centres."""
-    squares = (" + ".join(f"pow({x} - ({c!r}D), 2)" for x, c in zip(COORDINATES, centre)) for centre in centres.tolist())
-    return f"array({', '.join(squares)})"
+
+    def distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(COORDINATES, centre))
+
+    return f"array({', '.join(map(distance, centres.tolist()))})"
 
 
 def _nearest(centres: np.ndarray) -> str:
+    """SQL for the index of the centre that is nearest to a point."""
     return f"int(array_position({_distances(centres)}, array_min({_distances(centres)}))) - 1"
 
 
 def _run_round(points: DataFrame, centres: np.ndarray, segment: str, former_segment: str) -> Round:
+    """Average the points of each `segment`, and count those whose `former_segment` was another."""
     assigned = points.selectExpr("*", f"{segment} AS segment", f"{former_segment} AS former")
     groups = assigned.groupBy("segment").agg(
         F.expr("count(*) AS size"),
@@ -89,7 +94,8 @@ def _settle(points: DataFrame, segments: int) -> Round:
     while start.sizes.any():
         centres = _next_centres(points, last)
         current = _run_round(points, centres, _nearest(centres), former)
-        if last is not start and np.array_equal(centres, last.means) and current.moved <= SETTLED_SHARE * last.sizes.sum():
+        follows_means = last is not start and np.array_equal(centres, last.means)
+        if follows_means and current.moved <= SETTLED_SHARE * last.sizes.sum():
             break
         last, former = current, _nearest(centres)
     return last

@@ -50,7 +50,7 @@ def fit_relativities(cells: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS) -
 
 def _fit_in_memory(cells: DataFrame) -> Fit:
     table = cells.toArrow()
-    members = {n: table[n].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy() for n in ATTRIBUTES}
+    members = {name: _member_numbers(table[name]) for name in ATTRIBUTES}
     real = {name: np.bincount(members[name], table["fraud_txns"].to_numpy()) for name in ATTRIBUTES}
     factors = {name: np.ones(len(real[name])) for name in ATTRIBUTES}
     fitted = table["labelled_txns"].to_numpy().astype(float)
@@ -72,23 +72,38 @@ def _fit_in_memory(cells: DataFrame) -> Fit:
     return Fit(cells.sparkSession.createDataFrame(table, cells.schema), rounds, float(misses.max(initial=0)))
 
 
+def _member_numbers(column: pa.ChunkedArray) -> np.ndarray:
+    """Each cell's member as a number from 0. Null is a member too."""
+    return column.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+
 def _fit_on_cluster(cells: DataFrame) -> Fit:
     rounds, settled = 0, False
     while not settled:
-        for name, factor in FACTORS.items():
-            scales = cells.groupBy(name).agg(F.expr(f"coalesce(try_divide(sum(fraud_txns), sum({FITTED})), 0) AS scale"))
-            scaled = enrich(cells, {name: scales}, match_nulls=True).withColumn(factor, F.expr(f"{factor} * scale"))
-            cells = materialize(scaled.drop("scale"), "cells")
+        for attribute in ATTRIBUTES:
+            cells = materialize(_rescaled(cells, attribute), "cells")
         rounds += 1
-        members = cells.withColumn("fitted", F.expr(FITTED)).unpivot(["fraud_txns", "fitted"], list(ATTRIBUTES), "attribute", "member")
-        misses = members.groupBy("attribute", "member").agg(
-            F.expr("abs(sum(fitted) - sum(fraud_txns)) AS miss"),
-            F.expr(f"greatest({ABSOLUTE_TOLERANCE}D, {RELATIVE_TOLERANCE}D * sum(fraud_txns)) AS allowed"),
-        )
-        largest, settled = misses.selectExpr("coalesce(max(miss), 0D)", "count_if(miss > allowed) = 0").first()
+        largest, settled = _misses(cells).selectExpr("coalesce(max(miss), 0D)", "count_if(miss > allowed) = 0").first()
     return Fit(cells, rounds, largest)
 
 
+def _rescaled(cells: DataFrame, attribute: str) -> DataFrame:
+    """Scale the attribute's factors so that the fitted fraud of each of its members equals the real fraud."""
+    scale = F.expr(f"coalesce(try_divide(sum(fraud_txns), sum({FITTED})), 0) AS scale")
+    scaled = enrich(cells, {attribute: cells.groupBy(attribute).agg(scale)}, match_nulls=True)
+    return scaled.withColumn(FACTORS[attribute], F.col(FACTORS[attribute]) * F.col("scale")).drop("scale")
+
+
+def _misses(cells: DataFrame) -> DataFrame:
+    """Per member of each attribute: by how much its fitted fraud misses, and by how much it is allowed to."""
+    fitted = cells.withColumn("fitted", F.expr(FITTED))
+    members = fitted.unpivot(["fraud_txns", "fitted"], list(ATTRIBUTES), "attribute", "member")
+    return members.groupBy("attribute", "member").agg(
+        F.expr("abs(sum(fitted) - sum(fraud_txns)) AS miss"),
+        F.expr(f"greatest({ABSOLUTE_TOLERANCE}D, {RELATIVE_TOLERANCE}D * sum(fraud_txns)) AS allowed"),
+    )
+
+
 def member_factors(cells: DataFrame) -> DataFrame:
     """Each member's factor, and as `relativity` that factor over its attribute's average, by labelled facts."""
     pairs = ", ".join(f"'{name}', {name}, {factor}" for name, factor in FACTORS.items())
@@ -109,4 +124,5 @@ def fraud_risk_relativities(spark: SparkSession, data_dir: str, output_dir: str
     fit = fit_relativities(counts.where("labelled_txns > 0"))
     Table(spark, f"{output_dir}/member_factors").write(member_factors(fit.cells))
     report(spark, output_dir, "relativities", rounds=fit.rounds, largest_difference=fit.largest_difference)
-    return fit.cells.selectExpr(*counts.columns, f"{FITTED} AS fitted_fraud", f"{FITTED} / labelled_txns AS fitted_rate")
+    fitted = fit.cells.selectExpr(*counts.columns, f"{FITTED} AS fitted_fraud")
+    return fitted.selectExpr("*", "fitted_fraud / labelled_txns AS fitted_rate")

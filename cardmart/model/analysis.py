@@ -47,6 +47,13 @@ def customer_totals(facts: DataFrame, **extra: Column) -> DataFrame:
     return totals.withColumn("avg_txn_value", average).select(*CUSTOMER_TOTAL_COLUMNS, *extra)
 
 
+def priced_totals(facts: DataFrame, *by: Column) -> DataFrame:
+    """The `total_value` of each identified customer who has a readable amount, split further by `by`."""
+    identified = facts.where("client_id IS NOT NULL")
+    totals = identified.groupBy("client_id", *by).agg(money_sum("amount").alias("total_value"))
+    return totals.where("total_value IS NOT NULL")
+
+
 def recency_days(snapshot: date = SNAPSHOT_DATE) -> Column:
     """Days from `last_txn_date` to the snapshot, negative if that date is later."""
     return F.expr(f"bigint(datediff(DATE '{snapshot}', last_txn_date)) AS recency_days")
@@ -100,6 +107,7 @@ def with_trend(months: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def monthly_trend_table(facts: DataFrame) -> DataFrame:
+    """One row for each month with a transaction."""
     return with_trend(month_totals(facts))
 
 

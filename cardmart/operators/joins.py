@@ -25,7 +25,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     One pass with a frequent-items sketch per column; an estimate is off by under 0.03% of the rows.
     Columns: column_name, value, approx_rows, total_rows. The given columns must have one type.
     """
-    sketches = ", ".join(f"'{name}', approx_top_k({name}, {int(1 / share)}, {SKETCH_COUNTERS})" for name in columns)
+    sketches = ", ".join(f"'{name}', {_top_items(name, share)}" for name in columns)
     return (
         rows.selectExpr("count(*) AS total_rows", f"map({sketches}) AS sketches")
         .selectExpr("total_rows", "explode(sketches) AS (column_name, items)")
@@ -48,12 +48,12 @@ def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], *, match_nulls: bo
     are frequent in `rows` are salted, so that no task receives all the rows of a hot key.
     """
     large = [key for key, table in lookups.items() if not fits_broadcast(table)]
-    hot = {key: _hot_keys(rows, key) for key in large}
+    hot = _hot_keys(rows, large) if large else {}
     for key, table in lookups.items():
         on = [key]
         if key not in large:
             table = F.broadcast(table)
-        elif hot[key] is not None:
+        elif key in hot:
             rows, table = _salted(rows, table, hot[key])
             on.append("_salt")
         rows = join_matching_nulls(rows, table, on) if match_nulls else rows.join(table, on, "left")
@@ -61,12 +61,20 @@ def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], *, match_nulls: bo
     return rows
 
 
-def _hot_keys(rows: DataFrame, key: str) -> Column | None:
-    """A condition that is true for the frequent keys, or None if there are none."""
-    values = [row.value for row in frequent_values(rows, [key], HOT_SHARE).collect()]
-    if not values:
-        return None
-    return F.col(key).isNull() | F.col(key).isin([value for value in values if value is not None])
+def _top_items(column: str, share: float) -> str:
+    """SQL for an aggregate: enough of the most frequent values, with their counts, to hold all with that share."""
+    return f"approx_top_k({column}, {int(1 / share)}, {SKETCH_COUNTERS})"
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """For each key column that has frequent values, a condition that is true for them. One pass finds all."""
+    total, *sketches = rows.selectExpr("count(*)", *(_top_items(key, HOT_SHARE) for key in keys)).first()
+    conditions = {}
+    for key, items in zip(keys, sketches):
+        hot = [value for value, count in items if count >= HOT_SHARE * total]
+        if hot:
+            conditions[key] = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    return conditions
 
 
 def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:

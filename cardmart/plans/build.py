@@ -1,14 +1,17 @@
 """Running the five stages in order, and taking up a build that was stopped.
 
-Every build has a journal, `builds/<number>/`, in which a stage is recorded once all its tables are stored.
-A new build starts an empty journal, so the tables of an earlier one are never mistaken for its own.
+The warehouse has a journal, with a numbered entry for each start of a build and for each stage whose tables
+are all stored. The last entry says how far the model is up to date. So the tables of an earlier build are
+never mistaken for those of a new one, and running a stage again makes all later stages due again.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import asdict
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,7 @@ from cardmart.plans.inputs import BuildInputs
 from cardmart.plans.warehouse import Check, Warehouse
 from cardmart.quality.keys import dimensions_by_key
 from cardmart.sources import files
+from cardmart.sources.tables import Table
 from cardmart.workspace import run_stamp
 
 # The stages in the order in which they depend on each other, each with its layer and its tables.
@@ -29,6 +33,10 @@ STAGES = {
     "analysis": ("model", ANALYSIS_TABLES),
     "export": ("export", STAR_TABLES),
 }
+STAGE_ORDER = tuple(STAGES)
+
+JOURNAL_ENTRY = re.compile(r"(\d+)-(\w+)\.json")
+STARTED = "started"
 
 
 class MissingPrerequisite(RuntimeError):
@@ -48,40 +56,34 @@ class Build:
         strict: bool = False,
     ):
         """Start a new build, or with `resume` continue the warehouse's last one if it has any."""
-        self.warehouse, self.inputs, self.expected, self.strict = warehouse, inputs, expected, strict
-        spark, builds = warehouse.spark, warehouse.layer("builds")
-        last = max((int(name) for name in files.list_names(spark, builds) if name.isdigit()), default=0)
-        continues = resume and last > 0
-        self.journal = f"{builds}/{last if continues else last + 1:06d}"
-        if not continues:
-            files.write_text(spark, f"{self.journal}/started.json", json.dumps({"at": run_stamp()}))
+        self.warehouse = warehouse
+        self.inputs = inputs
+        self.expected = expected
+        self.strict = strict
+        if not resume:
+            self._record(STARTED)
 
     def run(self) -> dict[str, list[Check]]:
         """Run the stages that this build has not finished, and return their checks."""
-        unfinished = [stage for stage in STAGES if not self.is_finished(stage)]
-        remaining = list(STAGES)[list(STAGES).index(unfinished[0]) :] if unfinished else []
-        return {stage: self.run_stage(stage) for stage in remaining}
-
-    def is_finished(self, stage: str) -> bool:
-        """Whether the stage is in this build's journal, and its tables are still there."""
-        layer, tables = STAGES[stage]
-        recorded = files.list_names(self.warehouse.spark, f"{self.journal}/{stage}")
-        return any(name.endswith(".json") for name in recorded) and all(
-            self.warehouse.table(layer, name).exists() for name in tables
-        )
+        return {stage: self._run_and_record(stage) for stage in STAGE_ORDER[len(self.finished_stages()) :]}
 
     def run_stage(self, stage: str) -> list[Check]:
-        """Run one stage and record it. All earlier stages must have finished in this build."""
-        missing = [earlier for earlier in list(STAGES)[: list(STAGES).index(stage)] if not self.is_finished(earlier)]
+        """Run one stage and return its checks. All earlier stages must have finished in this build."""
+        missing = STAGE_ORDER[len(self.finished_stages()) : STAGE_ORDER.index(stage)]
         if missing:
             raise MissingPrerequisite(f"The {stage} stage needs these stages first: {', '.join(missing)}")
+        return self._run_and_record(stage)
+
+    def finished_stages(self) -> list[str]:
+        """The stages up to the one that was recorded last, as far as their tables are still there."""
+        _, last = self._last_entry()
+        recorded = STAGE_ORDER[: STAGE_ORDER.index(last) + 1] if last in STAGES else ()
+        return list(takewhile(lambda stage: all(table.exists() for table in self._tables(stage)), recorded))
+
+    def _run_and_record(self, stage: str) -> list[Check]:
         checks = self._store(stage)
-        layer, tables = STAGES[stage]
-        record = {
-            "tables": {name: self.warehouse.table(layer, name).location() for name in tables},
-            "checks": [asdict(check) for check in checks],
-        }
-        files.write_text(self.warehouse.spark, f"{self.journal}/{stage}/{run_stamp()}.json", json.dumps(record, default=str))
+        locations = [table.location() for table in self._tables(stage)]
+        self._record(stage, tables=locations, checks=[asdict(check) for check in checks])
         return checks
 
     def _store(self, stage: str) -> list[Check]:
@@ -103,6 +105,20 @@ class Build:
             case _:
                 return export.store_export(warehouse, warehouse.star())
 
+    def _tables(self, stage: str) -> list[Table]:
+        layer, names = STAGES[stage]
+        return [self.warehouse.table(layer, name) for name in names]
+
+    def _last_entry(self) -> tuple[int, str]:
+        names = files.list_names(self.warehouse.spark, self.warehouse.layer("journal"))
+        entries = filter(None, map(JOURNAL_ENTRY.fullmatch, names))
+        return max(((int(entry[1]), entry[2]) for entry in entries), default=(0, STARTED))
+
+    def _record(self, event: str, **details: object) -> None:
+        number, _ = self._last_entry()
+        path = f"{self.warehouse.layer('journal')}/{number + 1:06d}-{event}.json"
+        files.write_text(self.warehouse.spark, path, json.dumps({"at": run_stamp(), **details}, default=str))
+
 
 def rebuild_from_files(spark: SparkSession, raw_dir: str, output_dir: str, *, multiline: bool = False) -> DataFrame:
     """Rebuild and export the whole model from the five raw files, and return the totals of the export."""

@@ -16,14 +16,11 @@ from cardmart.plans.stages import figures_table
 from cardmart.plans.warehouse import Check, Warehouse
 from cardmart.quality.keys import require_unique
 from cardmart.reports.measures import FRAUD_KPIS, VALUE_KPIS
-from cardmart.reports.overview import side_by_side
+from cardmart.reports.overview import REPORT_SLICERS, side_by_side
 from cardmart.rules import SENSITIVE_COLUMNS
 from cardmart.session import run_together
 from cardmart.sources import files
 
-# The slicers of the overview page and the fraud-risk page.
-REPORT_SLICERS = ("age_band", "income_band", "credit_band", "mcc_group", "channel", "card_type", "card_brand")
-
 # The column in which each table carries the portfolio's value.
 VALUE_COLUMNS = {FACT_TABLE: "amount", "customer_value": "total_value", "monthly_trend": "monthly_value"}
 

@@ -106,14 +106,19 @@ def store_dimensions(warehouse: Warehouse, users: DataFrame, cards: DataFrame, c
 
 
 def _store_dimension(warehouse: Warehouse, name: str, rows: DataFrame, count_source: Callable[[], int]) -> Check:
-    stored = warehouse.table("model", name).write(rows)
+    stored, attribute = warehouse.table("model", name).write(rows), CHECKED_ATTRIBUTES[name]
     counts = stored.agg(F.count("*").alias("row_count"), F.count_distinct(DIMENSION_KEYS[name]).alias("distinct_keys"))
-    figures = {**counts.first().asDict(), "expected": count_source()}
-    passed = len(set(figures.values())) == 1
-    attribute = CHECKED_ATTRIBUTES[name]
-    members = stored.where(F.col(attribute).isNotNull()).groupBy(attribute).count()
-    figures["top_member"], figures["top_member_rows"] = members.orderBy(F.desc("count"), attribute).first() or (None, None)
-    return Check("row_count", name, passed, figures)
+    members = stored.dropna(subset=attribute).groupBy(attribute).count().orderBy(F.desc("count"), attribute)
+    found = run_together(warehouse.spark, {"counts": counts.first, "expected": count_source, "top": members.first})
+
+    sizes = {**found["counts"].asDict(), "expected": found["expected"]}
+    member, member_rows = found["top"] or (None, None)
+    figures = {**sizes, "top_member": member, "top_member_rows": member_rows}
+    return Check("row_count", name, len(set(sizes.values())) == 1, figures)
+
+
+def _count_check(name: str, table: str, row_count: int, expected: int) -> Check:
+    return Check(name, table, row_count == expected, {"row_count": row_count, "expected": expected})
 
 
 def store_fact(
@@ -131,9 +136,8 @@ def store_fact(
         },
     )
     coverage, keys = found["coverage"].asDict(), found["keys"].asDict()
-    counts = {"row_count": coverage["fact_rows"], "expected": found["source_rows"]}
     checks = [
-        Check("fan_out", FACT_TABLE, counts["row_count"] == counts["expected"], counts),
+        _count_check("fan_out", FACT_TABLE, coverage["fact_rows"], found["source_rows"]),
         Check("label_coverage", FACT_TABLE, coverage["labelled"] > 0, coverage),
         Check("foreign_keys", FACT_TABLE, keys.pop("passed"), keys),
     ]
@@ -170,10 +174,10 @@ def store_analysis(warehouse: Warehouse) -> list[Check]:
     )
     summary = found["customers"] | found["months"]
     checks = [
-        Check("row_count", table, summary[unit] == found[f"fact_{unit}"], {"row_count": summary[unit], "expected": found[f"fact_{unit}"]})
-        for table, unit in (("customer_value", "customers"), ("monthly_trend", "months"))
+        _count_check("row_count", "customer_value", summary["customers"], found["fact_customers"]),
+        _count_check("row_count", "monthly_trend", summary["months"], found["fact_months"]),
+        Check("totals", "analysis", summary["customer_total"] == summary["final_running_value"], summary),
     ]
-    checks.append(Check("totals", "analysis", summary["customer_total"] == summary["final_running_value"], summary))
     return warehouse.report("analysis", checks)
 
 

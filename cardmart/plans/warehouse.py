@@ -9,9 +9,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import SparkSession
 
 from cardmart.model.star import StoredStar
+from cardmart.sources import files
 from cardmart.sources.tables import Table
 from cardmart.workspace import new_folder, report
 
+# The layers that hold tables. `state` is what streaming jobs remember between batches.
+LAYERS = ("staging", "quarantine", "model", "export", "report", "state")
+
 log = logging.getLogger("cardmart")
 
 
@@ -26,21 +30,35 @@ class Check:
 
 
 class Warehouse:
-    """A folder with the layers `staging`, `quarantine`, `model` and `export`, each made on first write."""
+    """A folder of layers, each of which is made on its first write. Without `root` it is a new one."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or new_folder(spark, "warehouse")
 
     def layer(self, layer: str) -> str:
+        """The folder of a layer."""
         return f"{self.root}/{layer}"
 
     def table(self, layer: str, name: str) -> Table:
+        """A table of a layer, whether it has been written yet or not."""
         return Table(self.spark, f"{self.layer(layer)}/{name}")
 
+    def tables(self, layer: str) -> dict[str, Table]:
+        """The complete tables of a layer, by name."""
+        found = {name: self.table(layer, name) for name in files.list_names(self.spark, self.layer(layer))}
+        return {name: table for name, table in found.items() if table.exists()}
+
     def star(self, layer: str = "model") -> StoredStar:
+        """The star in the model or the export layer."""
         return StoredStar(self.spark, self.layer(layer))
 
+    def register_views(self) -> None:
+        """Let Spark SQL see the staging, quarantine and model tables, as they are now, under their own names."""
+        for layer in ("staging", "quarantine", "model"):
+            for name, table in self.tables(layer).items():
+                table.read().createOrReplaceTempView(name)
+
     def report(self, stage: str, checks: Sequence[Check]) -> list[Check]:
         """Keep a stage's checks as a report, warn of those that failed, and return them."""
         report(self.spark, self.root, stage, checks=[asdict(check) for check in checks])

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.arithmetic import count_sum, money_sum
-from cardmart.functions.dates import in_calendar
 from cardmart.model.dimensions import DIMENSION_KEYS
-from cardmart.model.star import Star
+from cardmart.model.star import FACT_TABLE, Star
 from cardmart.operators.joins import enrich
 
 BAD_KEY_COUNTS = {
@@ -36,10 +35,12 @@ def require_unique(tables: Mapping[str, tuple[DataFrame, str]]) -> None:
 
 
 def dimensions_by_key(star: Star) -> dict[str, DataFrame]:
+    """The four dimensions, each under the name of its key."""
     return {key: star.table(name) for name, key in DIMENSION_KEYS.items()}
 
 
 def _as_number(key: str) -> str:
+    """SQL for a key as a bigint, so that all keys fit one column."""
     return "bigint(unix_date(date_key))" if key == "date_key" else key
 
 
@@ -78,6 +79,25 @@ def foreign_key_summary(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -
     return summary.selectExpr("*", f"{' + '.join(BAD_KEY_COUNTS.values())} = 0 AS passed")
 
 
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the grain of the fact and of each dimension: one row per key, and no row without a key."""
+    star = Star.open(spark, data_dir)
+    tables = {FACT_TABLE: (star.transactions, "transaction_id")}
+    tables |= {name: (star.table(name), key) for name, key in DIMENSION_KEYS.items()}
+    counts = [
+        rows.selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            f"count(DISTINCT {key}) AS distinct_keys",
+            f"count_if({key} IS NULL) AS null_keys",
+        )
+        for name, (rows, key) in tables.items()
+    ]
+    return reduce(DataFrame.union, counts).selectExpr(
+        "*", "row_count - distinct_keys - null_keys AS surplus_rows", "row_count = distinct_keys AS passed"
+    )
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the facts whose customer, card, merchant category or date is missing from its dimension."""
     star = Star.open(spark, data_dir)
@@ -130,10 +150,8 @@ def check_card_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of calendar days on which no transaction was recorded."""
     star = Star.open(spark, data_dir)
-    # Both the broadcast and the window hold at most one row per calendar day.
-    busy = star.transactions.select("date_key").where(in_calendar("date_key")).distinct()
-    empty = star.dim_date.join(F.broadcast(busy), "date_key", "left_anti")
-    # Consecutive days keep the same distance to their row number.
+    empty = star.dim_date.join(star.transactions.select("date_key").distinct(), "date_key", "left_anti")
+    # Consecutive days keep the same distance to their row number. The window sees calendar days only.
     stretches = empty.selectExpr("date_key", "date_sub(date_key, row_number() OVER (ORDER BY date_key)) AS stretch")
     gaps = stretches.groupBy("stretch").agg(
         F.expr("min(date_key) AS gap_start"), F.expr("max(date_key) AS gap_end"), F.expr("count(*) AS gap_days")

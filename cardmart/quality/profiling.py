@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.arithmetic import count_sum, ratio
 from cardmart.operators.joins import frequent_values
+from cardmart.operators.ranking import rank_rows
 from cardmart.quality.domains import per_column
 from cardmart.rules import SENSITIVE_COLUMNS
 from cardmart.sources.extract import read_raw, read_raw_tables
@@ -108,15 +109,16 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank every value of the categorical raw columns. Comma-joined errors stay one value."""
     counts = _value_counts(read_raw_tables(spark, data_dir, *CATEGORICAL_COLUMNS), CATEGORICAL_COLUMNS)
-    column = "PARTITION BY table_name, column_name"
-    return counts.select(
+    # A damaged column can have as many values as rows, so they are not ranked in one window.
+    order = [F.desc("row_count"), F.asc_nulls_last("value")]
+    return rank_rows(counts, order, within=["table_name", "column_name"], totals=["row_count"]).select(
         "table_name",
         "column_name",
         F.expr("value AS raw_value"),
         "row_count",
-        ratio("row_count", f"sum(row_count) OVER ({column})").alias("share"),
+        ratio("row_count", "row_count_overall").alias("share"),
         F.expr("coalesce(contains(value, ','), false) AS multi_valued"),
-        F.expr(f"bigint(row_number() OVER ({column} ORDER BY row_count DESC, value NULLS LAST)) AS frequency_rank"),
+        F.expr("position AS frequency_rank"),
     )
 
 

@@ -39,7 +39,8 @@ def reconcile(star: Star) -> DataFrame:
         .union(_as_metrics(from_customers, "model_value"))
     )
     measures = measure_table(star, ["fraud_rate", "top_decile_share", "total_value", "txn_count", "active_customers"])
-    report = _as_metrics(measures.selectExpr(*(f"{sql} AS {name}" for name, (sql, _) in METRICS.items())), "report_value")
+    formulas = [f"{formula} AS {name}" for name, (formula, _) in METRICS.items()]
+    report = _as_metrics(measures.selectExpr(*formulas), "report_value")
     allowed = " ".join(f"WHEN '{name}' THEN {tolerance}D" for name, (_, tolerance) in METRICS.items())
     close = f"abs(model_value - report_value) <= CASE metric {allowed} END"
     return model.join(report, "metric").selectExpr("*", f"coalesce({close}, model_value <=> report_value) AS agrees")

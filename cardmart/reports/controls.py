@@ -13,6 +13,7 @@ from cardmart.model.star import Star
 from cardmart.operators.joins import join_matching_nulls
 from cardmart.reports.measures import FRAUD_KPIS, measure_table
 from cardmart.rules import ONLINE_CHANNEL
+from cardmart.workspace import materialize
 
 STEP_UP_THRESHOLDS = (0, 50, 100, 250)
 HOURLY_LIMITS = (1, 2, 3)
@@ -27,6 +28,7 @@ def _with_decile(star: Star, per_customer: DataFrame) -> DataFrame:
 
 
 def _each_of(values: Sequence[int], name: str) -> str:
+    """SQL that repeats a row once for each value, in the column `name`."""
     return f"explode(array({', '.join(f'{value}L' for value in values)})) AS {name}"
 
 
@@ -35,12 +37,15 @@ def online_step_up_sizing(
 ) -> DataFrame:
     """What challenging online payments above each threshold would touch, by customer decile."""
     star = Star.open(spark, data_dir)
-    facts = star.fact_transactions
+    # `highest` is the highest threshold that challenges a fact. Fraud that none challenges is kept as well,
+    # so that the same pass over the facts yields the portfolio's exposure.
     exceeded = " ".join(f"WHEN amount > {value} THEN {value}" for value in sorted(thresholds, reverse=True))
-    challenged = facts.where(f"channel = '{ONLINE_CHANNEL}' AND amount > {min(thresholds)}")
-    cells = challenged.groupBy("client_id", "is_fraud", F.expr(f"CASE {exceeded} END AS highest")).agg(
+    highest = F.expr(f"if(channel = '{ONLINE_CHANNEL}', CASE {exceeded} END, NULL)")
+    facts = star.fact_transactions.withColumn("highest", highest).where("highest IS NOT NULL OR is_fraud")
+    cells = facts.groupBy("client_id", "is_fraud", "highest").agg(
         F.expr("count(*) AS txns"), F.expr("sum(amount) AS value")
     )
+    cells = materialize(cells, "challenges")
     sizing = (
         _with_decile(star, cells)
         .selectExpr("*", _each_of(thresholds, "threshold"))
@@ -54,7 +59,7 @@ def online_step_up_sizing(
             money_sum("if(is_fraud IS NULL, value, NULL)", or_zero=True).alias("unlabelled_value"),
         )
     )
-    exposure = facts.where("is_fraud").agg(F.sum("amount")).scalar()
+    exposure = cells.where("is_fraud").agg(F.sum("value")).scalar()
     shares = sizing.withColumn("exposure", exposure).withColumn("exposure_share", ratio("fraud_value", "exposure"))
     return shares.drop("exposure")
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.arithmetic import money_sum
 from cardmart.functions.dates import year_month
-from cardmart.model.analysis import DECILES
+from cardmart.model.analysis import DECILES, priced_totals
 from cardmart.model.star import Star
 from cardmart.sources.tables import Table
 from cardmart.workspace import materialize, new_folder
@@ -53,8 +52,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str, output_dir: str
 
 def approx_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value deciles from nine estimated cut points, without sorting the customers. Equal totals tie."""
-    priced = Star.open(spark, data_dir).transactions.where("client_id IS NOT NULL AND amount IS NOT NULL")
-    totals = materialize(priced.groupBy("client_id").agg(money_sum("amount").alias("total_value")), "totals")
+    totals = materialize(priced_totals(Star.open(spark, data_dir).transactions), "totals")
     # Negated, the best customers come first and each quantile is the last member of its decile.
     key = -F.col("total_value").cast("double")
     fractions = [decile / DECILES for decile in range(1, DECILES)]

@@ -2,8 +2,7 @@
 
     measure_table(star, ["total_value", "fraud_rate"], by=["age_band"], where={"channel": "Online"})
 
-A slicer maps a fact column or dimension attribute to a value, a list of values, None for the blank member,
-or a function from the column to a condition. Filters travel as the relationships of the model allow:
+`cardmart.reports.filter_context` describes the slicers. They travel as the relationships of the model allow:
 
 * Dimensions filter facts. A fact whose key is unknown belongs to the blank member.
 * The fraud measures set their own filter on `is_fraud`, so slicing or grouping by it does not move them.
@@ -15,17 +14,25 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.arithmetic import count_sum, money_sum, ratio
-from cardmart.model.fact import FACT_COLUMNS
 from cardmart.model.star import ATTRIBUTES, Star
 from cardmart.operators.joins import join_matching_nulls
-
-Slicers = Mapping[str, object]
+from cardmart.reports.filter_context import (
+    CUSTOMER_ATTRIBUTES,
+    DERIVED_ATTRIBUTES,
+    FACT_ATTRIBUTES,
+    FilterContext,
+    Slicers,
+    excludes_blank,
+    meets,
+    require_known,
+    rolled_up,
+)
 
 # Measures that add up over any split of the facts. `in_slice` says whether a fact passes the slicer on
 # `is_fraud`; the measures that do not mention it are those that set their own filter.
@@ -58,12 +65,6 @@ VALUE_KPIS = ("total_value", "txn_count", "avg_txn_value", "active_customers", "
 FRAUD_KPIS = ("labelled_txns", "fraud_txns", "fraud_rate", "fraud_exposure")
 KPIS = (*VALUE_KPIS, *FRAUD_KPIS, TOP_DECILE_SHARE)
 
-# The month of a fact's own date. Unlike the calendar's `year_month` it exists outside the calendar too.
-DERIVED_ATTRIBUTES = {"txn_month": "trunc(date_key, 'month')"}
-FACT_ATTRIBUTES = (*FACT_COLUMNS, *DERIVED_ATTRIBUTES)
-CUSTOMER_ATTRIBUTES = ("client_id", *ATTRIBUTES["client_id"])
-ALL_ATTRIBUTES = (*FACT_ATTRIBUTES, *(name for names in ATTRIBUTES.values() for name in names))
-
 
 def measure_table(
     star: Star,
@@ -83,61 +84,12 @@ def measure_table(
 
 def compare_selections(star: Star, measures: Sequence[str], selections: Mapping[str, Slicers]) -> DataFrame:
     """One row for each named set of slicers, in the column `selection`, all from one pass over the facts."""
-    return _evaluate(star, measures, FilterContext((), selections, None))
-
-
-def rolled_up(by: Sequence[str], kept: Collection[str]) -> int:
-    """The `rolled_up` value of the rows that are grouped by the subset `kept` of `by`."""
-    return sum(1 << place for place, name in enumerate(reversed(by)) if name not in kept)
-
-
-class FilterContext:
-    """What an evaluation is grouped by, and the slicers of each of its selections."""
-
-    def __init__(
-        self, by: Sequence[str], selections: Mapping[str, Slicers], sets: Sequence[Collection[str]] | None
-    ):
-        self.by = list(by)
-        self.selections = selections
-        self.levels = None if sets is None else list(dict.fromkeys(rolled_up(by, kept) for kept in sets))
-        self.sliced = {name for slicers in selections.values() for name in slicers}
-        self.attributes = self.sliced.union(by, *(sets or ()))
-        _require_known("attributes", self.attributes, ALL_ATTRIBUTES)
-        _require_known("members of a grouping set", set().union(*(sets or ())), self.by)
-        self.keys = ["selection", *(["rolled_up"] if self.levels else []), *by]
-
-    def per_selection(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every selection."""
-        names = list(self.selections)
-        return rows.withColumn("selection", F.lit(names[0]) if len(names) == 1 else F.explode(F.lit(names)))
-
-    def passes(self, attributes: Collection[str]) -> Column:
-        """Whether a row meets its selection's slicers on `attributes`."""
-        if not self.sliced.intersection(attributes):
-            return F.lit(True)
-        conditions = [
-            (F.col("selection") == name) & _meets(slicers, attributes) for name, slicers in self.selections.items()
-        ]
-        return reduce(or_, conditions)
-
-    def per_level(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every grouping set, with the attributes outside the set blanked."""
-        if not self.levels:
-            return rows
-        blanked = {
-            name: F.expr(f"if(rolled_up & {1 << place} = 0, {name}, NULL)")
-            for place, name in enumerate(reversed(self.by))
-            if name in rows.columns
-        }
-        levels = ", ".join(f"{level}L" for level in self.levels)
-        return rows.selectExpr("*", f"explode(array({levels})) AS rolled_up").withColumns(blanked)
-
-    def has_grand_total(self) -> bool:
-        return not self.by or rolled_up(self.by, ()) in (self.levels or ())
+    return _evaluate(star, measures, FilterContext((), selections))
 
 
 def _evaluate(star: Star, measures: Sequence[str], context: FilterContext) -> DataFrame:
-    _require_known("measures", measures, ALL_MEASURES)
+    """Sum the facts into cells and the cells into totals, and only then take ratios."""
+    require_known("measures", measures, ALL_MEASURES)
     needed = {part for name in measures for part in RATIOS.get(name, (name,))}
     distinct = [name for name in CUSTOMERS if name in needed]
     needed |= {"txn_count", *(CUSTOMERS[name] for name in distinct)}
@@ -146,7 +98,7 @@ def _evaluate(star: Star, measures: Sequence[str], context: FilterContext) -> Da
     cells = _cells(star, context, parts, per_customer=bool(distinct))
     totals = _totals(cells, context, parts, distinct)
     if "is_fraud" in context.by:
-        totals = _across(totals, [name for name in parts + distinct if name in LABEL_MEASURES], context.keys, "is_fraud")
+        totals = _across(totals, sorted(LABEL_MEASURES & needed), context.keys, "is_fraud")
     if "is_fraud" in context.sliced and context.by:
         totals = _without_empty_groups(totals, context, parts)
     if TOP_DECILE_SHARE in measures:
@@ -188,11 +140,11 @@ def _pruned(star: Star, facts: DataFrame, context: FilterContext) -> DataFrame:
         return facts
     wanted = []
     for slicers in context.selections.values():
-        condition = _meets(slicers, own)
+        condition = meets(slicers, own)
         on_calendar = [value for name, value in slicers.items() if name in ATTRIBUTES["date_key"]]
         # Only a slicer that rules out the blank member rules out the dates beyond the calendar.
-        if any(not callable(value) and None not in _members(value) for value in on_calendar):
-            days = star.dim_date.where(_meets(slicers, ATTRIBUTES["date_key"]))
+        if any(map(excludes_blank, on_calendar)):
+            days = star.dim_date.where(meets(slicers, ATTRIBUTES["date_key"]))
             condition &= F.col("date_key").between(*(days.agg(end("date_key")).scalar() for end in (F.min, F.max)))
         wanted.append(condition)
     return facts.where(reduce(or_, wanted))
@@ -230,6 +182,7 @@ def _without_empty_groups(totals: DataFrame, context: FilterContext, parts: Sequ
 
 
 def _with_top_decile_share(star: Star, totals: DataFrame, context: FilterContext) -> DataFrame:
+    """Add the one measure that is taken from `customer_value`, under the filters that reach that table."""
     reaching = context.attributes.intersection(CUSTOMER_ATTRIBUTES) - {"value_decile"}
     customers = star.customer_value.select("client_id", "total_value", "value_decile")
     if reaching - {"client_id"}:
@@ -242,7 +195,9 @@ def _with_top_decile_share(star: Star, totals: DataFrame, context: FilterContext
         }
     )
     keys = [key for key in context.keys if key not in context.by or key in CUSTOMER_ATTRIBUTES]
-    shares = context.per_level(values).groupBy(*keys).agg(F.expr("sum(top_value) AS top_value"), F.expr("sum(total_value) AS all_value"))
+    shares = context.per_level(values).groupBy(*keys).agg(
+        F.expr("sum(top_value) AS top_value"), F.expr("sum(total_value) AS all_value")
+    )
     if "value_decile" in context.by:
         shares = _across(shares, ["top_value"], keys, "value_decile")
     shares = shares.select(*keys, ratio("top_value", "all_value").alias(TOP_DECILE_SHARE))
@@ -253,26 +208,3 @@ def _across(rows: DataFrame, sums: Sequence[str], keys: Sequence[str], attribute
     """Make `sums` cover all members of `attribute`, as a measure does that sets its own filter on it."""
     siblings = Window.partitionBy(*(key for key in keys if key != attribute))
     return rows.withColumns({name: F.sum(name).over(siblings) for name in sums})
-
-
-def _meets(slicers: Slicers, attributes: Collection[str]) -> Column:
-    conditions = [_condition(F.col(name), value) for name, value in slicers.items() if name in attributes]
-    return reduce(and_, conditions, F.lit(True))
-
-
-def _condition(column: Column, value: object) -> Column:
-    if callable(value):
-        return value(column)
-    members = _members(value)
-    named = column.isin([member for member in members if member is not None])
-    return named | column.isNull() if None in members else named
-
-
-def _members(value: object) -> list[object]:
-    return list(value) if isinstance(value, (list, tuple, set, frozenset, range)) else [value]
-
-
-def _require_known(kind: str, names: Collection[str], known: Collection[str]) -> None:
-    unknown = sorted(set(names) - set(known))
-    if unknown:
-        raise ValueError(f"Unknown {kind}: {unknown}. Choose from {sorted(known)}.")

@@ -11,21 +11,17 @@ from pyspark.sql import functions as F
 from cardmart.functions.arithmetic import share_of_total
 from cardmart.functions.banding import first_match
 from cardmart.model.star import Star
-from cardmart.reports.measures import (
-    FRAUD_KPIS,
-    KPIS,
-    TOP_DECILE_SHARE,
-    Slicers,
-    compare_selections,
-    measure_table,
-    rolled_up,
-)
+from cardmart.reports.filter_context import Slicers, rolled_up
+from cardmart.reports.measures import FRAUD_KPIS, KPIS, TOP_DECILE_SHARE, compare_selections, measure_table
 from cardmart.rules import ONLINE_CHANNEL
 from cardmart.sources.tables import Table
 from cardmart.workspace import new_folder
 
 HEADLINE_KPIS = ("total_value", "txn_count", "active_customers", *FRAUD_KPIS)
 
+# The slicers of the overview page and the fraud-risk page.
+REPORT_SLICERS = ("age_band", "income_band", "credit_band", "mcc_group", "channel", "card_type", "card_brand")
+
 SAVED_SELECTIONS = {
     "age_45_54": {"age_band": "45-54"},
     "core_online": {"income_band": "$30-50K", "channel": ONLINE_CHANNEL},

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.arithmetic import count_sum, money_sum, money_total, ratio, share_of_total
 from cardmart.functions.dates import in_calendar
-from cardmart.model.analysis import DECILES, by_value, customer_totals, ranked_customers
+from cardmart.model.analysis import DECILES, by_value, customer_totals, priced_totals, ranked_customers
 from cardmart.model.star import Star
 from cardmart.operators.ranking import rank_rows, tile
 from cardmart.reports.measures import FRAUD_KPIS
@@ -77,8 +77,7 @@ def retention_leverage(spark: SparkSession, data_dir: str, top: int = 30, bottom
 
     `break_even_customers` is how many of the least valuable it takes to be worth as much as the best.
     """
-    priced = Star.open(spark, data_dir).transactions.where("client_id IS NOT NULL AND amount IS NOT NULL")
-    totals = priced.groupBy("client_id").agg(money_sum("amount").alias("value"))
+    totals = priced_totals(Star.open(spark, data_dir).transactions).withColumnRenamed("total_value", "value")
     ranked = rank_rows(totals, [F.asc("value"), F.asc("client_id")], running=["value"])
     top_value = ranked.where(f"position > population - {top}").agg(money_sum("value")).scalar()
     summary = ranked.withColumn("target", top_value).agg(
@@ -93,11 +92,8 @@ def retention_leverage(spark: SparkSession, data_dir: str, top: int = 30, bottom
 
 def decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between the deciles of one year and the next. Decile 0 is a silent year."""
-    facts = Star.open(spark, data_dir).transactions
-    priced = facts.where("client_id IS NOT NULL AND amount IS NOT NULL").where(in_calendar("date_key"))
-    years = priced.groupBy("client_id", F.expr("bigint(year(date_key)) AS year")).agg(
-        money_sum("amount").alias("total_value")
-    )
+    facts = Star.open(spark, data_dir).transactions.where(in_calendar("date_key"))
+    years = priced_totals(facts, F.expr("bigint(year(date_key)) AS year"))
     ranked = rank_rows(years, by_value(), within=["year"]).withColumn("decile", tile(DECILES))
     # A customer's year is the start of one move and the end of another.
     ends = ranked.selectExpr("*", "explode(array(year, year - 1)) AS from_year")

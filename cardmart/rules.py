@@ -10,9 +10,12 @@ CALENDAR_START = date(2010, 1, 1)
 SNAPSHOT_DATE = date(2019, 10, 31)
 DAYS_PER_YEAR = 365.25
 
-# The only label text that means fraud, and the channel in which no card is present.
+# The only label text that means fraud.
 FRAUD_LABEL = "Yes"
+
+# The channel in which no card is present, and the one in which its chip is read.
 ONLINE_CHANNEL = "Online"
+CHIP_CHANNEL = "Chip"
 
 # Raw columns that are personal, secret or mangled. Their values must not be stored or shown anywhere.
 SENSITIVE_COLUMNS = ("card_number", "cvv", "address", "latitude", "longitude", "zip")
