@@ -1,18 +1,32 @@
-"""Sums and quotients of money. Sums stay decimal, so they do not depend on the order of rows."""
+"""Sums and quotients of money. Sums are exact, so they do not depend on the order of rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An amount has twelve digits, so its cents need 40 bits. Halves of that size overflow only beyond 2^43 rows.
+HALF_BITS = 20
+
 
 def money_total(column: str) -> Column:
     """A sum of money in the one type that all outputs use, whatever width Spark derived for it."""
     return F.expr(f"CAST({column} AS DECIMAL(38,2))")
 
 
+def amount_sum(where: str = "true") -> Column:
+    """Aggregate over facts: the exact sum of `amount` in the rows that meet `where`; null without any.
+
+    Spark adds decimals this wide as big numbers, which doubles the time of a scan. So the cents are added
+    as two halves in plain integers, and become a decimal once per group.
+    """
+    cents = f"if({where}, bigint(rint(double(amount) * 100)), NULL)"
+    high, low = f"sum(shiftright({cents}, {HALF_BITS}))", f"sum({cents} & {2**HALF_BITS - 1})"
+    return money_total(f"(CAST({high} AS DECIMAL(19,0)) * {2**HALF_BITS} + {low}) * 0.01")
+
+
 def money_sum(column: str, *, or_zero: bool = False) -> Column:
-    """Aggregate: the sum of the non-null amounts. Without any it is null, or 0 with `or_zero`."""
+    """Aggregate over partial sums of money. Without any it is null, or 0 with `or_zero`."""
     return money_total(f"coalesce(sum({column}), 0)" if or_zero else f"sum({column})")
 
 
@@ -38,6 +52,14 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
     return F.expr(f"double(if(({top} < 0) = ({bottom} < 0), {steps}, -{steps})) / {10**places}")
 
 
-def share_of_total(column: str) -> Column:
-    """A row's fraction of the column's total. For finished reports only: all rows meet in one task."""
-    return ratio(column, f"sum({column}) OVER ()")
+def share_of_total(column: str, within: str | None = None) -> Column:
+    """A row's fraction of the column's total over all rows, or over those that share `within`.
+
+    For finished reports only, since the rows that share a total meet in one task.
+    """
+    return ratio(column, f"sum({column}) {over_peers(within)}")
+
+
+def over_peers(within: str | None = None) -> str:
+    """The SQL window of all rows of a report, or of those that share `within`."""
+    return f"OVER (PARTITION BY {within})" if within else "OVER ()"

@@ -6,7 +6,7 @@ from cardmart.incremental import customers, live_fact, refresh
 from cardmart.learning import clusters, fraud_score, lapse_score, linked_cards, relativities
 from cardmart.model import analysis, dimensions, staging, star
 from cardmart.plans import export, recovery, stages
-from cardmart.quality import domains, keys, labels, plausibility, profiling, reconciliation, unreadable
+from cardmart.quality import domains, drift, keys, labels, plausibility, profiling, reconciliation, unreadable
 from cardmart.reports import controls, estimates, findings, fraud, overview, retention, segments
 from cardmart.sources import csv_lines, json_documents
 from cardmart.streaming import daily_kpis, fact_load, feed_checks, segment_fraud, velocity_bursts
@@ -37,6 +37,7 @@ JOBS = {
         stages.build_analysis,
         domains.check_band_distribution,
         domains.check_value_domains,
+        drift.check_feed_drift,
         keys.check_unique_keys,
         keys.check_foreign_keys,
         keys.orphan_keys,
@@ -57,6 +58,7 @@ JOBS = {
         controls.velocity_rule_backtest,
         controls.category_rule_tradeoff,
         controls.payment_friction,
+        controls.error_causes,
         estimates.approx_active_customers,
         estimates.approx_value_deciles,
         estimates.approx_amount_quantiles,
@@ -79,16 +81,19 @@ JOBS = {
         retention.retention_targets,
         retention.retention_leverage,
         retention.decile_migration,
+        retention.spend_after_fraud,
         retention.card_usage,
         segments.top_decile_by_segment,
         segments.segment_drill_through,
         segments.segment_monthly_trend,
+        segments.segment_growth,
         segments.value_by_income_band,
         segments.value_by_age_band,
         segments.value_by_credit_band,
         segments.segment_crosstab,
         segments.refund_netting,
         findings.segment_leaders,
+        findings.fraud_rate_significance,
         customers.upsert_dim_customer,
         live_fact.upsert_fact,
         live_fact.merge_late_labels,

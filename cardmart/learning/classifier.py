@@ -17,6 +17,9 @@ from cardmart.sources import files
 # Scores that agree to this many places count as ties, which bounds the rows that the curve is drawn from.
 SCORE_PLACES = 5
 
+# Each iteration is a Spark job. Later ones mostly trade weight between overlapping terms, which moves no score.
+MAX_ITERATIONS = 30
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -48,7 +51,9 @@ def fit_logistic(examples: DataFrame, terms: Sequence[str], prior_sd: float) ->
     """
     features = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
     total = examples.agg(F.sum("weight")).first()[0]
-    regression = LogisticRegression(weightCol="weight", regParam=1 / (total * prior_sd**2), standardization=False)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=1 / (total * prior_sd**2), standardization=False, maxIter=MAX_ITERATIONS
+    )
     fitted = regression.fit(examples.select(features.alias("features"), "label", "weight"))
     return LogisticModel(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())))
 

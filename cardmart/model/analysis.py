@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.arithmetic import money_sum, money_total, rounded_ratio
+from cardmart.functions.arithmetic import amount_sum, money_total, rounded_ratio
 from cardmart.functions.dates import year_month
 from cardmart.model.fact import unlabelled_facts
 from cardmart.model.staging import stage_transactions
@@ -38,7 +38,7 @@ def customer_totals(facts: DataFrame, **extra: Column) -> DataFrame:
     """
     totals = facts.groupBy("client_id").agg(
         F.expr("count(*) AS txn_count"),
-        money_sum("amount").alias("total_value"),
+        amount_sum().alias("total_value"),
         F.expr("count(amount) AS priced_txns"),
         F.expr("max(date_key) AS last_txn_date"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
@@ -50,7 +50,7 @@ def customer_totals(facts: DataFrame, **extra: Column) -> DataFrame:
 def priced_totals(facts: DataFrame, *by: Column) -> DataFrame:
     """The `total_value` of each identified customer who has a readable amount, split further by `by`."""
     identified = facts.where("client_id IS NOT NULL")
-    totals = identified.groupBy("client_id", *by).agg(money_sum("amount").alias("total_value"))
+    totals = identified.groupBy("client_id", *by).agg(amount_sum().alias("total_value"))
     return totals.where("total_value IS NOT NULL")
 
 
@@ -84,7 +84,7 @@ def top_decile_pct() -> Column:
 def month_totals(facts: DataFrame) -> DataFrame:
     """Value and volume of each month that has facts. Facts without a date form a null month."""
     months = facts.groupBy(F.expr("trunc(date_key, 'month') AS month")).agg(
-        money_sum("amount").alias("monthly_value"), F.expr("count(*) AS monthly_txns")
+        amount_sum().alias("monthly_value"), F.expr("count(*) AS monthly_txns")
     )
     return months.withColumn("year_month", year_month("month")).select(*MONTH_TOTAL_COLUMNS)
 

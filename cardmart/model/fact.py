@@ -38,8 +38,11 @@ def unlabelled_facts(transactions: DataFrame, keep: Sequence[str] = ()) -> DataF
 
 
 def with_verdicts(facts: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Add `is_fraud` from one verdict per transaction. Ids are unique on both sides, so there is no skew."""
-    return facts.join(verdicts.select("transaction_id", "is_fraud"), "transaction_id", "left")
+    """Add `is_fraud` from one verdict per transaction. Ids are unique on both sides, so there is no skew.
+
+    Verdicts grow with the facts, but compress so well that Spark would broadcast millions of them.
+    """
+    return facts.join(verdicts.select("transaction_id", "is_fraud").hint("merge"), "transaction_id", "left")
 
 
 def in_date_order(facts: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.functions.sketches import frequent_items
+
 # A key with this share of the rows is spread over tasks. No more than 1 / HOT_SHARE keys can have it.
 HOT_SHARE = 0.001
-SKETCH_COUNTERS = 16384
 MAX_SALTS = 1024
 
 
@@ -25,7 +26,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     One pass with a frequent-items sketch per column; an estimate is off by under 0.03% of the rows.
     Columns: column_name, value, approx_rows, total_rows. The given columns must have one type.
     """
-    sketches = ", ".join(f"'{name}', {_top_items(name, share)}" for name in columns)
+    sketches = ", ".join(f"'{name}', {frequent_items(name, share)}" for name in columns)
     return (
         rows.selectExpr("count(*) AS total_rows", f"map({sketches}) AS sketches")
         .selectExpr("total_rows", "explode(sketches) AS (column_name, items)")
@@ -61,14 +62,9 @@ def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], *, match_nulls: bo
     return rows
 
 
-def _top_items(column: str, share: float) -> str:
-    """SQL for an aggregate: enough of the most frequent values, with their counts, to hold all with that share."""
-    return f"approx_top_k({column}, {int(1 / share)}, {SKETCH_COUNTERS})"
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
     """For each key column that has frequent values, a condition that is true for them. One pass finds all."""
-    total, *sketches = rows.selectExpr("count(*)", *(_top_items(key, HOT_SHARE) for key in keys)).first()
+    total, *sketches = rows.selectExpr("count(*)", *(frequent_items(key, HOT_SHARE) for key in keys)).first()
     conditions = {}
     for key, items in zip(keys, sketches):
         hot = [value for value, count in items if count >= HOT_SHARE * total]

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.arithmetic import count_sum, money_sum
+from cardmart.functions.arithmetic import amount_sum, count_sum
 from cardmart.model.dimensions import DIMENSION_KEYS
 from cardmart.model.star import FACT_TABLE, Star
 from cardmart.operators.joins import enrich
@@ -55,7 +55,7 @@ def _key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
         .groupBy("foreign_key", "key")
         .agg(
             F.expr("count(*) AS txn_count"),
-            money_sum("amount").alias("total_value"),
+            amount_sum().alias("total_value"),
             F.expr("min(transaction_id) AS first_transaction_id"),
         )
     )

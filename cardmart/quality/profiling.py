@@ -6,14 +6,17 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.arithmetic import count_sum, ratio
+from cardmart.functions.banding import quoted
+from cardmart.functions.sketches import distinct_sketch
 from cardmart.operators.joins import frequent_values
 from cardmart.operators.ranking import rank_rows
 from cardmart.quality.domains import per_column
 from cardmart.rules import SENSITIVE_COLUMNS
+from cardmart.session import small_table
 from cardmart.sources.extract import read_raw, read_raw_tables
 
 CATEGORICAL_COLUMNS = {
@@ -23,25 +26,30 @@ CATEGORICAL_COLUMNS = {
     "fraud_labels": ("label",),
 }
 KEY_COLUMNS = ("client_id", "card_id", "merchant_id", "mcc")
+SHOWN_VALUES = ("min_value", "max_value", "top_value")
 
 # Between the 1% of the rows from which a key must be reported and the 0.5% below which it must not.
 DOMINANT_SHARE = 0.0075
 
-# 2^15 registers: a standard error of 0.6% in at most 32 KB.
-SKETCH_BITS = 15
 
+def _value_counts(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """The `row_count` of each `value` of (table, column) pairs of one type.
 
-def _stacked(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Columns of one type from several tables as rows of `table_name`, `column_name` and `value`."""
-    parts = [
-        tables[table].unpivot([], list(names), "column_name", "value").selectExpr(f"'{table}' AS table_name", "*")
-        for table, names in columns.items()
-    ]
-    return reduce(DataFrame.union, parts)
+    A column is known by its `place` in `columns`, which is far cheaper to shuffle than its two names.
+    """
+    parts = []
+    for table, rows in tables.items():
+        own = [f"{place}, {name}" for place, (owner, name) in enumerate(columns) if owner == table]
+        if own:
+            parts.append(rows.selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (place, value)"))
+    return reduce(DataFrame.union, parts).groupBy("place", "value").agg(F.expr("count(*) AS row_count"))
 
 
-def _value_counts(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    return _stacked(tables, columns).groupBy("table_name", "column_name", "value").agg(F.count("*").alias("row_count"))
+def _named(rows: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Replace `place` with the `table_name` and `column_name` that it stands for."""
+    tables, names = (", ".join(map(quoted, texts)) for texts in zip(*columns))
+    named = rows.selectExpr(f"array({tables})[place] AS table_name", f"array({names})[place] AS column_name", "*")
+    return named.drop("place")
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,50 +58,60 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     Columns of one type are counted together and in that type, so each is read once and numbers order as
     numbers. Values of sensitive columns are counted but never shown.
     """
-    by_type = defaultdict(lambda: defaultdict(list))
+    by_type = defaultdict(list)
     for table, rows in tables.items():
         for name, kind in rows.dtypes:
-            by_type[kind][table].append(name)
+            by_type[kind].append((table, name))
     return reduce(DataFrame.union, [_profile(tables, columns, kind) for kind, columns in by_type.items()])
 
 
-def _profile(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]], kind: str) -> DataFrame:
-    # Rows that count for nothing, so that the columns of an empty table are listed too.
-    listed = ", ".join(f"('{table}', '{name}', NULL, 0L)" for table, names in columns.items() for name in names)
+def _profile(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]], kind: str) -> DataFrame:
     counts = _value_counts(tables, columns)
-    counts = counts.union(counts.sparkSession.sql(f"VALUES {listed}"))
-
-    def shown(value: str) -> str:
-        text = f"substring_index(string({value}), '.', 1)" if kind.startswith("timestamp") else f"string({value})"
-        return f"if(column_name IN {SENSITIVE_COLUMNS}, NULL, {text})"
-
-    commonest = "min_by(value, if(value IS NOT NULL, struct(-row_count, value), NULL))"
-    return counts.groupBy("table_name", "column_name").agg(
+    # Rows that count for nothing, so that the columns of an empty table are listed too.
+    listed = counts.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
+    profiles = counts.union(listed).groupBy("place").agg(
         F.expr("sum(row_count) AS row_count"),
         count_sum("if(value IS NULL, row_count, 0)").alias("null_count"),
         F.expr("count(value) AS distinct_count"),
-        F.expr(f"{shown('min(value)')} AS min_value"),
-        F.expr(f"{shown('max(value)')} AS max_value"),
-        F.expr(f"{shown(commonest)} AS top_value"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+        F.expr("min_by(value, if(value IS NOT NULL, struct(-row_count, value), NULL)) AS top_value"),
         F.expr("max(if(value IS NOT NULL, row_count, 0)) AS top_count"),
     )
 
+    def shown(value: str) -> Column:
+        text = f"substring_index(string({value}), '.', 1)" if kind.startswith("timestamp") else f"string({value})"
+        return F.expr(f"if(column_name IN {SENSITIVE_COLUMNS}, NULL, {text})")
+
+    return _named(profiles, columns).withColumns({name: shown(name) for name in SHOWN_VALUES})
+
 
 def column_variation(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column: 'empty', 'constant' or 'varying'. Comparing its extremes spares counting its values."""
+    """Per column: its `filled_rows`, and whether it is 'empty', 'constant' or 'varying'.
+
+    Two different hashes prove that a column varies, and hashes are compared far faster than texts. Only the
+    columns with a single hash are read again, to compare the values themselves.
+    """
     figures = {
-        table: {
-            name: {
-                "verdict": f"""CASE WHEN count({name}) = 0 THEN 'empty'
-                                    WHEN min({name}) = max({name}) THEN 'constant'
-                                    ELSE 'varying' END""",
-                "filled_rows": f"count({name})",
-            }
-            for name in rows.columns
-        }
+        table: {name: _variation(f"if({name} IS NULL, NULL, hash({name}))") for name in rows.columns}
         for table, rows in tables.items()
     }
-    return per_column(tables, figures)
+    by_hash = per_column(tables, figures)
+    settled, doubtful = [], defaultdict(dict)
+    for column in by_hash.collect():
+        if column.verdict == "constant":
+            doubtful[column.table_name][column.column_name] = _variation(column.column_name)
+        else:
+            settled.append(column.asDict())
+    verdicts = small_table(by_hash.sparkSession, settled, by_hash.schema.toDDL())
+    return verdicts.union(per_column(tables, doubtful)) if doubtful else verdicts
+
+
+def _variation(value: str) -> dict[str, str]:
+    verdict = f"""CASE WHEN count({value}) = 0 THEN 'empty'
+                       WHEN min({value}) = max({value}) THEN 'constant'
+                       ELSE 'varying' END"""
+    return {"verdict": verdict, "filled_rows": f"count({value})"}
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +126,8 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank every value of the categorical raw columns. Comma-joined errors stay one value."""
-    counts = _value_counts(read_raw_tables(spark, data_dir, *CATEGORICAL_COLUMNS), CATEGORICAL_COLUMNS)
+    columns = [(table, name) for table, names in CATEGORICAL_COLUMNS.items() for name in names]
+    counts = _named(_value_counts(read_raw_tables(spark, data_dir, *CATEGORICAL_COLUMNS), columns), columns)
     # A damaged column can have as many values as rows, so they are not ranked in one window.
     order = [F.desc("row_count"), F.asc_nulls_last("value")]
     return rank_rows(counts, order, within=["table_name", "column_name"], totals=["row_count"]).select(
@@ -126,14 +145,14 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every transaction column in one pass that shuffles only sketches."""
     transactions = read_raw(spark, data_dir, "raw_transactions")
     # Hashing lets the sketch take every type, and the empty text, which it would otherwise skip.
-    sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {SKETCH_BITS})"
+    sketches = {name: distinct_sketch(f"if({name} IS NULL, NULL, xxhash64({name}))") for name in transactions.columns}
     figures = {
         name: {
             "row_count": "count(*)",
             "null_count": f"count_if({name} IS NULL)",
-            "approx_distinct": f"hll_sketch_estimate({sketch.format(name)})",
+            "approx_distinct": f"hll_sketch_estimate({sketch})",
         }
-        for name in transactions.columns
+        for name, sketch in sketches.items()
     }
     return per_column({"raw_transactions": transactions}, {"raw_transactions": figures}).drop("table_name")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.arithmetic import money_sum, money_total, ratio
+from cardmart.functions.arithmetic import amount_sum, money_sum, money_total, ratio
 from cardmart.functions.dates import MICROS_PER_MINUTE, clock_micros
 from cardmart.model.star import Star
 from cardmart.operators.joins import join_matching_nulls
@@ -43,7 +43,7 @@ def online_step_up_sizing(
     highest = F.expr(f"if(channel = '{ONLINE_CHANNEL}', CASE {exceeded} END, NULL)")
     facts = star.fact_transactions.withColumn("highest", highest).where("highest IS NOT NULL OR is_fraud")
     cells = facts.groupBy("client_id", "is_fraud", "highest").agg(
-        F.expr("count(*) AS txns"), F.expr("sum(amount) AS value")
+        F.expr("count(*) AS txns"), amount_sum().alias("value")
     )
     cells = materialize(cells, "challenges")
     sizing = (
@@ -74,7 +74,7 @@ def card_velocities(facts: DataFrame) -> DataFrame:
     instant = F.when(F.col("card_id").isNotNull(), clock_micros("transaction_ts"))
     moments = facts.groupBy(
         F.expr("if(transaction_ts IS NULL, NULL, card_id) AS card"), instant.alias("instant"), "channel", "is_fraud"
-    ).agg(F.expr("count(*) AS txns"), F.expr("sum(amount) AS value"))
+    ).agg(F.expr("count(*) AS txns"), amount_sum().alias("value"))
     own_day, next_day = f"instant div {DAY}", f"(instant + {HOUR}) div {DAY}"
     days = moments.selectExpr("*", f"explode(array_distinct(array({own_day}, {next_day}))) AS day")
     # The difference of two running counts takes linear time; a sliding frame would be summed for each row.
@@ -122,7 +122,7 @@ def payment_friction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where payment errors hit customers, by value decile and channel, and which error is the most common."""
     star = Star.open(spark, data_dir)
     cells = star.transactions.groupBy("client_id", "channel", "error_category").agg(
-        F.expr("count(*) AS txns"), F.expr("sum(if(error_category IS NOT NULL, amount, NULL)) AS value")
+        F.expr("count(*) AS txns"), amount_sum("error_category IS NOT NULL").alias("value")
     )
     # Counting a customer only under their first error makes the count of customers additive.
     first_error = "error_category = min(error_category) OVER (PARTITION BY client_id, channel)"
@@ -141,3 +141,25 @@ def payment_friction(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sum(hit) AS customers_affected"),
         F.expr(f"{commonest} AS top_error"),
     )
+
+
+def error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the comma-joined errors into single causes, to tell those that signal fraud from plain friction.
+
+    A fact with several causes counts under each, so only `sole_txns` adds up across causes.
+    """
+    errors = measure_table(
+        Star.open(spark, data_dir),
+        ["txn_count", "total_value", "labelled_txns", "fraud_txns"],
+        by=["error_category", "channel"],
+        where={"error_category": lambda error: error.isNotNull()},
+    )
+    split = errors.selectExpr("*", "array_distinct(transform(split(error_category, ','), c -> trim(c))) AS causes")
+    return split.selectExpr("*", "explode(causes) AS cause").groupBy("cause", "channel").agg(
+        F.expr("sum(txn_count) AS txn_count"),
+        F.expr("sum(if(size(causes) = 1, txn_count, 0)) AS sole_txns"),
+        money_sum("total_value").alias("total_value"),
+        F.expr("sum(labelled_txns) AS labelled_txns"),
+        F.expr("sum(fraud_txns) AS fraud_txns"),
+        ratio("sum(fraud_txns)", "sum(labelled_txns)").alias("fraud_rate"),
+    )

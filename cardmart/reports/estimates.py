@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.dates import year_month
+from cardmart.functions.sketches import distinct_sketch
 from cardmart.model.analysis import DECILES, priced_totals
 from cardmart.model.star import Star
 from cardmart.sources.tables import Table
 from cardmart.workspace import materialize, new_folder
 
-# 2^15 registers: a standard error of 0.6% in at most 32 KB.
-SKETCH_BITS = 15
-
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -23,7 +21,7 @@ def customer_sketches(facts: DataFrame) -> DataFrame:
     """Per month and channel: the number of facts and a HyperLogLog sketch of their customers."""
     dated = facts.where("date_key IS NOT NULL")
     sketches = dated.groupBy(F.expr("trunc(date_key, 'month') AS month"), "channel").agg(
-        F.expr("count(*) AS txn_count"), F.expr(f"hll_sketch_agg(client_id, {SKETCH_BITS}) AS customers")
+        F.expr("count(*) AS txn_count"), F.expr(distinct_sketch("client_id")).alias("customers")
     )
     return sketches.select(year_month("month").alias("year_month"), "channel", "txn_count", "customers")
 

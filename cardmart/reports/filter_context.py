@@ -10,7 +10,7 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.model.fact import FACT_COLUMNS
@@ -77,6 +77,11 @@ class FilterContext:
         """Whether the result has a row that covers all the facts of a selection."""
         return not self.by or rolled_up(self.by, ()) in self.levels
 
+    def grand_totals(self, spark: SparkSession) -> DataFrame:
+        """The keys of those rows, which must exist even for a selection without facts."""
+        level = [f"{rolled_up(self.by, ())}L AS rolled_up"] if self.levels else []
+        return self.per_selection(spark.range(1, numPartitions=1)).selectExpr("selection", *level)
+
 
 def rolled_up(by: Sequence[str], kept: Collection[str]) -> int:
     """The `rolled_up` value of the rows that are grouped by the subset `kept` of `by`."""

@@ -1,11 +1,11 @@
-"""The headline of each report page: which member leads in value, which in exposure and which in risk."""
+"""The headlines of the report pages: which members lead, and which differences in risk are more than chance."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.arithmetic import ratio
+from cardmart.functions.arithmetic import over_peers, ratio, share_of_total
 from cardmart.model.star import Star
 from cardmart.reports.fraud import fraud_lift
 from cardmart.reports.measures import FRAUD_KPIS
@@ -15,6 +15,9 @@ from cardmart.reports.overview import REPORT_SLICERS, side_by_side
 # fraud would otherwise lead every slicer.
 LABELLED_ONE_IN = 200
 
+# The half-width of a 95% interval, in standard deviations.
+CONFIDENCE_Z = 1.96
+
 
 def _leader(measure: str, figure: str, eligible: str = "true") -> Column:
     """Aggregate: the `member` with the largest measure and its `figure`. Ties go to the first by name."""
@@ -29,13 +32,12 @@ def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     that a memo to management quotes. A null member with a figure is the blank member.
     """
     members = side_by_side(Star.open(spark, data_dir), ["total_value", *FRAUD_KPIS], REPORT_SLICERS)
-    peers = "OVER (PARTITION BY slicer)"
     compared = members.select(
         "*",
-        ratio("total_value", f"sum(total_value) {peers}").alias("value_share"),
-        ratio("fraud_exposure", f"sum(fraud_exposure) {peers}").alias("exposure_share"),
+        share_of_total("total_value", within="slicer").alias("value_share"),
+        share_of_total("fraud_exposure", within="slicer").alias("exposure_share"),
         fraud_lift(within="slicer").alias("lift"),
-        F.expr(f"labelled_txns * {LABELLED_ONE_IN} >= sum(labelled_txns) {peers} AS is_sizeable"),
+        F.expr(f"labelled_txns * {LABELLED_ONE_IN} >= sum(labelled_txns) {over_peers('slicer')} AS is_sizeable"),
     )
     leaders = compared.groupBy("slicer").agg(
         _leader("total_value", "value_share").alias("value"),
@@ -51,3 +53,25 @@ def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
         "risk.member AS risk_leader",
         "risk.figure AS fraud_lift",
     )
+
+
+def fraud_rate_significance(spark: SparkSession, data_dir: str, z: float = CONFIDENCE_Z) -> DataFrame:
+    """Put a confidence interval around each member's fraud rate, and say whether it clears the portfolio's.
+
+    Fraud is rare, so a member can lead a ranking on a handful of cases. The interval is Wilson's, which holds
+    for rates near zero. It takes cases as independent; they come in bursts, so it is rather too narrow.
+    """
+    members = side_by_side(Star.open(spark, data_dir), ["labelled_txns", "fraud_txns", "fraud_rate"], REPORT_SLICERS)
+    centre, scale = f"fraud_txns + {z * z / 2!r}D", f"labelled_txns + {z * z!r}D"
+    reach = f"{z!r}D * sqrt(fraud_txns * (1 - fraud_rate) + {z * z / 4!r}D)"
+    peers = over_peers("slicer")
+    intervals = members.where("labelled_txns > 0").select(
+        "*",
+        F.expr(f"if(fraud_txns = 0, 0, ({centre} - {reach}) / ({scale})) AS rate_low"),
+        F.expr(f"if(fraud_txns = labelled_txns, 1, ({centre} + {reach}) / ({scale})) AS rate_high"),
+        ratio(f"sum(fraud_txns) {peers}", f"sum(labelled_txns) {peers}").alias("portfolio_rate"),
+    )
+    verdict = """CASE WHEN rate_low > portfolio_rate THEN 'riskier'
+                      WHEN rate_high < portfolio_rate THEN 'safer'
+                      ELSE 'unproven' END AS verdict"""
+    return intervals.selectExpr("*", verdict)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.arithmetic import count_sum, money_sum, ratio, share_of_total
+from cardmart.functions.arithmetic import count_sum, money_sum, over_peers, ratio, share_of_total
 from cardmart.model.star import Star
 from cardmart.reports.measures import FRAUD_KPIS, measure_table
 from cardmart.reports.overview import side_by_side
@@ -17,7 +17,7 @@ PREPAID_CARD = "Debit (Prepaid)"
 
 def fraud_lift(within: str | None = None) -> Column:
     """A report row's fraud rate as a multiple of that of all rows, or of all rows that share `within`."""
-    peers = f"OVER (PARTITION BY {within})" if within else "OVER ()"
+    peers = over_peers(within)
     return ratio("fraud_rate", f"try_divide(sum(fraud_txns) {peers}, sum(labelled_txns) {peers})")
 
 

@@ -16,10 +16,10 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions.arithmetic import count_sum, money_sum, ratio
+from cardmart.functions.arithmetic import amount_sum, count_sum, money_sum, ratio
 from cardmart.model.star import ATTRIBUTES, Star
 from cardmart.operators.joins import join_matching_nulls
 from cardmart.reports.filter_context import (
@@ -33,20 +33,21 @@ from cardmart.reports.filter_context import (
     require_known,
     rolled_up,
 )
+from cardmart.workspace import materialize
 
-# Measures that add up over any split of the facts. `in_slice` says whether a fact passes the slicer on
-# `is_fraud`; the measures that do not mention it are those that set their own filter.
+# Measures that add up over any split of the facts, each with the facts that it covers. `in_slice` says whether
+# a fact passes the slicer on `is_fraud`; the measures that do not mention it set their own filter.
 COUNTS = {
-    "txn_count": "count_if(in_slice)",
-    "labelled_txns": "count(is_fraud)",
-    "unlabelled_txns": "count_if(is_fraud IS NULL)",
-    "fraud_txns": "count_if(is_fraud)",
+    "txn_count": "in_slice",
+    "labelled_txns": "is_fraud IS NOT NULL",
+    "unlabelled_txns": "is_fraud IS NULL",
+    "fraud_txns": "is_fraud",
 }
 SUMS = {
-    "total_value": "sum(if(in_slice, amount, NULL))",
-    "labelled_value": "sum(if(is_fraud IS NOT NULL, amount, NULL))",
-    "unlabelled_value": "sum(if(is_fraud IS NULL, amount, NULL))",
-    "fraud_exposure": "sum(if(is_fraud, amount, NULL))",
+    "total_value": "in_slice",
+    "labelled_value": "is_fraud IS NOT NULL",
+    "unlabelled_value": "is_fraud IS NULL",
+    "fraud_exposure": "is_fraud",
 }
 # Distinct customers, each with the count that a customer must have a part in.
 CUSTOMERS = {"active_customers": "txn_count", "defrauded_customers": "fraud_txns"}
@@ -59,7 +60,7 @@ RATIOS = {
 TOP_DECILE_SHARE = "top_decile_share"
 
 ALL_MEASURES = (*COUNTS, *SUMS, *CUSTOMERS, *RATIOS, TOP_DECILE_SHARE)
-LABEL_MEASURES = {name for name, formula in (COUNTS | SUMS).items() if "is_fraud" in formula} | {"defrauded_customers"}
+LABEL_MEASURES = {name for name, covers in (COUNTS | SUMS).items() if covers != "in_slice"} | {"defrauded_customers"}
 
 VALUE_KPIS = ("total_value", "txn_count", "avg_txn_value", "active_customers", "txns_per_customer")
 FRAUD_KPIS = ("labelled_txns", "fraud_txns", "fraud_rate", "fraud_exposure")
@@ -125,14 +126,16 @@ def _cells(star: Star, context: FilterContext, parts: Sequence[str], per_custome
     facts = facts.withColumn("in_slice", context.passes(["is_fraud"]))
 
     grain = dict.fromkeys(["selection", *filter(None, [late_key]), *(n for n in context.by if n not in late)])
-    cells = facts.groupBy(*grain).agg(*(F.expr(f"{(COUNTS | SUMS)[name]} AS {name}") for name in parts))
-    if per_customer and context.levels:
-        cells = cells.repartition("client_id")
+    cells = facts.groupBy(*grain).agg(*map(_over_facts, parts))
     if late:
         cells = cells.join(star.attributes_of(late_key, late), late_key, "left").where(context.passes(late))
     return cells
 
 
+def _over_facts(part: str) -> Column:
+    return F.expr(f"count_if({COUNTS[part]}) AS {part}") if part in COUNTS else amount_sum(SUMS[part]).alias(part)
+
+
 def _pruned(star: Star, facts: DataFrame, context: FilterContext) -> DataFrame:
     """Drop facts that no selection wants, by conditions that reach the scan ahead of any join."""
     own = [name for name in FACT_ATTRIBUTES if name != "is_fraud"]
@@ -153,23 +156,31 @@ def _pruned(star: Star, facts: DataFrame, context: FilterContext) -> DataFrame:
 def _totals(cells: DataFrame, context: FilterContext, parts: Sequence[str], distinct: Sequence[str]) -> DataFrame:
     """Sum the cells into the rows of the result."""
     sums = [(count_sum if name in COUNTS else money_sum)(name).alias(name) for name in parts]
-    if distinct and context.levels:
-        # `_cells` has put each customer's rows in one partition, and `explode`, unlike GROUPING SETS, keeps
-        # them there. So customers are made distinct at every level without shuffling the copies.
-        cells = context.per_level(cells.withColumn("customer", F.col("client_id")))
-        cells = cells.groupBy(*context.keys, "customer").agg(*sums)
-    elif distinct:
-        cells = cells.withColumn("customer", F.col("client_id"))
-    elif context.levels:
-        cells = context.per_level(cells.groupBy("selection", *context.by).agg(*sums))
+    # A customer has one cell in each group of the full grain, so there a mark on the cell counts them once.
+    marks = [f"int(client_id IS NOT NULL AND {CUSTOMERS[name]} > 0) AS {name}" for name in distinct]
+    rows = cells.selectExpr("*", *marks)
+    if context.levels:
+        rows = _subtotals(rows, context, sums, distinct)
     if context.has_grand_total():
-        # A row without figures, so that a grand total exists even where there are no facts.
-        blank = context.per_selection(cells.sparkSession.range(1, numPartitions=1).drop("id"))
-        if context.levels:
-            blank = blank.selectExpr("*", f"{rolled_up(context.by, ())}L AS rolled_up")
-        cells = cells.unionByName(blank, allowMissingColumns=True)
-    customers = [F.expr(f"count(if({CUSTOMERS[name]} > 0, customer, NULL)) AS {name}") for name in distinct]
-    return cells.groupBy(*context.keys).agg(*sums, *customers)
+        rows = rows.unionByName(context.grand_totals(cells.sparkSession), allowMissingColumns=True)
+    return rows.groupBy(*context.keys).agg(*sums, *(count_sum(name).alias(name) for name in distinct))
+
+
+def _subtotals(cells: DataFrame, context: FilterContext, sums: Sequence[Column], distinct: Sequence[str]) -> DataFrame:
+    """Rows that add up to the figures of every grouping set.
+
+    Sums roll up from the full grain. Customers cannot, so their marks are made distinct again at each level.
+    """
+    if distinct:
+        cells = materialize(cells, "cells")
+    added = context.per_level(cells.groupBy("selection", *context.by).agg(*sums))
+    if not distinct:
+        return added
+    # Unlike GROUPING SETS, `per_level` keeps a customer's rows in their partition, so the copies are not shuffled.
+    copies = context.per_level(cells.selectExpr("*", "client_id AS customer").repartition("customer"))
+    customers = copies.groupBy(*context.keys, "customer").agg(*(F.max(name).alias(name) for name in distinct))
+    counted = customers.groupBy(*context.keys).agg(*(F.sum(name).alias(name) for name in distinct))
+    return added.unionByName(counted, allowMissingColumns=True)
 
 
 def _without_empty_groups(totals: DataFrame, context: FilterContext, parts: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.arithmetic import count_sum, money_sum, money_total, ratio, share_of_total
+from cardmart.functions.arithmetic import amount_sum, count_sum, money_sum, money_total, ratio, share_of_total
 from cardmart.functions.dates import in_calendar
 from cardmart.model.analysis import DECILES, by_value, customer_totals, priced_totals, ranked_customers
 from cardmart.model.star import Star
@@ -18,6 +18,9 @@ from cardmart.rules import CALENDAR_START, SNAPSHOT_DATE
 # The decile of a customer in a year without transactions.
 SILENT = 0
 
+# The days on either side of a customer's first fraud over which their spend is compared.
+REACTION_DAYS = 90
+
 
 def value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How value and fraud spread over the ten deciles, with the cumulative share of value."""
@@ -25,7 +28,7 @@ def value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         Star.open(spark, data_dir).fact_transactions,
         labelled_txns=F.count("is_fraud"),
         fraud_txns=F.count_if("is_fraud"),
-        fraud_exposure=money_sum("if(is_fraud, amount, NULL)"),
+        fraud_exposure=amount_sum("is_fraud"),
     )
     deciles = ranked_customers(totals).groupBy("value_decile").agg(
         F.expr("count(*) AS customers"),
@@ -49,7 +52,7 @@ def value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def _value_in_year(snapshot: date, years_back: int) -> Column:
     """Aggregate: the value of the twelve months that end `years_back` years before the snapshot."""
     after, until = (f"add_months(DATE '{snapshot}', {-12 * years})" for years in (years_back + 1, years_back))
-    return money_sum(f"if(date_key > {after} AND date_key <= {until}, amount, NULL)", or_zero=True)
+    return F.coalesce(amount_sum(f"date_key > {after} AND date_key <= {until}"), money_total("0"))
 
 
 def retention_targets(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT_DATE) -> DataFrame:
@@ -114,6 +117,41 @@ def decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spend_after_fraud(spark: SparkSession, data_dir: str, days: int = REACTION_DAYS) -> DataFrame:
+    """Compare what customers spend before and after their first fraud, by value decile.
+
+    This is the cost of fraud that exposure leaves out. Fraud itself and the day on which it first struck count
+    on neither side, and a customer is compared only if the calendar holds both periods whole.
+    """
+    star = Star.open(spark, data_dir)
+    facts = star.fact_transactions.where(in_calendar("date_key")).where("client_id IS NOT NULL")
+    customer_days = facts.groupBy("client_id", "date_key").agg(
+        F.expr("bool_or(is_fraud) AS struck"),
+        F.expr("count_if(is_fraud IS NOT TRUE) AS txns"),
+        amount_sum("is_fraud IS NOT TRUE").alias("value"),
+    )
+    # However busy a customer is, their window has one row per calendar day at most.
+    first_fraud = "min(if(struck, date_key, NULL)) OVER (PARTITION BY client_id) AS first_fraud"
+    victims = (
+        customer_days.selectExpr("*", first_fraud)
+        .where(in_calendar(f"date_sub(first_fraud, {days})") & in_calendar(f"date_add(first_fraud, {days})"))
+        .selectExpr("*", "datediff(date_key, first_fraud) AS since")
+        .groupBy("client_id")
+        .agg(
+            money_sum(f"if(since BETWEEN -{days} AND -1, value, NULL)").alias("value_before"),
+            money_sum(f"if(since BETWEEN 1 AND {days}, value, NULL)").alias("value_after"),
+            F.expr(f"sum(if(since BETWEEN 1 AND {days}, txns, 0)) AS txns_after"),
+        )
+    )
+    deciles = victims.join(star.customer_value, "client_id").groupBy("value_decile").agg(
+        F.expr("count(*) AS customers"),
+        F.expr("count_if(txns_after = 0) AS silent_customers"),
+        money_sum("value_before", or_zero=True).alias("value_before"),
+        money_sum("value_after", or_zero=True).alias("value_after"),
+    )
+    return deciles.withColumn("value_kept", ratio("value_after", "value_before"))
+
+
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers to whom no transaction is booked, and whom the per-customer measures leave out."""
     star = Star.open(spark, data_dir)
@@ -130,7 +168,7 @@ def card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's use against its limit and tenure, to find unused cards and candidates for upsell."""
     star = Star.open(spark, data_dir)
     months = star.transactions.groupBy("card_id", F.expr("trunc(date_key, 'month') AS month")).agg(
-        F.expr("count(*) AS txns"), F.expr("sum(amount) AS value"), F.expr("max(date_key) AS last_date")
+        F.expr("count(*) AS txns"), amount_sum().alias("value"), F.expr("max(date_key) AS last_date")
     )
     usage = months.groupBy("card_id").agg(
         F.expr("sum(txns) AS txns"),

@@ -8,18 +8,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.arithmetic import money_sum, ratio, share_of_total
+from cardmart.functions.arithmetic import amount_sum, money_sum, ratio, share_of_total
 from cardmart.functions.dates import year_month
 from cardmart.model.analysis import customer_totals, ranked_customers, with_trend
 from cardmart.model.star import Star
 from cardmart.reports.measures import VALUE_KPIS, measure_table
-from cardmart.rules import CUSTOMER_BANDS
+from cardmart.rules import CUSTOMER_BANDS, SNAPSHOT_DATE
 
 # The crosstab's column for each income band, from the lowest income to the highest.
 INCOME_COLUMNS = dict(
     zip(("under_30k", "from_30k", "from_50k", "from_75k", "from_100k"), CUSTOMER_BANDS["income_band"].labels)
 )
 
+# Value is customers times their frequency times the size of a transaction, so its growth is the others' product.
+GROWTH_FACTORS = {
+    "value_growth": "total_value",
+    "customer_growth": "active_customers",
+    "frequency_growth": "txns_per_customer",
+    "size_growth": "avg_txn_value",
+}
+
 
 def value_by(star: Star, attribute: str) -> DataFrame:
     """Value, volume and activity for each member of an attribute, with its share of all value."""
@@ -67,6 +75,19 @@ def segment_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_trend(months, within=["age_band"])
 
 
+def segment_growth(spark: SparkSession, data_dir: str, attribute: str = "income_band") -> DataFrame:
+    """Explain each segment's yearly growth in value by more customers, more transactions each, or larger ones.
+
+    Growth is a factor over the year before, null if the segment had no facts then. The snapshot's year is not
+    complete, so every year is taken up to the snapshot's month.
+    """
+    same_months = {"month_num": range(1, SNAPSHOT_DATE.month + 1)}
+    years = measure_table(Star.open(spark, data_dir), VALUE_KPIS, by=[attribute, "year"], where=same_months)
+    year_before = f"OVER (PARTITION BY {attribute} ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    factors = [ratio(measure, f"max({measure}) {year_before}").alias(name) for name, measure in GROWTH_FACTORS.items()]
+    return years.select(attribute, "year", "total_value", "active_customers", *factors)
+
+
 def top_decile_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each band's value comes from the top decile of the whole portfolio."""
     star = Star.open(spark, data_dir)
@@ -89,7 +110,7 @@ def segment_drill_through(
     totals = customer_totals(
         star.fact_transactions,
         fraud_txns=F.count_if("is_fraud"),
-        fraud_exposure=money_sum("if(is_fraud, amount, NULL)"),
+        fraud_exposure=amount_sum("is_fraud"),
     )
     segment = star.dim_customer.where(F.col(attribute) == member)
     return segment.join(ranked_customers(totals), "client_id").select(
@@ -115,7 +136,7 @@ def refund_netting(spark: SparkSession, data_dir: str) -> DataFrame:
                    WHEN amount > 0 THEN 'purchase'
                    WHEN amount < 0 THEN 'refund' END AS kind"""
     codes = star.transactions.groupBy("mcc_code", F.expr(kind)).agg(
-        F.expr("count(*) AS txns"), F.expr("sum(amount) AS value")
+        F.expr("count(*) AS txns"), amount_sum().alias("value")
     )
     parts = []
     for name in ("purchase", "refund", "error"):

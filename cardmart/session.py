@@ -23,6 +23,10 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build, or one batch of a stream, generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts. Without isolation, the sessions that streams clone share those classes too.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
