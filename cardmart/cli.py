@@ -17,12 +17,13 @@ from cardmart.incremental.refresh import advance_snapshot
 from cardmart.jobs import JOBS
 from cardmart.model.star import Star
 from cardmart.plans.build import STAGES, Build
-from cardmart.plans.export import store_export
+from cardmart.plans.export import publish_export, store_export
 from cardmart.plans.inputs import BuildInputs
 from cardmart.plans.warehouse import LAYERS, Warehouse
 from cardmart.reports.measures import ALL_MEASURES, KPIS, measure_table
 from cardmart.session import create_session
 from cardmart.sources import schemas
+from cardmart.sources.csv_lines import ingest_lines, read_lines
 from cardmart.sources.label_file import convert_label_file
 from cardmart.streaming.daily_kpis import DailyChannelKpis
 from cardmart.streaming.fact_load import FactLoad
@@ -30,8 +31,8 @@ from cardmart.streaming.feed_checks import FeedChecks
 from cardmart.streaming.segment_fraud import SegmentFraud
 from cardmart.streaming.velocity_bursts import VelocityBursts
 
-STREAMS = {"fact_load": FactLoad, "daily_channel_kpis": DailyChannelKpis, "velocity_bursts": VelocityBursts}
-STREAMS_WITH_DIMENSIONS = {"segment_fraud": SegmentFraud, "feed_checks": FeedChecks}
+STREAMS = {job.name: job for job in (FactLoad, DailyChannelKpis, VelocityBursts)}
+STREAMS_WITH_DIMENSIONS = {job.name: job for job in (SegmentFraud, FeedChecks)}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -72,6 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     for feed in ("transaction_feed", "label_feed", "user_feed"):
         merge.add_argument(f"--{feed.replace('_', '-')}", metavar="PARQUET")
 
+    publish = command("publish", _publish, "Point views in the catalog at the newest export.")
+    publish.add_argument("warehouse")
+    publish.add_argument("database")
+
     stream = command("stream", _stream, "Run a streaming job on the feeds in a landing folder.")
     stream.add_argument("job", choices=[*STREAMS, *STREAMS_WITH_DIMENSIONS])
     stream.add_argument("landing")
@@ -79,6 +84,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--dimensions", help="stored star or extract, for the jobs that look keys up")
     stream.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
 
+    ingest = command("ingest", _ingest, "Stage damaged transaction CSV files, and quarantine their bad lines.")
+    ingest.add_argument("files")
+    ingest.add_argument("output")
+
     convert = command("convert-labels", _convert_labels, "Convert the JSON label file to CSV.")
     convert.add_argument("file")
     convert.add_argument("output")
@@ -135,6 +144,10 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     store_export(warehouse, warehouse.star())
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    publish_export(Warehouse(spark, options.warehouse), options.database)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.job in STREAMS:
         job = STREAMS[options.job](spark, options.output)
@@ -145,6 +158,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(options.landing, options.every).awaitTermination()
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    ingest_lines(read_lines(spark, options.files), options.output)
+
+
 def _convert_labels(spark: SparkSession, options: argparse.Namespace) -> None:
     convert_label_file(spark, options.file, options.output)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cardmart.functions.parsing import means_fraud
 from cardmart.incremental.upserts import in_batches, merge, newest_record, upsert
-from cardmart.model.fact import FACT_CODEC, TRANSACTION_COLUMNS, in_date_order, unlabelled_facts, with_verdicts
+from cardmart.model.fact import TRANSACTION_COLUMNS, unlabelled_facts, write_fact
 from cardmart.model.staging import stage_fraud_labels, stage_transactions, typed_transactions
 from cardmart.model.star import FACT_TABLE
 from cardmart.operators.differences import WEIGHT, net_changes
@@ -21,6 +21,7 @@ from cardmart.quality.labels import label_coverage
 from cardmart.session import no_rows, run_together
 from cardmart.sources import schemas
 from cardmart.sources.extract import read_raw
+from cardmart.sources.tables import Table
 from cardmart.workspace import report
 
 KEY = "transaction_id"
@@ -33,22 +34,26 @@ def fact_messages(transaction_feed: DataFrame) -> DataFrame:
 
 
 class LiveFact:
-    """The fact of a warehouse together with its staged verdicts. Neither needs to exist yet.
+    """A stored fact together with its stored verdicts. Neither needs to exist yet.
 
     Every verdict is kept in the verdict table, so one that comes before its transaction is applied when
     the transaction arrives.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.facts = warehouse.table("model", FACT_TABLE)
-        self.verdicts = warehouse.table("staging", "fraud_labels")
+    def __init__(self, facts: Table, verdicts: Table):
+        self.spark = facts.spark
+        self.facts = facts
+        self.verdicts = verdicts
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> LiveFact:
+        """The fact of the warehouse's model, with the verdicts that were staged for it."""
+        return cls(warehouse.table("model", FACT_TABLE), warehouse.table("staging", "fraud_labels"))
 
     def load(self, data_dir: str) -> DataFrame:
         """Replace both tables with those of an extract, and return the fact as stored."""
         verdicts = self.verdicts.write(stage_fraud_labels(self.spark, data_dir))
-        facts = with_verdicts(unlabelled_facts(stage_transactions(self.spark, data_dir)), verdicts)
-        return self.facts.write(in_date_order(facts), compression=FACT_CODEC)
+        return write_fact(self.facts, stage_transactions(self.spark, data_dir), verdicts)
 
     def merge(
         self, transactions: DataFrame | None = None, labels: DataFrame | None = None, batch_id: int | None = None
@@ -97,7 +102,7 @@ def upsert_fact(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     `message_id` is that of the winning message, and null for a row that the feed never touched.
     """
-    live = LiveFact(Warehouse(spark, output_dir))
+    live = LiveFact.of(Warehouse(spark, output_dir))
     live.load(data_dir)
     deliveries = in_batches(read_raw(spark, data_dir, "transaction_feed"), batches)
     for delivery in deliveries:
@@ -112,7 +117,7 @@ def upsert_fact(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def merge_late_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2) -> DataFrame:
     """Store the fact, apply the label feed to it, and return the transactions whose fraud state changed."""
     warehouse = Warehouse(spark, output_dir)
-    live, feed = LiveFact(warehouse), read_raw(spark, data_dir, "label_feed")
+    live, feed = LiveFact.of(warehouse), read_raw(spark, data_dir, "label_feed")
     before = live.load(data_dir)
     changes = reduce(DataFrame.union, [live.merge(labels=delivery) for delivery in in_batches(feed, batches)])
 

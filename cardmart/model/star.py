@@ -15,6 +15,7 @@ from cardmart.model.dimensions import DIMENSION_KEYS
 from cardmart.model.fact import FACT_COLUMNS, unlabelled_facts, with_verdicts
 from cardmart.operators.joins import enrich
 from cardmart.sources.tables import Table
+from cardmart.workspace import materialize
 
 FACT_TABLE = "fact_transactions"
 ANALYSIS_TABLES = ("customer_value", "monthly_trend")
@@ -111,7 +112,11 @@ class Star:
     def with_attributes(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
         """Add dimension attributes to rows that have the keys. An unknown key leaves its attributes null."""
         keys = [key for key, attributes in ATTRIBUTES.items() if set(attributes) & set(names)]
-        return enrich(rows, {key: self.attributes_of(key, names) for key in keys})
+        lookups = {key: self.attributes_of(key, names) for key in keys}
+        if "value_decile" in names:
+            # This lookup is itself a join. Only once it is stored does its size say whether the rows must move.
+            lookups["client_id"] = materialize(lookups["client_id"], "customers")
+        return enrich(rows, lookups)
 
 
 class StoredStar(Star):

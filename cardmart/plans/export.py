@@ -20,6 +20,7 @@ from cardmart.reports.overview import REPORT_SLICERS, side_by_side
 from cardmart.rules import SENSITIVE_COLUMNS
 from cardmart.session import run_together
 from cardmart.sources import files
+from cardmart.sources.schemas import identifier
 
 # The column in which each table carries the portfolio's value.
 VALUE_COLUMNS = {FACT_TABLE: "amount", "customer_value": "total_value", "monthly_trend": "monthly_value"}
@@ -56,6 +57,18 @@ def _export(warehouse: Warehouse, star: Star, name: str) -> Check:
     return Check("round_trip", name, differing == 0 and exported.dtypes == model.dtypes, figures)
 
 
+def publish_export(warehouse: Warehouse, database: str) -> None:
+    """Point a view in the catalog at each exported table, so that reporting tools have names that last.
+
+    Every export goes to new folders. Reports see it once it is published, and the one before until then.
+    """
+    locations = {name: warehouse.table("export", name).location() for name in STAR_TABLES}
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
+    for name, location in locations.items():
+        view = f"{identifier(database)}.{name}"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{identifier(location)}")
+
+
 def star_totals(star: Star) -> DataFrame:
     """For each table its rows and the value it carries, which must agree, and the fact's label counts."""
 

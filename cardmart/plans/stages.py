@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.arithmetic import money_sum, money_total
 from cardmart.model import analysis, dimensions, staging
 from cardmart.model.dimensions import DIMENSION_KEYS
-from cardmart.model.fact import FACT_CODEC, in_date_order, unlabelled_facts, with_verdicts
+from cardmart.model.fact import write_fact
 from cardmart.model.star import FACT_TABLE, Star
 from cardmart.plans.inputs import BuildInputs
 from cardmart.plans.warehouse import Check, Warehouse
@@ -125,8 +125,7 @@ def store_fact(
     warehouse: Warehouse, transactions: DataFrame, verdicts: DataFrame, lookups: Mapping[str, DataFrame]
 ) -> list[Check]:
     """Write the fact from staged rows; check it for fan-out, label coverage and keys missing in `lookups`."""
-    rows = with_verdicts(unlabelled_facts(transactions), verdicts)
-    fact = warehouse.table("model", FACT_TABLE).write(in_date_order(rows), compression=FACT_CODEC)
+    fact = write_fact(warehouse.table("model", FACT_TABLE), transactions, verdicts)
     found = run_together(
         warehouse.spark,
         {

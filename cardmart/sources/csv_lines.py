@@ -30,6 +30,12 @@ SPELLINGS = {
 CHECKED_COLUMNS = {name: kind for name, kind in schemas.TRANSACTIONS.items() if kind in SPELLINGS}
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file or folder. `line_id` is unique, but is no line number."""
+    lines = spark.read.text(path)
+    return lines.selectExpr("monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line_text")
+
+
 def is_skipped() -> Column:
     """Empty lines and header lines are neither records nor errors."""
     return F.col("line_text").isin("", HEADER)
@@ -85,10 +91,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where("reason IS NOT NULL").select(*lines.columns, "reason")
 
 
-def ingest_transactions_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the good lines of the export, quarantine the bad ones, and prove that no line went missing."""
-    output_dir = output_dir or new_folder(spark, "ingest_transactions_csv")
-    lines = read_raw(spark, data_dir, "transaction_lines")
+def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Store the accepted and the rejected lines as two tables, and return the first. Fails if a line is lost."""
+    spark = lines.sparkSession
     staged = Table(spark, f"{output_dir}/transactions")
     quarantine = Table(spark, f"{output_dir}/rejected_lines")
     counts = run_together(
@@ -106,6 +111,12 @@ def ingest_transactions_csv(spark: SparkSession, data_dir: str, output_dir: str
     return staged.read()
 
 
+def ingest_transactions_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage the good lines of the export, quarantine the bad ones, and prove that no line went missing."""
+    lines = read_raw(spark, data_dir, "transaction_lines")
+    return ingest_lines(lines, output_dir or new_folder(spark, "ingest_transactions_csv"))
+
+
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines of the export that cannot be loaded, each with its reason."""
     return rejected_lines(read_raw(spark, data_dir, "transaction_lines"))

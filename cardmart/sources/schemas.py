@@ -72,6 +72,11 @@ TABLES = {
 }
 
 
+def identifier(name: str) -> str:
+    """Any name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Columns and their types as a schema string."""
-    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())

@@ -50,6 +50,7 @@ class Version:
     key: list[str] | None = None
     batch_id: int | None = None
     compression: str = "snappy"
+    partition_by: str | None = None
 
 
 class Table:
@@ -90,25 +91,28 @@ class Table:
         rows: DataFrame,
         *,
         compression: str = "snappy",
+        partition_by: str | None = None,
         side_columns: Sequence[str] = (),
         batch_id: int | None = None,
     ) -> DataFrame:
         """Replace the table's rows, and return them as stored.
 
+        With `partition_by`, each value of that column gets a folder; a frequent value is split over many tasks.
         `side_columns` are written and returned but are no part of the table, which lets one pass over an
         expensive source yield a second result.
         """
         number = self._next_number()
-        rows.write.option("compression", compression).parquet(self._folder(number))
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        writer.option("compression", compression).parquet(self._folder(number))
         schema = StructType([field for field in rows.schema if field.name not in side_columns])
-        self.commit(Version(number, schema.jsonValue(), batch_id=batch_id, compression=compression))
-        return self.spark.read.schema(rows.schema).parquet(self._folder(number))
+        self.commit(Version(number, schema.jsonValue(), None, batch_id, compression, partition_by))
+        return self._scan(rows.schema, number)
 
     def read(self) -> DataFrame:
         """The current rows."""
         full, *changes = self._required_versions()
         schema = StructType.fromJson((changes or [full])[-1].schema)
-        rows = self.spark.read.schema(schema).parquet(self._folder(full.number))
+        rows = self._scan(schema, full.number)
         if not changes:
             return rows
         key, changed = changes[-1].key, self._read_changes(changes, schema)
@@ -121,10 +125,7 @@ class Table:
         This is a plain scan. A table that does not exist has no rows, and columns that it lacks are null.
         """
         versions = self._live_versions()
-        if versions:
-            first = self.spark.read.schema(schema).parquet(self._folder(versions[0].number))
-        else:
-            first = no_rows(self.spark, schema)
+        first = self._scan(schema, versions[0].number) if versions else no_rows(self.spark, schema)
         rows = first.selectExpr("*", f"1L AS {WEIGHT}", f"0 AS {VERSION}")
         return rows.union(self._read_changes(versions[1:], schema)) if versions[1:] else rows
 
@@ -167,11 +168,15 @@ class Table:
         if len(changes) >= COMPACT_AFTER_CHANGES:
             sizes = [files.size_in_bytes(self.spark, self._folder(v.number)) for v in (full, *changes)]
             if sum(sizes[1:]) >= COMPACT_AFTER_SHARE * sizes[0]:
-                self.write(self.read(), compression=full.compression)
+                self.write(self.read(), compression=full.compression, partition_by=full.partition_by)
 
     def _read_changes(self, changes: Sequence[Version], schema: StructType) -> DataFrame:
         stored = StructType(list(schema)).add(WEIGHT, "long").add(VERSION, "integer")
-        return self.spark.read.schema(stored).parquet(*(self._folder(v.number) for v in changes))
+        return self._scan(stored, *(version.number for version in changes))
+
+    def _scan(self, schema: StructType, *numbers: int) -> DataFrame:
+        """The files of those versions. Spark moves a partition column to the end, so the order is restored."""
+        return self.spark.read.schema(schema).parquet(*map(self._folder, numbers)).selectExpr(*schema.names)
 
     def _live_versions(self) -> list[Version]:
         """The last complete full version, followed by the complete changes to it."""

@@ -17,15 +17,16 @@ DAY = ("date_key", "channel")
 class DailyChannelKpis(FeedJob):
     """Each step passes on only what changed: transactions, then customers per day, then the report."""
 
+    name = "daily_channel_kpis"
+
     def apply_batch(self, messages: Mapping[str, DataFrame], batch_id: int) -> None:
-        table = self.warehouse.table
         facts = fact_messages(messages["transaction_feed"]).select(KEY, *DAY, "client_id", "amount", "message_id")
-        changes = upsert(table("state", "transactions"), facts, KEY, batch_id)
+        changes = upsert(self.state("transactions"), facts, KEY, batch_id)
 
         # A customer is active on a day for as long as they have a row here, so the weights of its changes
         # add up to the customers gained or lost.
         visits = changes.where("client_id IS NOT NULL").selectExpr(*DAY, "client_id", "weight AS txn_count")
-        customers = tally(table("state", "customer_days"), visits, [*DAY, "client_id"], batch_id)
+        customers = tally(self.state("customer_days"), visits, [*DAY, "client_id"], batch_id)
 
         deltas = changes.selectExpr(
             *DAY,
@@ -34,10 +35,10 @@ class DailyChannelKpis(FeedJob):
             "if(amount IS NULL, 0, weight) AS priced_txns",
             "0L AS active_customers",
         ).union(customers.selectExpr(*DAY, "0L", "NULL", "0L", "weight"))
-        add_to_report(table("report", "daily_channel_kpis"), deltas, DAY, batch_id, _finish)
+        add_to_report(self.warehouse.table("report", self.name), deltas, DAY, batch_id, _finish)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table("report", "daily_channel_kpis").read().drop("priced_txns")
+        return self.warehouse.table("report", self.name).read().drop("priced_txns")
 
 
 def _finish(days: DataFrame) -> DataFrame:

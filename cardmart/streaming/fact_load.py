@@ -13,10 +13,11 @@ from cardmart.streaming.feed_job import FeedJob
 class FactLoad(FeedJob):
     """Pointed at the warehouse of a build, it continues that build's fact; otherwise it starts a new one."""
 
+    name = "fact_load"
     feeds = ("transaction_feed", "label_feed")
 
     def apply_batch(self, messages: Mapping[str, DataFrame], batch_id: int) -> None:
-        LiveFact(self.warehouse).merge(messages["transaction_feed"], messages["label_feed"], batch_id)
+        LiveFact.of(self.warehouse).merge(messages["transaction_feed"], messages["label_feed"], batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.star().fact_transactions

@@ -29,6 +29,8 @@ FINDINGS = {
 class FeedChecks(FeedJob):
     """Judges every message against the dimensions of `star`, which must not change meanwhile."""
 
+    name = "feed_checks"
+
     def __init__(self, star: Star, output_dir: str | None = None):
         super().__init__(star.spark, output_dir)
         self.star = star
@@ -41,14 +43,14 @@ class FeedChecks(FeedJob):
             "message_id", "hour_start", *(f"if({rule}, 1L, 0L) AS {name}" for name, rule in FINDINGS.items())
         )
         # A copy equals the stored message, so the only changes are the messages seen for the first time.
-        first_seen = upsert(self.warehouse.table("state", "messages"), judged, "message_id", batch_id)
+        first_seen = upsert(self.state("messages"), judged, "message_id", batch_id)
         deltas = first_seen.selectExpr(
             "hour_start", "0L AS deliveries", "weight AS messages", *(f"weight * {n} AS {n}" for n in FINDINGS)
         ).union(delivered.selectExpr("hour_start", "1L", "0L", *("0L" for _ in FINDINGS)))
-        add_to_report(self.warehouse.table("report", "feed_checks"), deltas, ["hour_start"], batch_id)
+        add_to_report(self.warehouse.table("report", self.name), deltas, ["hour_start"], batch_id)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table("report", "feed_checks").read()
+        return self.warehouse.table("report", self.name).read()
 
 
 def stream_feed_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from cardmart.plans.warehouse import Warehouse
 from cardmart.session import run_together
 from cardmart.sources import schemas
 from cardmart.sources.extract import read_raw
+from cardmart.sources.tables import Table
 from cardmart.workspace import scratch_folder
 
 # A backlog is worked off in batches of at most this many bytes of each feed.
@@ -22,13 +23,14 @@ MAX_BATCH_BYTES = 64 * 2**30
 
 
 class FeedJob(ABC):
-    """A streaming job that keeps its tables and its progress in one warehouse folder.
+    """A streaming job. Its state and progress go under its `name`, so several jobs can share a warehouse.
 
     Each feed is a folder of Parquet files, named like the feed, in a landing folder. After a stop, Spark
     offers the unfinished batch again under the same id. Every table records the last id that it took, so
     the job carries on from the first table that lacks it, and nothing is lost or counted twice.
     """
 
+    name: str
     feeds: tuple[str, ...] = ("transaction_feed",)
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
@@ -43,6 +45,10 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as it is stored now."""
 
+    def state(self, table: str) -> Table:
+        """A table in which this job alone remembers something between batches."""
+        return self.warehouse.table("state", f"{self.name}_{table}")
+
     def start(
         self, landing_dir: str, interval: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
     ) -> StreamingQuery:
@@ -58,7 +64,7 @@ class FeedJob(ABC):
         messages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = messages.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", self.warehouse.layer("progress")).start()
+        return writer.option("checkpointLocation", f"{self.warehouse.layer('progress')}/{self.name}").start()
 
     def catch_up(self, landing_dir: str) -> None:
         """Resume from the saved progress, consume what has landed since, and stop."""

@@ -19,8 +19,9 @@ PRICED_COUNTS = ("priced_txns", "priced_fraud_txns")
 
 
 class SegmentFraud(FeedJob):
-    """Adds each change of the fact to its segment. The dimensions of `star` must not change meanwhile."""
+    """Adds each change of the streamed facts to its segment. The dimensions of `star` must not change meanwhile."""
 
+    name = "segment_fraud"
     feeds = ("transaction_feed", "label_feed")
 
     def __init__(self, star: Star, output_dir: str | None = None):
@@ -28,7 +29,8 @@ class SegmentFraud(FeedJob):
         self.star = star
 
     def apply_batch(self, messages: Mapping[str, DataFrame], batch_id: int) -> None:
-        changes = LiveFact(self.warehouse).merge(messages["transaction_feed"], messages["label_feed"], batch_id)
+        streamed = LiveFact(self.state("facts"), self.state("verdicts"))
+        changes = streamed.merge(messages["transaction_feed"], messages["label_feed"], batch_id)
         deltas = self.star.with_attributes(changes, SEGMENT).selectExpr(
             *SEGMENT,
             "weight AS txn_count",
@@ -39,10 +41,10 @@ class SegmentFraud(FeedJob):
             "if(amount IS NULL, 0, weight) AS priced_txns",
             "if(is_fraud AND amount IS NOT NULL, weight, 0) AS priced_fraud_txns",
         )
-        add_to_report(self.warehouse.table("report", "segment_fraud"), deltas, SEGMENT, batch_id, _finish)
+        add_to_report(self.warehouse.table("report", self.name), deltas, SEGMENT, batch_id, _finish)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table("report", "segment_fraud").read().drop(*PRICED_COUNTS)
+        return self.warehouse.table("report", self.name).read().drop(*PRICED_COUNTS)
 
 
 def _finish(segments: DataFrame) -> DataFrame:

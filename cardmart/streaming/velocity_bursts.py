@@ -6,19 +6,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardmart.functions.arithmetic import money_total
 from cardmart.functions.parsing import money
 from cardmart.incremental.upserts import upsert
 from cardmart.operators.bursts import bursts
-from cardmart.operators.differences import difference
+from cardmart.operators.differences import WEIGHT, net_changes
 from cardmart.operators.joins import enrich
 from cardmart.streaming.feed_job import FeedJob
+from cardmart.workspace import materialize
 
 GAP_MINUTES = 30
 MIN_BURST_TXNS = 3
 ONLINE_TEXT = "Online Transaction"
 
+BURST_SCHEMA = """card_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, txn_count bigint,
+                  online_txns bigint, total_value decimal(38,2)"""
+
 GAP = f"INTERVAL {GAP_MINUTES} MINUTES"
 # A run that is too short to be stored as a burst cannot last longer than this.
 SHORT_RUN = f"INTERVAL {(MIN_BURST_TXNS - 2) * GAP_MINUTES} MINUTES"
@@ -31,8 +36,10 @@ class VelocityBursts(FeedJob):
     So each batch works out again just the bursts near its changes, however long a card's history is.
     """
 
+    name = "velocity_bursts"
+
     def apply_batch(self, messages: Mapping[str, DataFrame], batch_id: int) -> None:
-        transactions, stored = self.warehouse.table("state", "transactions"), self.warehouse.table("report", "bursts")
+        transactions, stored = self.state("transactions"), self.warehouse.table("report", "bursts")
         events = messages["transaction_feed"].select(
             "id",
             "card_id",
@@ -45,27 +52,13 @@ class VelocityBursts(FeedJob):
         if stored.has_batch(batch_id):
             return
 
-        known = stored.read() if stored.exists() else None
-        spans = self.warehouse.table("state", "burst_spans").write(_spans(changes, known))
-        earliest = spans.agg(F.min("read_from")).scalar()
-        nearby = enrich(transactions.read().where(F.col("at") >= earliest), {"card_id": spans})
-        runs = bursts(
-            nearby.where("at BETWEEN read_from AND read_to").withColumn("txn_count", F.lit(1)),
-            key=["card_id", "affected_from", "affected_to"],
-            time="at",
-            gap_minutes=GAP_MINUTES,
-            sums=["txn_count", "online_txns", "total_value"],
-        )
-        new = runs.where(f"txn_count >= {MIN_BURST_TXNS} AND {IS_AFFECTED}").select(
-            "card_id",
-            "burst_start",
-            "burst_end",
-            "txn_count",
-            "online_txns",
-            money_total("total_value").alias("total_value"),
-        )
-        old = new.limit(0) if known is None else _affected(known, spans).select(*new.columns)
-        stored.change(difference(old, new), ["card_id", "burst_start"], batch_id)
+        # Both tables are read as weighted history, so only the rows near a change are shuffled to net them out.
+        schema = StructType.fromDDL(BURST_SCHEMA)
+        known = stored.history(schema)
+        spans = materialize(_spans(changes, known), "spans")
+        new = _bursts_within(spans, transactions.history(events.schema)).selectExpr("*", f"1L AS {WEIGHT}")
+        old = _affected(known, spans).selectExpr(*schema.names, f"-{WEIGHT} AS {WEIGHT}")
+        stored.change(net_changes(new.unionByName(old)), ["card_id", "burst_start"], batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.table("report", "bursts").read()
@@ -75,16 +68,42 @@ def _affected(known: DataFrame, spans: DataFrame) -> DataFrame:
     return enrich(known, {"card_id": spans}).where(IS_AFFECTED)
 
 
-def _spans(changes: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Per changed card: the time in which runs are affected, and the wider one that holds those runs whole."""
+def _bursts_within(spans: DataFrame, history: DataFrame) -> DataFrame:
+    """The bursts that the current transactions form in the affected time of each card."""
+    recent = history.where(F.col("at") >= spans.agg(F.min("read_from")).scalar())
+    nearby = enrich(recent, {"card_id": spans}).where("at BETWEEN read_from AND read_to")
+    key = ["card_id", "affected_from", "affected_to"]
+    # Equal transactions net out to one row, whose weight is their number.
+    current = net_changes(nearby.select(*key, "at", "online_txns", "total_value", WEIGHT)).selectExpr(
+        *key,
+        "at",
+        f"{WEIGHT} AS txn_count",
+        f"{WEIGHT} * online_txns AS online_txns",
+        f"{WEIGHT} * total_value AS total_value",
+    )
+    runs = bursts(current, key, "at", GAP_MINUTES, sums=["txn_count", "online_txns", "total_value"])
+    return runs.where(f"txn_count >= {MIN_BURST_TXNS} AND {IS_AFFECTED}").select(
+        "card_id",
+        "burst_start",
+        "burst_end",
+        "txn_count",
+        "online_txns",
+        money_total("total_value").alias("total_value"),
+    )
+
+
+def _spans(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """Per changed card: the time in which runs are affected, and a wider one that holds those runs whole.
+
+    Bursts in `known` that were replaced since can only widen the second, which does no harm.
+    """
     affected = (
         changes.where("card_id IS NOT NULL AND at IS NOT NULL")
         .groupBy("card_id")
         .agg(F.expr(f"min(at) - {GAP} AS affected_from"), F.expr(f"max(at) + {GAP} AS affected_to"))
     )
     reach = affected.selectExpr("*", f"affected_from - {SHORT_RUN} AS first", f"affected_to + {SHORT_RUN} AS last")
-    if known is not None:
-        reach = reach.union(_affected(known, affected).select(*affected.columns, "burst_start", "burst_end"))
+    reach = reach.union(_affected(known, affected).select(*affected.columns, "burst_start", "burst_end"))
     return reach.groupBy(*affected.columns).agg(F.expr("min(first) AS read_from"), F.expr("max(last) AS read_to"))
 
 

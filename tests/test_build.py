@@ -22,6 +22,8 @@ from cardmart.quality.keys import DuplicateKeys, dimensions_by_key
 from cardmart.quality.unreadable import unreadable_values
 from cardmart.reports.fraud import fraud_by_channel
 from cardmart.rules import SENSITIVE_COLUMNS
+from cardmart.sources.tables import Table
+from tests.awkward import JUDGED_LINES, LINES
 from tests.support import assert_matches_sql, assert_same_rows, last_report
 
 
@@ -77,6 +79,27 @@ def test_reports_run_on_the_export(spark, small_dir, built):
     assert_matches_sql(fraud_by_channel(spark, built[0].layer("export")), fraud_by_channel, small_dir)
 
 
+def test_published_views_follow_the_export_only_when_published_again(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for name in STAR_TABLES:
+        warehouse.table("export", name).write(spark.range(1))
+    assert cli.main(["publish", warehouse.root, "cards"]) == 0
+    warehouse.table("export", "dim_mcc").write(spark.range(2))
+    assert spark.table("cards.dim_mcc").count() == 1
+    assert cli.main(["publish", warehouse.root, "cards"]) == 0
+    assert spark.table("cards.dim_mcc").count() == 2
+    assert {table.name for table in spark.catalog.listTables("cards") if not table.isTemporary} == set(STAR_TABLES)
+
+
+def test_the_ingest_command_loads_damaged_files(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("\r\n".join(LINES) + "\r\n")
+    assert cli.main(["ingest", str(tmp_path / "export.csv"), str(tmp_path / "out")]) == 0
+    rejected = Table(spark, str(tmp_path / "out" / "rejected_lines")).read().drop("line_id")
+    assert_same_rows(rejected.collect(), [("export.csv", text, reason) for text, reason in JUDGED_LINES if reason])
+    counts = last_report(tmp_path / "out", "ingest_transactions_csv")
+    assert (counts["accepted"], counts["skipped"]) == (sum(reason is None for _, reason in JUDGED_LINES), 2)
+
+
 def test_a_stopped_rebuild_does_not_pass_off_the_earlier_tables_as_its_own(spark, small_dir, built):
     warehouse, sources = built[0], BuildInputs.from_extract(spark, small_dir)
     fact = warehouse.table("model", FACT_TABLE)

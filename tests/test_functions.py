@@ -3,7 +3,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
 
-from cardmart.functions.arithmetic import ratio, rounded_ratio
+from cardmart.functions.arithmetic import amount_sum, ratio, rounded_ratio
 from cardmart.functions.banding import band, mcc_group, quoted
 from cardmart.functions.dates import clock_micros, hour_start, year_month
 from cardmart.functions.parsing import channel, money, month_start
@@ -50,6 +50,19 @@ def test_rounded_ratio_rounds_the_exact_quotient(spark):
         assert found == float(steps if exact > 0 else -steps) / 100, (n, d)
 
 
+def test_amounts_add_up_exactly_at_the_limits_of_their_type(spark):
+    rng, largest = random.Random(2), 10**12 - 1
+    cents = {
+        "mixed": [rng.randint(-largest, largest) for _ in range(2000)],
+        "largest": [largest] * 2000,
+        "refunds": [-largest, -1, -29, -(2**20)],
+    }
+    amounts = [(name, Decimal(cent) / 100) for name, own in cents.items() for cent in own]
+    rows = frame(spark, "name string, amount decimal(12,2)", *amounts, ("mixed", None), ("unpriced", None))
+    expected = {name: Decimal(sum(own)) / 100 for name, own in cents.items()} | {"unpriced": None}
+    assert dict(rows.groupBy("name").agg(amount_sum()).collect()) == expected
+
+
 def test_ratios_are_null_without_a_divisor(spark):
     rows = frame(spark, "n bigint, d bigint", (1, 0), (None, 1), (1, None))
     assert set(rows.select(ratio("n", "d"), rounded_ratio("n", "d", 2)).collect()) == {(None, None)}

@@ -10,6 +10,7 @@ from cardmart.operators.bursts import bursts
 from cardmart.operators.components import component_roots
 from cardmart.operators.differences import difference, fingerprint
 from cardmart.operators.joins import enrich
+from cardmart.operators.key_filters import narrow_to, without_keys
 from cardmart.operators.latest import latest
 from cardmart.operators.ranking import rank_rows, tile
 from tests.support import assert_same_rows, frame, plan_of
@@ -59,6 +60,21 @@ def test_enrich_broadcasts_only_what_is_small(spark, settings):
     assert "Broadcast" not in plan_of(enrich(rows, {"k": spark.range(10_000).selectExpr("id AS k", "id AS v")}))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_key_filters_lose_no_key_and_pass_few_strangers(spark, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = spark.range(20_000).selectExpr("nullif(id, 1) AS k")
+    wanted = {None, *range(100, 19_000, 10)}
+    keys = frame(spark, "k bigint", *((key,) for key in [*wanted, 100, 50_000]))
+
+    narrowed = [row.k for row in narrow_to(rows, keys).collect()]
+    assert len(narrowed) == len(set(narrowed))
+    assert wanted <= set(narrowed)
+    assert len(narrowed) - len(wanted) < 20_000 / 50
+    others = sorted(row.k for row in without_keys(rows, keys).collect())
+    assert others == sorted(set(range(20_000)) - wanted - {1})
+
+
 def test_components_follow_long_chains(spark):
     rng = random.Random(3)
     chain = rng.sample(range(100, 1000), 150)

@@ -48,6 +48,17 @@ def test_order_and_a_crash_within_a_batch_do_not_matter(spark, awkward_dir, tmp_
     assert_matches_sql(job.result(), query, awkward_dir)
 
 
+def test_jobs_that_share_a_warehouse_do_not_disturb_each_other(spark, awkward_dir, tmp_path):
+    for feed in FactLoad.feeds:
+        messages = pq.read_table(f"{awkward_dir}/{feed}.parquet").to_pylist()
+        write_table(tmp_path / "landing" / feed / "all.parquet", feed, messages)
+    jobs = {query: make(Star(spark, awkward_dir), str(tmp_path / "shared")) for make, _, query in STREAMS}
+    for stream in [job.start(str(tmp_path / "landing")) for job in jobs.values()]:
+        stream.awaitTermination()
+    for query, job in jobs.items():
+        assert_matches_sql(job.result(), query, awkward_dir)
+
+
 def test_late_and_corrected_rows_join_and_split_bursts(spark, tmp_path):
     noon, job = datetime(2019, 11, 5, 12), VelocityBursts(spark, str(tmp_path / "output"))
 
