@@ -63,6 +63,8 @@ JOBS = {
         estimates.approx_value_deciles,
         estimates.approx_amount_quantiles,
         fraud.fraud_by_channel,
+        fraud.channel_shift,
+        fraud.fraud_by_amount_band,
         fraud.fraud_by_mcc_group,
         fraud.fraud_by_age_band,
         fraud.fraud_by_card_product,
@@ -81,6 +83,8 @@ JOBS = {
         retention.retention_targets,
         retention.retention_leverage,
         retention.decile_migration,
+        retention.cohort_retention,
+        retention.upsell_candidates,
         retention.spend_after_fraud,
         retention.card_usage,
         segments.top_decile_by_segment,

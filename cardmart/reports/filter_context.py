@@ -13,13 +13,18 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart.functions.banding import band
 from cardmart.model.fact import FACT_COLUMNS
 from cardmart.model.star import ATTRIBUTES
+from cardmart.rules import AMOUNT_BANDS
 
 Slicers = Mapping[str, object]
 
-# The month of a fact's own date. Unlike the calendar's `year_month` it exists outside the calendar too.
-DERIVED_ATTRIBUTES = {"txn_month": "trunc(date_key, 'month')"}
+# What a fact can tell by itself. Unlike the calendar's `year_month`, `txn_month` exists outside the calendar too.
+DERIVED_ATTRIBUTES = {
+    "txn_month": lambda: F.trunc("date_key", "month"),
+    "amount_band": lambda: F.when(F.col("amount").isNotNull(), band(AMOUNT_BANDS)),
+}
 FACT_ATTRIBUTES = (*FACT_COLUMNS, *DERIVED_ATTRIBUTES)
 CUSTOMER_ATTRIBUTES = ("client_id", *ATTRIBUTES["client_id"])
 ALL_ATTRIBUTES = (*FACT_ATTRIBUTES, *(name for names in ATTRIBUTES.values() for name in names))

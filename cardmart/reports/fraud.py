@@ -34,6 +34,25 @@ def fraud_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def channel_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's share of every year's volume and exposure, to see where fraud moved as chips came in."""
+    years = measure_table(Star.open(spark, data_dir), ["txn_count", *FRAUD_KPIS], by=["year", "channel"])
+    return years.select(
+        "*",
+        share_of_total("txn_count", within="year").alias("txn_share"),
+        share_of_total("fraud_exposure", within="year").alias("exposure_share"),
+        fraud_lift(within="year").alias("fraud_lift"),
+    )
+
+
+def fraud_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction size's share of fraud cases beside its share of exposure, which a count would hide."""
+    bands = measure_table(Star.open(spark, data_dir), ["txn_count", *FRAUD_KPIS], by=["amount_band"])
+    return bands.select(
+        "*", share_of_total("fraud_txns").alias("case_share"), share_of_total("fraud_exposure").alias("exposure_share")
+    )
+
+
 def fraud_by_mcc_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant group's fraud rate, and its multiple of the portfolio's, beside the value it carries."""
     groups = measure_table(Star.open(spark, data_dir), ["txn_count", "total_value", *FRAUD_KPIS], by=["mcc_group"])

@@ -21,6 +21,10 @@ SILENT = 0
 # The days on either side of a customer's first fraud over which their spend is compared.
 REACTION_DAYS = 90
 
+# Who is worth the offer of a credit card. The score is where the 'Good' credit band starts.
+CREDIT_CARD = "Credit"
+UPSELL_RULE = "value_decile <= 5 AND recency_days <= 90 AND credit_score >= 670"
+
 
 def value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How value and fraud spread over the ten deciles, with the cumulative share of value."""
@@ -117,6 +121,29 @@ def decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers first seen in each calendar year, how many transact in each later one, and for what value."""
+    facts = Star.open(spark, data_dir).transactions.where(in_calendar("date_key")).where("client_id IS NOT NULL")
+    years = facts.groupBy("client_id", F.expr("bigint(year(date_key)) AS year")).agg(amount_sum().alias("value"))
+    # A customer brings one row per year to this window, and a cohort one row per year to the next.
+    cohorts = (
+        years.selectExpr("*", "min(year) OVER (PARTITION BY client_id) AS cohort_year")
+        .groupBy("cohort_year", "year")
+        .agg(F.expr("count(*) AS customers"), money_sum("value").alias("total_value"))
+    )
+    return cohorts.withColumn("retention", ratio("customers", "max(customers) OVER (PARTITION BY cohort_year)"))
+
+
+def upsell_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recently active customers of the upper five deciles who have good credit but hold no credit card."""
+    star = Star.open(spark, data_dir)
+    holders = star.dim_card.where(F.col("card_type") == CREDIT_CARD).select("client_id").distinct()
+    eligible = star.dim_customer.join(star.customer_value, "client_id").where(UPSELL_RULE)
+    return eligible.join(holders, "client_id", "left_anti").select(
+        "client_id", "value_decile", "total_value", "recency_days", "income_band", "credit_band", "debt_to_income"
+    )
+
+
 def spend_after_fraud(spark: SparkSession, data_dir: str, days: int = REACTION_DAYS) -> DataFrame:
     """Compare what customers spend before and after their first fraud, by value decile.
 

@@ -53,6 +53,13 @@ CUSTOMER_BANDS = {
     ),
 }
 
+# Sizes of transactions. Unlike a customer, a transaction without a readable value has no band.
+AMOUNT_BANDS = Banding(
+    source="amount",
+    below={0: "Refund", 10: "<$10", 50: "$10-50", 250: "$50-250", 1000: "$250-1K"},
+    otherwise="$1K+",
+)
+
 # Merchant category groups. Single codes go before the ranges that hold them; ranges include both ends.
 MCC_GROUP_CODES = {
     "Transport & Travel": (3722, 3771, 3775),
