@@ -21,6 +21,7 @@ from cardmart.plans.export import publish_export, store_export
 from cardmart.plans.inputs import BuildInputs
 from cardmart.plans.warehouse import LAYERS, Warehouse
 from cardmart.reports.measures import ALL_MEASURES, KPIS, measure_table
+from cardmart.rules import SNAPSHOT_DATE
 from cardmart.session import create_session
 from cardmart.sources import schemas
 from cardmart.sources.csv_lines import ingest_lines, read_lines
@@ -34,6 +35,16 @@ from cardmart.streaming.velocity_bursts import VelocityBursts
 STREAMS = {job.name: job for job in (FactLoad, DailyChannelKpis, VelocityBursts)}
 STREAMS_WITH_DIMENSIONS = {job.name: job for job in (SegmentFraud, FeedChecks)}
 
+# How the text given for a job's parameter is read, by the type of the parameter's default.
+READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    bool: lambda text: {"true": True, "false": False}[text],
+    tuple: lambda text: tuple(int(item) if item.isdigit() else item for item in text.split(",")),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
@@ -61,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("source", help="folder of the sources")
     build.add_argument("warehouse")
     build.add_argument("--format", choices=["raw", "csv", "parquet"], default="raw", help="raw: 3 CSV and 2 JSON")
+    build.add_argument("--snapshot", type=date.fromisoformat, default=SNAPSHOT_DATE, help="the sources' last day")
     build.add_argument("--resume", action="store_true", help="continue the last build")
     build.add_argument("--stage", choices=STAGES, help="run only this stage of the last build")
     build.add_argument("--strict", action="store_true", help="stop at unreadable text; exit with 1 if a check fails")
@@ -102,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data", help="extract or, for reports, stored star")
     run.add_argument("--output", help="folder for the tables of a job that stores some")
+    run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="join a list by commas")
 
     sql = command("sql", _sql, "Run a Spark SQL query over the staging, quarantine and model tables.")
     sql.add_argument("warehouse")
@@ -125,7 +138,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     expected = {table: int(rows) for table, rows in (pair.split("=") for pair in options.expect)}
     warehouse = Warehouse(spark, options.warehouse)
     resume = options.resume or options.stage is not None
-    build = Build(warehouse, inputs, resume=resume, expected=expected, strict=options.strict)
+    build = Build(warehouse, inputs, resume=resume, snapshot=options.snapshot, expected=expected, strict=options.strict)
     checks = {options.stage: build.run_stage(options.stage)} if options.stage else build.run()
     return int(options.strict and not all(check.passed for own in checks.values() for check in own))
 
@@ -139,7 +152,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.user_feed:
         merge_customers(warehouse.table("model", "dim_customer"), delivery("user_feed"))
     if options.transaction_feed or options.label_feed:
-        LiveFact(warehouse).merge(delivery("transaction_feed"), delivery("label_feed"))
+        LiveFact.of(warehouse).merge(delivery("transaction_feed"), delivery("label_feed"))
     advance_snapshot(warehouse, options.snapshot)
     store_export(warehouse, warehouse.star())
 
@@ -175,8 +188,14 @@ def _measure(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    stores_tables = "output_dir" in inspect.signature(job).parameters
-    _deliver(job(spark, options.data, **({"output_dir": options.output} if stores_tables else {})), options.save)
+    parameters = inspect.signature(job).parameters
+    readers = {name: READERS[type(own.default)] for name, own in parameters.items() if type(own.default) in READERS}
+    arguments = {"output_dir": options.output} if "output_dir" in parameters else {}
+    for name, _, text in (pair.partition("=") for pair in options.set):
+        if name not in readers:
+            raise SystemExit(f"{options.job} takes no '{name}'. It takes: {', '.join(readers) or 'nothing'}")
+        arguments[name] = readers[name](text)
+    _deliver(job(spark, options.data, **arguments), options.save)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

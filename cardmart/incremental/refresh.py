@@ -18,7 +18,7 @@ from cardmart.model import analysis, dimensions
 from cardmart.model.analysis import CUSTOMER_TOTAL_COLUMNS, CUSTOMER_VALUE_COLUMNS, MONTH_TOTAL_COLUMNS
 from cardmart.model.star import FACT_TABLE, Star
 from cardmart.operators.joins import join_matching_nulls
-from cardmart.operators.key_filters import narrow_to, without_keys
+from cardmart.operators.key_filters import narrow_to, only_keys, without_keys
 from cardmart.operators.latest import latest
 from cardmart.plans.warehouse import Warehouse
 from cardmart.sources.extract import read_raw
@@ -89,8 +89,7 @@ def _with_feed(extract: DataFrame, transaction_feed: DataFrame) -> tuple[DataFra
     messages = fact_messages(transaction_feed)
     newest = latest(messages, [KEY], "message_id").drop("message_id")
     ids = messages.select(KEY)
-    replaced = narrow_to(extract, ids).join(ids.distinct(), KEY, "left_semi")
-    return without_keys(extract, ids).union(newest), replaced.union(newest)
+    return without_keys(extract, ids).union(newest), only_keys(extract, ids).union(newest)
 
 
 def refresh_customer_value(

@@ -1,8 +1,8 @@
 """Customer segments learned from frequency, value and recency, as an alternative to the fixed bands.
 
-This is k-means, started from equal groups by value. No round can make the segments looser, so they are at
+This is k-means, started from equal groups by value. No iteration can make the segments looser, so they are at
 least as tight as those groups, and a rerun finds the same ones. MLlib's KMeans cannot be given a start.
-Each round is one aggregation over all customers; only the centres come back from the cluster.
+Each iteration is one aggregation over all customers; only the centres come back from the cluster.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SETTLED_SHARE = 0.005
 
 
 @dataclass(frozen=True)
-class Round:
+class Iteration:
     """What came of assigning every point to the nearest of `centres`."""
 
     centres: np.ndarray
@@ -60,7 +60,7 @@ def _nearest(centres: np.ndarray) -> str:
     return f"int(array_position({_distances(centres)}, array_min({_distances(centres)}))) - 1"
 
 
-def _run_round(points: DataFrame, centres: np.ndarray, segment: str, former_segment: str) -> Round:
+def _iterate(points: DataFrame, centres: np.ndarray, segment: str, former_segment: str) -> Iteration:
     """Average the points of each `segment`, and count those whose `former_segment` was another."""
     assigned = points.selectExpr("*", f"{segment} AS segment", f"{former_segment} AS former")
     groups = assigned.groupBy("segment").agg(
@@ -72,10 +72,10 @@ def _run_round(points: DataFrame, centres: np.ndarray, segment: str, former_segm
     for group in groups.collect():
         means[group.segment], sizes[group.segment] = group.mean, group.size
         moved += group.moved
-    return Round(centres, means, sizes, moved)
+    return Iteration(centres, means, sizes, moved)
 
 
-def _next_centres(points: DataFrame, last: Round) -> np.ndarray:
+def _next_centres(points: DataFrame, last: Iteration) -> np.ndarray:
     """The means. An empty segment is moved to the point that is served worst, unless all are served exactly."""
     centres = last.means.copy()
     if not last.sizes.all():
@@ -86,14 +86,14 @@ def _next_centres(points: DataFrame, last: Round) -> np.ndarray:
     return centres
 
 
-def _settle(points: DataFrame, segments: int) -> Round:
-    """The first round whose assignment is all but unchanged when the centres move to their means."""
+def _settle(points: DataFrame, segments: int) -> Iteration:
+    """The first iteration whose assignment is all but unchanged when the centres move to their means."""
     former = "value_group"
-    start = _run_round(points, np.zeros((segments, len(AXES))), former, former)
+    start = _iterate(points, np.zeros((segments, len(AXES))), former, former)
     last = start
     while start.sizes.any():
         centres = _next_centres(points, last)
-        current = _run_round(points, centres, _nearest(centres), former)
+        current = _iterate(points, centres, _nearest(centres), former)
         follows_means = last is not start and np.array_equal(centres, last.means)
         if follows_means and current.moved <= SETTLED_SHARE * last.sizes.sum():
             break

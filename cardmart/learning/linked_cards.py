@@ -12,14 +12,14 @@ from cardmart.operators.joins import enrich
 from cardmart.workspace import materialize
 
 
-def linked_card_groups(facts: DataFrame) -> DataFrame:
-    """Each defrauded card with its group, named by its smallest card, and the size and exposure of both.
+def linked_card_groups(fraud: DataFrame) -> DataFrame:
+    """Each card of the fraud facts with its group, named by its smallest card, and the size and exposure of both.
 
     A merchant's cards are each linked to the smallest of them, its hub. That connects the same cards as
     linking every pair would, with one link per card and merchant.
     """
-    fraud = facts.where("is_fraud AND card_id IS NOT NULL AND merchant_id IS NOT NULL")
-    visits = materialize(fraud.groupBy("card_id", "merchant_id").agg(F.sum("amount").alias("exposure")), "visits")
+    placed = fraud.where("card_id IS NOT NULL AND merchant_id IS NOT NULL")
+    visits = materialize(placed.groupBy("card_id", "merchant_id").agg(F.sum("amount").alias("exposure")), "visits")
     hubs = visits.groupBy("merchant_id").agg(F.min("card_id").alias("hub"))
     visits = enrich(visits, {"merchant_id": hubs})
     roots = component_roots(visits.selectExpr("card_id AS a", "hub AS b")).withColumnRenamed("node", "card_id")
@@ -42,4 +42,4 @@ def linked_card_groups(facts: DataFrame) -> DataFrame:
 
 def fraud_linked_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the cards that fraud connects through shared merchants, by chains of any length."""
-    return linked_card_groups(Star.open(spark, data_dir).fact_transactions)
+    return linked_card_groups(Star.open(spark, data_dir).fraud_transactions)

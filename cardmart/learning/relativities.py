@@ -29,7 +29,7 @@ ABSOLUTE_TOLERANCE = 0.005
 RELATIVE_TOLERANCE = 0.00005
 
 # Clean data has about a thousand cells, which fit in memory many times over. Should dirty text multiply
-# them beyond this number, the same rounds are run by Spark.
+# them beyond this number, the same iterations are run by Spark.
 MAX_LOCAL_CELLS = 100_000
 
 
@@ -38,7 +38,7 @@ class Fit:
     """The cells with a factor column for each attribute, and how the fit went."""
 
     cells: DataFrame
-    rounds: int
+    iterations: int
     largest_difference: float
 
 
@@ -55,21 +55,21 @@ def _fit_in_memory(cells: DataFrame) -> Fit:
     factors = {name: np.ones(len(real[name])) for name in ATTRIBUTES}
     fitted = table["labelled_txns"].to_numpy().astype(float)
 
-    rounds, settled = 0, False
+    iterations, settled = 0, False
     while not settled:
         for name in ATTRIBUTES:
             margin = np.bincount(members[name], fitted)
             scale = np.divide(real[name], margin, out=np.zeros(len(margin)), where=margin > 0)
             factors[name] *= scale
             fitted *= scale[members[name]]
-        rounds += 1
+        iterations += 1
         wanted = np.concatenate(list(real.values()))
         misses = abs(np.concatenate([np.bincount(members[name], fitted) for name in ATTRIBUTES]) - wanted)
         settled = (misses <= np.maximum(ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE * wanted)).all()
 
     for name, factor in FACTORS.items():
         table = table.set_column(table.column_names.index(factor), factor, pa.array(factors[name][members[name]]))
-    return Fit(cells.sparkSession.createDataFrame(table, cells.schema), rounds, float(misses.max(initial=0)))
+    return Fit(cells.sparkSession.createDataFrame(table, cells.schema), iterations, float(misses.max(initial=0)))
 
 
 def _member_numbers(column: pa.ChunkedArray) -> np.ndarray:
@@ -78,13 +78,13 @@ def _member_numbers(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _fit_on_cluster(cells: DataFrame) -> Fit:
-    rounds, settled = 0, False
+    iterations, settled = 0, False
     while not settled:
         for attribute in ATTRIBUTES:
             cells = materialize(_rescaled(cells, attribute), "cells")
-        rounds += 1
+        iterations += 1
         largest, settled = _misses(cells).selectExpr("coalesce(max(miss), 0D)", "count_if(miss > allowed) = 0").first()
-    return Fit(cells, rounds, largest)
+    return Fit(cells, iterations, largest)
 
 
 def _rescaled(cells: DataFrame, attribute: str) -> DataFrame:
@@ -123,6 +123,6 @@ def fraud_risk_relativities(spark: SparkSession, data_dir: str, output_dir: str
     counts = measure_table(Star.open(spark, data_dir), ["labelled_txns", "fraud_txns"], by=ATTRIBUTES)
     fit = fit_relativities(counts.where("labelled_txns > 0"))
     Table(spark, f"{output_dir}/member_factors").write(member_factors(fit.cells))
-    report(spark, output_dir, "relativities", rounds=fit.rounds, largest_difference=fit.largest_difference)
+    report(spark, output_dir, "relativities", iterations=fit.iterations, largest_difference=fit.largest_difference)
     fitted = fit.cells.selectExpr(*counts.columns, f"{FITTED} AS fitted_fraud")
     return fitted.selectExpr("*", "fitted_fraud / labelled_txns AS fitted_rate")

@@ -14,6 +14,7 @@ from cardmart.model import analysis, dimensions, staging
 from cardmart.model.dimensions import DIMENSION_KEYS
 from cardmart.model.fact import FACT_COLUMNS, unlabelled_facts, with_verdicts
 from cardmart.operators.joins import enrich
+from cardmart.operators.key_filters import only_keys
 from cardmart.sources.tables import Table
 from cardmart.workspace import materialize
 
@@ -73,6 +74,12 @@ class Star:
     def fact_transactions(self) -> DataFrame:
         return with_verdicts(self.transactions, staging.stage_fraud_labels(self.spark, self.folder))
 
+    @cached_property
+    def fraud_transactions(self) -> DataFrame:
+        """The `transactions` that are fraud. They are rare, so the others are left out before any shuffle."""
+        ids = staging.stage_fraud_labels(self.spark, self.folder).where("is_fraud").select("transaction_id")
+        return only_keys(self.transactions, materialize(ids, "fraud_ids"))
+
     @cached_property
     def dim_customer(self) -> DataFrame:
         return dimensions.dim_customer(self.spark, self.folder)
@@ -134,6 +141,10 @@ class StoredStar(Star):
         # A table that has taken feed messages also remembers their ids, which reports do not need.
         return self._read(FACT_TABLE).select(*FACT_COLUMNS)
 
+    @cached_property
+    def fraud_transactions(self) -> DataFrame:
+        return self.fact_transactions.where("is_fraud").drop("is_fraud")
+
     @cached_property
     def dim_customer(self) -> DataFrame:
         return self._read("dim_customer").drop("message_id")

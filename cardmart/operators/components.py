@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). It needs
-a number of rounds that grows with the logarithm of a chain's length, and never collects a neighbourhood.
+a number of iterations that grows with the logarithm of a chain's length, and never collects a neighbourhood.
 """
 
 from __future__ import annotations

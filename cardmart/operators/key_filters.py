@@ -19,7 +19,7 @@ BIT_SHIFTS = (40, 46, 52, 58)
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All the rows that have one of `keys`, and perhaps a few others. `rows` is not shuffled."""
+    """All the rows that have one of `keys`, and a few others if those are many. `rows` is not shuffled."""
     if not fits_broadcast(rows):
         rows = rows.where(_within_range(keys))
     if fits_broadcast(keys):
@@ -27,6 +27,14 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _sifted(rows, keys).where("_may_match").drop("_may_match")
 
 
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that have one of `keys`. Only those that may have one are shuffled."""
+    narrowed = narrow_to(rows, keys)
+    if fits_broadcast(keys):
+        return narrowed
+    return join_matching_nulls(narrowed, keys.distinct(), keys.columns, "left_semi")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Exactly the rows that have none of `keys`. Only those that may have one are shuffled."""
     if fits_broadcast(keys):

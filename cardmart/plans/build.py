@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import asdict
+from datetime import date
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from cardmart.plans import export, stages
 from cardmart.plans.inputs import BuildInputs
 from cardmart.plans.warehouse import Check, Warehouse
 from cardmart.quality.keys import dimensions_by_key
+from cardmart.rules import SNAPSHOT_DATE
 from cardmart.sources import files
 from cardmart.sources.tables import Table
 from cardmart.workspace import run_stamp
@@ -44,7 +46,10 @@ class MissingPrerequisite(RuntimeError):
 
 
 class Build:
-    """One pass through the stages. `expected` and `strict` are those of `stages.store_staging`."""
+    """One pass through the stages.
+
+    `snapshot` is the last day that the sources cover. `expected` and `strict` are those of `stages.store_staging`.
+    """
 
     def __init__(
         self,
@@ -52,12 +57,14 @@ class Build:
         inputs: BuildInputs,
         *,
         resume: bool = False,
+        snapshot: date = SNAPSHOT_DATE,
         expected: Mapping[str, int] | None = None,
         strict: bool = False,
     ):
         """Start a new build, or with `resume` continue the warehouse's last one if it has any."""
         self.warehouse = warehouse
         self.inputs = inputs
+        self.snapshot = snapshot
         self.expected = expected
         self.strict = strict
         if not resume:
@@ -96,12 +103,12 @@ class Build:
             case "staging":
                 return stages.store_staging(warehouse, self.inputs, self.expected, strict=self.strict)
             case "dimensions":
-                return stages.store_dimensions(warehouse, *staged("users", "cards", "mcc"))
+                return stages.store_dimensions(warehouse, *staged("users", "cards", "mcc"), self.snapshot)
             case "fact":
                 lookups = dimensions_by_key(warehouse.star())
                 return stages.store_fact(warehouse, *staged("transactions", "fraud_labels"), lookups)
             case "analysis":
-                return stages.store_analysis(warehouse)
+                return stages.store_analysis(warehouse, self.snapshot)
             case _:
                 return export.store_export(warehouse, warehouse.star())
 

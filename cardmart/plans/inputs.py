@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.model.staging import stage_fraud_labels
+from cardmart.session import run_together
 from cardmart.sources import schemas
 from cardmart.sources.csv_files import read_csv
 from cardmart.sources.extract import read_raw
@@ -61,4 +63,7 @@ class BuildInputs:
 
 def _read_csv_sources(spark: SparkSession, raw_dir: str, multiline: bool) -> list[DataFrame]:
     sources = {TRANSACTIONS_CSV: schemas.TRANSACTIONS, USERS_CSV: schemas.USERS, CARDS_CSV: schemas.CARDS}
-    return [read_csv(spark, f"{raw_dir}/{name}", columns, multiline=multiline) for name, columns in sources.items()]
+    read = partial(read_csv, spark, multiline=multiline)
+    # Opening a source runs a small job for its header.
+    opened = run_together(spark, {name: partial(read, f"{raw_dir}/{name}", own) for name, own in sources.items()})
+    return list(opened.values())

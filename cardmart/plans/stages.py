@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ from cardmart.quality.domains import band_distribution
 from cardmart.quality.keys import dimensions_by_key, foreign_key_summary
 from cardmart.quality.labels import label_coverage
 from cardmart.quality.unreadable import FINDINGS, quarantine_rows, with_findings
+from cardmart.rules import SNAPSHOT_DATE
 from cardmart.session import run_together, small_table
 from cardmart.sources.extract import read_raw
 
@@ -86,14 +88,16 @@ def staging_summary(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     return figures_table(spark, checks, "row_count", schema)
 
 
-def store_dimensions(warehouse: Warehouse, users: DataFrame, cards: DataFrame, codes: DataFrame) -> list[Check]:
+def store_dimensions(
+    warehouse: Warehouse, users: DataFrame, cards: DataFrame, codes: DataFrame, snapshot: date = SNAPSHOT_DATE
+) -> list[Check]:
     """Write the four dimensions from staged rows; check their counts, their keys and the spread of bands."""
     spark = warehouse.spark
     builds = {
         "dim_customer": (dimensions.customer_dimension(users), users.count),
-        "dim_card": (dimensions.card_dimension(cards), cards.count),
+        "dim_card": (dimensions.card_dimension(cards, snapshot), cards.count),
         "dim_mcc": (dimensions.mcc_dimension(codes), codes.count),
-        "dim_date": (dimensions.date_dimension(spark), dimensions.calendar_days),
+        "dim_date": (dimensions.date_dimension(spark, last=snapshot), lambda: dimensions.calendar_days(last=snapshot)),
     }
     tasks = {name: partial(_store_dimension, warehouse, name, *build) for name, build in builds.items()}
     checks = list(run_together(spark, tasks).values())
@@ -143,13 +147,14 @@ def store_fact(
     return warehouse.report("fact", checks)
 
 
-def store_analysis(warehouse: Warehouse) -> list[Check]:
+def store_analysis(warehouse: Warehouse, snapshot: date = SNAPSHOT_DATE) -> list[Check]:
     """Write `customer_value` and `monthly_trend` from the stored fact, and check them against it."""
     fact = warehouse.table("model", FACT_TABLE)
     facts, version = fact.read(), fact.version().number
 
     def customers() -> dict[str, object]:
-        table = warehouse.table("model", "customer_value").write(analysis.customer_value_table(facts), batch_id=version)
+        values = analysis.customer_value_table(facts, snapshot)
+        table = warehouse.table("model", "customer_value").write(values, batch_id=version)
         return table.agg(
             F.expr("count(*) AS customers"),
             F.expr("count_if(value_decile = 1) AS top_decile_customers"),

@@ -66,8 +66,8 @@ class FilterContext:
         ]
         return reduce(or_, conditions)
 
-    def per_level(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every grouping set, with the attributes outside the set blanked."""
+    def per_level(self, rows: DataFrame, levels: Collection[int] | None = None) -> DataFrame:
+        """Each row once for every grouping set, or each of `levels`, with the attributes outside it blanked."""
         if not self.levels:
             return rows
         blanked = {
@@ -75,8 +75,8 @@ class FilterContext:
             for place, name in enumerate(reversed(self.by))
             if name in rows.columns
         }
-        levels = ", ".join(f"{level}L" for level in self.levels)
-        return rows.selectExpr("*", f"explode(array({levels})) AS rolled_up").withColumns(blanked)
+        each = ", ".join(f"{level}L" for level in levels or self.levels)
+        return rows.selectExpr("*", f"explode(array({each})) AS rolled_up").withColumns(blanked)
 
     def has_grand_total(self) -> bool:
         """Whether the result has a row that covers all the facts of a selection."""

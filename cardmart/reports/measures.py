@@ -176,11 +176,23 @@ def _subtotals(cells: DataFrame, context: FilterContext, sums: Sequence[Column],
     added = context.per_level(cells.groupBy("selection", *context.by).agg(*sums))
     if not distinct:
         return added
+    return added.unionByName(_customers_per_level(cells, context, distinct), allowMissingColumns=True)
+
+
+def _customers_per_level(cells: DataFrame, context: FilterContext, distinct: Sequence[str]) -> DataFrame:
+    """Rows that add up to the distinct customers of every grouping set.
+
+    A customer is in just one member of a customer attribute, so counts do add up across those. Sets that differ
+    only in such attributes are therefore counted once, at the level that keeps them all.
+    """
+    others = rolled_up(context.by, CUSTOMER_ATTRIBUTES)
     # Unlike GROUPING SETS, `per_level` keeps a customer's rows in their partition, so the copies are not shuffled.
-    copies = context.per_level(cells.selectExpr("*", "client_id AS customer").repartition("customer"))
+    together = cells.selectExpr("*", "client_id AS customer").repartition("customer")
+    copies = context.per_level(together, sorted({level & others for level in context.levels}))
     customers = copies.groupBy(*context.keys, "customer").agg(*(F.max(name).alias(name) for name in distinct))
     counted = customers.groupBy(*context.keys).agg(*(F.sum(name).alias(name) for name in distinct))
-    return added.unionByName(counted, allowMissingColumns=True)
+    spread = context.per_level(counted.withColumnRenamed("rolled_up", "counted_at"))
+    return spread.where(f"rolled_up & {others} = counted_at").drop("counted_at")
 
 
 def _without_empty_groups(totals: DataFrame, context: FilterContext, parts: Sequence[str]) -> DataFrame:

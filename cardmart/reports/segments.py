@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.arithmetic import amount_sum, money_sum, ratio, share_of_total
 from cardmart.functions.dates import year_month
-from cardmart.model.analysis import customer_totals, ranked_customers, with_trend
+from cardmart.model.analysis import with_trend
 from cardmart.model.star import Star
 from cardmart.reports.measures import VALUE_KPIS, measure_table
 from cardmart.rules import CUSTOMER_BANDS, SNAPSHOT_DATE
@@ -107,13 +107,11 @@ def segment_drill_through(
 ) -> DataFrame:
     """The active customers of one segment, with their value, portfolio-wide decile, recency and fraud."""
     star = Star.open(spark, data_dir)
-    totals = customer_totals(
-        star.fact_transactions,
-        fraud_txns=F.count_if("is_fraud"),
-        fraud_exposure=amount_sum("is_fraud"),
+    fraud = star.fraud_transactions.groupBy("client_id").agg(
+        F.expr("count(*) AS fraud_txns"), amount_sum().alias("fraud_exposure")
     )
-    segment = star.dim_customer.where(F.col(attribute) == member)
-    return segment.join(ranked_customers(totals), "client_id").select(
+    segment = star.dim_customer.join(star.customer_value, "client_id").where(F.col(attribute) == member)
+    return segment.join(fraud, "client_id", "left").select(
         "client_id",
         "current_age",
         "gender",
@@ -124,7 +122,7 @@ def segment_drill_through(
         "total_value",
         "value_decile",
         "recency_days",
-        "fraud_txns",
+        F.expr("coalesce(fraud_txns, 0) AS fraud_txns"),
         "fraud_exposure",
     )
 

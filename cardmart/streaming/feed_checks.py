@@ -36,17 +36,16 @@ class FeedChecks(FeedJob):
         self.star = star
 
     def apply_batch(self, messages: Mapping[str, DataFrame], batch_id: int) -> None:
-        delivered = messages["transaction_feed"].withColumn("hour_start", hour_start("sent_at"))
-        staged = typed_transactions(delivered, keep=["message_id", "sent_at", "hour_start"])
-        known = {key: self.star.attributes_of(key, ()).withColumn(f"known_{key}", F.lit(True)) for key in CHECKED_KEYS}
-        judged = enrich(staged, known).selectExpr(
-            "message_id", "hour_start", *(f"if({rule}, 1L, 0L) AS {name}" for name, rule in FINDINGS.items())
-        )
+        staged = typed_transactions(messages["transaction_feed"], keep=["message_id", "sent_at"])
+        delivered = staged.select("message_id", "sent_at", "transaction_ts", "amount", *CHECKED_KEYS)
         # A copy equals the stored message, so the only changes are the messages seen for the first time.
-        first_seen = upsert(self.state("messages"), judged, "message_id", batch_id)
-        deltas = first_seen.selectExpr(
-            "hour_start", "0L AS deliveries", "weight AS messages", *(f"weight * {n} AS {n}" for n in FINDINGS)
-        ).union(delivered.selectExpr("hour_start", "1L", "0L", *("0L" for _ in FINDINGS)))
+        first_seen = upsert(self.state("messages"), delivered, "message_id", batch_id)
+
+        known = {key: self.star.attributes_of(key, ()).withColumn(f"known_{key}", F.lit(True)) for key in CHECKED_KEYS}
+        findings = [f"if({rule}, 1L, 0L) AS {name}" for name, rule in FINDINGS.items()]
+        judged = enrich(first_seen, known).selectExpr("sent_at", "0L AS deliveries", "1L AS messages", *findings)
+        counted = delivered.selectExpr("sent_at", "1L AS deliveries", *(f"0L AS {n}" for n in ("messages", *FINDINGS)))
+        deltas = judged.unionByName(counted).withColumn("hour_start", hour_start("sent_at")).drop("sent_at")
         add_to_report(self.warehouse.table("report", self.name), deltas, ["hour_start"], batch_id)
 
     def result(self) -> DataFrame:

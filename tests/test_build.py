@@ -1,6 +1,6 @@
 import csv
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -166,3 +166,24 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, caps
     assert "Online" in capsys.readouterr().out
     assert cli.main(["run", "dim_mcc", awkward_dir, "--save", str(tmp_path / "out")]) == 0
     assert pq.read_table(tmp_path / "out").num_rows == 24
+
+
+def test_the_command_line_passes_parameters_to_a_job(spark, awkward_dir, tmp_path):
+    backtest = ["run", "velocity_rule_backtest", awkward_dir, "--save", str(tmp_path / "out")]
+    with pytest.raises(SystemExit, match="It takes: limits"):
+        cli.main([*backtest, "--set", "limit=4"])
+    assert cli.main([*backtest, "--set", "limits=4,10"]) == 0
+    assert set(pq.read_table(tmp_path / "out")["max_per_hour"].to_pylist()) == {4, 10}
+
+
+def test_a_build_measures_time_up_to_its_snapshot(spark, tmp_path):
+    extract = write_extract(
+        tmp_path / "extract",
+        raw_transactions=[{"id": 1, "date": datetime(2020, 12, 21), "client_id": 1, "amount": "$5"}],
+        raw_cards=[{"id": 1, "acct_open_date": "01/2019"}],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert cli.main(["build", extract, warehouse.root, "--format=parquet", "--snapshot=2020-12-31"]) == 0
+    star = warehouse.star("export")
+    assert star.dim_date.agg({"date_key": "max"}).first()[0] == date(2020, 12, 31)
+    assert (star.customer_value.first().recency_days, star.dim_card.first().account_tenure_years) == (10, 2.0)

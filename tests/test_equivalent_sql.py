@@ -1,20 +1,25 @@
 """Every job whose result SQL can state is compared with that SQL, run by another engine."""
 
+import re
+
 import pytest
 
 from cardmart.equivalent_sql import equivalent_sql
 from cardmart.jobs import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 EXACT_JOBS = [name for name, job in JOBS.items() if equivalent_sql(job)]
 
 # The jobs that between them use every way of joining and ranking.
 SHUFFLING_JOBS = ["star_wide_table", "kpi_sliced", "kpi_cube", "decile_migration", "retention_leverage"]
+SUMMARY_JOBS = ["kpi_overview", "kpi_sliced", "check_label_coverage", "retention_leverage", "date_gaps"]
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir)
+    result = JOBS[name](spark, awkward_dir)
+    assert_matches_sql(result, JOBS[name], awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", SHUFFLING_JOBS)
@@ -22,6 +27,19 @@ def test_job_without_broadcasts(spark, as_on_a_cluster, small_dir, name):
     assert_matches_sql(JOBS[name](spark, small_dir), JOBS[name], small_dir)
 
 
-@pytest.mark.parametrize("name", ["kpi_overview", "kpi_sliced", "check_label_coverage", "retention_leverage", "date_gaps"])
+@pytest.mark.parametrize("name", SUMMARY_JOBS)
 def test_summary_of_no_rows(spark, empty_dir, name):
     assert_matches_sql(JOBS[name](spark, empty_dir), JOBS[name], empty_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "figures"),
+    [
+        ("constant_columns", 39, ("empty", 0)),
+        ("profile_columns", 39, (0, 0, 0, None, None, None, 0)),
+        ("check_value_domains", 8, (0, 0, 0, True)),
+    ],
+)
+def test_columns_of_empty_tables_are_still_listed(spark, empty_dir, name, columns, figures):
+    # The statements of these jobs find the columns in the rows, so here they have nothing to say.
+    assert [row[2:] for row in JOBS[name](spark, empty_dir).collect()] == [figures] * columns

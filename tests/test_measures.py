@@ -72,6 +72,13 @@ def test_subtotals_count_customers_afresh(star):
     assert found == {(0, "Online", 2, 0.8), (0, "Swipe", 2, 0.8), (1, None, 3, 0.8)}
 
 
+def test_customers_add_up_across_their_own_attributes_only(star):
+    sets = [["age_band"], ["channel"], []]
+    found = rows(star, ["active_customers"], by=["age_band", "channel"], grouping_sets=sets)
+    by_age = {(1, "45-54", None, 1), (1, "18-24", None, 1), (1, None, None, 1)}
+    assert found == by_age | {(2, None, "Online", 2), (2, None, "Swipe", 2), (3, None, None, 3)}
+
+
 def test_a_selection_without_facts_keeps_its_row(star):
     found = compare_selections(star, ["txn_count", "total_value"], {"none": {"channel": "Tap"}, "all": {}})
     assert set(found.collect()) == {("none", 0, None), ("all", 6, Decimal(100))}

@@ -10,7 +10,7 @@ from cardmart.operators.bursts import bursts
 from cardmart.operators.components import component_roots
 from cardmart.operators.differences import difference, fingerprint
 from cardmart.operators.joins import enrich
-from cardmart.operators.key_filters import narrow_to, without_keys
+from cardmart.operators.key_filters import narrow_to, only_keys, without_keys
 from cardmart.operators.latest import latest
 from cardmart.operators.ranking import rank_rows, tile
 from tests.support import assert_same_rows, frame, plan_of
@@ -71,6 +71,7 @@ def test_key_filters_lose_no_key_and_pass_few_strangers(spark, settings, broadca
     assert len(narrowed) == len(set(narrowed))
     assert wanted <= set(narrowed)
     assert len(narrowed) - len(wanted) < 20_000 / 50
+    assert Counter(row.k for row in only_keys(rows, keys).collect()) == Counter(wanted)
     others = sorted(row.k for row in without_keys(rows, keys).collect())
     assert others == sorted(set(range(20_000)) - wanted - {1})
 
