@@ -82,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     merge = command("merge", _merge, "Merge feed deliveries into a built model, refresh it and export it.")
     merge.add_argument("warehouse")
     merge.add_argument("--snapshot", type=date.fromisoformat, required=True, help="the new last day of the model")
+    merge.add_argument("--no-export", action="store_true", help="skip the export, which rewrites the whole fact")
     for feed in ("transaction_feed", "label_feed", "user_feed"):
         merge.add_argument(f"--{feed.replace('_', '-')}", metavar="PARQUET")
 
@@ -154,7 +155,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.transaction_feed or options.label_feed:
         LiveFact.of(warehouse).merge(delivery("transaction_feed"), delivery("label_feed"))
     advance_snapshot(warehouse, options.snapshot)
-    store_export(warehouse, warehouse.star())
+    if not options.no_export:
+        store_export(warehouse, warehouse.star())
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,22 +1,24 @@
 """Bringing the two analysis tables up to date after the fact has changed.
 
-Only the customers and months that a change touches, before or after it, are summed again. They are summed
-from their facts and not adjusted, since a latest date cannot be taken back by subtraction. Ranks, shares and
-running totals depend on all rows, so they are renewed for all, but from the stored totals.
+The changes are weighted rows: -1 for the version that a correction takes back, +1 for each new one. Adding
+them to the stored totals updates just the customers and months that they touch, without reading the facts.
+Ranks, shares and running totals depend on all rows, so they are renewed for all, but from those totals.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart.functions.arithmetic import money_total
 from cardmart.functions.dates import year_month
 from cardmart.incremental.live_fact import KEY, fact_messages
-from cardmart.model import analysis, dimensions
-from cardmart.model.analysis import CUSTOMER_TOTAL_COLUMNS, CUSTOMER_VALUE_COLUMNS, MONTH_TOTAL_COLUMNS
+from cardmart.model import dimensions
+from cardmart.model.analysis import PRICED_TXNS, customer_totals, month_totals, valued_customers, with_trend
 from cardmart.model.star import FACT_TABLE, Star
+from cardmart.operators.differences import WEIGHT, weighted
 from cardmart.operators.joins import join_matching_nulls
 from cardmart.operators.key_filters import narrow_to, only_keys, without_keys
 from cardmart.operators.latest import latest
@@ -28,52 +30,82 @@ from cardmart.workspace import materialize
 FEED_SNAPSHOT_DATE = date(2019, 11, 30)
 
 
-def refreshed_customer_value(stored: DataFrame, facts: DataFrame, changed: DataFrame, snapshot: date) -> DataFrame:
-    """The customer values of the current `facts`. `changed` holds both versions of every changed fact."""
-    touched = materialize(changed.select("client_id").distinct(), "touched")
-    # The exact match is made on totals, so that a customer with very many facts is a single row in it.
-    resummed = analysis.customer_totals(narrow_to(facts, touched))
-    untouched = join_matching_nulls(stored, touched, ["client_id"], "left_anti").select(*CUSTOMER_TOTAL_COLUMNS)
-    totals = untouched.union(join_matching_nulls(resummed, touched, ["client_id"], "left_semi"))
-    return analysis.ranked_customers(totals, snapshot).select(*CUSTOMER_VALUE_COLUMNS)
-
-
-def refreshed_monthly_trend(stored: DataFrame, facts: DataFrame, changed: DataFrame) -> DataFrame:
-    """The monthly trend of the current `facts`. `changed` holds both versions of every changed fact."""
-    # One row per calendar month at most. As literals, the months reach the scan and skip the other dates.
-    touched = changed.selectExpr("trunc(date_key, 'month') AS month").distinct()
-    months = dict(touched.select("month", year_month("month")).collect())
-    dated = [month for month in months if month is not None]
-    wanted, stale = F.lit(False), F.col("year_month").isin([months[month] for month in dated])
-    if dated:
-        wanted = (F.col("date_key") >= min(dated)) & F.trunc("date_key", "month").isin(dated)
-    if None in months:
-        wanted, stale = wanted | F.col("date_key").isNull(), stale | F.col("year_month").isNull()
-    untouched = stored.where(~stale.eqNullSafe(True)).select(*MONTH_TOTAL_COLUMNS)
-    return analysis.with_trend(untouched.union(analysis.month_totals(facts.where(wanted))))
+def refreshed_customer_value(stored: DataFrame, changes: DataFrame, facts: DataFrame, snapshot: date) -> DataFrame:
+    """The stored customer values after `changes`, which have led to the current `facts`."""
+    days = changes.groupBy("client_id", "date_key").agg(*_net_effect("txn_count", "total_value"))
+    deltas = days.selectExpr(
+        "*", "if(txn_count > 0, date_key, NULL) AS last_txn_date", "if(txn_count < 0, date_key, NULL) AS lost_date"
+    )
+    totals = (
+        stored.unionByName(deltas, allowMissingColumns=True)
+        .groupBy("client_id")
+        .agg(
+            *_new_totals("txn_count", "total_value"),
+            F.expr("max(last_txn_date) AS last_txn_date"),
+            F.expr("max(last_txn_date) = max(lost_date) AS date_in_doubt"),
+        )
+        .where("txn_count > 0")
+    )
+    return valued_customers(_with_settled_dates(materialize(totals, "totals"), facts), snapshot)
+
+
+def refreshed_monthly_trend(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored monthly trend after `changes`."""
+    month = year_month("date_key").alias("year_month")
+    deltas = changes.groupBy(month).agg(*_net_effect("monthly_txns", "monthly_value"))
+    months = stored.unionByName(deltas, allowMissingColumns=True).groupBy("year_month")
+    return with_trend(months.agg(*_new_totals("monthly_txns", "monthly_value")).where("monthly_txns > 0"))
+
+
+def _net_effect(count: str, value: str) -> list[Column]:
+    """Aggregates over weighted facts: what they add to a stored count and value."""
+    return [
+        F.expr(f"sum({WEIGHT} * amount) AS {value}"),
+        F.expr(f"sum({WEIGHT}) AS {count}"),
+        F.expr(f"sum(if(amount IS NULL, 0, {WEIGHT})) AS {PRICED_TXNS}"),
+    ]
+
+
+def _new_totals(count: str, value: str) -> list[Column]:
+    """Aggregates over a stored row and its net effects. A value whose last amount is gone is null again."""
+    return [
+        money_total(f"if(sum({PRICED_TXNS}) > 0, sum({value}), NULL)").alias(value),
+        F.expr(f"sum({count}) AS {count}"),
+        F.expr(f"sum({PRICED_TXNS}) AS {PRICED_TXNS}"),
+    ]
+
+
+def _with_settled_dates(totals: DataFrame, facts: DataFrame) -> DataFrame:
+    """Look up the latest date of the few customers who lost a fact on it. A maximum cannot be subtracted from."""
+    in_doubt = materialize(totals.where("date_in_doubt").select("client_id"), "in_doubt")
+    if in_doubt.isEmpty():
+        return totals
+    dates = narrow_to(facts, in_doubt).groupBy("client_id").agg(F.max("date_key").alias("latest_date"))
+    settled = F.expr("if(date_in_doubt, latest_date, last_txn_date)")
+    return join_matching_nulls(totals, dates, ["client_id"]).withColumn("last_txn_date", settled)
 
 
 def refresh_analysis(warehouse: Warehouse, snapshot: date) -> None:
     """Catch both stored analysis tables up with the stored fact, whatever was merged into it meanwhile.
 
-    Each table remembers the version of the fact that it reflects. If the fact was rewritten since, so that
-    its changes are no longer known, the table is built afresh.
+    Each table remembers the version of the fact that it reflects, so no change is added twice. If the fact was
+    rewritten since, so that its changes are no longer known, the table is built afresh.
     """
     fact = warehouse.table("model", FACT_TABLE)
     facts, version = fact.read(), fact.version().number
     customers, months = warehouse.table("model", "customer_value"), warehouse.table("model", "monthly_trend")
 
-    changed = fact.changes_since(customers.version().batch_id)
-    if changed is None:
-        customers.write(analysis.customer_value_table(facts, snapshot), batch_id=version)
+    changes = fact.changes_since(customers.version().batch_id)
+    if changes is None:
+        customers.write(valued_customers(customer_totals(facts), snapshot), batch_id=version)
     else:
-        customers.write(refreshed_customer_value(customers.read(), facts, changed, snapshot), batch_id=version)
+        customers.write(refreshed_customer_value(customers.read(), changes, facts, snapshot), batch_id=version)
 
-    changed = fact.changes_since(months.version().batch_id)
-    if changed is None:
-        months.write(analysis.monthly_trend_table(facts), batch_id=version)
+    changes = fact.changes_since(months.version().batch_id)
+    if changes is None:
+        months.write(with_trend(month_totals(facts)), batch_id=version)
     else:
-        months.write(refreshed_monthly_trend(months.read(), facts, changed), batch_id=version)
+        months.write(refreshed_monthly_trend(months.read(), changes), batch_id=version)
 
 
 def advance_snapshot(warehouse: Warehouse, snapshot: date) -> None:
@@ -85,11 +117,11 @@ def advance_snapshot(warehouse: Warehouse, snapshot: date) -> None:
 
 
 def _with_feed(extract: DataFrame, transaction_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The current facts once the feed is laid over the extract, and both versions of those it changes."""
-    messages = fact_messages(transaction_feed)
+    """The weighted changes that the feed makes to the extract, and the facts that result."""
+    messages = fact_messages(transaction_feed).select(KEY, "client_id", "date_key", "amount", "message_id")
     newest = latest(messages, [KEY], "message_id").drop("message_id")
-    ids = messages.select(KEY)
-    return without_keys(extract, ids).union(newest), only_keys(extract, ids).union(newest)
+    extract, ids = extract.select(*newest.columns), messages.select(KEY)
+    return weighted(only_keys(extract, ids), newest), without_keys(extract, ids).unionByName(newest)
 
 
 def refresh_customer_value(
@@ -97,19 +129,19 @@ def refresh_customer_value(
 ) -> DataFrame:
     """Store the extract's customer values, refresh them with the transaction feed, and rank them again."""
     table = Warehouse(spark, output_dir).table("model", "customer_value")
-    star = Star(spark, data_dir)
-    stored = table.write(star.customer_value)
-    facts, changed = _with_feed(star.transactions, read_raw(spark, data_dir, "transaction_feed"))
-    return table.write(refreshed_customer_value(stored, facts, changed, snapshot))
+    extract = Star(spark, data_dir).transactions
+    stored = table.write(valued_customers(customer_totals(extract)))
+    changes, facts = _with_feed(extract, read_raw(spark, data_dir, "transaction_feed"))
+    return table.write(refreshed_customer_value(stored, changes, facts, snapshot)).drop(PRICED_TXNS)
 
 
 def refresh_monthly_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the extract's monthly trend, restate it with the transaction feed, and mark what changed."""
     table = Warehouse(spark, output_dir).table("model", "monthly_trend")
-    star = Star(spark, data_dir)
-    stored = table.write(star.monthly_trend)
-    facts, changed = _with_feed(star.transactions, read_raw(spark, data_dir, "transaction_feed"))
-    trend = table.write(refreshed_monthly_trend(stored, facts, changed))
+    extract = Star(spark, data_dir).transactions
+    stored = table.write(with_trend(month_totals(extract)))
+    changes, _ = _with_feed(extract, read_raw(spark, data_dir, "transaction_feed"))
+    trend = table.write(refreshed_monthly_trend(stored, changes)).drop(PRICED_TXNS)
     previous = stored.selectExpr("year_month", "monthly_value AS previous_value", "monthly_txns AS previous_txns")
     restated = "NOT (monthly_value <=> previous_value AND monthly_txns <=> previous_txns) AS restated"
     return join_matching_nulls(trend, previous, ["year_month"]).selectExpr(*trend.columns, "previous_value", restated)

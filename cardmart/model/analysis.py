@@ -18,9 +18,19 @@ from cardmart.model.staging import stage_transactions
 from cardmart.operators.ranking import rank_rows, tile
 from cardmart.rules import SNAPSHOT_DATE
 
-CUSTOMER_TOTAL_COLUMNS = ("client_id", "txn_count", "total_value", "avg_txn_value", "last_txn_date")
-CUSTOMER_VALUE_COLUMNS = (*CUSTOMER_TOTAL_COLUMNS, "recency_days", "value_decile", "pct_of_total_value")
-MONTH_TOTAL_COLUMNS = ("year_month", "monthly_value", "monthly_txns")
+CUSTOMER_VALUE_COLUMNS = (
+    "client_id",
+    "txn_count",
+    "total_value",
+    "avg_txn_value",
+    "last_txn_date",
+    "recency_days",
+    "value_decile",
+    "pct_of_total_value",
+)
+
+# The facts that have an amount. Stored analysis tables keep this count, which a refresh needs; reports do not see it.
+PRICED_TXNS = "priced_txns"
 
 DECILES = 10
 MOVING_AVERAGE_MONTHS = 3
@@ -36,15 +46,13 @@ def customer_totals(facts: DataFrame, **extra: Column) -> DataFrame:
 
     `extra` names further aggregates, which saves a report a second pass over the facts.
     """
-    totals = facts.groupBy("client_id").agg(
+    return facts.groupBy("client_id").agg(
         F.expr("count(*) AS txn_count"),
         amount_sum().alias("total_value"),
-        F.expr("count(amount) AS priced_txns"),
+        F.expr(f"count(amount) AS {PRICED_TXNS}"),
         F.expr("max(date_key) AS last_txn_date"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
-    average = rounded_ratio("total_value", "priced_txns", 2)
-    return totals.withColumn("avg_txn_value", average).select(*CUSTOMER_TOTAL_COLUMNS, *extra)
 
 
 def priced_totals(facts: DataFrame, *by: Column) -> DataFrame:
@@ -60,9 +68,10 @@ def recency_days(snapshot: date = SNAPSHOT_DATE) -> Column:
 
 
 def ranked_customers(totals: DataFrame, snapshot: date = SNAPSHOT_DATE) -> DataFrame:
-    """`customer_totals` with recency, decile (1 is the best), percentage of all value and `value_rank`."""
+    """`customer_totals` with average, recency, decile (1 is the best), percentage of all value and `value_rank`."""
     return rank_rows(totals, by_value(), totals=["total_value"]).select(
         *totals.columns,
+        rounded_ratio("total_value", PRICED_TXNS, 2).alias("avg_txn_value"),
         recency_days(snapshot),
         tile(DECILES).alias("value_decile"),
         rounded_ratio("total_value * 100", "total_value_overall", 3).alias("pct_of_total_value"),
@@ -70,9 +79,14 @@ def ranked_customers(totals: DataFrame, snapshot: date = SNAPSHOT_DATE) -> DataF
     )
 
 
+def valued_customers(totals: DataFrame, snapshot: date = SNAPSHOT_DATE) -> DataFrame:
+    """`customer_totals` as the table of customer values that is stored."""
+    return ranked_customers(totals, snapshot).select(*CUSTOMER_VALUE_COLUMNS, PRICED_TXNS)
+
+
 def customer_value_table(facts: DataFrame, snapshot: date = SNAPSHOT_DATE) -> DataFrame:
     """One row for each customer with a transaction. Deciles are fixed here and never ranked again."""
-    return ranked_customers(customer_totals(facts), snapshot).select(*CUSTOMER_VALUE_COLUMNS)
+    return valued_customers(customer_totals(facts), snapshot).drop(PRICED_TXNS)
 
 
 def top_decile_pct() -> Column:
@@ -84,9 +98,11 @@ def top_decile_pct() -> Column:
 def month_totals(facts: DataFrame) -> DataFrame:
     """Value and volume of each month that has facts. Facts without a date form a null month."""
     months = facts.groupBy(F.expr("trunc(date_key, 'month') AS month")).agg(
-        amount_sum().alias("monthly_value"), F.expr("count(*) AS monthly_txns")
+        amount_sum().alias("monthly_value"),
+        F.expr("count(*) AS monthly_txns"),
+        F.expr(f"count(amount) AS {PRICED_TXNS}"),
     )
-    return months.withColumn("year_month", year_month("month")).select(*MONTH_TOTAL_COLUMNS)
+    return months.select(year_month("month").alias("year_month"), "monthly_value", "monthly_txns", PRICED_TXNS)
 
 
 def with_trend(months: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -108,7 +124,7 @@ def with_trend(months: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def monthly_trend_table(facts: DataFrame) -> DataFrame:
     """One row for each month with a transaction."""
-    return with_trend(month_totals(facts))
+    return with_trend(month_totals(facts)).drop(PRICED_TXNS)
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,11 +163,11 @@ class StoredStar(Star):
 
     @cached_property
     def customer_value(self) -> DataFrame:
-        return self._read("customer_value")
+        return self._read("customer_value").drop(analysis.PRICED_TXNS)
 
     @cached_property
     def monthly_trend(self) -> DataFrame:
-        return self._read("monthly_trend")
+        return self._read("monthly_trend").drop(analysis.PRICED_TXNS)
 
 
 def star_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 WEIGHT = "weight"
 
 
+def weighted(lost: DataFrame, gained: DataFrame) -> DataFrame:
+    """Both tables as one, with `weight` -1 for the rows of the first and +1 for those of the second."""
+    return gained.withColumn(WEIGHT, F.lit(1)).unionByName(lost.withColumn(WEIGHT, F.lit(-1)))
+
+
 def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that are not on both sides, with `weight` +1 for each one gained and -1 for each one lost.
 
     Nulls are equal to each other. Adding the weighted rows to any sum over `old` gives the sum over `new`.
     """
-    return net_changes(new.withColumn(WEIGHT, F.lit(1)).unionByName(old.withColumn(WEIGHT, F.lit(-1))))
+    return net_changes(weighted(old, new))
 
 
 def net_changes(changes: DataFrame) -> DataFrame:

@@ -153,7 +153,7 @@ def store_analysis(warehouse: Warehouse, snapshot: date = SNAPSHOT_DATE) -> list
     facts, version = fact.read(), fact.version().number
 
     def customers() -> dict[str, object]:
-        values = analysis.customer_value_table(facts, snapshot)
+        values = analysis.valued_customers(analysis.customer_totals(facts), snapshot)
         table = warehouse.table("model", "customer_value").write(values, batch_id=version)
         return table.agg(
             F.expr("count(*) AS customers"),
@@ -163,7 +163,8 @@ def store_analysis(warehouse: Warehouse, snapshot: date = SNAPSHOT_DATE) -> list
         ).first().asDict()
 
     def months() -> dict[str, object]:
-        table = warehouse.table("model", "monthly_trend").write(analysis.monthly_trend_table(facts), batch_id=version)
+        trend = analysis.with_trend(analysis.month_totals(facts))
+        table = warehouse.table("model", "monthly_trend").write(trend, batch_id=version)
         last = "max_by(running_value, struct(year_month IS NULL, year_month))"
         return table.agg(F.expr("count(*) AS months"), money_total(last).alias("final_running_value")).first().asDict()
 

@@ -26,6 +26,7 @@ ODD_TIMES = [
 ]
 CODES = [742, 2999, 3000, 3721, 3722, 3771, 3775, 3999, 4000, 4799, 4800, 5411, 5599, 5600, 5811, 5812, 5814, 5815,
          6299, 6300, 7299, 7300, 8999, 9000]
+INCOMES = [200, 29999.99, 30000, 49999, 50000, 75000, 100000]
 CHANNELS = ["Swipe Transaction", "Chip Transaction", "Online Transaction"] * 5 + [None, "online transaction", ""]
 LABELS = ["No"] * 6 + ["Yes"] * 4 + [None, "", "yes", "Yes ", 'say "Yes", twice']
 
@@ -46,7 +47,7 @@ def awkward_tables():
             "gender": rng.choice(["Female", "Male", "female", None]),
             "address": f"{number} Made-up Lane, \"Flat\" 2",
             "latitude": 1.5,
-            "yearly_income": sometimes(f"${rng.choice([200, 29999.99, 30000, 49999, 50000, 75000, 100000])}", ODD_MONEY),
+            "yearly_income": sometimes(f"${rng.choice(INCOMES)}", ODD_MONEY),
             "total_debt": sometimes(f"${rng.choice([1, 201, 150, 45000])}", ODD_MONEY),
             "credit_score": rng.choice([None, 0, 579, 580, 669, 670, 739, 740, 799, 800]),
             "num_credit_cards": rng.randrange(4),
@@ -104,6 +105,7 @@ def awkward_tables():
     transactions = [transaction(number, time) for number, time in zip(ids, times(600, starts))]
     labelled = [rng.choice([*ids, 5000, 5001, 700, 701]) for _ in range(600)]
     feed_ids = [rng.choice([rng.choice(ids), rng.randrange(700, 900), rng.randrange(700, 900)]) for _ in range(240)]
+    judged_ids = [*feed_ids, *ids[:90], 6000]
     feed_times = times(240, [datetime(2019, 11, 1, 20)] * 3)
     labels = [{"entry_no": n, "transaction_id": i, "label": rng.choice(LABELS)} for n, i in enumerate(labelled)]
     rng.shuffle(labels)
@@ -118,7 +120,7 @@ def awkward_tables():
         ],
         "transaction_feed": messages([transaction(number, time) for number, time in zip(feed_ids, feed_times)]),
         "label_feed": messages(
-            [{"transaction_id": rng.choice([*feed_ids, *ids[:90], 6000]), "label": rng.choice(LABELS)} for _ in range(200)]
+            [{"transaction_id": rng.choice(judged_ids), "label": rng.choice(LABELS)} for _ in range(200)]
         ),
         "user_feed": messages([user(rng.randrange(25, 45)) for _ in range(30)]),
     }

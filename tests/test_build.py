@@ -24,7 +24,7 @@ from cardmart.reports.fraud import fraud_by_channel
 from cardmart.rules import SENSITIVE_COLUMNS
 from cardmart.sources.tables import Table
 from tests.awkward import JUDGED_LINES, LINES
-from tests.support import assert_matches_sql, assert_same_rows, last_report
+from tests.support import assert_matches_sql, assert_same_rows, last_report, write_extract
 
 
 def write_raw_files(data_dir, raw_dir):
@@ -39,7 +39,8 @@ def write_raw_files(data_dir, raw_dir):
             writer = csv.DictWriter(file, sorted(rows(table)[0]))
             writer.writeheader()
             writer.writerows(rows(table))
-    (raw_dir / inputs.MCC_JSON).write_text(json.dumps({r["mcc_code"]: r["mcc_description"] for r in rows("mcc_codes")}, indent=2))
+    codes = {row["mcc_code"]: row["mcc_description"] for row in rows("mcc_codes")}
+    (raw_dir / inputs.MCC_JSON).write_text(json.dumps(codes, indent=2))
     entries = sorted(rows("fraud_labels"), key=lambda row: row["entry_no"])
     members = ", ".join(f'"{row["transaction_id"]}": {json.dumps(row["label"])}' for row in entries)
     (raw_dir / inputs.LABELS_JSON).write_text(f'{{"target": {{{members}}}}}')
@@ -154,6 +155,7 @@ def test_a_repeated_dimension_key_stops_the_report_and_a_sensitive_column_the_ex
     store_export(warehouse, star)
     with pytest.raises(DuplicateKeys, match="dim_mcc"):
         store_report(warehouse)
+    # The security code is made up for the test.
     star.dim_card = star.dim_card.selectExpr("*", "'000' AS cvv")
     with pytest.raises(ValueError, match="cvv"):
         store_export(warehouse, star)

@@ -36,9 +36,11 @@ def test_distinct_values(spark, data_dir):
 
 def test_active_customers_count_once_at_every_grain(spark, data_dir):
     groups = defaultdict(list)
-    for day, channel, client in exact(data_dir, "SELECT date_key, channel, client_id FROM facts WHERE date_key NOTNULL"):
+    dated = "SELECT date_key, channel, client_id FROM facts WHERE date_key NOTNULL"
+    for day, channel, client in exact(data_dir, dated):
         month = f"{day:%Y-%m}"
-        for key in (("month_channel", month, channel), ("month", month, None), ("year", month[:4], None), ("all", None, None)):
+        coarser = [("month", month, None), ("year", month[:4], None), ("all", None, None)]
+        for key in [("month_channel", month, channel), *coarser]:
             groups[key].append(client)
     found = {row[:3]: row[3:] for row in approx_active_customers(spark, data_dir).collect()}
     assert found.keys() == groups.keys()
@@ -48,7 +50,8 @@ def test_active_customers_count_once_at_every_grain(spark, data_dir):
 
 
 def test_value_deciles(spark, data_dir):
-    totals = dict(exact(data_dir, "SELECT client_id, total_value FROM customer_values WHERE client_id + total_value NOTNULL"))
+    priced = "SELECT client_id, total_value FROM customer_values WHERE client_id + total_value NOTNULL"
+    totals = dict(exact(data_dir, priced))
     found = approx_value_deciles(spark, data_dir).collect()
     assert {row.client_id: row.total_value for row in found} == totals
     ordered, count = sorted(totals.values()), len(totals)
@@ -62,7 +65,8 @@ def test_value_deciles(spark, data_dir):
 
 def test_amount_quantiles(spark, data_dir):
     groups, states = defaultdict(list), {True: "fraud", False: "legitimate", None: "unlabelled"}
-    for channel, is_fraud, amount in exact(data_dir, "SELECT channel, is_fraud, amount FROM facts WHERE amount NOTNULL ORDER BY 3"):
+    priced = "SELECT channel, is_fraud, amount FROM facts WHERE amount NOTNULL ORDER BY 3"
+    for channel, is_fraud, amount in exact(data_dir, priced):
         groups[channel, states[is_fraud]].append(amount)
     found = {row[:2]: row for row in approx_amount_quantiles(spark, data_dir).collect()}
     assert found.keys() == groups.keys()

@@ -35,7 +35,8 @@ def test_month_start(spark):
 
 
 def test_channel(spark):
-    expected = {"Swipe Transaction": "Swipe", "Chip Transaction ": "Chip ", "a transaction": "a transaction", None: None}
+    expected = {"Swipe Transaction": "Swipe", "Chip Transaction ": "Chip "}
+    expected |= {"a transaction": "a transaction", None: None}
     assert evaluate(spark, "string", channel("x"), expected) == expected
 
 

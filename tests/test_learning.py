@@ -78,7 +78,8 @@ def test_the_lapse_score_keeps_up_with_recency_and_cannot_see_the_future(spark,
     assert last_report(tmp_path, "lapse_score")["auc"] == pytest.approx(model, abs=0.002)
 
     rows = pq.read_table(f"{medium_dir}/raw_transactions.parquet").to_pylist()
-    past = write_extract(tmp_path / "past", raw_transactions=[r for r in rows if r["date"] and r["date"].date() <= date(2018, 10, 31)])
+    earlier = [row for row in rows if row["date"] and row["date"].date() <= date(2018, 10, 31)]
+    past = write_extract(tmp_path / "past", raw_transactions=earlier)
     blind = {row.client_id: row.lapse_score for row in customer_lapse_score(spark, past).collect()}
     assert blind == pytest.approx({row.client_id: row.lapse_score for row in found}, abs=1e-4)
 
@@ -99,7 +100,8 @@ def assert_sound_segments(customers):
 
 def test_behaviour_segments_are_settled_and_tighter_than_value_groups(spark, medium_dir, tmp_path):
     customers = customer_behaviour_clusters(spark, medium_dir, str(tmp_path)).collect()
-    expected = "SELECT client_id, txn_count, total_value, recency_days FROM customer_values WHERE client_id + total_value + recency_days NOTNULL"
+    expected = """SELECT client_id, txn_count, total_value, recency_days FROM customer_values
+                  WHERE client_id + total_value + recency_days NOTNULL"""
     assert_same_rows([row[:4] for row in customers], exact(medium_dir, expected))
     assert_sound_segments(customers)
     centres = pq.read_table(tmp_path / "segment_centres" / "v000001").to_pylist()
@@ -110,7 +112,8 @@ def test_all_segments_are_used_when_most_customers_are_alike(spark):
     day = date(2019, 10, 1)
     alike = [(n, day, Decimal(5)) for n in range(900)]
     others = [(900 + n, day - timedelta(days=n % 2 * 400), Decimal(10 + n % 4 * 300)) for n in range(100)]
-    customers, _ = behaviour_segments(frame(spark, "client_id bigint, date_key date, amount decimal(12,2)", *alike, *others))
+    facts = frame(spark, "client_id bigint, date_key date, amount decimal(12,2)", *alike, *others)
+    customers, _ = behaviour_segments(facts)
     assert_sound_segments(customers.collect())
 
 
@@ -138,7 +141,8 @@ def test_relativities_fitted_by_spark_equal_those_fitted_in_memory(spark):
     schema = f"{', '.join(f'{name} string' for name in ATTRIBUTES)}, labelled_txns bigint, fraud_txns bigint"
     rows = [(c, g, None, "x", 100, n) for c, g, n in (("a", "p", 9), ("a", None, 3), ("b", "p", 1), ("b", None, 2))]
     cells = frame(spark, schema, *rows, ("c", "p", None, "x", 50, 0))
-    fits = [fit_relativities(cells, limit).cells.selectExpr("*", f"{FITTED} AS fitted_fraud").collect() for limit in (0, 99)]
+    fitted = f"{FITTED} AS fitted_fraud"
+    fits = [fit_relativities(cells, limit).cells.selectExpr("*", fitted).collect() for limit in (0, 99)]
     assert_margins_match(fits[0])
     assert_same_rows(*fits)
 
@@ -146,7 +150,8 @@ def test_relativities_fitted_by_spark_equal_those_fitted_in_memory(spark):
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_linked_cards_equal_a_search_of_the_graph(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    visits = exact(data_dir, "SELECT card_id, merchant_id, amount FROM facts WHERE is_fraud AND card_id + merchant_id NOTNULL")
+    fraud = "SELECT card_id, merchant_id, amount FROM facts WHERE is_fraud AND card_id + merchant_id NOTNULL"
+    visits = exact(data_dir, fraud)
 
     def exposure(cards):
         amounts = [amount for card, _, amount in visits if card in cards and amount is not None]
@@ -164,7 +169,13 @@ def test_linked_cards_equal_a_search_of_the_graph(spark, request, folder):
 
 @pytest.mark.parametrize(
     "job",
-    [fraud_score_unlabelled, customer_lapse_score, customer_behaviour_clusters, fraud_risk_relativities, fraud_linked_cards],
+    [
+        fraud_score_unlabelled,
+        customer_lapse_score,
+        customer_behaviour_clusters,
+        fraud_risk_relativities,
+        fraud_linked_cards,
+    ],
 )
 def test_nothing_to_learn_from(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

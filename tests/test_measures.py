@@ -23,12 +23,14 @@ def star(spark, tmp_path_factory):
     folder = write_extract(
         tmp_path_factory.mktemp("six_facts"),
         raw_transactions=[
-            {"id": n, "date": datetime(year, 6, 1), "client_id": client, "card_id": card, "amount": amount, "use_chip": how}
+            dict(id=n, date=datetime(year, 6, 1), client_id=client, card_id=card, amount=amount, use_chip=how)
             for n, year, client, card, amount, how in facts
         ],
         raw_users=[{"id": 1, "current_age": 50}, {"id": 2, "current_age": 20}, {"id": 3, "current_age": 30}],
         raw_cards=[{"id": 10, "card_type": "Credit"}, {"id": 20, "card_type": "Debit"}],
-        fraud_labels=[{"entry_no": n, "transaction_id": n, "label": label} for n, label in ((1, "Yes"), (2, "No"), (3, "No"))],
+        fraud_labels=[
+            {"entry_no": n, "transaction_id": n, "label": label} for n, label in ((1, "Yes"), (2, "No"), (3, "No"))
+        ],
     )
     return Star(spark, folder)
 

@@ -19,7 +19,9 @@ from tests.support import assert_same_rows, frame, plan_of
 @pytest.mark.parametrize("count", [7, 1219])
 def test_ranking_equals_a_single_window(spark, as_on_a_cluster, count):
     rng = random.Random(count)
-    values = [(n, rng.choice([None, 2010, 2011]), rng.choice([None, 5, 5, 5, rng.randint(-9, 99)])) for n in range(count)]
+    values = [
+        (n, rng.choice([None, 2010, 2011]), rng.choice([None, 5, 5, 5, rng.randint(-9, 99)])) for n in range(count)
+    ]
     rows, order = frame(spark, "id bigint, year int, value bigint", *values), [F.desc_nulls_last("value"), F.asc("id")]
     ranked = rank_rows(rows, order, within=["year"], totals=["value"], running=["value"])
 
@@ -31,17 +33,20 @@ def test_ranking_equals_a_single_window(spark, as_on_a_cluster, count):
         F.sum("value").over(year),
         F.coalesce(F.sum("value").over(year.orderBy(*order)), F.lit(0)),
     )
-    assert_same_rows(ranked.select("id", "position", tile(10), "value_overall", "value_running").collect(), expected.collect())
+    found = ranked.select("id", "position", tile(10), "value_overall", "value_running")
+    assert_same_rows(found.collect(), expected.collect())
 
 
 def test_latest_takes_whole_rows_and_treats_null_as_oldest(spark):
-    rows = frame(spark, "k int, v string, version int", (1, "old", None), (1, None, -5), (2, "only", None), (None, "x", 1))
+    versions = [(1, "old", None), (1, None, -5), (2, "only", None), (None, "x", 1)]
+    rows = frame(spark, "k int, v string, version int", *versions)
     assert set(latest(rows, ["k"], "version").collect()) == {(1, None, -5), (2, "only", None), (None, "x", 1)}
 
 
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_enrich_spreads_a_hot_key_and_keeps_every_row(spark, as_on_a_cluster, match_nulls):
-    rows = spark.range(24000, numPartitions=8).selectExpr("id", "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 7 WHEN 2 THEN id END AS k")
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 7 WHEN 2 THEN id END AS k"
+    rows = spark.range(24000, numPartitions=8).selectExpr("id", key)
     table = spark.range(10000).selectExpr("nullif(id, 0) AS k", "-id AS v")
     joined = enrich(rows, {"k": table}, match_nulls=match_nulls).withColumn("task", F.spark_partition_id()).collect()
 

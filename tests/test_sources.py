@@ -33,7 +33,8 @@ LABEL_BODIES = [
     "",
 ]
 MCC_BODIES = [
-    '{"8000": "b", "815": "caf\\u00e9, \\"{x}\\"", "0742": null, "8000": " last ", "5": 12, "6": {"a": "b"}, "7": "12"}',
+    '{"8000": "b", "815": "caf\\u00e9, \\"{x}\\"", "0742": null, "8000": " last ", '
+    + '"5": 12, "6": {"a": "b"}, "7": "12"}',
     '{"": "", "é": "true", "z": true}',
     "{}",
     '{"1": "cut',
@@ -84,7 +85,8 @@ def test_label_documents_convert_as_a_json_parser_reads_them(spark, documents_di
     assert headers == {("transaction_id", "is_fraud")}
     assert sorted(rows) == sorted((str(key[1]), str(verdict)) for key, verdict in expected.items())
     assert report["rows_written"] == len(expected)
-    assert report["unusable_documents"] == pq.read_metadata(f"{documents_dir}/label_documents.parquet").num_rows - usable
+    documents = pq.read_metadata(f"{documents_dir}/label_documents.parquet").num_rows
+    assert report["unusable_documents"] == documents - usable
 
 
 def test_mcc_documents_convert_as_a_json_parser_reads_them(spark, documents_dir, tmp_path):
@@ -133,7 +135,8 @@ def test_a_label_file_of_another_shape_is_refused(spark, tmp_path, text):
 
 def test_csv_round_trip_finds_columns_by_name(spark, tmp_path):
     texts = ['Bad PIN,"No" Funds', " padded ", "back\\slash\\", "#hash", "two\nlines", "Zürich", None]
-    write_csv(frame(spark, "text string, extra int, id bigint", *((t, 0, n) for n, t in enumerate(texts))), str(tmp_path / "csv"))
+    written = frame(spark, "text string, extra int, id bigint", *((text, 0, n) for n, text in enumerate(texts)))
+    write_csv(written, str(tmp_path / "csv"))
     rows = read_csv(spark, str(tmp_path / "csv"), {"id": "bigint", "text": "string"}, multiline=True)
     assert_same_rows(rows.collect(), enumerate(texts))
 

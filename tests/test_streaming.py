@@ -69,7 +69,8 @@ def test_late_and_corrected_rows_join_and_split_bursts(spark, tmp_path):
         ]
         write_table(tmp_path / "landing" / "transaction_feed" / f"{batch}.parquet", "transaction_feed", messages)
         job.catch_up(str(tmp_path / "landing"))
-        return sorted(((row.burst_start - noon) / timedelta(minutes=1), row.txn_count) for row in job.result().collect())
+        found = job.result().collect()
+        return sorted(((row.burst_start - noon) / timedelta(minutes=1), row.txn_count) for row in found)
 
     assert deliver(0, {1: 0, 2: 30, 3: 60, 4: 90, 5: 120, 6: 180, 7: 210}) == [(0, 5)]
     assert deliver(1, {8: 150}) == [(0, 8)]

@@ -47,7 +47,8 @@ def test_a_repeated_batch_is_applied_once_and_compaction_changes_nothing(spark,
     monkeypatch.setattr(tables, "COMPACT_AFTER_CHANGES", 2)
     batches = [[(1, 2), (2, 1)], [(1, 1)], [(2, -1)], [(2, 4)]]
     for batch_id, deltas in enumerate(batches):
-        changes = [set(tally(table, frame(spark, "k bigint, txn_count bigint", *deltas), ["k"], batch_id).collect()) for _ in range(2)]
+        batch = frame(spark, "k bigint, txn_count bigint", *deltas)
+        changes = [set(tally(table, batch, ["k"], batch_id).collect()) for _ in range(2)]
         assert changes[0] == changes[1]
     assert set(table.read().collect()) == {(1, 3), (2, 4)}
     assert len(table.superseded()) == 3
