@@ -37,7 +37,8 @@ def refreshed_customer_value(stored: DataFrame, changes: DataFrame, facts: DataF
         "*", "if(txn_count > 0, date_key, NULL) AS last_txn_date", "if(txn_count < 0, date_key, NULL) AS lost_date"
     )
     totals = (
-        stored.unionByName(deltas, allowMissingColumns=True)
+        stored.select("client_id", "txn_count", "total_value", PRICED_TXNS, "last_txn_date")
+        .unionByName(deltas, allowMissingColumns=True)
         .groupBy("client_id")
         .agg(
             *_new_totals("txn_count", "total_value"),
@@ -53,7 +54,7 @@ def refreshed_monthly_trend(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored monthly trend after `changes`."""
     month = year_month("date_key").alias("year_month")
     deltas = changes.groupBy(month).agg(*_net_effect("monthly_txns", "monthly_value"))
-    months = stored.unionByName(deltas, allowMissingColumns=True).groupBy("year_month")
+    months = stored.select(*deltas.columns).union(deltas).groupBy("year_month")
     return with_trend(months.agg(*_new_totals("monthly_txns", "monthly_value")).where("monthly_txns > 0"))
 
 

@@ -44,8 +44,8 @@ def _as_number(key: str) -> str:
     return "bigint(unix_date(date_key))" if key == "date_key" else key
 
 
-def _key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Each value of each foreign key with the facts behind it, and whether it is `broken`.
+def _broken_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Each value of a foreign key that is null or missing from its dimension, with the facts behind it.
 
     All keys are summed in one pass before they are looked up, so a hot key is looked up once.
     """
@@ -60,23 +60,17 @@ def _key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
         )
     )
     known = [
-        table.selectExpr(f"'{key}' AS foreign_key", f"{_as_number(key)} AS key", "true AS known")
-        for key, table in dimensions.items()
+        table.selectExpr(f"'{key}' AS foreign_key", f"{_as_number(key)} AS key") for key, table in dimensions.items()
     ]
-    looked_up = usage.join(reduce(DataFrame.union, known).distinct(), ["foreign_key", "key"], "left")
-    return looked_up.selectExpr("*", "known IS NULL AS broken")
+    return usage.join(reduce(DataFrame.union, known), ["foreign_key", "key"], "left_anti")
 
 
 def foreign_key_summary(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """One row: for each of the four keys, the facts in which it is null or missing from its dimension."""
-    summary = _key_usage(facts, dimensions).agg(
-        count_sum("if(foreign_key = 'client_id', txn_count, 0)").alias("fact_rows"),
-        *(
-            count_sum(f"if(broken AND foreign_key = '{key}', txn_count, 0)").alias(name)
-            for key, name in BAD_KEY_COUNTS.items()
-        ),
-    )
-    return summary.selectExpr("*", f"{' + '.join(BAD_KEY_COUNTS.values())} = 0 AS passed")
+    counts = [count_sum(f"if(foreign_key = '{key}', txn_count, 0)").alias(name) for key, name in BAD_KEY_COUNTS.items()]
+    fact_rows = facts.selectExpr("count(*)").scalar().alias("fact_rows")
+    passed = F.expr(f"{' + '.join(BAD_KEY_COUNTS.values())} = 0 AS passed")
+    return _broken_keys(facts, dimensions).agg(*counts).select(fact_rows, "*", passed)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,16 +101,12 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every broken key value with the transactions and money behind it, for repair."""
     star = Star.open(spark, data_dir)
-    return (
-        _key_usage(star.transactions, dimensions_by_key(star))
-        .where("broken")
-        .selectExpr(
-            "foreign_key",
-            "if(foreign_key = 'date_key', string(date_from_unix_date(int(key))), string(key)) AS key_value",
-            "txn_count",
-            "total_value",
-            "first_transaction_id",
-        )
+    return _broken_keys(star.transactions, dimensions_by_key(star)).selectExpr(
+        "foreign_key",
+        "if(foreign_key = 'date_key', string(date_from_unix_date(int(key))), string(key)) AS key_value",
+        "txn_count",
+        "total_value",
+        "first_transaction_id",
     )
 
 
