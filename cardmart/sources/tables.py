@@ -105,7 +105,9 @@ class Table:
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         writer.option("compression", compression).parquet(self._folder(number))
         schema = StructType([field for field in rows.schema if field.name not in side_columns])
-        self.commit(Version(number, schema.jsonValue(), None, batch_id, compression, partition_by))
+        self.commit(
+            Version(number, schema.jsonValue(), batch_id=batch_id, compression=compression, partition_by=partition_by)
+        )
         return self._scan(rows.schema, number)
 
     def read(self) -> DataFrame:
