@@ -81,7 +81,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
 def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     """Both sides with a `_salt` column: hot rows get one of many salts, their lookup rows all of them."""
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    # Unlike a random number, the partition is the same when a lost task is run again.
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    # Unlike a random number, a hash of the row is the same when a lost task is run again.
+    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn("_salt", own_salt), table.withColumn("_salt", F.explode(all_salts))
