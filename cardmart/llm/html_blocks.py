@@ -24,7 +24,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-FURNITURE = frozenset("aside dialog footer form menu nav".split())
+FURNITURE = frozenset("aside dialog footer menu nav".split())
 ENDED_BY_SIBLING = frozenset("a dd dt li p td th tr".split())
 
 # Words in a class, an id or a role that name page furniture, and whole names that declare content.
@@ -62,6 +62,7 @@ class _Scope(NamedTuple):
     heading: int = 0
     region: int = UNDECLARED
     boilerplate: bool = False
+    form: bool = False
     link: bool = False
     unseen: bool = False
 
@@ -135,7 +136,7 @@ class _BlockParser(HTMLParser):
         if text := " ".join("".join(data for data, _ in parts).split()):
             link_chars = sum(len(" ".join(data.split())) for data, scope in parts if scope.link)
             scope = next(scope for data, scope in parts if not data.isspace())
-            self.blocks.append(Block(text, link_chars, scope.heading, scope.region, scope.boilerplate))
+            self.blocks.append(Block(text, link_chars, scope.heading, scope.region, scope.boilerplate or scope.form))
 
 
 def _hints(attrs: list[tuple[str, str | None]]) -> tuple[str, ...]:
@@ -162,6 +163,8 @@ def _scope_inside(outer: _Scope, tag: str, hints: tuple[str, ...]) -> _Scope:
         heading=HEADINGS.get(tag, outer.heading),
         region=max(outer.region, declared),
         boilerplate=outer.boilerplate or page_header or tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(words),
+        # Some sites wrap the whole page in a form, so content that is declared inside one is not part of it.
+        form=tag == "form" or (outer.form and declared <= outer.region),
         link=outer.link or (tag == "a" and "href" in hints),
         unseen=outer.unseen or tag in UNSEEN or "hidden" in hints,
     )
