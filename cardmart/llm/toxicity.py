@@ -10,6 +10,7 @@ The lexicon, its evidence and the ordinary words that merely resemble a term are
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -42,13 +43,21 @@ REPORTING = frozenset(
 ADDRESSING = frozenset("you your yourself toi vous tu dich dein deine bist tú eres usted".split())
 QUOTED, REPORTED, ADDRESSED = 0.05, 0.2, 1.5
 
+# A long text is likelier to hold a term by accident, so the odds of its hits shrink with its length. They shrink only so
+# far, or padding could hide abuse.
+TYPICAL_WORDS = 400
+MAX_DILUTION = 4
+
 # The evidence of a term that is certain enough: one plain hit then scores 0.95.
 FULL_EVIDENCE = 3.0
 LEAST_EVIDENCE = 0.05
 # Until labels say otherwise, a misspelling has this share of its term's evidence, by number of edits.
 EDIT_DISCOUNTS = np.array([1.0, 0.5, 0.25])
 # A term's evidence is fitted as if it had also been seen in this many clean documents.
-DOUBT = 1.0
+DOUBT = 2.0
+# Before any label is seen: the odds that a word is abusive, and the toxic share of the documents that hold such a word.
+PRIOR_ODDS = 0.001
+ABUSIVE_SHARE = 0.95
 FIT_TOLERANCE = 1e-4
 
 
@@ -89,8 +98,9 @@ class ToxicityModel:
             weight = evidence[word] * context_weight(before, after)
             strongest[owner, terms[word]] = max(weight, strongest.get((owner, terms[word]), 0))
         totals = np.full(len(texts), self.background)
+        dilution = np.clip(np.diff(words.bounds) / TYPICAL_WORDS, 1, MAX_DILUTION)
         for (owner, _), weight in strongest.items():
-            totals[owner] += weight
+            totals[owner] += math.log1p(math.expm1(weight) / dilution[owner])
         return -np.expm1(-totals)
 
 
@@ -172,17 +182,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """The words that mostly occur in toxic documents, those first for which chance explains that worst."""
+    """The words that mostly occur in toxic documents, by the `log_odds` that this is more than chance."""
     counts = examples.mapInArrow(_count_words, "word string, toxic long, clean long")
     rate = (n_toxic + 1) / (n_toxic + n_clean + 2)
     toxic, clean = F.col("toxic"), F.col("clean")
+    support = toxic * math.log(ABUSIVE_SHARE / rate) + clean * math.log((1 - ABUSIVE_SHARE) / (1 - rate))
     return (
         counts.groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic >= 2) & (toxic >= 3 * clean) & (F.length("word") <= MAX_TERM_CHARS))
-        .withColumn("excess", (toxic - rate * (toxic + clean)) / F.sqrt(toxic + clean))
-        .where("excess > 0")
-        .orderBy(F.desc("excess"), "word")
+        .where(support > 0)
+        .withColumn("log_odds", support + math.log(PRIOR_ODDS))
+        .orderBy(F.desc("log_odds"), "word")
     )
 
 
@@ -192,6 +203,8 @@ def _select_terms(
     """The terms, strongest first, their evidence, and the evidence that every document starts with.
 
     The candidates compete to explain the toxic documents, which removes those that only stand beside real terms.
+    Real terms come in company and so share the credit. As far as chance cannot explain one, it gets back the evidence
+    that it has on its own.
     """
     if not candidates:
         return (), np.zeros(0), 0.0
@@ -209,7 +222,11 @@ def _select_terms(
     causes = np.concatenate([found.flatten(), np.full(n_toxic, len(candidates))])
     clean = np.array([*(row.clean for row in candidates), n_clean]) + DOUBT
     *evidence, background = _fit_evidence(docs, causes, clean)
-    kept = {row.word: round(weight, 6) for row, weight in zip(candidates, evidence) if weight >= LEAST_EVIDENCE}
+    kept = {}
+    for row, shared in zip(candidates, evidence):
+        if shared >= LEAST_EVIDENCE:
+            own = min(math.log1p(row.toxic / (row.clean + DOUBT)), FULL_EVIDENCE)
+            kept[row.word] = round(shared + (own - shared) / (1 + math.exp(-row.log_odds)), 6)
     terms = tuple(sorted(kept, key=kept.get, reverse=True))
     return terms, np.array([kept[term] for term in terms]), round(float(background), 6)
 
