@@ -51,7 +51,7 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best language of each text, and its score."""
-        passages = _Passages(texts)
+        passages = Passages(texts)
         scores = np.concatenate([features @ self.weights for features in passages.features()])
         averaged = np.add.reduceat(scores * passages.shares[:, None], passages.first[:-1])
         # Column 0 stands for UNDETERMINED. It wins only where there is no letter or no language.
@@ -102,7 +102,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "tex
     return annotate(docs, text, "lang_pred string, score double", lambda texts: shared.value.predict(texts))
 
 
-class _Passages:
+class Passages:
     """Some texts, each cut into equal passages of at most PASSAGE_CHARS. Text `t` starts with passage `first[t]`.
 
     Letters are lower-cased, and everything else counts as one and the same blank.
@@ -155,7 +155,7 @@ class _Landmarks:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Landmarks:
-        present = np.concatenate(list(_Passages(texts).presence()))
+        present = np.concatenate(list(Passages(texts).presence()))
         columns = np.flatnonzero(present.any(axis=0))
         return cls(columns, np.packbits(present[:, columns], axis=1))
 
@@ -201,7 +201,7 @@ def _normal_equations(excerpts: DataFrame, basis: _Landmarks, languages: list[st
         columns, landmarks = shared.value.columns, shared.value.features()
         total = np.zeros((size, size + len(languages)))
         for batch in batches:
-            kernel = np.concatenate([rows[:, columns] @ landmarks.T for rows in _Passages(batch["text"]).features()])
+            kernel = np.concatenate([rows[:, columns] @ landmarks.T for rows in Passages(batch["text"]).features()])
             targets = np.eye(len(languages))[pc.index_in(batch["label"], pa.array(languages)).to_numpy()]
             total += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"sums": [total.tobytes()]})
