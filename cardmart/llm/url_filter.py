@@ -125,8 +125,9 @@ def judge_urls(
     Without one, the page is blocked if a mined rule fits. `mined_rule` is the most confident of those; ties go to the
     higher support and then to the later tokens.
 
-    A null or unreadable URL has an empty host and path, and is allowed. Rows that are equal in key, host and path give
-    one row, and null is a key like any other. Other columns are ignored.
+    A null, empty or unreadable URL has an empty host and path, and is allowed. A URL of any length is matched on all
+    its tokens. Rows that are equal in key, host and path give one row, null is a key like any other, and no rows give
+    none. Other columns are ignored, whatever their names.
     """
     parsed = _parsed(pages.select(F.col(key).alias("key"), F.col(url).alias("url")), site_rules)
     strength = F.when(F.col("rule").isNotNull(), F.struct("rule.confidence", "rule.support", "rule.tokens"))
@@ -160,7 +161,7 @@ def _parsed(urls: DataFrame, site_rules: Sequence[SiteRule]) -> DataFrame:
 
 def _frequent_combinations(token_sets: DataFrame, frequent: DataFrame, least: float, basket_size: int) -> DataFrame:
     """The `tokens` of each combination that `least` blocked URLs propose, rarest token first."""
-    ranked = frequent.select("token", F.struct((-F.col("support") / F.col("urls")).alias("doubt"), "token").alias("rank"))
+    ranked = frequent.selectExpr("token", "struct(1 - support / urls AS doubt, token) AS rank")
     baskets = (
         token_sets.where("support > 0")
         .select("tokens", "support", F.explode("tokens").alias("token"))
@@ -189,11 +190,12 @@ def _one_row_per_url(baskets: DataFrame, run: int = 10_000) -> DataFrame:
 
 
 def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Look each of a row's `tokens` up in the inverted index. `rule` is null for a token that finds none that fits."""
+    """Each row with every `rule` that its `tokens` find in the inverted index and fit, and at most once with null."""
     index = rules.select(F.col("tokens")[0].alias("listed_under"), F.struct("*").alias("rule"))
     fits = F.expr("token = listed_under AND size(array_except(rule.tokens, tokens)) = 0")
-    looked_up = rows.withColumn("token", F.explode_outer("tokens")).join(_broadcast_if_small(index), fits, "left")
-    return looked_up.drop("token", "listed_under")
+    tokens = rows.select("*", F.posexplode_outer("tokens").alias("place", "token"))
+    looked_up = tokens.join(_broadcast_if_small(index), fits, "left")
+    return looked_up.where("rule IS NOT NULL OR coalesce(place, 0) = 0").select(*rows.columns, "rule")
 
 
 def _broadcast_if_small(table: DataFrame) -> DataFrame:
