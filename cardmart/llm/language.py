@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from cardmart.llm.batches import annotate, ship_library
 from cardmart.llm.columns import text_or_empty
 from cardmart.llm.words import Characters, character_class, offsets, ranges
+from cardmart.session import small_table
 from cardmart.workspace import materialize
 
 UNDETERMINED = "und"
 LETTER = r"[\p{L}]"
 LETTER_OR_MARK = r"[\p{L}\p{M}]"
 
+MAX_LANGUAGES = 1000
 LONGEST_GRAM = 4
 FEATURE_BITS = 15
 PASSAGE_CHARS = 2048
@@ -95,8 +97,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "tex
     """Add `lang_pred` and its `score` from 0 to 1, in place of any columns of those names.
 
     A text that is null or has no letter is UNDETERMINED with score 0, as is any text if the model knows no language.
-    A text unlike all the training texts scores near 0. A tie goes to the language that sorts first. Every row keeps its
-    place, repeated or not.
+    A text unlike all the training texts scores near 0. A tie goes to the language that sorts first. Texts of any length
+    are read whole. Every row keeps its place, repeated or not, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(docs, text, "lang_pred string, score double", lambda texts: shared.value.predict(texts))
@@ -178,9 +180,12 @@ def _excerpts(examples: DataFrame, text: str, label: str, per_language: int) ->
     )
     # Thinning each language to a little over its sample leaves the window a bounded number of rows.
     shares = labelled.groupBy("label").agg((1.5 * per_language / F.approx_count_distinct("draw")).alias("share"))
+    shares = [row.asDict() for row in shares.take(MAX_LANGUAGES + 1)]
+    if len(shares) > MAX_LANGUAGES:
+        raise ValueError(f"{label} has over {MAX_LANGUAGES} values, so it does not name languages")
     middle = F.greatest((F.length("text") - max(EXCERPT_CHARS)) / 2, F.lit(0)).cast("int") + 1
     sample = (
-        labelled.join(F.broadcast(shares), "label")
+        labelled.join(F.broadcast(small_table(examples.sparkSession, shares, "label string, share double")), "label")
         .where("draw <= share")
         .select("label", "draw", F.substr("text", middle, F.lit(max(EXCERPT_CHARS))).alias("text"))
         .distinct()
