@@ -7,7 +7,8 @@ and searches all windows in each shard, so the corpus is never shuffled.
 The benchmark is the set of queries. It is broadcast in blocks of bounded size, with one pass for each block.
 
 A null or empty text has no words and no hits, and so has such an item. An item without an id still hits words, but
-is not listed. A repeated item id is listed once. Every row keeps its place, repeated or not, whatever its length.
+is not listed. A repeated item id is listed once. A text of any length is indexed whole, in one shard. Every row keeps
+its place, repeated or not. No documents give no rows, and no items no hits.
 """
 
 from __future__ import annotations

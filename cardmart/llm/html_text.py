@@ -44,8 +44,8 @@ def extract_main_text(
     """Add the main text as `output`, in place of any column of that name: its blocks in page order, one on each line.
 
     It is empty where the html is null or empty or has no main text. Pages of any length and with any damage to their
-    markup are read whole. Every row keeps its place, repeated or not. `stop_words` are in lower case; by default they
-    are Spark's lists for STOP_WORD_LANGUAGES.
+    markup are read whole. Every row keeps its place, repeated or not, and no rows give none. `stop_words` are in lower
+    case; by default they are Spark's lists for STOP_WORD_LANGUAGES.
     """
     if stop_words is None:
         stop_words = {word for name in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)}

@@ -52,7 +52,8 @@ def fingerprint_documents(
 
     It holds one signature for each subset, null where the text has no term of the subset. If the text has fewer than
     MIN_TERMS lexicon terms, the first signature covers all of its terms instead. So it is never null, and null and
-    empty texts share one. Rows that are equal in key and text give one row, and null is a key like any other.
+    empty texts share one. Texts of any length are read whole. Rows that are equal in their key and terms give one row,
+    null is a key like any other, and no rows give none.
 
     If `docs` is already partitioned by some of the `key` columns, and the lexicon is broadcast, nothing is shuffled.
     """

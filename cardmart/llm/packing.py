@@ -74,7 +74,8 @@ def pack_documents(
     one in each pool. `step_id` and `rank` say when and where to train on the sequence.
 
     A null or empty text is `end_id` alone. A document longer than the longest window is cut. Rows with null or equal
-    keys are packed like any others, and other columns are ignored. Ties go to the earlier row.
+    keys are packed like any others, and no rows give no sequences. The order of the rows settles ties in length. Other
+    columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     ship_library(spark)

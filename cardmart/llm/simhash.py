@@ -8,7 +8,8 @@ Copies share a fingerprint, and only distinct fingerprints are searched. A crowd
 bounded size, and each task reduces the links it finds to a spanning forest before any are shuffled.
 
 Words are runs without ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is one shingle.
-A null, empty or blank text has the fingerprint 0, which links like any other.
+A null, empty or blank text has the fingerprint 0, which links like any other. All shingles of a text vote, however
+long it is, and a tie gives a 0 bit. No rows give no rows, and other columns play no part, whatever their names.
 """
 
 from __future__ import annotations

@@ -66,8 +66,8 @@ def count_tokens(
 ) -> DataFrame:
     """Add `n_tokens`, in place of any column of that name: what the tokenizer's library gives for the whole text.
 
-    No special tokens are added and nothing is truncated. A null or empty text has 0 tokens. Every row keeps its
-    place, repeated or not.
+    No special tokens are added and no text is truncated, however long. A null or empty text has 0 tokens. Every row
+    keeps its place, repeated or not, and no rows give none.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file)
     frequent = frequent_lengths(_sample(docs, text, sample_documents), tokenizer.encoder(), table_bits)

@@ -37,8 +37,9 @@ def write_tokens(
 ) -> None:
     """Encode every document, append `end_id`, and write a store at `path`, where none may exist yet.
 
-    A null or empty text is `end_id` alone. Null keys come first. Rows with equal keys are all written, in the order of
-    their texts. Other columns are not stored. The only shuffle is the range partitioning of the text.
+    A null or empty text is `end_id` alone, and a text of any length is one row. Null keys come first. Rows with equal
+    keys are all written, in the order of their texts. No rows give an empty store. Other columns are not stored,
+    whatever their names. The only shuffle is the range partitioning of the text.
     """
     spark = docs.sparkSession
     ship_library(spark)

@@ -43,8 +43,8 @@ REPORTING = frozenset(
 ADDRESSING = frozenset("you your yourself toi vous tu dich dein deine bist tú eres usted".split())
 QUOTED, REPORTED, ADDRESSED = 0.05, 0.2, 1.5
 
-# A long text is likelier to hold a term by accident, so the odds of its hits shrink with its length. They shrink only so
-# far, or padding could hide abuse.
+# A long text is likelier to hold a term by accident, so the odds of its hits shrink with its length. They shrink only
+# so far, or padding could hide abuse.
 TYPICAL_WORDS = 400
 MAX_DILUTION = 4
 
@@ -117,7 +117,8 @@ def context_weight(before: str, after: str) -> float:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:
     """Add `score`, from 0 to 1, in place of any column of that name. From 0.5 on, toxic is the likelier label.
 
-    A null or empty text scores like any text without hits. Every row keeps its place, repeated or not.
+    A null or empty text scores like any text without hits, and texts of any length are read whole. A word that is as
+    near to two terms counts as the stronger. Every row keeps its place, repeated or not, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return annotate(docs, text, "score double", lambda texts: [shared.value.score(texts)])

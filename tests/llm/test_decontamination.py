@@ -75,7 +75,8 @@ def test_removal_cuts_the_spans_and_leaves_all_else(spark):
     item = jargon(1, 12)
     rows = [(1, f"Café 🙂: {item.upper()}! And {item}", 0), (2, f" {item}.", 0), (3, "clean", 99), (None, None, None)]
     docs = frame(spark, "doc_id long, text string, n_chars long", *rows, rows[2])
-    cleaned = remove_contamination(docs.selectExpr("*", "1 spans", "2 doc"), frame(spark, ITEMS, (1, item)), length="n_chars")
+    benchmark = frame(spark, ITEMS, (1, item))
+    cleaned = remove_contamination(docs.selectExpr("*", "1 AS spans", "2 AS doc"), benchmark, length="n_chars")
     assert cleaned.collect() == [(*row, 1, 2) for row in [(1, "Café 🙂: \n! And \n", 16), *rows[2:], rows[2]]]
 
 

@@ -77,7 +77,8 @@ def learned(spark):
 def test_the_lexicon_holds_the_words_that_explain_the_labels(learned):
     assert sorted(learned.terms) == sorted(INSULTS)
     assert learned.ordinary == {"dance"}
-    assert [score > 0.5 for score in scores(learned, "nitwitt", "dunce", "zeppelin harbour dance")] == [True, True, False]
+    misspelled, plain, harmless = scores(learned, "nitwitt", "dunce", "zeppelin harbour dance")
+    assert plain > misspelled > 0.5 > harmless
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, learned):
