@@ -12,24 +12,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.arithmetic import ratio
+from cardmart.operators.ranking import rank_rows
 from cardmart.sources import files
 
-# Scores that agree to this many places count as ties, which bounds the rows that the curve is drawn from.
-SCORE_PLACES = 5
+# A fit ends when an iteration improves its loss by less than this share. One that is still improving after
+# ITERATION_LIMIT iterations, many times what these models take, is an error.
+TOLERANCE = 1e-7
+ITERATION_LIMIT = 2000
 
-# Each iteration is a Spark job. Later ones mostly trade weight between overlapping terms, which moves no score.
-MAX_ITERATIONS = 30
+
+class NotConverged(RuntimeError):
+    """A fit did not settle."""
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model: numeric SQL terms and their coefficients.
+    """A fitted model: numeric SQL terms, their coefficients, and the iterations that it took to converge.
 
     In this form a risk team can read it, and Spark scores with it in generated code, without a vector per row.
     """
 
     intercept: float
     coefficients: dict[str, float]
+    iterations: int
 
     def probability(self) -> Column:
         products = "".join(f" + ({weight!r}D) * ({term})" for term, weight in self.coefficients.items())
@@ -52,19 +57,24 @@ def fit_logistic(examples: DataFrame, terms: Sequence[str], prior_sd: float) ->
     features = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
     total = examples.agg(F.sum("weight")).first()[0]
     regression = LogisticRegression(
-        weightCol="weight", regParam=1 / (total * prior_sd**2), standardization=False, maxIter=MAX_ITERATIONS
+        weightCol="weight",
+        regParam=1 / (total * prior_sd**2),
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=ITERATION_LIMIT,
     )
     fitted = regression.fit(examples.select(features.alias("features"), "label", "weight"))
-    return LogisticModel(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())))
+    iterations = fitted.summary.totalIterations
+    if iterations >= ITERATION_LIMIT:
+        raise NotConverged(f"The regression is still moving after {iterations} iterations")
+    return LogisticModel(fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist())), iterations)
 
 
 def area_under_curve(rows: DataFrame, score: str, label: str) -> float | None:
-    """The chance that a true row outscores a false one, ties counting half; None unless both kinds occur.
-
-    `score` is a probability, or a whole number with few values.
-    """
-    steps = rows.groupBy(F.expr(f"round({score}, {SCORE_PLACES}) AS step")).agg(
-        F.expr(f"double(count_if({label})) AS hits"), F.expr(f"double(count_if(NOT {label})) AS misses")
+    """The exact chance that a true row outscores a false one, ties counting half; None unless both kinds occur."""
+    steps = rows.groupBy(F.col(score).alias("step")).agg(
+        F.expr(f"count_if({label}) AS hits"), F.expr(f"count_if(NOT {label}) AS misses")
     )
-    beaten = steps.selectExpr("*", "sum(misses) OVER (ORDER BY step) - misses / 2 AS beaten")
-    return beaten.agg(ratio("sum(hits * beaten)", "sum(hits) * sum(misses)")).first()[0]
+    ranked = rank_rows(steps, [F.asc("step")], running=["misses"])
+    beaten = "sum(hits * (misses_running - misses / 2))"
+    return ranked.agg(ratio(beaten, "double(sum(hits)) * sum(misses)")).first()[0]

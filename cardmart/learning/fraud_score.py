@@ -5,12 +5,12 @@ Scores are stored apart from the fact and never stand in for labels.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.banding import quoted
 from cardmart.learning.classifier import LogisticModel, area_under_curve, fit_logistic
 from cardmart.model.star import Star
 from cardmart.operators.joins import enrich
@@ -33,9 +33,28 @@ CATEGORIES = {
 MEASURES = {"amount_doublings": "coalesce(floor(log2(1 + abs(amount))), 0)"}
 FEATURES = CATEGORIES | MEASURES
 
-# A category's commonest members each get a coefficient. Rarer ones, which are stray spellings, get none.
-MEMBERS_PER_CATEGORY = 32
-PRIOR_SD = 0.5
+PRIOR_SD = 1.0
+
+
+@dataclass(frozen=True)
+class FraudModel:
+    """The `risk` of every `member` of every `category`, and a regression on those risks and on the measures."""
+
+    member_risks: DataFrame
+    regression: LogisticModel
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Add `fraud_score` to rows of `fraud_features`."""
+        scored = _with_risks(features, self.member_risks)
+        return scored.select(*features.columns, self.regression.probability().alias("fraud_score"))
+
+    def save(self, folder: str) -> None:
+        self.member_risks.write.parquet(f"{folder}/member_risks")
+        self.regression.save(self.member_risks.sparkSession, f"{folder}/regression.json")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FraudModel:
+        return cls(spark.read.parquet(f"{folder}/member_risks"), LogisticModel.load(spark, f"{folder}/regression.json"))
 
 
 def fraud_features(star: Star, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
@@ -48,20 +67,50 @@ def fraud_features(star: Star, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     )
 
 
-def fit_fraud_model(features: DataFrame) -> LogisticModel:
+def fit_fraud_model(features: DataFrame) -> FraudModel:
     """Learn from all training rows, as weighted cells of equal rows."""
     train = features.where("data_split = 'train'")
     cells = train.groupBy(*FEATURES, F.expr("double(is_fraud) AS label")).agg(F.expr("double(count(*)) AS weight"))
+    cells = materialize(cells, "cells")
+    risks = materialize(_member_risks(cells), "member_risks")
     # Half an example of each kind, so that a fit exists even if one kind is missing.
     halves = [{"label": label, "weight": 0.5} for label in (0, 1)]
     prior = small_table(features.sparkSession, halves, "label double, weight double")
-    examples = materialize(cells.unionByName(prior, allowMissingColumns=True).fillna(0, list(MEASURES)), "cells")
+    terms = [*(f"{name}_risk" for name in CATEGORIES), *MEASURES]
+    examples = _with_risks(cells, risks).unionByName(prior, allowMissingColumns=True).fillna(0, terms)
+    return FraudModel(risks, fit_logistic(materialize(examples, "examples"), terms, PRIOR_SD))
+
+
+def _member_risks(cells: DataFrame) -> DataFrame:
+    """For every member, null included: by how much the log-odds of its smoothed fraud rate exceed the portfolio's.
+
+    The smoothing is Bühlmann's credibility. A member's own rate counts the more, the more rows it has and the more its
+    category's members differ beyond chance. So stray spellings stay near 0, as does a category that tells nothing.
+    """
+    members = (
+        cells.unpivot(["label", "weight"], list(CATEGORIES), "category", "member")
+        .groupBy("category", "member")
+        .agg(F.expr("sum(weight) AS n"), F.expr("sum(weight * label) / sum(weight) AS rate"))
+    )
+    overall = "((sum(n * rate) + 0.5) / (sum(n) + 1))"
+    noise, spread = f"{overall} * (1 - {overall})", "sum(n * rate * rate) - pow(sum(n * rate), 2) / sum(n)"
+    between = f"try_divide({spread} - (count(*) - 1) * {noise}, sum(n) - sum(n * n) / sum(n))"
+    categories = members.groupBy("category").agg(
+        F.expr(f"{overall} AS overall"), F.expr(f"greatest({between}, 0) / ({noise}) AS signal")
+    )
+    smoothed = "overall + (rate - overall) * n * signal / (n * signal + 1)"
+    # `categories` has one row for each of CATEGORIES.
+    rated = members.join(F.broadcast(categories), "category").withColumn("smoothed", F.expr(smoothed))
+    return rated.selectExpr("category", "member", "ln(smoothed / (1 - smoothed)) - ln(overall / (1 - overall)) AS risk")
+
 
-    members = examples.unpivot("weight", list(CATEGORIES), "category", "member").where("member IS NOT NULL")
-    place = "row_number() OVER (PARTITION BY category ORDER BY sum(weight) DESC, member) AS place"
-    common = members.groupBy("category", "member").agg(F.expr(place)).where(f"place <= {MEMBERS_PER_CATEGORY}")
-    terms = [f"int({row.category} <=> {quoted(row.member)})" for row in sorted(common.collect())]
-    return fit_logistic(examples, [*terms, *MEASURES], PRIOR_SD)
+def _with_risks(rows: DataFrame, risks: DataFrame) -> DataFrame:
+    """Add `<category>_risk` for each category. A member that training never met has 0."""
+    lookups = {
+        name: risks.where(F.col("category") == name).selectExpr(f"member AS {name}", f"risk AS {name}_risk")
+        for name in CATEGORIES
+    }
+    return enrich(rows, lookups, match_nulls=True).fillna(0, [f"{name}_risk" for name in CATEGORIES])
 
 
 def channel_baseline(features: DataFrame) -> DataFrame:
@@ -76,21 +125,18 @@ def fraud_score_unlabelled(spark: SparkSession, data_dir: str, output_dir: str |
     """Fit and save the model, store a score for every fact, and report its quality beside the baseline."""
     output_dir = output_dir or new_folder(spark, "fraud_score_unlabelled")
     features = materialize(fraud_features(Star.open(spark, data_dir)), "fraud_features")
-    table, model_path = Table(spark, f"{output_dir}/fraud_scores"), f"{output_dir}/fraud_model/{run_stamp()}.json"
+    table, model_path = Table(spark, f"{output_dir}/fraud_scores"), f"{output_dir}/fraud_model/{run_stamp()}"
 
-    def fit_and_score() -> float | None:
+    def fit_and_score() -> dict[str, object]:
         model = fit_fraud_model(features)
-        model.save(spark, model_path)
-        score = model.probability().alias("fraud_score")
-        scores = table.write(features.select("transaction_id", "is_fraud", "data_split", score))
-        return area_under_curve(scores.where("data_split = 'holdout'"), "fraud_score", "is_fraud")
+        model.save(model_path)
+        scores = table.write(model.score(features).select("transaction_id", "is_fraud", "data_split", "fraud_score"))
+        holdout_auc = area_under_curve(scores.where("data_split = 'holdout'"), "fraud_score", "is_fraud")
+        return {"iterations": model.regression.iterations, "holdout_auc": holdout_auc}
 
-    quality = run_together(
+    found = run_together(
         spark,
-        {
-            "holdout_auc": fit_and_score,
-            "channel_auc": lambda: area_under_curve(channel_baseline(features), "baseline", "is_fraud"),
-        },
+        {"fit": fit_and_score, "channel": lambda: area_under_curve(channel_baseline(features), "baseline", "is_fraud")},
     )
-    report(spark, output_dir, "fraud_score", model=model_path, **quality)
+    report(spark, output_dir, "fraud_score", model=model_path, **found["fit"], channel_auc=found["channel"])
     return table.read()

@@ -81,5 +81,5 @@ def customer_lapse_score(spark: SparkSession, data_dir: str, output_dir: str | N
             "recency_auc": lambda: area_under_curve(scores, "recency_days", "lapsed"),
         },
     )
-    report(spark, output_dir, "lapse_score", model=model_path, **quality)
+    report(spark, output_dir, "lapse_score", model=model_path, iterations=model.iterations, **quality)
     return scores

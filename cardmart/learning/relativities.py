@@ -1,8 +1,9 @@
 """Is fraud a matter of the channel or of the customer? One factor per member, with the others held equal.
 
-A cell's fitted fraud is its labelled transactions times one factor for each attribute. The factors are
-scaled in turn until every member's fitted fraud matches its real fraud: iterative proportional fitting,
-known to actuaries as Bailey's minimum bias method. Spark reduces the facts to cells; the fit needs no more.
+A cell's fitted fraud is its labelled transactions times one factor for each attribute. The factors are those at which
+every member's fitted fraud matches its real fraud, which makes this a Poisson regression with the labelled transactions
+as exposure. It is solved by Newton's method: Spark sums the cells' gradient and curvature, and those sums, whose size
+depends on the number of members alone, give the next step.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart.learning.classifier import NotConverged
 from cardmart.model.star import Star
 from cardmart.operators.joins import enrich
 from cardmart.reports.measures import measure_table
+from cardmart.session import small_table
 from cardmart.sources.tables import Table
 from cardmart.workspace import materialize, new_folder, report
 
@@ -28,9 +30,10 @@ FITTED = " * ".join(["labelled_txns", *FACTORS.values()])
 ABSOLUTE_TOLERANCE = 0.005
 RELATIVE_TOLERANCE = 0.00005
 
-# Clean data has about a thousand cells, which fit in memory many times over. Should dirty text multiply
-# them beyond this number, the same iterations are run by Spark.
-MAX_LOCAL_CELLS = 100_000
+# A fit takes about ten iterations, so one that has not settled after this many is an error.
+ITERATION_LIMIT = 200
+# The most that one iteration may change the logarithm of a factor.
+LONGEST_STEP = 3.0
 
 
 @dataclass(frozen=True)
@@ -42,66 +45,67 @@ class Fit:
     largest_difference: float
 
 
-def fit_relativities(cells: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS) -> Fit:
-    """Fit the factors of `cells`, which have the attributes, `labelled_txns` and `fraud_txns`."""
-    cells = materialize(cells.withColumns({factor: F.lit(1.0) for factor in FACTORS.values()}), "cells")
-    return _fit_in_memory(cells) if cells.count() <= max_local_cells else _fit_on_cluster(cells)
-
-
-def _fit_in_memory(cells: DataFrame) -> Fit:
-    table = cells.toArrow()
-    members = {name: _member_numbers(table[name]) for name in ATTRIBUTES}
-    real = {name: np.bincount(members[name], table["fraud_txns"].to_numpy()) for name in ATTRIBUTES}
-    factors = {name: np.ones(len(real[name])) for name in ATTRIBUTES}
-    fitted = table["labelled_txns"].to_numpy().astype(float)
-
-    iterations, settled = 0, False
-    while not settled:
-        for name in ATTRIBUTES:
-            margin = np.bincount(members[name], fitted)
-            scale = np.divide(real[name], margin, out=np.zeros(len(margin)), where=margin > 0)
-            factors[name] *= scale
-            fitted *= scale[members[name]]
-        iterations += 1
-        wanted = np.concatenate(list(real.values()))
-        misses = abs(np.concatenate([np.bincount(members[name], fitted) for name in ATTRIBUTES]) - wanted)
-        settled = (misses <= np.maximum(ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE * wanted)).all()
-
-    for name, factor in FACTORS.items():
-        table = table.set_column(table.column_names.index(factor), factor, pa.array(factors[name][members[name]]))
-    return Fit(cells.sparkSession.createDataFrame(table, cells.schema), iterations, float(misses.max(initial=0)))
-
-
-def _member_numbers(column: pa.ChunkedArray) -> np.ndarray:
-    """Each cell's member as a number from 0. Null is a member too."""
-    return column.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-
-
-def _fit_on_cluster(cells: DataFrame) -> Fit:
-    iterations, settled = 0, False
-    while not settled:
-        for attribute in ATTRIBUTES:
-            cells = materialize(_rescaled(cells, attribute), "cells")
-        iterations += 1
-        largest, settled = _misses(cells).selectExpr("coalesce(max(miss), 0D)", "count_if(miss > allowed) = 0").first()
-    return Fit(cells, iterations, largest)
-
-
-def _rescaled(cells: DataFrame, attribute: str) -> DataFrame:
-    """Scale the attribute's factors so that the fitted fraud of each of its members equals the real fraud."""
-    scale = F.expr(f"coalesce(try_divide(sum(fraud_txns), sum({FITTED})), 0) AS scale")
-    scaled = enrich(cells, {attribute: cells.groupBy(attribute).agg(scale)}, match_nulls=True)
-    return scaled.withColumn(FACTORS[attribute], F.col(FACTORS[attribute]) * F.col("scale")).drop("scale")
-
-
-def _misses(cells: DataFrame) -> DataFrame:
-    """Per member of each attribute: by how much its fitted fraud misses, and by how much it is allowed to."""
-    fitted = cells.withColumn("fitted", F.expr(FITTED))
-    members = fitted.unpivot(["fraud_txns", "fitted"], list(ATTRIBUTES), "attribute", "member")
-    return members.groupBy("attribute", "member").agg(
-        F.expr("abs(sum(fitted) - sum(fraud_txns)) AS miss"),
-        F.expr(f"greatest({ABSOLUTE_TOLERANCE}D, {RELATIVE_TOLERANCE}D * sum(fraud_txns)) AS allowed"),
+def fit_relativities(cells: DataFrame) -> Fit:
+    """Fit the factors of `cells`, which have the attributes, `labelled_txns` and `fraud_txns`.
+
+    A member without fraud has the factor 0, and takes no part in the fit.
+    """
+    cells = materialize(cells, "cells")
+    members = (
+        cells.unpivot(["labelled_txns", "fraud_txns"], list(ATTRIBUTES), "attribute", "member")
+        .groupBy("attribute", "member")
+        .agg(F.expr("sum(labelled_txns) AS labelled"), F.expr("sum(fraud_txns) AS fraud"))
+        .where("fraud > 0")
+        .orderBy("attribute", "member")
+        .collect()
     )
+    numbers = {
+        name: small_table(
+            cells.sparkSession,
+            ({name: row.member, f"{name}_number": n} for n, row in enumerate(members) if row.attribute == name),
+            f"{name} string, {name}_number int",
+        )
+        for name in ATTRIBUTES
+    }
+    numbered = materialize(enrich(cells, numbers, match_nulls=True), "numbered_cells")
+
+    real = np.array([row.fraud for row in members], float)
+    logs = np.log(real / [row.labelled for row in members]) / len(ATTRIBUTES)
+    step, best_likelihood = np.zeros_like(logs), -np.inf
+    for iteration in range(1, ITERATION_LIMIT + 1):
+        trial = numbered.withColumns(_factors(logs + step))
+        curvature = _fitted_by_pair(trial, len(members))
+        misses = real - curvature.diagonal()
+        if (abs(misses) <= np.maximum(ABSOLUTE_TOLERANCE, RELATIVE_TOLERANCE * real)).all():
+            return Fit(trial.select(*cells.columns, *FACTORS.values()), iteration, float(abs(misses).max(initial=0)))
+        likelihood = real @ (logs + step) - curvature.trace() / len(ATTRIBUTES)
+        if likelihood < best_likelihood - 1e-12 * abs(likelihood):
+            step /= 2
+        else:
+            logs, best_likelihood, step = logs + step, likelihood, _newton_step(curvature, misses)
+    raise NotConverged(f"A member's fitted fraud is still {abs(misses).max()} off after {ITERATION_LIMIT} iterations")
+
+
+def _factors(logs: np.ndarray) -> dict[str, Column]:
+    factors = F.lit(np.exp(logs))
+    return {factor: F.coalesce(F.get(factors, f"{name}_number"), F.lit(0.0)) for name, factor in FACTORS.items()}
+
+
+def _fitted_by_pair(cells: DataFrame, members: int) -> np.ndarray:
+    """The fitted fraud of the cells that each two members share. The diagonal holds each member's own."""
+    numbers = f"array({', '.join(f'{name}_number' for name in ATTRIBUTES)})"
+    fitted = cells.selectExpr(f"{FITTED} AS fitted", f"{numbers} AS numbers").where("fitted > 0")
+    pairs = fitted.withColumn("one", F.explode("numbers")).withColumn("other", F.explode("numbers"))
+    matrix = np.zeros((members, members))
+    for one, other, total in pairs.groupBy("one", "other").sum("fitted").collect():
+        matrix[one, other] = total
+    return matrix
+
+
+def _newton_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    # Scale can move from one attribute to another at no cost, so the curvature is singular without a little damping.
+    step = np.linalg.solve(curvature + np.diag(1e-10 * curvature.diagonal()), gradient)
+    return step * min(1, LONGEST_STEP / abs(step).max())
 
 
 def member_factors(cells: DataFrame) -> DataFrame:

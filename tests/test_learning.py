@@ -1,5 +1,6 @@
+import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -8,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmart.equivalent_sql import VIEWS
-from cardmart.learning.classifier import LogisticModel, area_under_curve
+from cardmart.learning.classifier import area_under_curve
 from cardmart.learning.clusters import behaviour_segments, customer_behaviour_clusters
-from cardmart.learning.fraud_score import fit_fraud_model, fraud_features, fraud_score_unlabelled
+from cardmart.learning.fraud_score import FraudModel, fit_fraud_model, fraud_features, fraud_score_unlabelled
 from cardmart.learning.lapse_score import customer_lapse_score
 from cardmart.learning.linked_cards import fraud_linked_cards
 from cardmart.learning.relativities import ATTRIBUTES, FITTED, fit_relativities, fraud_risk_relativities
@@ -52,14 +53,32 @@ def test_the_fraud_score_beats_the_channel_on_later_transactions(spark, medium_d
     baseline = pairwise_auc([np.mean(train[channel] or [0]) for _, channel in holdout], labels)
     report = last_report(tmp_path, "fraud_score")
     assert model > baseline
-    assert (report["holdout_auc"], report["channel_auc"]) == pytest.approx((model, baseline), abs=0.002)
-    assert LogisticModel.load(spark, report["model"]).coefficients["amount_doublings"] > 0
+    assert (report["holdout_auc"], report["channel_auc"]) == pytest.approx((model, baseline), abs=1e-12)
+    regression = FraudModel.load(spark, report["model"]).regression
+    assert regression.coefficients["amount_doublings"] > 0
+    assert regression.iterations == report["iterations"] > 0
+
+
+def test_the_fraud_score_knows_every_one_of_many_channels(spark, tmp_path):
+    rng, rows = random.Random(1), []
+    for channel in range(72):
+        # The rare channels are the risky ones, and within each the large amounts are.
+        size, rate = (300, 0.01) if channel < 40 else (100, rng.choice([0.01, 0.3]))
+        for _ in range(size):
+            amount, when = rng.choice([5, 500]), datetime(rng.choice([2015, 2018]), 1, 1)
+            label = "Yes" if rng.random() < rate * (1.5 if amount == 500 else 0.5) else "No"
+            rows.append({"date": when, "use_chip": f"channel {channel}", "amount": f"${amount}", "label": label})
+    rows = [{"id": n, "transaction_id": n, "entry_no": n, **row} for n, row in enumerate(rows)]
+    fraud_score_unlabelled(spark, write_extract(tmp_path, raw_transactions=rows, fraud_labels=rows), str(tmp_path))
+    report = last_report(tmp_path, "fraud_score")
+    assert report["holdout_auc"] >= report["channel_auc"] > 0.75
 
 
 def test_holdout_labels_do_not_reach_the_fraud_model(spark, awkward_dir):
     features = fraud_features(Star(spark, awkward_dir))
     flipped = features.withColumn("is_fraud", F.expr("if(data_split = 'holdout', NOT is_fraud, is_fraud)"))
-    assert fit_fraud_model(features).coefficients == pytest.approx(fit_fraud_model(flipped).coefficients, abs=1e-4)
+    plain, other = (fit_fraud_model(own).score(own)["transaction_id", "fraud_score"] for own in (features, flipped))
+    assert dict(plain.collect()) == pytest.approx(dict(other.collect()), abs=1e-5)
 
 
 def test_the_lapse_score_keeps_up_with_recency_and_cannot_see_the_future(spark, medium_dir, tmp_path):
@@ -75,7 +94,8 @@ def test_the_lapse_score_keeps_up_with_recency_and_cannot_see_the_future(spark,
     lapsed = [row.lapsed for row in found]
     model = pairwise_auc([row.lapse_score for row in found], lapsed)
     assert model >= pairwise_auc([row.recency_days for row in found], lapsed) - 0.03
-    assert last_report(tmp_path, "lapse_score")["auc"] == pytest.approx(model, abs=0.002)
+    assert last_report(tmp_path, "lapse_score")["auc"] == pytest.approx(model, abs=1e-12)
+    assert last_report(tmp_path, "lapse_score")["iterations"] > 0
 
     rows = pq.read_table(f"{medium_dir}/raw_transactions.parquet").to_pylist()
     earlier = [row for row in rows if row["date"] and row["date"].date() <= date(2018, 10, 31)]
@@ -137,14 +157,16 @@ def test_relativities_reproduce_every_members_fraud(spark, awkward_dir, tmp_path
         assert cell.fitted_rate == pytest.approx(np.prod([factors[name, cell[name]] for name in ATTRIBUTES]))
 
 
-def test_relativities_fitted_by_spark_equal_those_fitted_in_memory(spark):
+def test_relativities_settle_in_tens_of_iterations_on_sparse_cells(spark, small_dir, tmp_path):
+    assert_margins_match(fraud_risk_relativities(spark, small_dir, str(tmp_path)).collect())
+    assert last_report(tmp_path, "relativities")["iterations"] < 30
+
+    # The middle cell can only be fitted in the limit, with factors that go to zero and to infinity.
     schema = f"{', '.join(f'{name} string' for name in ATTRIBUTES)}, labelled_txns bigint, fraud_txns bigint"
-    rows = [(c, g, None, "x", 100, n) for c, g, n in (("a", "p", 9), ("a", None, 3), ("b", "p", 1), ("b", None, 2))]
-    cells = frame(spark, schema, *rows, ("c", "p", None, "x", 50, 0))
-    fitted = f"{FITTED} AS fitted_fraud"
-    fits = [fit_relativities(cells, limit).cells.selectExpr("*", fitted).collect() for limit in (0, 99)]
-    assert_margins_match(fits[0])
-    assert_same_rows(*fits)
+    rows = [(c, g, None, "x", 100, n) for c, g, n in (("a", "p", 50), ("a", None, 0), ("b", None, 50), ("c", "p", 0))]
+    fit = fit_relativities(frame(spark, schema, *rows))
+    assert_margins_match(fit.cells.selectExpr("*", f"{FITTED} AS fitted_fraud").collect())
+    assert fit.iterations < 30
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
