@@ -11,21 +11,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.incremental.customers import merge_customers
-from cardmart.incremental.live_fact import LiveFact
-from cardmart.incremental.refresh import advance_snapshot
+from cardmart.incremental.month_end import FEEDS, close_month
 from cardmart.jobs import JOBS
 from cardmart.model.star import Star
 from cardmart.plans.build import STAGES, Build
-from cardmart.plans.export import publish_export, store_export
+from cardmart.plans.export import publish_export
 from cardmart.plans.inputs import BuildInputs
 from cardmart.plans.warehouse import LAYERS, Warehouse
 from cardmart.reports.measures import ALL_MEASURES, KPIS, measure_table
 from cardmart.rules import SNAPSHOT_DATE
 from cardmart.session import create_session
-from cardmart.sources import schemas
+from cardmart.sources import files, schemas
 from cardmart.sources.csv_lines import ingest_lines, read_lines
-from cardmart.sources.label_file import convert_label_file
+from cardmart.sources.label_file import convert_label_file, load_label_file
 from cardmart.streaming.daily_kpis import DailyChannelKpis
 from cardmart.streaming.fact_load import FactLoad
 from cardmart.streaming.feed_checks import FeedChecks
@@ -76,17 +74,17 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--resume", action="store_true", help="continue the last build")
     build.add_argument("--stage", choices=STAGES, help="run only this stage of the last build")
     build.add_argument("--strict", action="store_true", help="stop at unreadable text; exit with 1 if a check fails")
-    build.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks")
-    build.add_argument("--expect", action="append", default=[], metavar="TABLE=ROWS", help="a delivered row count")
+    build.add_argument("--multiline", action="append", default=[], metavar="FILE", help="a CSV with line breaks")
+    build.add_argument("--expect", action="append", default=[], metavar="TABLE=ROWS", help="rows due in any table")
 
     merge = command("merge", _merge, "Merge feed deliveries into a built model, refresh it and export it.")
     merge.add_argument("warehouse")
     merge.add_argument("--snapshot", type=date.fromisoformat, required=True, help="the new last day of the model")
     merge.add_argument("--no-export", action="store_true", help="skip the export, which rewrites the whole fact")
-    for feed in ("transaction_feed", "label_feed", "user_feed"):
+    for feed in FEEDS:
         merge.add_argument(f"--{feed.replace('_', '-')}", metavar="PARQUET")
 
-    publish = command("publish", _publish, "Point views in the catalog at the newest export.")
+    publish = command("publish", _publish, "Give the exported tables views in the catalog.")
     publish.add_argument("warehouse")
     publish.add_argument("database")
 
@@ -105,6 +103,10 @@ def _parser() -> argparse.ArgumentParser:
     convert.add_argument("file")
     convert.add_argument("output")
 
+    load = command("load-labels", _load_labels, "Stage a JSON label file; exit with 1 and change nothing if damaged.")
+    load.add_argument("file")
+    load.add_argument("warehouse")
+
     measure = command("measure", _measure, "Evaluate measures for any grouping and slicers.")
     measure.add_argument("data", help="stored star or extract")
     measure.add_argument("--measures", nargs="+", choices=ALL_MEASURES, default=KPIS, metavar="MEASURE")
@@ -145,18 +147,12 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    def delivery(feed: str) -> DataFrame | None:
-        path = getattr(options, feed)
-        return spark.read.schema(schemas.ddl(schemas.TABLES[feed])).parquet(path) if path else None
-
-    warehouse = Warehouse(spark, options.warehouse)
-    if options.user_feed:
-        merge_customers(warehouse.table("model", "dim_customer"), delivery("user_feed"))
-    if options.transaction_feed or options.label_feed:
-        LiveFact.of(warehouse).merge(delivery("transaction_feed"), delivery("label_feed"))
-    advance_snapshot(warehouse, options.snapshot)
-    if not options.no_export:
-        store_export(warehouse, warehouse.star())
+    feeds = {
+        feed: spark.read.schema(schemas.ddl(schemas.TABLES[feed])).parquet(path)
+        for feed in FEEDS
+        if (path := getattr(options, feed))
+    }
+    close_month(Warehouse(spark, options.warehouse), feeds, options.snapshot, export=not options.no_export)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -181,6 +177,11 @@ def _convert_labels(spark: SparkSession, options: argparse.Namespace) -> None:
     convert_label_file(spark, options.file, options.output)
 
 
+def _load_labels(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, options.warehouse)
+    return int(not load_label_file(warehouse.table("staging", "fraud_labels"), options.file, warehouse.root))
+
+
 def _measure(spark: SparkSession, options: argparse.Namespace) -> None:
     where = defaultdict(list)
     for attribute, member in (pair.split("=", 1) for pair in options.where):
@@ -209,9 +210,13 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     for layer in LAYERS:
         for table in warehouse.tables(layer).values():
-            print(f"current     {table.location()}")
+            for folder in table.locations():
+                print(f"current     {folder}")
             for folder in table.superseded():
                 print(f"superseded  {folder}")
+    for state, layer in (("current", "export"), ("superseded", "former_exports")):
+        for name in files.list_names(spark, warehouse.layer(layer)):
+            print(f"{state:12}{warehouse.layer(layer)}/{name}")
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

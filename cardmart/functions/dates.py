@@ -6,6 +6,8 @@ hours and days that the zone skips. These functions do not.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ def year_month(column: str) -> Column:
     return F.expr(f"substring_index(string({column}), '-', 2)")
 
 
-def in_calendar(column: str) -> Column:
-    """Whether a date is one of the days that the extract covers."""
-    return F.expr(f"{column} BETWEEN DATE '{CALENDAR_START}' AND DATE '{SNAPSHOT_DATE}'")
+def in_calendar(column: str, span: tuple[date, date] = (CALENDAR_START, SNAPSHOT_DATE)) -> Column:
+    """Whether a date is one of the days of a calendar, by default that of the extract."""
+    return F.expr(f"{column} BETWEEN DATE '{span[0]}' AND DATE '{span[1]}'")
 
 
 def hour_start(column: str) -> Column:

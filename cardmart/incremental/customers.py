@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardmart.incremental.upserts import in_batches, upsert
+from cardmart.incremental.upserts import in_batches, upsert, with_change_type
 from cardmart.model.dimensions import customer_dimension, dim_customer
 from cardmart.model.staging import typed_users
 from cardmart.plans.warehouse import Warehouse
@@ -25,17 +24,9 @@ def upsert_dim_customer(
 ) -> DataFrame:
     """Store the dimension, merge the user feed, and return it with each customer's `change_type`."""
     dimension = Warehouse(spark, output_dir).table("model", "dim_customer")
-    before = dimension.write(dim_customer(spark, data_dir))
+    before = dimension.write(dim_customer(spark, data_dir), key="client_id")
     for delivery in in_batches(read_raw(spark, data_dir, "user_feed"), batches):
         merge_customers(dimension, delivery)
     after = dimension.read()
     require_unique({"dim_customer": (after, "client_id")})
-
-    record = F.struct(*before.columns)
-    change_type = (
-        F.when(F.col("first_record").isNull(), "inserted")
-        .when(F.col("first_record").eqNullSafe(record), "unchanged")
-        .otherwise("updated")
-    )
-    compared = after.join(before.select("client_id", record.alias("first_record")), "client_id", "left")
-    return compared.select(*before.columns, change_type.alias("change_type"))
+    return with_change_type(before, after, "client_id")

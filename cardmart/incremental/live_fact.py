@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmart.functions.parsing import means_fraud
-from cardmart.incremental.upserts import in_batches, merge, newest_record, upsert
-from cardmart.model.fact import TRANSACTION_COLUMNS, unlabelled_facts, write_fact
+from cardmart.incremental.upserts import in_batches, merge, newest_record, stored_rows, upsert
+from cardmart.model.fact import FACT_CODEC, TRANSACTION_COLUMNS, unlabelled_facts, write_fact
 from cardmart.model.staging import stage_fraud_labels, stage_transactions, typed_transactions
 from cardmart.model.star import FACT_TABLE
 from cardmart.operators.differences import WEIGHT, net_changes
-from cardmart.operators.key_filters import narrow_to
 from cardmart.plans.warehouse import Warehouse
 from cardmart.quality.keys import require_unique
 from cardmart.quality.labels import label_coverage
@@ -52,7 +51,7 @@ class LiveFact:
 
     def load(self, data_dir: str) -> DataFrame:
         """Replace both tables with those of an extract, and return the fact as stored."""
-        verdicts = self.verdicts.write(stage_fraud_labels(self.spark, data_dir))
+        verdicts = self.verdicts.write(stage_fraud_labels(self.spark, data_dir), key=KEY)
         return write_fact(self.facts, stage_transactions(self.spark, data_dir), verdicts)
 
     def merge(
@@ -71,11 +70,11 @@ class LiveFact:
             upsert(self.verdicts, verdicts, KEY, batch_id)
             ids = ids.union(labels.select(KEY))
 
-        judged = narrow_to(self.verdicts.history(StructType.fromDDL(VERDICT_SCHEMA)), ids)
+        judged = stored_rows(self.verdicts, ids, StructType.fromDDL(VERDICT_SCHEMA))
         messages = facts.selectExpr(KEY, "struct(*) AS sent").unionByName(
             judged.selectExpr(KEY, "struct(message_id, is_fraud) AS verdict"), allowMissingColumns=True
         )
-        return merge(self.facts, facts.schema, ids, messages, _newest_fact, batch_id)
+        return merge(self.facts, facts.schema, ids, messages, _newest_fact, batch_id, FACT_CODEC)
 
 
 def _newest_fact(stored: Column) -> Column:
@@ -122,7 +121,7 @@ def merge_late_labels(spark: SparkSession, data_dir: str, output_dir: str | None
     changes = reduce(DataFrame.union, [live.merge(labels=delivery) for delivery in in_batches(feed, batches)])
 
     verdicts = live.verdicts.read().where("message_id IS NOT NULL")
-    unmatched = verdicts.join(narrow_to(before.select(KEY), feed.select(KEY)), KEY, "left_anti")
+    unmatched = verdicts.join(live.facts.read_around(feed.select(KEY), before.schema), KEY, "left_anti")
     found = run_together(
         spark,
         {

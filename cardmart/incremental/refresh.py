@@ -20,7 +20,6 @@ from cardmart.model.analysis import PRICED_TXNS, customer_totals, month_totals,
 from cardmart.model.star import FACT_TABLE, Star
 from cardmart.operators.differences import WEIGHT, weighted
 from cardmart.operators.joins import join_matching_nulls
-from cardmart.operators.key_filters import narrow_to, only_keys, without_keys
 from cardmart.operators.latest import latest
 from cardmart.plans.warehouse import Warehouse
 from cardmart.sources.extract import read_raw
@@ -78,10 +77,9 @@ def _new_totals(count: str, value: str) -> list[Column]:
 
 def _with_settled_dates(totals: DataFrame, facts: DataFrame) -> DataFrame:
     """Look up the latest date of the few customers who lost a fact on it. A maximum cannot be subtracted from."""
-    in_doubt = materialize(totals.where("date_in_doubt").select("client_id"), "in_doubt")
-    if in_doubt.isEmpty():
+    if totals.where("date_in_doubt").isEmpty():
         return totals
-    dates = narrow_to(facts, in_doubt).groupBy("client_id").agg(F.max("date_key").alias("latest_date"))
+    dates = facts.groupBy("client_id").agg(F.max("date_key").alias("latest_date"))
     settled = F.expr("if(date_in_doubt, latest_date, last_txn_date)")
     return join_matching_nulls(totals, dates, ["client_id"]).withColumn("last_txn_date", settled)
 
@@ -89,8 +87,8 @@ def _with_settled_dates(totals: DataFrame, facts: DataFrame) -> DataFrame:
 def refresh_analysis(warehouse: Warehouse, snapshot: date) -> None:
     """Catch both stored analysis tables up with the stored fact, whatever was merged into it meanwhile.
 
-    Each table remembers the version of the fact that it reflects, so no change is added twice. If the fact was
-    rewritten since, so that its changes are no longer known, the table is built afresh.
+    Each table remembers the version of the fact that it reflects, so no change is added twice. Only if the fact
+    was built anew since, or that version was removed, is the table built afresh.
     """
     fact = warehouse.table("model", FACT_TABLE)
     facts, version = fact.read(), fact.version().number
@@ -113,7 +111,9 @@ def advance_snapshot(warehouse: Warehouse, snapshot: date) -> None:
     """Move a stored model to a later snapshot: its calendar, the cards' tenure and both analysis tables."""
     warehouse.table("model", "dim_date").write(dimensions.date_dimension(warehouse.spark, last=snapshot))
     cards = warehouse.table("model", "dim_card")
-    cards.write(dimensions.card_dimension(cards.read(), snapshot))
+    stored = cards.read()
+    merged_from = [name for name in stored.columns if name == "message_id"]
+    cards.write(dimensions.card_dimension(stored, snapshot, keep=merged_from), key="card_id")
     refresh_analysis(warehouse, snapshot)
 
 
@@ -122,7 +122,8 @@ def _with_feed(extract: DataFrame, transaction_feed: DataFrame) -> tuple[DataFra
     messages = fact_messages(transaction_feed).select(KEY, "client_id", "date_key", "amount", "message_id")
     newest = latest(messages, [KEY], "message_id").drop("message_id")
     extract, ids = extract.select(*newest.columns), messages.select(KEY)
-    return weighted(only_keys(extract, ids), newest), without_keys(extract, ids).unionByName(newest)
+    replaced, untouched = (extract.join(ids.distinct(), KEY, how) for how in ("left_semi", "left_anti"))
+    return weighted(replaced, newest), untouched.unionByName(newest)
 
 
 def refresh_customer_value(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmart.functions.arithmetic import count_sum
-from cardmart.operators.differences import WEIGHT, replacements
-from cardmart.operators.key_filters import narrow_to
-from cardmart.sources.tables import VERSION, Table
+from cardmart.operators.differences import replacements
+from cardmart.operators.joins import join_matching_nulls
+from cardmart.sources.tables import Table
 
 
 def merge(
@@ -21,25 +21,27 @@ def merge(
     messages: DataFrame,
     new_row: Callable[[Column], Column],
     batch_id: int | None = None,
+    compression: str = "snappy",
 ) -> DataFrame:
     """Work out the rows of `keys` anew, store those that differ, and return the weighted changes.
 
     `new_row` is given a key's stored row as a struct, null if it has none, and returns an aggregate over the
     key's `messages`: the row to store, or null for none. Without messages it must return the stored row.
 
-    The table is scanned but not shuffled: only the rows of `keys` meet the messages, in a single aggregation.
+    Only the partitions of `keys` are read, and only those in which a row changes are written again.
     """
     if table.has_batch(batch_id):
         return table.last_changes()
-    versions = narrow_to(table.history(schema), keys).select(
-        *keys.columns,
-        F.expr(f"if({WEIGHT} > 0, struct({', '.join(schema.names)}), NULL) AS _stored"),
-        F.expr(f"struct({VERSION}, {WEIGHT}) AS _written"),
-    )
-    stored = F.max_by("_stored", "_written")
-    per_key = messages.unionByName(versions, allowMissingColumns=True).groupBy(*keys.columns)
+    current = stored_rows(table, keys, schema).select(*keys.columns, F.struct(*schema.names).alias("_stored"))
+    stored = F.any_value("_stored", ignoreNulls=True)
+    per_key = messages.unionByName(current, allowMissingColumns=True).groupBy(*keys.columns)
     pairs = per_key.agg(stored.alias("old"), new_row(stored).alias("new"))
-    return table.change(replacements(pairs), keys.columns, batch_id)
+    return table.change(replacements(pairs), keys.columns, batch_id, compression)
+
+
+def stored_rows(table: Table, keys: DataFrame, schema: StructType) -> DataFrame:
+    """The table's rows that have one of `keys`. Null is a key like any other."""
+    return join_matching_nulls(table.read_around(keys, schema), keys.distinct(), keys.columns, "left_semi")
 
 
 def newest_record(stored: Column) -> Column:
@@ -83,11 +85,22 @@ def add_to_report(
     table.write(finish(sums) if finish else sums, batch_id=batch_id)
 
 
+def with_change_type(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The rows of `after` in the columns of `before`, each marked as inserted, updated or unchanged."""
+    record = F.struct(*before.columns)
+    change_type = (
+        F.when(F.col("first_record").isNull(), "inserted")
+        .when(F.col("first_record").eqNullSafe(record), "unchanged")
+        .otherwise("updated")
+    )
+    compared = after.join(before.select(key, record.alias("first_record")), key, "left")
+    return compared.select(*before.columns, change_type.alias("change_type"))
+
+
 def in_batches(feed: DataFrame, batches: int) -> list[DataFrame]:
-    """Cut a whole feed into that many batches of about equal size, in the order of their `message_id`."""
-    fractions = [cut / batches for cut in range(1, batches)]
-    cuts = feed.agg(F.percentile_approx("message_id", fractions)).first()[0] if fractions else []
-    cuts = cuts or [0] * len(fractions)
+    """Cut a whole feed into that many equal ranges of `message_id`. The same feed is always cut the same way."""
+    low, high = feed.selectExpr("coalesce(min(message_id), 0)", "coalesce(max(message_id), 0)").first()
+    cuts = [low + (high - low) * cut // batches for cut in range(1, batches)]
     starts = [F.lit(True), *(F.col("message_id") > cut for cut in cuts)]
     ends = [*(F.col("message_id") <= cut for cut in cuts), F.lit(True)]
     return [feed.where(start & end) for start, end in zip(starts, ends)]

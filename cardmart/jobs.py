@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from cardmart.incremental import customers, live_fact, refresh
+from cardmart.incremental import band_history, cards, customers, live_fact, month_end, refresh
 from cardmart.learning import clusters, fraud_score, lapse_score, linked_cards, relativities
 from cardmart.model import analysis, dimensions, staging, star
-from cardmart.plans import export, recovery, stages
+from cardmart.plans import build, export, stages
 from cardmart.quality import domains, drift, keys, labels, plausibility, profiling, reconciliation, unreadable
 from cardmart.reports import controls, estimates, findings, fraud, overview, retention, segments
 from cardmart.sources import csv_lines, json_documents
@@ -31,7 +31,7 @@ JOBS = {
         star.star_wide_table,
         export.export_star,
         export.refresh_report,
-        recovery.resume_model_build,
+        build.check_expected_counts,
         stages.build_dimensions,
         stages.build_fact,
         stages.build_analysis,
@@ -99,6 +99,9 @@ JOBS = {
         findings.segment_leaders,
         findings.fraud_rate_significance,
         customers.upsert_dim_customer,
+        cards.upsert_dim_card,
+        band_history.customer_band_history,
+        month_end.refresh_model,
         live_fact.upsert_fact,
         live_fact.merge_late_labels,
         refresh.refresh_customer_value,

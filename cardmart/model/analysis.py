@@ -17,6 +17,7 @@ from cardmart.model.fact import unlabelled_facts
 from cardmart.model.staging import stage_transactions
 from cardmart.operators.ranking import rank_rows, tile
 from cardmart.rules import SNAPSHOT_DATE
+from cardmart.workspace import materialize
 
 CUSTOMER_VALUE_COLUMNS = (
     "client_id",
@@ -46,13 +47,16 @@ def customer_totals(facts: DataFrame, **extra: Column) -> DataFrame:
 
     `extra` names further aggregates, which saves a report a second pass over the facts.
     """
-    return facts.groupBy("client_id").agg(
+    return facts.groupBy("client_id").agg(*_own_totals(), *(aggregate.alias(name) for name, aggregate in extra.items()))
+
+
+def _own_totals() -> list[Column]:
+    return [
         F.expr("count(*) AS txn_count"),
         amount_sum().alias("total_value"),
         F.expr(f"count(amount) AS {PRICED_TXNS}"),
         F.expr("max(date_key) AS last_txn_date"),
-        *(aggregate.alias(name) for name, aggregate in extra.items()),
-    )
+    ]
 
 
 def priced_totals(facts: DataFrame, *by: Column) -> DataFrame:
@@ -105,6 +109,23 @@ def month_totals(facts: DataFrame) -> DataFrame:
     return months.select(year_month("month").alias("year_month"), "monthly_value", "monthly_txns", PRICED_TXNS)
 
 
+def both_totals(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`customer_totals` and `month_totals` from a single pass over the facts."""
+    sums = (
+        facts.withColumn("month", F.trunc("date_key", "month"))
+        .groupingSets([["client_id"], ["month"]], "client_id", "month")
+        .agg(F.expr("grouping(month) = 0 AS is_month"), *_own_totals())
+    )
+    sums = materialize(sums, "totals")
+    months = sums.where("is_month").select(
+        year_month("month").alias("year_month"),
+        F.expr("total_value AS monthly_value"),
+        F.expr("txn_count AS monthly_txns"),
+        PRICED_TXNS,
+    )
+    return sums.where("NOT is_month").drop("month", "is_month"), months
+
+
 def with_trend(months: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the running total and the moving average, separately for each group of `within`.
 

@@ -47,10 +47,11 @@ def customer_dimension(users: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def card_dimension(cards: DataFrame, snapshot: date = SNAPSHOT_DATE) -> DataFrame:
+def card_dimension(cards: DataFrame, snapshot: date = SNAPSHOT_DATE, keep: Sequence[str] = ()) -> DataFrame:
     """Staged cards with the age of the account at the snapshot, negative if it was opened later."""
     days_open = f"datediff(DATE '{snapshot}', acct_open_date)"
     return cards.select(
+        *keep,
         "card_id",
         "client_id",
         "card_brand",

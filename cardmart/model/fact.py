@@ -6,12 +6,11 @@ nobody has judged. Counting those as legitimate would understate every fraud rat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.operators.joins import estimated_bytes
 from cardmart.sources.tables import Table
 
 FACT_COLUMNS = {
@@ -34,10 +33,6 @@ TRANSACTION_COLUMNS = tuple(name for name in FACT_COLUMNS if name != "is_fraud")
 # The fact is by far the largest table, so it alone is worth the stronger compression.
 FACT_CODEC = "zstd"
 
-# From this size of its source on, the fact gets a folder per day. Ten years then have about 36 MB to a day.
-PARTITION_SETTING = "spark.cardmart.fact.partitionFromBytes"
-PARTITION_FROM_BYTES = 128 * 2**30
-
 
 def unlabelled_facts(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Staged transactions in the shape of the fact, without `is_fraud`."""
@@ -57,13 +52,13 @@ def in_date_order(facts: DataFrame) -> DataFrame:
     return facts.sortWithinPartitions("date_key")
 
 
-def write_fact(table: Table, transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
+def write_fact(
+    table: Table, transactions: DataFrame, verdicts: DataFrame, observe: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Replace `table` with the fact of the staged transactions and verdicts, and return it as stored.
 
-    A large fact is partitioned by day. That costs one more shuffle here, and lets every date slicer and
-    monthly refresh leave the other days unopened. A small one would only break up into tiny files.
+    At every size it is partitioned by ranges of its id. So a merge opens only the partitions that it touches, and
+    since ids grow with time, Parquet's statistics let a date slicer skip most files.
     """
     facts = with_verdicts(unlabelled_facts(transactions), verdicts)
-    if estimated_bytes(transactions) >= int(table.spark.conf.get(PARTITION_SETTING, str(PARTITION_FROM_BYTES))):
-        return table.write(facts, compression=FACT_CODEC, partition_by="date_key")
-    return table.write(in_date_order(facts), compression=FACT_CODEC)
+    return table.write(facts, key="transaction_id", compression=FACT_CODEC, observe=observe)

@@ -9,13 +9,15 @@ money AS (
           UNION SELECT amount FROM transaction_feed
           UNION SELECT unnest([yearly_income, total_debt]) FROM raw_users
           UNION SELECT unnest([yearly_income, total_debt]) FROM user_feed
-          UNION SELECT credit_limit FROM raw_cards)
+          UNION SELECT credit_limit FROM raw_cards
+          UNION SELECT credit_limit FROM card_feed)
 ),
 months AS (
     SELECT text,
            CASE WHEN regexp_full_match(text, '(0?[1-9]|1[0-2])/[0-9]{4}') AND text NOT LIKE '%/0000'
                 THEN make_date(split_part(text, '/', 2)::INT, split_part(text, '/', 1)::INT, 1) END AS value
-    FROM (SELECT DISTINCT unnest([expires, acct_open_date]) AS text FROM raw_cards)
+    FROM (SELECT unnest([expires, acct_open_date]) AS text FROM raw_cards
+          UNION SELECT unnest([expires, acct_open_date]) FROM card_feed)
 ),
 -- Each band with the bound that its values are below. The last band has none, and also takes nulls.
 bands(attribute, below, band) AS (
@@ -88,16 +90,21 @@ customer_versions AS (
     LEFT JOIN money debt ON debt.text = u.total_debt
 ),
 customers AS (SELECT * EXCLUDE (message_id) FROM customer_versions WHERE message_id IS NULL),
-cards AS (
+card_versions AS (
     SELECT c.id AS card_id, c.client_id, c.card_brand, c.card_type, c.has_chip = 'YES' AS has_chip,
            c.num_cards_issued, money.value AS credit_limit, expiry.value AS expiry_date,
            opened.value AS acct_open_date,
-           round((DATE '2019-10-31' - opened.value) * 40 / 1461) / 10 AS account_tenure_years
-    FROM raw_cards c
+           round((DATE '2019-10-31' - opened.value) * 40 / 1461) / 10 AS account_tenure_years, c.message_id
+    FROM (SELECT * FROM raw_cards UNION ALL BY NAME SELECT * FROM card_feed) c
     LEFT JOIN money ON money.text = c.credit_limit
     LEFT JOIN months expiry ON expiry.text = c.expires
     LEFT JOIN months opened ON opened.text = c.acct_open_date
 ),
+cards AS (SELECT * EXCLUDE (message_id) FROM card_versions WHERE message_id IS NULL),
+current_cards AS (
+    SELECT * EXCLUDE (message_id) FROM card_versions
+    QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY message_id DESC NULLS LAST) = 1
+),
 categories AS (
     SELECT mcc_code, mcc_description,
            coalesce((SELECT arg_min(mcc_group, high - low) FROM mcc_ranges WHERE mcc_code BETWEEN low AND high),

@@ -6,6 +6,7 @@ Facts refer to each dimension many-to-one, and `customer_value` extends `dim_cus
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from cardmart.model import analysis, dimensions, staging
 from cardmart.model.dimensions import DIMENSION_KEYS
 from cardmart.model.fact import FACT_COLUMNS, unlabelled_facts, with_verdicts
 from cardmart.operators.joins import enrich
-from cardmart.operators.key_filters import only_keys
+from cardmart.rules import CALENDAR_START, SNAPSHOT_DATE
+from cardmart.sources import files
 from cardmart.sources.tables import Table
 from cardmart.workspace import materialize
 
@@ -62,8 +64,20 @@ class Star:
     @staticmethod
     def open(spark: SparkSession, folder: str) -> Star:
         """The star in a model or export folder if one is stored there, else that of the extract in it."""
-        stored = Table(spark, f"{folder}/{FACT_TABLE}").exists()
-        return StoredStar(spark, folder) if stored else Star(spark, folder)
+        if Table(spark, f"{folder}/{FACT_TABLE}").exists():
+            return StoredStar(spark, folder)
+        return ExportedStar(spark, folder) if files.exists(spark, f"{folder}/{FACT_TABLE}") else Star(spark, folder)
+
+    def with_facts(self, facts: DataFrame) -> Star:
+        """The same star, given a copy of its facts that is cheaper to read than the extract."""
+        star = Star(self.spark, self.folder)
+        star.fact_transactions, star.transactions = facts, facts.drop("is_fraud")
+        return star
+
+    @cached_property
+    def calendar_span(self) -> tuple[date, date]:
+        """The first and the last day of `dim_date`. The last is the snapshot."""
+        return CALENDAR_START, SNAPSHOT_DATE
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -76,9 +90,9 @@ class Star:
 
     @cached_property
     def fraud_transactions(self) -> DataFrame:
-        """The `transactions` that are fraud. They are rare, so the others are left out before any shuffle."""
+        """The `transactions` that are fraud. Their ids are stored first, so that Spark knows how few they are."""
         ids = staging.stage_fraud_labels(self.spark, self.folder).where("is_fraud").select("transaction_id")
-        return only_keys(self.transactions, materialize(ids, "fraud_ids"))
+        return self.transactions.join(materialize(ids, "fraud_ids"), "transaction_id", "left_semi")
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -127,7 +141,14 @@ class Star:
 
 
 class StoredStar(Star):
-    """A star that a build or an export has written to `folder`."""
+    """A star that a build has written to `folder`."""
+
+    def with_facts(self, facts: DataFrame) -> Star:
+        return self
+
+    @cached_property
+    def calendar_span(self) -> tuple[date, date]:
+        return tuple(self.dim_date.selectExpr("min(date_key)", "max(date_key)").first())
 
     def _read(self, name: str) -> DataFrame:
         return Table(self.spark, f"{self.folder}/{name}").read()
@@ -151,7 +172,7 @@ class StoredStar(Star):
 
     @cached_property
     def dim_card(self) -> DataFrame:
-        return self._read("dim_card")
+        return self._read("dim_card").drop("message_id")
 
     @cached_property
     def dim_mcc(self) -> DataFrame:
@@ -170,6 +191,13 @@ class StoredStar(Star):
         return self._read("monthly_trend").drop(analysis.PRICED_TXNS)
 
 
+class ExportedStar(StoredStar):
+    """A star that an export has written to `folder`, as one plain Parquet folder for each table."""
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+
 def star_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the star for tools that cannot join: every fact with the attributes that reports slice by."""
     star = Star.open(spark, data_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict
 from datetime import date
 from itertools import takewhile
@@ -23,8 +23,8 @@ from cardmart.plans.inputs import BuildInputs
 from cardmart.plans.warehouse import Check, Warehouse
 from cardmart.quality.keys import dimensions_by_key
 from cardmart.rules import SNAPSHOT_DATE
+from cardmart.session import run_together
 from cardmart.sources import files
-from cardmart.sources.tables import Table
 from cardmart.workspace import run_stamp
 
 # The stages in the order in which they depend on each other, each with its layer and its tables.
@@ -40,6 +40,22 @@ STAGE_ORDER = tuple(STAGES)
 JOURNAL_ENTRY = re.compile(r"(\d+)-(\w+)\.json")
 STARTED = "started"
 
+# The row counts that came with the bank's first full delivery.
+FIRST_DELIVERY = {
+    "transactions": 13_305_915,
+    "users": 2_000,
+    "cards": 6_146,
+    "mcc": 109,
+    "fraud_labels": 8_914_963,
+    "dim_customer": 2_000,
+    "dim_card": 6_146,
+    "dim_mcc": 109,
+    "dim_date": 3_591,
+    "fact_transactions": 13_305_915,
+    "customer_value": 1_219,
+    "monthly_trend": 118,
+}
+
 
 class MissingPrerequisite(RuntimeError):
     """A stage was asked for before the stages that it reads had finished."""
@@ -48,7 +64,8 @@ class MissingPrerequisite(RuntimeError):
 class Build:
     """One pass through the stages.
 
-    `snapshot` is the last day that the sources cover. `expected` and `strict` are those of `stages.store_staging`.
+    `snapshot` is the last day that the sources cover. `expected` holds row counts that come from outside, by the name
+    of any staging or model table, which is then counted as stored. `strict` is that of `stages.store_staging`.
     """
 
     def __init__(
@@ -62,17 +79,21 @@ class Build:
         strict: bool = False,
     ):
         """Start a new build, or with `resume` continue the warehouse's last one if it has any."""
+        unknown = sorted(set(expected or ()) - {name for _, names in STAGES.values() for name in names})
+        if unknown:
+            raise ValueError(f"Rows are expected of tables that a build does not have: {unknown}")
         self.warehouse = warehouse
         self.inputs = inputs
         self.snapshot = snapshot
-        self.expected = expected
+        self.expected = expected or {}
         self.strict = strict
         if not resume:
             self._record(STARTED)
 
-    def run(self) -> dict[str, list[Check]]:
-        """Run the stages that this build has not finished, and return their checks."""
-        return {stage: self._run_and_record(stage) for stage in STAGE_ORDER[len(self.finished_stages()) :]}
+    def run(self, last_stage: str = STAGE_ORDER[-1]) -> dict[str, list[Check]]:
+        """Run the stages up to `last_stage` that this build has not finished, and return their checks."""
+        due = STAGE_ORDER[len(self.finished_stages()) : STAGE_ORDER.index(last_stage) + 1]
+        return {stage: self._run_and_record(stage) for stage in due}
 
     def run_stage(self, stage: str) -> list[Check]:
         """Run one stage and return its checks. All earlier stages must have finished in this build."""
@@ -85,14 +106,25 @@ class Build:
         """The stages up to the one that was recorded last, as far as their tables are still there."""
         _, last = self._last_entry()
         recorded = STAGE_ORDER[: STAGE_ORDER.index(last) + 1] if last in STAGES else ()
-        return list(takewhile(lambda stage: all(table.exists() for table in self._tables(stage)), recorded))
+        return list(takewhile(self._is_stored, recorded))
 
     def _run_and_record(self, stage: str) -> list[Check]:
-        checks = self._store(stage)
-        locations = [table.location() for table in self._tables(stage)]
-        self._record(stage, tables=locations, checks=[asdict(check) for check in checks])
+        checks = self._store(stage) + self._reconcile(stage)
+        self._record(stage, checks=[asdict(check) for check in checks])
         return checks
 
+    def _reconcile(self, stage: str) -> list[Check]:
+        """Count those of the stage's tables of which a count is expected. The export is compared with the model."""
+        layer, names = STAGES[stage]
+        tables = {name: self.warehouse.table(layer, name) for name in names if name in self.expected}
+        if layer == "export" or not tables:
+            return []
+        checks = []
+        for name, rows in run_together(self.warehouse.spark, {n: t.read().count for n, t in tables.items()}).items():
+            figures = {"stage": stage, "row_count": rows, "expected": self.expected[name]}
+            checks.append(Check("expected_count", name, rows == self.expected[name], figures))
+        return self.warehouse.report(f"expected_{stage}", checks)
+
     def _store(self, stage: str) -> list[Check]:
         warehouse = self.warehouse
 
@@ -112,9 +144,11 @@ class Build:
             case _:
                 return export.store_export(warehouse, warehouse.star())
 
-    def _tables(self, stage: str) -> list[Table]:
+    def _is_stored(self, stage: str) -> bool:
         layer, names = STAGES[stage]
-        return [self.warehouse.table(layer, name) for name in names]
+        if layer == "export":
+            return all(files.exists(self.warehouse.spark, self.warehouse.export_folder(name)) for name in names)
+        return all(self.warehouse.table(layer, name).exists() for name in names)
 
     def _last_entry(self) -> tuple[int, str]:
         names = files.list_names(self.warehouse.spark, self.warehouse.layer("journal"))
@@ -127,8 +161,23 @@ class Build:
         files.write_text(self.warehouse.spark, path, json.dumps({"at": run_stamp(), **details}, default=str))
 
 
-def rebuild_from_files(spark: SparkSession, raw_dir: str, output_dir: str, *, multiline: bool = False) -> DataFrame:
+def rebuild_from_files(
+    spark: SparkSession, raw_dir: str, output_dir: str, *, multiline: Collection[str] = ()
+) -> DataFrame:
     """Rebuild and export the whole model from the five raw files, and return the totals of the export."""
-    warehouse = Warehouse(spark, output_dir)
-    Build(warehouse, BuildInputs.from_raw_files(spark, raw_dir, multiline=multiline)).run()
-    return export.star_totals(warehouse.star("export"))
+    checks = Build(Warehouse(spark, output_dir), BuildInputs.from_raw_files(spark, raw_dir, multiline=multiline)).run()
+    return export.export_totals(spark, checks["export"])
+
+
+def check_expected_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, expected: Mapping[str, int] = FIRST_DELIVERY
+) -> DataFrame:
+    """Build the model, and reconcile each stored table with a row count that comes from outside.
+
+    Counts taken from the data itself cannot show that a delivery is incomplete, or is the wrong one.
+    """
+    build = Build(Warehouse(spark, output_dir), BuildInputs.from_extract(spark, data_dir), expected=expected)
+    checks = [check for own in build.run(last_stage="analysis").values() for check in own]
+    schema = "stage string, table_name string, row_count bigint, expected bigint, passed boolean"
+    counts = stages.figures_table(spark, checks, "expected_count", schema)
+    return counts.selectExpr(*counts.columns[:-1], "row_count - expected AS difference", "passed")

@@ -1,16 +1,21 @@
-"""The hand-over to reporting: the star as typed Parquet, and the report figures computed from those files."""
+"""The hand-over to reporting: the star as typed Parquet, and the report figures computed from those files.
+
+Each table has one fixed folder, `export/<table>`, which any tool can open. A new export is written and checked beside
+it, and then takes its place. The one that it replaces is kept under `former_exports`.
+"""
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.arithmetic import count_sum, money_sum
 from cardmart.model.dimensions import DIMENSION_KEYS
 from cardmart.model.fact import FACT_CODEC, in_date_order
-from cardmart.model.star import FACT_TABLE, STAR_TABLES, Star
+from cardmart.model.star import ANALYSIS_TABLES, FACT_TABLE, STAR_TABLES, Star
 from cardmart.operators.differences import WEIGHT, difference, fingerprint
 from cardmart.plans.stages import figures_table
 from cardmart.plans.warehouse import Check, Warehouse
@@ -21,35 +26,61 @@ from cardmart.rules import SENSITIVE_COLUMNS
 from cardmart.session import run_together
 from cardmart.sources import files
 from cardmart.sources.schemas import identifier
+from cardmart.workspace import run_stamp
 
 # The column in which each table carries the portfolio's value.
 VALUE_COLUMNS = {FACT_TABLE: "amount", "customer_value": "total_value", "monthly_trend": "monthly_value"}
 
 
 def store_export(warehouse: Warehouse, star: Star) -> list[Check]:
-    """Export the seven tables, and compare what is read back with what the model holds."""
-    checks = run_together(warehouse.spark, {name: partial(_export, warehouse, star, name) for name in STAR_TABLES})
-    return warehouse.report("export", list(checks.values()))
-
+    """Replace the export of the seven tables, and compare what is read back with what the model holds.
 
-def _export(warehouse: Warehouse, star: Star, name: str) -> Check:
-    spark, model = warehouse.spark, star.table(name)
+    If writing any of them fails, the earlier export stays as it was.
+    """
+    spark, stamp = warehouse.spark, run_stamp()
+    draft = f"{warehouse.layer('export_drafts')}/{stamp}"
+
+    def export(name: str, source: Star) -> Check:
+        return _read_back(source.table(name), name, draft, _write(source.table(name), name, draft))
+
+    def fact_and_analysis() -> dict[str, Check]:
+        written = _write(star.fact_transactions, FACT_TABLE, draft)
+        # A star that would derive its analysis tables from the raw extract takes them from these files instead.
+        parsed = star.with_facts(spark.read.schema(star.fact_transactions.schema).parquet(f"{draft}/{FACT_TABLE}"))
+        tasks = {name: partial(export, name, parsed) for name in ANALYSIS_TABLES}
+        tasks[FACT_TABLE] = partial(_read_back, star.fact_transactions, FACT_TABLE, draft, written)
+        return run_together(spark, tasks)
+
+    checks = run_together(spark, {"rest": fact_and_analysis} | {n: partial(export, n, star) for n in DIMENSION_KEYS})
+    checks |= checks.pop("rest")
+    for name in STAR_TABLES:
+        if files.exists(spark, warehouse.export_folder(name)):
+            files.move(spark, warehouse.export_folder(name), f"{warehouse.layer('former_exports')}/{stamp}/{name}")
+        files.move(spark, f"{draft}/{name}", warehouse.export_folder(name))
+    return warehouse.report("export", [checks[name] for name in STAR_TABLES])
+
+
+def _write(model: DataFrame, name: str, folder: str) -> dict[str, object]:
+    """Write one table, and return the fingerprint of its rows."""
     leaked = sorted(set(model.columns) & set(SENSITIVE_COLUMNS))
     if leaked:
         raise ValueError(f"Refusing to export {leaked} in {name}")
-
-    table, written = warehouse.table("export", name), Observation()
+    written = Observation()
     rows = (in_date_order(model) if name == FACT_TABLE else model).observe(written, *fingerprint(model))
-    table.write(rows, compression=FACT_CODEC if name == FACT_TABLE else "snappy")
+    rows.write.parquet(f"{folder}/{name}", compression=FACT_CODEC if name == FACT_TABLE else "snappy")
+    return written.get
+
 
-    # Read as a reporting tool would: plain Parquet, with the types that the files themselves declare.
-    exported = spark.read.parquet(table.location())
-    found = exported.agg(*fingerprint(exported)).first().asDict()
+def _read_back(model: DataFrame, name: str, folder: str, written: dict[str, object]) -> Check:
+    """Read a table as a reporting tool would: plain Parquet, with the types that the files themselves declare."""
+    spark = model.sparkSession
+    exported = spark.read.parquet(f"{folder}/{name}")
+    value_total = money_sum(VALUE_COLUMNS.get(name, "NULL")).alias("value_total")
+    found = exported.agg(*fingerprint(exported), value_total, *label_counts(name)).first().asDict()
     differing = 0
-    if found != written.get:
+    if not written.items() <= found.items():
         differing = difference(model, exported).agg(count_sum(f"abs({WEIGHT})")).first()[0]
-    figures = {
-        "row_count": found["row_count"],
+    figures = found | {
         "column_names": ",".join(exported.columns),
         "codec": files.parquet_codec(spark, max(exported.inputFiles())),
         "differing_rows": differing,
@@ -57,37 +88,29 @@ def _export(warehouse: Warehouse, star: Star, name: str) -> Check:
     return Check("round_trip", name, differing == 0 and exported.dtypes == model.dtypes, figures)
 
 
-def publish_export(warehouse: Warehouse, database: str) -> None:
-    """Point a view in the catalog at each exported table, so that reporting tools have names that last.
-
-    Every export goes to new folders. Reports see it once it is published, and the one before until then.
-    """
-    locations = {name: warehouse.table("export", name).location() for name in STAR_TABLES}
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
-    for name, location in locations.items():
-        view = f"{identifier(database)}.{name}"
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{identifier(location)}")
+def label_counts(name: str) -> list[Column]:
+    """Aggregates over a table of the star: the fact's `labelled_txns` and `fraud_txns`, and nulls for any other."""
+    labelled, fraud = ("count(is_fraud)", "count_if(is_fraud)") if name == FACT_TABLE else ("bigint(NULL)",) * 2
+    return [F.expr(f"{labelled} AS labelled_txns"), F.expr(f"{fraud} AS fraud_txns")]
 
 
-def star_totals(star: Star) -> DataFrame:
-    """For each table its rows and the value it carries, which must agree, and the fact's label counts."""
+def export_totals(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    """From the checks of an export: each table's rows and value, which must agree, and the fact's label counts."""
+    schema = "table_name string, row_count bigint, value_total decimal(38,2), labelled_txns bigint, fraud_txns bigint"
+    return figures_table(spark, checks, "round_trip", schema)
 
-    def totals(name: str) -> DataFrame:
-        labels = ("count(is_fraud)", "count_if(is_fraud)") if name == FACT_TABLE else ("bigint(NULL)",) * 2
-        return star.table(name).select(
-            F.expr(f"'{name}' AS table_name"),
-            F.expr("count(*) AS row_count"),
-            money_sum(VALUE_COLUMNS.get(name, "NULL")).alias("value_total"),
-            F.expr(f"{labels[0]} AS labelled_txns"),
-            F.expr(f"{labels[1]} AS fraud_txns"),
-        )
 
-    return reduce(DataFrame.union, map(totals, STAR_TABLES))
+def publish_export(warehouse: Warehouse, database: str) -> None:
+    """Give each exported table a view in the catalog. The views follow every later export."""
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
+    for name in STAR_TABLES:
+        view, folder = f"{identifier(database)}.{name}", identifier(warehouse.export_folder(name))
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
 
 
 def store_report(warehouse: Warehouse) -> DataFrame:
     """Load the exported star, and store the measures by each slicer of the report pages and in total."""
-    star = warehouse.star("export")
+    star = warehouse.exported_star()
     tables = {name: star.table(name) for name in STAR_TABLES}
     one_side = DIMENSION_KEYS | {"customer_value": "client_id"}
     require_unique({name: (tables[name], key) for name, key in one_side.items()})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -42,8 +43,11 @@ class BuildInputs:
         return cls(*(read_raw(spark, data_dir, table) for table in tables), stage_fraud_labels(spark, data_dir))
 
     @classmethod
-    def from_raw_files(cls, spark: SparkSession, raw_dir: str, *, multiline: bool = False) -> BuildInputs:
-        """From the three CSV and two JSON files as they are delivered."""
+    def from_raw_files(cls, spark: SparkSession, raw_dir: str, *, multiline: Collection[str] = ()) -> BuildInputs:
+        """From the three CSV and two JSON files as they are delivered.
+
+        `multiline` names the CSV files whose fields may hold line breaks. Only those cannot be split among tasks.
+        """
         return cls(
             *_read_csv_sources(spark, raw_dir, multiline),
             read_mcc_file(spark, f"{raw_dir}/{MCC_JSON}"),
@@ -51,19 +55,21 @@ class BuildInputs:
         )
 
     @classmethod
-    def from_csv_files(cls, spark: SparkSession, raw_dir: str, *, multiline: bool = False) -> BuildInputs:
+    def from_csv_files(cls, spark: SparkSession, raw_dir: str, *, multiline: Collection[str] = ()) -> BuildInputs:
         """From five CSV files, the two JSON sources having been converted beforehand."""
         labels = read_csv(spark, f"{raw_dir}/{LABELS_CSV}", schemas.CONVERTED_LABELS)
         return cls(
             *_read_csv_sources(spark, raw_dir, multiline),
-            read_csv(spark, f"{raw_dir}/{MCC_CSV}", schemas.MCC_CODES, multiline=multiline),
+            read_csv(spark, f"{raw_dir}/{MCC_CSV}", schemas.MCC_CODES, multiline=MCC_CSV in multiline),
             labels.selectExpr("transaction_id", "boolean(is_fraud) AS is_fraud"),
         )
 
 
-def _read_csv_sources(spark: SparkSession, raw_dir: str, multiline: bool) -> list[DataFrame]:
+def _read_csv_sources(spark: SparkSession, raw_dir: str, multiline: Collection[str]) -> list[DataFrame]:
     sources = {TRANSACTIONS_CSV: schemas.TRANSACTIONS, USERS_CSV: schemas.USERS, CARDS_CSV: schemas.CARDS}
-    read = partial(read_csv, spark, multiline=multiline)
+    readers = {
+        name: partial(read_csv, spark, f"{raw_dir}/{name}", columns, multiline=name in multiline)
+        for name, columns in sources.items()
+    }
     # Opening a source runs a small job for its header.
-    opened = run_together(spark, {name: partial(read, f"{raw_dir}/{name}", own) for name, own in sources.items()})
-    return list(opened.values())
+    return list(run_together(spark, readers).values())

@@ -18,10 +18,10 @@ from cardmart.plans.inputs import BuildInputs
 from cardmart.plans.warehouse import Check, Warehouse
 from cardmart.quality.domains import band_distribution
 from cardmart.quality.keys import dimensions_by_key, foreign_key_summary
-from cardmart.quality.labels import label_coverage
-from cardmart.quality.unreadable import FINDINGS, quarantine_rows, with_findings
+from cardmart.quality.labels import COVERAGE_COUNTS, with_coverage_rates
+from cardmart.quality.unreadable import quarantine_rows, with_findings
 from cardmart.rules import SNAPSHOT_DATE
-from cardmart.session import run_together, small_table
+from cardmart.session import no_rows, run_together, small_table
 from cardmart.sources.extract import read_raw
 
 STAGING_TABLES = ("transactions", "users", "cards", "mcc", "fraud_labels")
@@ -33,6 +33,9 @@ TYPED_TABLES = {
     "cards": ("raw_cards", staging.typed_cards, "credit_limit"),
 }
 
+# The tables beside the fact that feeds are merged into, each with the key by which it is therefore partitioned.
+MERGE_KEYS = {"fraud_labels": "transaction_id", "dim_customer": "client_id", "dim_card": "card_id"}
+
 # For each dimension, the attribute whose most frequent member is reported as a sanity check.
 CHECKED_ATTRIBUTES = {
     "dim_customer": "income_band",
@@ -51,34 +54,41 @@ def figures_table(spark: SparkSession, checks: Sequence[Check], name: str, schem
 def store_staging(
     warehouse: Warehouse, inputs: BuildInputs, expected: Mapping[str, int] | None = None, *, strict: bool = False
 ) -> list[Check]:
-    """Write the five staging tables and quarantine unreadable text, reading each source once.
+    """Write the five staging tables, and quarantine the text that could not be read.
 
-    Stored rows are reconciled with `expected`, the counts that came with the delivery, or else with the
-    rows read. With `strict`, unreadable text fails the stage, and its table stays as it was.
+    The rows written are reconciled with `expected`, the counts that came with the delivery, or else with the rows
+    read. With `strict`, unreadable text fails the stage before any table is replaced.
     """
-    unreadable = {}
 
     def stage(name: str) -> Check:
-        source = Observation()
-        rows = getattr(inputs, name).observe(source, F.count("*").alias("rows"))
-        table = warehouse.table("staging", name)
-        money = "NULL"
+        source, written = Observation(), Observation()
+        rows, money = getattr(inputs, name).observe(source, F.count("*").alias("rows")), "NULL"
         if name in TYPED_TABLES:
-            raw_name, typed, money = TYPED_TABLES[name]
-            rows = typed(with_findings(rows, raw_name, strict=strict), keep=[FINDINGS])
-            unreadable[name] = quarantine_rows(table.write(rows, side_columns=[FINDINGS]), raw_name)
-        else:
-            table.write(rows)
-        stored = table.read()
-        totals = stored.agg(F.count("*").alias("row_count"), money_sum(money).alias("money_total")).first()
+            _, typed, money = TYPED_TABLES[name]
+            rows = typed(rows)
+        totals = F.count("*").alias("row_count"), money_sum(money).alias("money_total")
+        stored = warehouse.table("staging", name).write(
+            rows, key=MERGE_KEYS.get(name), observe=lambda final: final.observe(written, *totals)
+        )
         wanted = (expected or {}).get(name, source.get.get("rows", 0))
-        figures = {**totals.asDict(), "expected": wanted, "column_count": len(stored.columns)}
-        return Check("row_count", name, totals.row_count == wanted, figures)
-
-    checks = run_together(warehouse.spark, {name: partial(stage, name) for name in STAGING_TABLES})
-    quarantine = warehouse.table("quarantine", "unreadable_values").write(reduce(DataFrame.union, unreadable.values()))
-    lost = {name: count for name, count in quarantine.groupBy("column_name").count().collect()}
-    return warehouse.report("staging", [*checks.values(), Check("readable", "staging", not lost, lost)])
+        figures = {**written.get, "expected": wanted, "column_count": len(stored.columns)}
+        return Check("row_count", name, figures["row_count"] == wanted, figures)
+
+    def quarantine() -> Check:
+        found = [
+            quarantine_rows(with_findings(getattr(inputs, name), raw_name, strict=strict), raw_name)
+            for name, (raw_name, _, _) in TYPED_TABLES.items()
+        ]
+        stored = warehouse.table("quarantine", "unreadable_values").write(reduce(DataFrame.union, found))
+        lost = dict(stored.groupBy("column_name").count().collect())
+        return Check("readable", "staging", not lost, lost)
+
+    tasks = {name: partial(stage, name) for name in STAGING_TABLES}
+    if strict:
+        checks = [quarantine(), *run_together(warehouse.spark, tasks).values()]
+    else:
+        checks = list(run_together(warehouse.spark, tasks | {"quarantine": quarantine}).values())
+    return warehouse.report("staging", checks)
 
 
 def staging_summary(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
@@ -110,7 +120,7 @@ def store_dimensions(
 
 
 def _store_dimension(warehouse: Warehouse, name: str, rows: DataFrame, count_source: Callable[[], int]) -> Check:
-    stored, attribute = warehouse.table("model", name).write(rows), CHECKED_ATTRIBUTES[name]
+    stored, attribute = warehouse.table("model", name).write(rows, key=MERGE_KEYS.get(name)), CHECKED_ATTRIBUTES[name]
     counts = stored.agg(F.count("*").alias("row_count"), F.count_distinct(DIMENSION_KEYS[name]).alias("distinct_keys"))
     members = stored.dropna(subset=attribute).groupBy(attribute).count().orderBy(F.desc("count"), attribute)
     found = run_together(warehouse.spark, {"counts": counts.first, "expected": count_source, "top": members.first})
@@ -129,18 +139,21 @@ def store_fact(
     warehouse: Warehouse, transactions: DataFrame, verdicts: DataFrame, lookups: Mapping[str, DataFrame]
 ) -> list[Check]:
     """Write the fact from staged rows; check it for fan-out, label coverage and keys missing in `lookups`."""
-    fact = write_fact(warehouse.table("model", FACT_TABLE), transactions, verdicts)
-    found = run_together(
-        warehouse.spark,
-        {
-            "source_rows": transactions.count,
-            "coverage": label_coverage(fact).first,
-            "keys": foreign_key_summary(fact, lookups).first,
-        },
+    source, written = Observation(), Observation()
+    fact = write_fact(
+        warehouse.table("model", FACT_TABLE),
+        transactions.observe(source, F.count("*").alias("rows")),
+        verdicts,
+        observe=lambda final: final.observe(written, *map(F.expr, COVERAGE_COUNTS)),
     )
-    coverage, keys = found["coverage"].asDict(), found["keys"].asDict()
+    counts = small_table(warehouse.spark, [written.get], "fact_rows bigint, labelled bigint, fraud_yes bigint")
+    coverage, keys = with_coverage_rates(counts).first().asDict(), foreign_key_summary(fact, lookups).first().asDict()
+    source_rows = source.get.get("rows", 0)
+    # The source is observed before a shuffle, where the tasks of a lost executor are counted again.
+    if source_rows != coverage["fact_rows"]:
+        source_rows = transactions.count()
     checks = [
-        _count_check("fan_out", FACT_TABLE, coverage["fact_rows"], found["source_rows"]),
+        _count_check("fan_out", FACT_TABLE, coverage["fact_rows"], source_rows),
         Check("label_coverage", FACT_TABLE, coverage["labelled"] > 0, coverage),
         Check("foreign_keys", FACT_TABLE, keys.pop("passed"), keys),
     ]
@@ -151,9 +164,13 @@ def store_analysis(warehouse: Warehouse, snapshot: date = SNAPSHOT_DATE) -> list
     """Write `customer_value` and `monthly_trend` from the stored fact, and check them against it."""
     fact = warehouse.table("model", FACT_TABLE)
     facts, version = fact.read(), fact.version().number
+    # A struct is never null, so the facts without a customer or a date count as one more.
+    distinct = facts.selectExpr("count(DISTINCT struct(client_id))", "count(DISTINCT struct(trunc(date_key, 'month')))")
+    passes = run_together(warehouse.spark, {"totals": partial(analysis.both_totals, facts), "distinct": distinct.first})
+    (customer_totals, month_totals), (fact_customers, fact_months) = passes.values()
 
     def customers() -> dict[str, object]:
-        values = analysis.valued_customers(analysis.customer_totals(facts), snapshot)
+        values = analysis.valued_customers(customer_totals, snapshot)
         table = warehouse.table("model", "customer_value").write(values, batch_id=version)
         return table.agg(
             F.expr("count(*) AS customers"),
@@ -163,24 +180,16 @@ def store_analysis(warehouse: Warehouse, snapshot: date = SNAPSHOT_DATE) -> list
         ).first().asDict()
 
     def months() -> dict[str, object]:
-        trend = analysis.with_trend(analysis.month_totals(facts))
+        trend = analysis.with_trend(month_totals)
         table = warehouse.table("model", "monthly_trend").write(trend, batch_id=version)
         last = "max_by(running_value, struct(year_month IS NULL, year_month))"
         return table.agg(F.expr("count(*) AS months"), money_total(last).alias("final_running_value")).first().asDict()
 
-    found = run_together(
-        warehouse.spark,
-        {
-            "customers": customers,
-            "months": months,
-            "fact_customers": facts.select("client_id").distinct().count,
-            "fact_months": facts.selectExpr("trunc(date_key, 'month')").distinct().count,
-        },
-    )
+    found = run_together(warehouse.spark, {"customers": customers, "months": months})
     summary = found["customers"] | found["months"]
     checks = [
-        _count_check("row_count", "customer_value", summary["customers"], found["fact_customers"]),
-        _count_check("row_count", "monthly_trend", summary["months"], found["fact_months"]),
+        _count_check("row_count", "customer_value", summary["customers"], fact_customers),
+        _count_check("row_count", "monthly_trend", summary["months"], fact_months),
         Check("totals", "analysis", summary["customer_total"] == summary["final_running_value"], summary),
     ]
     return warehouse.report("analysis", checks)
@@ -219,7 +228,8 @@ def build_analysis(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, output_dir)
     fact = warehouse.table("model", FACT_TABLE)
     if not fact.exists():
-        fact.write(Star(spark, data_dir).transactions.withColumn("is_fraud", F.lit(None).cast("boolean")))
+        no_verdicts = no_rows(spark, "transaction_id bigint, is_fraud boolean")
+        write_fact(fact, staging.stage_transactions(spark, data_dir), no_verdicts)
     schema = """customers bigint, months bigint, top_decile_customers bigint, top_decile_pct_of_value double,
                 customer_total decimal(38,2), final_running_value decimal(38,2)"""
     return figures_table(spark, store_analysis(warehouse), "totals", schema)

@@ -8,13 +8,13 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
-from cardmart.model.star import StoredStar
+from cardmart.model.star import ExportedStar, StoredStar
 from cardmart.sources import files
 from cardmart.sources.tables import Table
 from cardmart.workspace import new_folder, report
 
 # The layers that hold tables. `state` is what streaming jobs remember between batches.
-LAYERS = ("staging", "quarantine", "model", "export", "report", "state")
+LAYERS = ("staging", "quarantine", "model", "report", "state")
 
 log = logging.getLogger("cardmart")
 
@@ -49,9 +49,17 @@ class Warehouse:
         found = {name: self.table(layer, name) for name in files.list_names(self.spark, self.layer(layer))}
         return {name: table for name, table in found.items() if table.exists()}
 
-    def star(self, layer: str = "model") -> StoredStar:
-        """The star in the model or the export layer."""
-        return StoredStar(self.spark, self.layer(layer))
+    def star(self) -> StoredStar:
+        """The star in the model layer."""
+        return StoredStar(self.spark, self.layer("model"))
+
+    def exported_star(self) -> ExportedStar:
+        """The star as it was last exported."""
+        return ExportedStar(self.spark, self.layer("export"))
+
+    def export_folder(self, name: str) -> str:
+        """The fixed folder in which reporting tools find a table of the star."""
+        return f"{self.layer('export')}/{name}"
 
     def register_views(self) -> None:
         """Let Spark SQL see the staging, quarantine and model tables, as they are now, under their own names."""

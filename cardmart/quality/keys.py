@@ -66,16 +66,36 @@ def _broken_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
 
 
 def foreign_key_summary(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """One row: for each of the four keys, the facts in which it is null or missing from its dimension."""
-    counts = [count_sum(f"if(foreign_key = '{key}', txn_count, 0)").alias(name) for key, name in BAD_KEY_COUNTS.items()]
-    fact_rows = facts.selectExpr("count(*)").scalar().alias("fact_rows")
-    passed = F.expr(f"{' + '.join(BAD_KEY_COUNTS.values())} = 0 AS passed")
-    return _broken_keys(facts, dimensions).agg(*counts).select(fact_rows, "*", passed)
+    """One row: for each of the four keys, the facts in which it is null or missing from its dimension.
 
+    The facts are read once. The calendar has no gaps and the codes have four digits, so those two keys are tested on
+    the way. Customers and cards are looked up after the facts are summed, so a hot one is looked up once.
+    """
+    first, last = dimensions["date_key"].selectExpr("min(date_key)", "max(date_key)").first()
+    codes = [str(code) for (code,) in dimensions["mcc_code"].select("mcc_code").dropna().collect()]
+    sums = {
+        "fact_rows": F.count("*"),
+        "bad_mcc_fk": F.expr(f"count_if((mcc_code IN ({', '.join(codes) or 'NULL'})) IS NOT TRUE)"),
+        "bad_date_fk": F.expr(f"count_if((date_key BETWEEN DATE '{first}' AND DATE '{last}') IS NOT TRUE)"),
+    }
+    growing = ("client_id", "card_id")
+    usage = (
+        facts.groupBy(*growing)
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .unpivot(list(sums), list(growing), "foreign_key", "key")
+        .groupBy("foreign_key", "key")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )
+    known = [dimensions[key].selectExpr(f"'{key}' AS foreign_key", f"{key} AS key", "true AS known") for key in growing]
+    judged = usage.join(reduce(DataFrame.union, known).distinct(), ["foreign_key", "key"], "left")
+    counts = {name: f"if(foreign_key = 'client_id', {name}, 0)" for name in sums}
+    counts |= {BAD_KEY_COUNTS[key]: f"if(foreign_key = '{key}' AND known IS NULL, fact_rows, 0)" for key in growing}
+    summary = judged.agg(*(count_sum(counts[name]).alias(name) for name in ("fact_rows", *BAD_KEY_COUNTS.values())))
+    return summary.selectExpr("*", f"{' + '.join(BAD_KEY_COUNTS.values())} = 0 AS passed")
 
-def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the grain of the fact and of each dimension: one row per key, and no row without a key."""
-    star = Star.open(spark, data_dir)
+
+def key_uniqueness(star: Star) -> DataFrame:
+    """For the fact and each dimension: its rows, its distinct and null keys, and whether each row has its own key."""
     tables = {FACT_TABLE: (star.transactions, "transaction_id")}
     tables |= {name: (star.table(name), key) for name, key in DIMENSION_KEYS.items()}
     counts = [
@@ -92,6 +112,11 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the grain of the fact and of each dimension: one row per key, and no row without a key."""
+    return key_uniqueness(Star.open(spark, data_dir))
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the facts whose customer, card, merchant category or date is missing from its dimension."""
     star = Star.open(spark, data_dir)

@@ -10,6 +10,8 @@ from cardmart.functions.parsing import means_fraud
 from cardmart.model.star import Star
 from cardmart.sources.extract import read_raw
 
+COVERAGE_COUNTS = ("count(*) AS fact_rows", "count(is_fraud) AS labelled", "count_if(is_fraud) AS fraud_yes")
+
 
 def label_fanout(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """What a plain join of raw transactions and raw labels would do, found without making that join."""
@@ -34,7 +36,11 @@ def label_fanout(transactions: DataFrame, labels: DataFrame) -> DataFrame:
 
 def label_coverage(facts: DataFrame) -> DataFrame:
     """One row: the labelled share, the fraud rate, and the rate if unlabelled facts were taken as good."""
-    counts = facts.selectExpr("count(*) AS fact_rows", "count(is_fraud) AS labelled", "count_if(is_fraud) AS fraud_yes")
+    return with_coverage_rates(facts.selectExpr(*COVERAGE_COUNTS))
+
+
+def with_coverage_rates(counts: DataFrame) -> DataFrame:
+    """Add the rates of `label_coverage` to a row of COVERAGE_COUNTS."""
     return counts.select(
         "*",
         rounded_ratio("100 * fraud_yes", "labelled", 3).alias("fraud_rate_pct"),

@@ -58,6 +58,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    system, location = locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(locate(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def parquet_codec(spark: SparkSession, path: str) -> str:
     """The compression that a Parquet file's footer records. A file without rows has it only in its name."""
     _, location = locate(spark, path)

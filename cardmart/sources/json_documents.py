@@ -56,9 +56,11 @@ def label_entries(documents: DataFrame) -> DataFrame:
 
 def mcc_entries(documents: DataFrame) -> DataFrame:
     """{code: description} as `mcc_code`, still text, and `mcc_description`, null unless it is a string."""
-    description = F.expr("if(schema_of_variant(entry) = 'STRING', string(entry), NULL)")
-    objects = _parse_whole(documents, "map<string, variant>")
-    entries = _last_entries(objects, "content", F.col("name").alias("mcc_code"), description)
+    # Read as text, "12" and 12 are the same. So every string first gets a mark with which no other value starts.
+    marked = documents.withColumn("body", F.regexp_replace("body", r'(?s)"((?:[^"\\]++|\\.)*+)"', '"s$1"'))
+    description = F.expr("if(startswith(entry, 's'), substr(entry, 2), NULL)")
+    objects = _parse_whole(marked, "map<string, string>")
+    entries = _last_entries(objects, "content", F.expr("substr(name, 2) AS mcc_code"), description)
     return entries.withColumnRenamed("value", "mcc_description")
 
 

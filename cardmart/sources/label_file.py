@@ -1,63 +1,113 @@
 """The label source as it is delivered: one JSON object, {"target": {id: label, ...}}, of any size.
 
-A JSON parser would have to hold the whole object in one task. This reader instead has Spark cut the file
-at commas, which it does in parallel like line ends. A piece that starts with a quoted number and a colon is
-the start of an entry. No piece from inside a string can look like that, as its quotes would be escaped.
+A JSON parser would have to hold the whole object in one task. This reader instead has Spark cut the file at commas,
+which it does in parallel like line ends. A piece that starts with a quoted number and a colon is the start of an entry.
+No piece from inside a string can look like that, as its quotes would be escaped.
+
+The tasks check every piece that is a whole entry. The other pieces, in a usual file just the first and the last, go
+through an `Outline`. Between them, the two accept a file only if it is valid JSON from end to end.
 """
 
 from __future__ import annotations
 
-import re
+import json
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.rules import FRAUD_LABEL
+from cardmart.session import small_table
 from cardmart.sources import files
 from cardmart.sources.csv_files import write_csv
+from cardmart.sources.json_outline import BLANK, SCALAR, DamagedJson, Outline
+from cardmart.sources.tables import Table
 from cardmart.workspace import materialize, report, run_stamp
 
-OPENING = r'\s*\{\s*"target"\s*:\s*\{'
-CLOSING = r"\}\s*\}\s*$"
-ENTRY_START = rf'\A(?:{OPENING})?\s*"(-?[0-9]+)"\s*:\s*'
-NESTED_VALUE = rf'\A(?:{OPENING})?+\s*"[^"]*"\s*:\s*[\[{{]'
+ENTRY_START = rf'\A{BLANK}"(-?[0-9]++)"{BLANK}:{BLANK}'
+WHOLE_ENTRY = rf"{ENTRY_START}(?:{SCALAR}){BLANK}\z"
+ANY_WHOLE_ENTRY = '"0": null'
 
 # JSON may spell any letter as an escape.
 FRAUD_TEXT = '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in FRAUD_LABEL) + '"'
 
-ENVELOPE_BYTES = 4096
+log = logging.getLogger("cardmart")
 
 
 def read_label_file(spark: SparkSession, path: str) -> DataFrame:
-    """One `is_fraud` verdict for each `transaction_id` of the file; an id's last entry wins.
+    """One `is_fraud` verdict for each `transaction_id` in the file's target; an id's last entry wins.
 
-    A file that was cut short, or that holds more than the flat target object, is refused: its pieces could
-    not be told from labels.
+    Members beside the target, and names in it that are no ids, give no rows. Damage anywhere raises `DamagedJson`.
     """
-    _check_envelope(spark, path)
-    pieces = spark.read.text(path, lineSep=",").selectExpr(
-        "value", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place"
-    )
-    entries = pieces.selectExpr(
-        # Ids rise in reading order within a block, so the two together give the order in the file.
-        f"CAST(block AS DECIMAL(18,0)) * {2**33} + place % {2**33} AS position",
-        f"""CASE WHEN (contains(value, '{{') OR contains(value, '[')) AND value RLIKE r'{NESTED_VALUE}'
-                 THEN raise_error('The label file holds a nested value: ' || value)
-                 ELSE try_cast(regexp_extract(value, r'{ENTRY_START}') AS BIGINT)
-            END AS transaction_id""",
-        rf"""(contains(value, '{FRAUD_LABEL}') OR contains(value, r'\u'))
-             AND value RLIKE r'{ENTRY_START}{FRAUD_TEXT}' AS is_fraud""",
-    )
+    irregular = f"if(is_valid_utf8(value) AND value RLIKE r'{WHOLE_ENTRY}', NULL, binary(value)) AS irregular"
+    # Places are consecutive within a block, which is one split of the file.
+    place = "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place"
+    pieces = spark.read.text(path, lineSep=",").select(*map(F.expr, (*place, irregular)), *_entry())
+    pieces = materialize(pieces, "label-pieces")
+
+    outline, offsets = _follow(pieces)
+    spans = outline.member_spans()
+    # The reader yields no piece after a comma that ends the file.
+    if files.read_bytes(spark, path, start=files.size_in_bytes(spark, path) - 1) == b",":
+        raise DamagedJson("the file ends in a comma")
+
+    # There is one offset for each split.
+    numbered = pieces.join(F.broadcast(offsets), "block").withColumn("position", F.expr("place + offset"))
+    pairs = ", ".join(f"array({after}L, {until}L)" for after, until in spans or [(0, 0)])
+    entries = numbered.where(f"exists(array({pairs}), span -> position > span[0] AND position <= span[1])")
+    entries = entries.select("position", "transaction_id", "is_fraud")
+    if outline.first_entry:
+        name, value = outline.first_entry
+        first = small_table(spark, [{"value": f"{json.dumps(name)}: {value}"}], "value string")
+        entries = entries.union(first.select(F.lit(-1), *_entry()))
     verdicts = entries.groupBy("transaction_id").agg(F.max_by("is_fraud", "position").alias("is_fraud"))
     return verdicts.where("transaction_id IS NOT NULL")
 
 
-def _check_envelope(spark: SparkSession, path: str) -> None:
-    size = files.size_in_bytes(spark, path)
-    head = files.read_bytes(spark, path, length=ENVELOPE_BYTES).decode("utf-8-sig", errors="replace")
-    tail = files.read_bytes(spark, path, start=max(size - ENVELOPE_BYTES, 0)).decode(errors="replace")
-    if not (re.match(OPENING, head) and re.search(CLOSING, tail)):
-        raise ValueError(f'{path} is not one whole object of the form {{"target": {{...}}}}')
+def _entry() -> list[Column]:
+    """The id and the verdict of the entry that the piece `value` starts. The id is null if it starts none."""
+    is_fraud = rf"""(contains(value, '{FRAUD_LABEL}') OR contains(value, r'\u'))
+                    AND value RLIKE r'{ENTRY_START}{FRAUD_TEXT}' AS is_fraud"""
+    return [F.expr(f"try_cast(regexp_extract(value, r'{ENTRY_START}') AS BIGINT) AS transaction_id"), F.expr(is_fraud)]
+
+
+def _follow(pieces: DataFrame) -> tuple[Outline, DataFrame]:
+    """The outline of the file, and for each `block` the `offset` that turns its places into positions in the file."""
+    # The blocks arrive a partition at a time, and the first damage ends the reading.
+    blocks = pieces.groupBy("block").agg(
+        F.expr("min(place) AS first_place"),
+        F.expr("count(*) AS size"),
+        F.expr("sort_array(collect_list(struct(place, irregular)) FILTER (WHERE irregular IS NOT NULL)) AS irregular"),
+    )
+    outline, offsets, total, due = Outline("target"), [], 0, 0
+    for block in blocks.orderBy("block").toLocalIterator():
+        offset = total - block.first_place
+        for place, text in block.irregular:
+            if due < place + offset:
+                outline.feed(due, ANY_WHOLE_ENTRY)
+            try:
+                outline.feed(place + offset, text.decode())
+            except UnicodeDecodeError as error:
+                raise DamagedJson(f"the text after comma {place + offset} is not UTF-8") from error
+            due = place + offset + 1
+        offsets.append({"block": block.block, "offset": offset})
+        total += block.size
+    if due < total:
+        outline.feed(due, ANY_WHOLE_ENTRY)
+    return outline, small_table(pieces.sparkSession, offsets, "block bigint, offset bigint")
+
+
+def load_label_file(labels: Table, path: str, output_dir: str) -> bool:
+    """Replace the stored verdicts with those of a sound file. Returns whether it was, and reports why if not."""
+    try:
+        verdicts = read_label_file(labels.spark, path)
+    except DamagedJson as damage:
+        log.warning("Refused %s: %s", path, damage)
+        report(labels.spark, output_dir, "load_label_file", file=path, accepted=False, reason=str(damage))
+        return False
+    labels.write(verdicts, key="transaction_id")
+    report(labels.spark, output_dir, "load_label_file", file=path, accepted=True)
+    return True
 
 
 def convert_label_file(spark: SparkSession, path: str, output_dir: str) -> DataFrame:

@@ -69,6 +69,7 @@ TABLES = {
     "transaction_feed": MESSAGE | TRANSACTIONS,
     "label_feed": MESSAGE | LABEL,
     "user_feed": MESSAGE | USERS,
+    "card_feed": MESSAGE | CARDS,
 }
 
 

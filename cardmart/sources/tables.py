@@ -1,40 +1,43 @@
-"""Stored tables that are replaced or changed in one step, using nothing but Parquet folders.
+"""Parquet tables that are replaced, whole or partition by partition, in one step.
 
-    <table>/v000001/   all rows
-    <table>/v000002/   changed rows, written by `Table.change`
-    <table>/v000003/   a write that was stopped: it has no _commit.json, so readers ignore it
+    <table>/v000001/rows/key_range=17/   a table with a key has a partition for each range of it
+    <table>/v000001/rows/key_range=18/
+    <table>/v000002/rows/key_range=18/   a merge rewrites only the partitions that it changes
+    <table>/v000002/changes/             the rows that it took out and put in, for whatever derives from the table
+    <table>/v000002/_commit.json         which version holds each partition now
+    <table>/v000003/                     a write that was stopped: it has no commit, so readers ignore it
 
-Every write goes to a new folder and counts only once its `_commit.json` exists. So a stopped job leaves
-the last complete table readable, a running report keeps its files, and a table can be rewritten from
-itself. Nothing is ever deleted here; `Table.superseded` tells a retention job what may go.
-Each table must have a single writer at a time.
+A table without a key has its files directly in the version's folder. Either way, reading is one plain scan.
+
+Every write goes to a new folder and counts only once its commit exists. So a stopped job leaves the last complete table
+readable, a running report keeps its files, and a table can be rewritten from itself. Nothing is ever deleted here;
+`Table.superseded` tells a retention job what may go. Each table must have a single writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from cardmart.operators.differences import WEIGHT
-from cardmart.operators.key_filters import without_keys
-from cardmart.operators.latest import latest
+from cardmart.operators.joins import join_matching_nulls
 from cardmart.session import no_rows
 from cardmart.sources import files
 
 COMMIT_FILE = "_commit.json"
-VERSION = "_version"
 VERSION_FOLDER = re.compile(r"v(\d+)")
 
-# Changes are folded into a new full version once they are this many and this large beside the last one.
-# Tying the rewrite to their size keeps its cost proportional to the rows changed.
-COMPACT_AFTER_CHANGES = 10
-COMPACT_AFTER_SHARE = 0.1
+# A range is a day, or 2 ** RANGE_BITS consecutive ids: a few hundred megabytes of facts. Ids grow with time, so a batch
+# falls into few ranges. The ranges take turns among PARTITIONS folders, so scattered ids make no more.
+KEY_RANGE = "key_range"
+RANGE_BITS = 24
+PARTITIONS = 1024
 
 
 class MissingTable(LookupError):
@@ -43,14 +46,15 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """What a commit records. `key` is set only where the folder holds changes."""
+    """What a commit records. `partitions` maps each partition's name to the version whose folder holds it."""
 
     number: int
     schema: dict
-    key: list[str] | None = None
-    batch_id: int | None = None
     compression: str = "snappy"
-    partition_by: str | None = None
+    batch_id: int | None = None
+    key: str | None = None
+    partitions: dict[str, int] = field(default_factory=dict)
+    is_merge: bool = False
 
 
 class Table:
@@ -63,144 +67,152 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._committed: dict[int, Version] = {}
 
     def exists(self) -> bool:
         """Whether the table has a complete version."""
-        return bool(self._live_versions())
-
-    def location(self) -> str:
-        """The folder of the newest complete version."""
-        return self._folder(self.version().number)
+        return self._newest() is not None
 
     def version(self) -> Version:
         """The newest complete version."""
-        return self._required_versions()[-1]
+        newest = self._newest()
+        if newest is None:
+            raise MissingTable(f"No complete version of {self.path}")
+        return newest
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this batch of a stream is the last that the table took."""
-        return batch_id is not None and any(v.batch_id == batch_id for v in self._live_versions()[-1:])
+        return batch_id is not None and self.exists() and self.version().batch_id == batch_id
+
+    def locations(self) -> list[str]:
+        """The folders whose Parquet files are the current rows."""
+        return self._locations(self.version())
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader needs."""
-        live = [version.number for version in self._live_versions()]
-        return [self._folder(n) for n in self._numbers() if live and n < live[-1] and n not in live]
+        """The earlier versions and partitions that no new reader of the rows needs."""
+        newest, current = self.version(), set(self.locations())
+        folders = []
+        for number in (number for number in self._numbers() if number < newest.number):
+            if number in newest.partitions.values():
+                folders += [f"{self._folder(number)}/rows/{name}" for name in self._partitions_in(number)]
+            else:
+                folders.append(self._folder(number))
+        return [folder for folder in folders if folder not in current]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        version = self.version()
+        return self._scan(StructType.fromJson(version.schema), self._locations(version))
+
+    def read_around(self, keys: DataFrame, schema: StructType) -> DataFrame:
+        """The partitions in which the first column of `keys` falls. The others are not opened.
+
+        A table that does not exist has no rows, and columns of `schema` that it lacks are null.
+        """
+        return self._scan(schema, self._locations(self.version(), _partitions_of(keys)) if self.exists() else [])
 
     def write(
         self,
         rows: DataFrame,
         *,
+        key: str | None = None,
         compression: str = "snappy",
-        partition_by: str | None = None,
-        side_columns: Sequence[str] = (),
         batch_id: int | None = None,
+        observe: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Replace the table's rows, and return them as stored.
 
-        With `partition_by`, each value of that column gets a folder; a frequent value is split over many tasks.
-        `side_columns` are written and returned but are no part of the table, which lets one pass over an
-        expensive source yield a second result.
+        A table that will take merges is given their `key`, an id or a date. `observe` may attach an observation to the
+        last stage of the write, where a task that is run again is still counted once.
         """
         number = self._next_number()
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.option("compression", compression).parquet(self._folder(number))
-        schema = StructType([field for field in rows.schema if field.name not in side_columns])
-        self.commit(
-            Version(number, schema.jsonValue(), batch_id=batch_id, compression=compression, partition_by=partition_by)
-        )
-        return self._scan(rows.schema, number)
+        partitions = self._write_rows(rows, number, key, compression, observe)
+        self.commit(Version(number, rows.schema.jsonValue(), compression, batch_id, key, partitions))
+        return self.read()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        full, *changes = self._required_versions()
-        schema = StructType.fromJson((changes or [full])[-1].schema)
-        rows = self._scan(schema, full.number)
-        if not changes:
-            return rows
-        key, changed = changes[-1].key, self._read_changes(changes, schema)
-        surviving = latest(changed, key, VERSION, WEIGHT).where(f"{WEIGHT} > 0").drop(VERSION, WEIGHT)
-        return without_keys(rows, changed.where(f"{WEIGHT} < 0").select(*key)).unionByName(surviving)
-
-    def history(self, schema: StructType) -> DataFrame:
-        """The last full version and every row gained or lost since, each with its `weight` and `_version`.
-
-        This is a plain scan. A table that does not exist has no rows, and columns that it lacks are null.
+    def change(
+        self, changes: DataFrame, key: Sequence[str], batch_id: int | None = None, compression: str = "snappy"
+    ) -> DataFrame:
+        """Take out the rows with `weight` -1 and put in those with +1. Returns the changes as stored.
+
+        Only their partitions, by the first column of `key`, are read and written again.
         """
-        versions = self._live_versions()
-        first = self._scan(schema, versions[0].number) if versions else no_rows(self.spark, schema)
-        rows = first.selectExpr("*", f"1L AS {WEIGHT}", f"0 AS {VERSION}")
-        return rows.union(self._read_changes(versions[1:], schema)) if versions[1:] else rows
-
-    def change(self, changes: DataFrame, key: Sequence[str], batch_id: int | None = None) -> DataFrame:
-        """Store lost rows, with `weight` -1, and gained rows, with +1. Returns them as stored."""
-        rows = changes.drop(WEIGHT)
-        if self.exists():
-            self._compact_if_due()
-            number = self._next_number()
-            changes.withColumn(VERSION, F.lit(number)).write.parquet(self._folder(number))
-            self.commit(Version(number, rows.schema.jsonValue(), list(key), batch_id))
-        else:
-            self.write(rows, batch_id=batch_id)
-        return self.last_changes()
+        number, schema = self._next_number(), changes.drop(WEIGHT).schema
+        changes.write.parquet(f"{self._folder(number)}/changes")
+        changes = self._changes(schema, number)
+        touched = _partitions_of(changes.select(key[0]))
+
+        previous = self._newest() or Version(0, {}, key=key[0])
+        if previous.key not in (None, key[0]):
+            raise ValueError(f"{self.path} is partitioned by {previous.key}, not by {key[0]}")
+        stored = self._scan(schema, self._locations(previous, touched))
+        kept = join_matching_nulls(stored, changes.where(f"{WEIGHT} < 0").select(*key), key, "left_anti")
+        rows = kept.unionByName(changes.where(f"{WEIGHT} > 0").drop(WEIGHT))
+        partitions = {name: holder for name, holder in previous.partitions.items() if name not in touched}
+        partitions |= self._write_rows(rows, number, key[0], compression)
+        self.commit(Version(number, schema.jsonValue(), compression, batch_id, key[0], partitions, is_merge=True))
+        return changes
 
     def last_changes(self) -> DataFrame:
-        """The weighted rows of the newest version. All rows of a full version count as gained."""
+        """The weighted rows of the newest version, which must be a merge."""
         newest = self.version()
-        if newest.key is None:
-            return self.read().selectExpr("*", f"1L AS {WEIGHT}")
-        return self._read_changes([newest], StructType.fromJson(newest.schema)).drop(VERSION)
+        return self._changes(StructType.fromJson(newest.schema), newest.number)
 
     def changes_since(self, number: int | None) -> DataFrame | None:
-        """The weighted rows written after that version, or None if the table was rewritten since."""
-        versions = self._required_versions()
-        if number not in [version.number for version in versions]:
+        """The weighted rows of all merges after that version. None if it is gone, or the table was replaced since."""
+        newest, numbers = self.version(), self._numbers()
+        if number is None or not set(range(number, newest.number + 1)) <= set(numbers):
+            return None
+        later = list(filter(None, map(self._version, range(number + 1, newest.number + 1))))
+        if not all(version.is_merge for version in later):
             return None
-        later = [version for version in versions if version.number > number]
-        if not later:
-            return self.last_changes().limit(0)
-        return self._read_changes(later, StructType.fromJson(later[-1].schema)).drop(VERSION)
+        return self._changes(StructType.fromJson(newest.schema), *(version.number for version in later))
 
     def commit(self, version: Version) -> None:
         """Make a version whose files are all written visible to readers."""
         files.write_text(self.spark, f"{self._folder(version.number)}/{COMMIT_FILE}", json.dumps(asdict(version)))
-        self._committed[version.number] = version
-
-    def _compact_if_due(self) -> None:
-        full, *changes = self._live_versions()
-        if len(changes) >= COMPACT_AFTER_CHANGES:
-            sizes = [files.size_in_bytes(self.spark, self._folder(v.number)) for v in (full, *changes)]
-            if sum(sizes[1:]) >= COMPACT_AFTER_SHARE * sizes[0]:
-                self.write(self.read(), compression=full.compression, partition_by=full.partition_by)
-
-    def _read_changes(self, changes: Sequence[Version], schema: StructType) -> DataFrame:
-        stored = StructType(list(schema)).add(WEIGHT, "long").add(VERSION, "integer")
-        return self._scan(stored, *(version.number for version in changes))
-
-    def _scan(self, schema: StructType, *numbers: int) -> DataFrame:
-        """The files of those versions. Spark moves a partition column to the end, so the order is restored."""
-        return self.spark.read.schema(schema).parquet(*map(self._folder, numbers)).selectExpr(*schema.names)
-
-    def _live_versions(self) -> list[Version]:
-        """The last complete full version, followed by the complete changes to it."""
-        versions = []
-        for version in filter(None, map(self._version, reversed(self._numbers()))):
-            versions.insert(0, version)
-            if version.key is None:
-                break
-        return versions
+
+    def _write_rows(
+        self,
+        rows: DataFrame,
+        number: int,
+        key: str | None,
+        compression: str,
+        observe: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> dict[str, int]:
+        """Write the files of a version, and return its partitions. A large partition is split over many tasks."""
+        if key:
+            rows = rows.withColumn(KEY_RANGE, _key_range(rows, key)).hint("rebalance", KEY_RANGE)
+            rows = rows.sortWithinPartitions(KEY_RANGE, key)
+        writer = (observe(rows) if observe else rows).write.option("compression", compression)
+        if not key:
+            writer.parquet(self._folder(number))
+            return {}
+        writer.partitionBy(KEY_RANGE).parquet(f"{self._folder(number)}/rows")
+        return dict.fromkeys(self._partitions_in(number), number)
+
+    def _locations(self, version: Version, wanted: Collection[str] | None = None) -> list[str]:
+        if version.key is None:
+            return [self._folder(version.number)]
+        names = [name for name in version.partitions if wanted is None or name in wanted]
+        return [f"{self._folder(version.partitions[name])}/rows/{name}" for name in names]
+
+    def _partitions_in(self, number: int) -> list[str]:
+        names = files.list_names(self.spark, f"{self._folder(number)}/rows")
+        return [name for name in names if name.startswith(KEY_RANGE)]
+
+    def _changes(self, schema: StructType, *numbers: int) -> DataFrame:
+        weighted = StructType(list(schema)).add(WEIGHT, "long")
+        return self._scan(weighted, [f"{self._folder(number)}/changes" for number in numbers])
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+
+    def _newest(self) -> Version | None:
+        return next(filter(None, map(self._version, reversed(self._numbers()))), None)
 
     def _version(self, number: int) -> Version | None:
-        """That version, if it is complete. A commit never changes, so each is read once."""
         commit = f"{self._folder(number)}/{COMMIT_FILE}"
-        if number not in self._committed and files.exists(self.spark, commit):
-            self._committed[number] = Version(**json.loads(files.read_bytes(self.spark, commit)))
-        return self._committed.get(number)
-
-    def _required_versions(self) -> list[Version]:
-        versions = self._live_versions()
-        if not versions:
-            raise MissingTable(f"No complete version of {self.path}")
-        return versions
+        return Version(**json.loads(files.read_bytes(self.spark, commit))) if files.exists(self.spark, commit) else None
 
     def _numbers(self) -> list[int]:
         matches = map(VERSION_FOLDER.fullmatch, files.list_names(self.spark, self.path))
@@ -211,3 +223,15 @@ class Table:
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
+
+
+def _key_range(rows: DataFrame, key: str) -> Column:
+    is_date = isinstance(rows.schema[key].dataType, DateType)
+    number = F.unix_date(key) if is_date else F.shiftright(key, RANGE_BITS)
+    return F.coalesce(F.pmod(number, F.lit(PARTITIONS)), F.lit(0))
+
+
+def _partitions_of(keys: DataFrame) -> set[str]:
+    """The names of the partitions, at most PARTITIONS, in which the values of the first column fall."""
+    numbers = keys.select(_key_range(keys, keys.columns[0])).distinct().collect()
+    return {f"{KEY_RANGE}={number}" for (number,) in numbers}

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.incremental.upserts import in_batches
+from cardmart.operators.differences import fingerprint
 from cardmart.plans.warehouse import Warehouse
 from cardmart.session import run_together
-from cardmart.sources import schemas
+from cardmart.sources import files, schemas
 from cardmart.sources.extract import read_raw
 from cardmart.sources.tables import Table
-from cardmart.workspace import scratch_folder
+from cardmart.workspace import run_stamp
 
 # A backlog is worked off in batches of at most this many bytes of each feed.
 MAX_BATCH_BYTES = 64 * 2**30
@@ -55,7 +56,7 @@ class FeedJob(ABC):
         """Read the feeds every `interval`, such as '1 minute'. Without one, read what is there and end."""
         streams = [
             self.spark.readStream.schema(schemas.ddl(schemas.TABLES[feed]))
-            .option("maxBytesPerTrigger", max_batch_bytes)
+            .options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
             .parquet(f"{landing_dir}/{feed}")
             .withColumn("feed", F.lit(feed))
             for feed in self.feeds
@@ -71,12 +72,14 @@ class FeedJob(ABC):
         self.start(landing_dir).awaitTermination()
 
     def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
-        """Backfill from archived feeds: land them in several deliveries, stopping and resuming in between."""
-        landing_dir = scratch_folder(self.spark, "landing")
-        parts = {feed: in_batches(read_raw(self.spark, data_dir, feed), deliveries) for feed in self.feeds}
+        """Backfill from archived feeds: land them in several deliveries, stopping and resuming in between.
+
+        The deliveries land in the warehouse, each of them once. So a replay can be stopped, or run again, at any time.
+        """
+        landing_dir = f"{self.warehouse.layer('landing')}/{self.name}"
+        parts = {feed: _deliveries(read_raw(self.spark, data_dir, feed), deliveries) for feed in self.feeds}
         for delivery in range(deliveries):
-            writers = {feed: own[delivery].write.mode("append") for feed, own in parts.items()}
-            run_together(self.spark, {f: partial(w.parquet, f"{landing_dir}/{f}") for f, w in writers.items()})
+            run_together(self.spark, {f: partial(_land, landing_dir, f, *own[delivery]) for f, own in parts.items()})
             self.catch_up(landing_dir)
         return self.result()
 
@@ -87,3 +90,19 @@ class FeedJob(ABC):
             self.apply_batch(messages, batch_id)
         finally:
             batch.unpersist()
+
+
+def _deliveries(feed: DataFrame, count: int) -> list[tuple[str, DataFrame]]:
+    """The parts of an archived feed, each under a name that no part of another archive has."""
+    ids = feed.select("message_id")
+    messages, digest = ids.agg(*fingerprint(ids)).first()
+    return [(f"{messages}_{digest}_{n}_of_{count}", part) for n, part in enumerate(in_batches(feed, count), 1)]
+
+
+def _land(landing_dir: str, feed: str, name: str, messages: DataFrame) -> None:
+    """Make a delivery appear whole, unless it has landed before."""
+    spark, folder = messages.sparkSession, f"{landing_dir}/{feed}/{name}"
+    if not files.exists(spark, folder):
+        draft = f"{landing_dir}/drafts/{feed}-{run_stamp()}"
+        messages.write.parquet(draft)
+        files.move(spark, draft, folder)

@@ -12,10 +12,10 @@ from cardmart.functions.arithmetic import money_total
 from cardmart.functions.parsing import money
 from cardmart.incremental.upserts import upsert
 from cardmart.operators.bursts import bursts
-from cardmart.operators.differences import WEIGHT, net_changes
+from cardmart.operators.differences import difference
 from cardmart.operators.joins import enrich
 from cardmart.streaming.feed_job import FeedJob
-from cardmart.workspace import materialize
+from cardmart.workspace import materialized
 
 GAP_MINUTES = 30
 MIN_BURST_TXNS = 3
@@ -52,13 +52,10 @@ class VelocityBursts(FeedJob):
         if stored.has_batch(batch_id):
             return
 
-        # Both tables are read as weighted history, so only the rows near a change are shuffled to net them out.
-        schema = StructType.fromDDL(BURST_SCHEMA)
-        known = stored.history(schema)
-        spans = materialize(_spans(changes, known), "spans")
-        new = _bursts_within(spans, transactions.history(events.schema)).selectExpr("*", f"1L AS {WEIGHT}")
-        old = _affected(known, spans).selectExpr(*schema.names, f"-{WEIGHT} AS {WEIGHT}")
-        stored.change(net_changes(new.unionByName(old)), ["card_id", "burst_start"], batch_id)
+        known = stored.read_around(changes.select("card_id"), StructType.fromDDL(BURST_SCHEMA))
+        with materialized(_spans(changes, known), "spans") as spans:
+            old, new = _affected(known, spans).select(*known.columns), _bursts_within(spans, transactions.read())
+            stored.change(difference(old, new), ["card_id", "burst_start"], batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.table("report", "bursts").read()
@@ -68,19 +65,11 @@ def _affected(known: DataFrame, spans: DataFrame) -> DataFrame:
     return enrich(known, {"card_id": spans}).where(IS_AFFECTED)
 
 
-def _bursts_within(spans: DataFrame, history: DataFrame) -> DataFrame:
-    """The bursts that the current transactions form in the affected time of each card."""
-    recent = history.where(F.col("at") >= spans.agg(F.min("read_from")).scalar())
+def _bursts_within(spans: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The bursts that the transactions form in the affected time of each card."""
+    recent = transactions.where(F.col("at") >= spans.agg(F.min("read_from")).scalar())
     nearby = enrich(recent, {"card_id": spans}).where("at BETWEEN read_from AND read_to")
-    key = ["card_id", "affected_from", "affected_to"]
-    # Equal transactions net out to one row, whose weight is their number.
-    current = net_changes(nearby.select(*key, "at", "online_txns", "total_value", WEIGHT)).selectExpr(
-        *key,
-        "at",
-        f"{WEIGHT} AS txn_count",
-        f"{WEIGHT} * online_txns AS online_txns",
-        f"{WEIGHT} * total_value AS total_value",
-    )
+    current, key = nearby.selectExpr("*", "1L AS txn_count"), ["card_id", "affected_from", "affected_to"]
     runs = bursts(current, key, "at", GAP_MINUTES, sums=["txn_count", "online_txns", "total_value"])
     return runs.where(f"txn_count >= {MIN_BURST_TXNS} AND {IS_AFFECTED}").select(
         "card_id",
@@ -93,10 +82,7 @@ def _bursts_within(spans: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _spans(changes: DataFrame, known: DataFrame) -> DataFrame:
-    """Per changed card: the time in which runs are affected, and a wider one that holds those runs whole.
-
-    Bursts in `known` that were replaced since can only widen the second, which does no harm.
-    """
+    """Per changed card: the time in which runs are affected, and a wider one that holds those runs whole."""
     affected = (
         changes.where("card_id IS NOT NULL AND at IS NOT NULL")
         .groupBy("card_id")

@@ -6,7 +6,11 @@ import json
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardmart-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="cardmart-")).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -47,10 +55,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage and has a known size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for applications that never end: the folder that it makes is removed at the end of the block."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _stored(rows, folder)
+    finally:
+        system, location = files.locate(rows.sparkSession, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def report(spark: SparkSession, output_dir: str, job: str, **figures: object) -> None:

@@ -123,6 +123,7 @@ def awkward_tables():
             [{"transaction_id": rng.choice(judged_ids), "label": rng.choice(LABELS)} for _ in range(200)]
         ),
         "user_feed": messages([user(rng.randrange(25, 45)) for _ in range(30)]),
+        "card_feed": messages([card(rng.randrange(290, 380, 5)) for _ in range(30)]),
     }
 
 

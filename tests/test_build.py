@@ -13,18 +13,19 @@ from cardmart.model.analysis import monthly_trend_table
 from cardmart.model.star import FACT_TABLE, STAR_TABLES, Star
 from cardmart.plans import inputs
 from cardmart.plans.build import STAGES, Build, MissingPrerequisite, rebuild_from_files
-from cardmart.plans.export import store_export, store_report
+from cardmart.plans.export import export_star, store_export, store_report
 from cardmart.plans.inputs import BuildInputs
-from cardmart.plans.recovery import Stopped, StoppingWarehouse
-from cardmart.plans.stages import store_fact, store_staging
+from cardmart.plans.stages import build_fact, store_fact, store_staging
 from cardmart.plans.warehouse import Warehouse
 from cardmart.quality.keys import DuplicateKeys, dimensions_by_key
 from cardmart.quality.unreadable import unreadable_values
 from cardmart.reports.fraud import fraud_by_channel
+from cardmart.reports.overview import kpi_overview
 from cardmart.rules import SENSITIVE_COLUMNS
 from cardmart.sources.tables import Table
 from tests.awkward import JUDGED_LINES, LINES
-from tests.support import assert_matches_sql, assert_same_rows, last_report, write_extract
+from tests.faults import Stopped, StoppingWarehouse
+from tests.support import assert_matches_sql, assert_same_rows, last_report, records_read, write_extract
 
 
 def write_raw_files(data_dir, raw_dir):
@@ -57,7 +58,7 @@ def built(spark, small_dir, tmp_path_factory):
 
 def test_a_build_from_files_equals_the_model_of_the_extract(spark, small_dir, built):
     warehouse, totals = built
-    exported, derived = warehouse.star("export"), Star(spark, small_dir)
+    exported, derived = warehouse.exported_star(), Star(spark, small_dir)
     for name in STAR_TABLES:
         assert exported.table(name).dtypes == derived.table(name).dtypes
         # CSV cannot tell an empty text from a missing one.
@@ -80,16 +81,79 @@ def test_reports_run_on_the_export(spark, small_dir, built):
     assert_matches_sql(fraud_by_channel(spark, built[0].layer("export")), fraud_by_channel, small_dir)
 
 
-def test_published_views_follow_the_export_only_when_published_again(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
-    for name in STAR_TABLES:
-        warehouse.table("export", name).write(spark.range(1))
-    assert cli.main(["publish", warehouse.root, "cards"]) == 0
-    warehouse.table("export", "dim_mcc").write(spark.range(2))
-    assert spark.table("cards.dim_mcc").count() == 1
-    assert cli.main(["publish", warehouse.root, "cards"]) == 0
-    assert spark.table("cards.dim_mcc").count() == 2
-    assert {table.name for table in spark.catalog.listTables("cards") if not table.isTemporary} == set(STAR_TABLES)
+def tiny_extract(folder, ids):
+    one = {"raw_users": [{"id": 1}], "raw_cards": [{"id": 1}]}
+    return write_extract(folder, raw_transactions=[{"id": n, "client_id": n, "amount": "$5"} for n in ids], **one)
+
+
+@pytest.mark.parametrize("from_files", [False, True])
+def test_a_second_export_replaces_the_first_for_every_reader(spark, tmp_path, from_files):
+    root, database = str(tmp_path / "warehouse"), f"cards_{from_files}"
+    for ids in ([1, 2, 3], [7, 8]):
+        extract = tiny_extract(tmp_path / f"extract{len(ids)}", ids)
+        if from_files:
+            rebuild_from_files(spark, write_raw_files(extract, Path(extract)), root)
+        else:
+            export_star(spark, extract, root)
+        if not spark.catalog.databaseExists(database):
+            assert cli.main(["publish", root, database]) == 0
+        for name in (FACT_TABLE, "customer_value"):
+            assert sorted(pq.read_table(f"{root}/export/{name}")["client_id"].to_pylist()) == ids
+            for rows in (spark.read.parquet(f"{root}/export/{name}"), spark.table(f"{database}.{name}")):
+                assert sorted(row.client_id for row in rows.collect()) == ids
+    assert {table.name for table in spark.catalog.listTables(database) if not table.isTemporary} == set(STAR_TABLES)
+    (former,) = Path(root, "former_exports").iterdir()
+    assert pq.read_table(former / FACT_TABLE).num_rows == 3
+
+
+def test_a_wrong_expected_count_fails_its_check_in_any_layer(spark, tmp_path):
+    sources = BuildInputs.from_extract(spark, tiny_extract(tmp_path / "extract", [1, 2]))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    expected = {"transactions": 2, "dim_card": 5, FACT_TABLE: 2, "customer_value": 3, "monthly_trend": 1}
+    checks = [check for own in Build(warehouse, sources, expected=expected).run("analysis").values() for check in own]
+    assert {c.subject: (c.figures["row_count"], c.passed) for c in checks if c.name == "expected_count"} == {
+        "transactions": (2, True),
+        "dim_card": (1, False),
+        FACT_TABLE: (2, True),
+        "customer_value": (2, False),
+        "monthly_trend": (1, True),
+    }
+    with pytest.raises(ValueError, match="dim_cards"):
+        Build(warehouse, sources, expected={"dim_cards": 1})
+
+
+def test_five_csv_files_are_staged_and_only_one_is_read_as_multiline(spark, settings, tmp_path):
+    extract = write_extract(
+        tmp_path,
+        raw_transactions=[{"id": n, "amount": "N/A" if n == 0 else "$2"} for n in range(500)],
+        raw_users=[{"id": 1, "gender": "two\nlines"}],
+        raw_cards=[{"id": 1}],
+    )
+    write_raw_files(extract, tmp_path)
+    (tmp_path / inputs.MCC_CSV).write_text('mcc_code,mcc_description\n5812,"Inns, Diners"\n')
+    (tmp_path / inputs.LABELS_CSV).write_text("transaction_id,is_fraud\n1,1\n2,0\n")
+    settings("spark.sql.files.maxPartitionBytes", "4000")
+    sources = BuildInputs.from_csv_files(spark, extract, multiline=[inputs.USERS_CSV])
+    assert sources.transactions.selectExpr("spark_partition_id()").distinct().count() > 1
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    figures = {check.subject: check.figures for check in store_staging(warehouse, sources)}
+    assert figures["transactions"] == {"row_count": 500, "expected": 500, "money_total": 998, "column_count": 11}
+    stored = {name: pq.read_table(table.locations()[0]) for name, table in warehouse.tables("staging").items()}
+    assert all(table.num_columns == figures[name]["column_count"] for name, table in stored.items())
+    assert stored["users"]["gender"].to_pylist() == ["two\nlines"]
+    assert stored["fraud_labels"].to_pydict() == {"transaction_id": [1, 2], "is_fraud": [True, False]}
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"), [(kpi_overview, 1), (build_fact, 2), (export_star, 4), (rebuild_from_files, 8)]
+)
+def test_how_often_the_transactions_are_read(spark, tmp_path, job, scans):
+    rows = 100_000
+    transactions = [{"id": n, "client_id": 1, "amount": "$5"} for n in range(rows)]
+    extract = write_extract(tmp_path, raw_transactions=transactions, raw_users=[{"id": 1}], raw_cards=[{"id": 1}])
+    arguments = [write_raw_files(extract, tmp_path), str(tmp_path / "out")] if job is rebuild_from_files else [extract]
+    assert records_read(spark, lambda: job(spark, *arguments).first()) // rows == scans
 
 
 def test_the_ingest_command_loads_damaged_files(spark, tmp_path):
@@ -104,16 +168,16 @@ def test_the_ingest_command_loads_damaged_files(spark, tmp_path):
 def test_a_stopped_rebuild_does_not_pass_off_the_earlier_tables_as_its_own(spark, small_dir, built):
     warehouse, sources = built[0], BuildInputs.from_extract(spark, small_dir)
     fact = warehouse.table("model", FACT_TABLE)
-    earlier = fact.location()
+    earlier = fact.locations()
     with pytest.raises(Stopped):
         Build(StoppingWarehouse(spark, warehouse.root, FACT_TABLE), sources).run()
-    assert fact.location() == earlier
+    assert fact.locations() == earlier
 
     resumed = Build(warehouse, sources, resume=True)
     with pytest.raises(MissingPrerequisite, match="fact"):
         resumed.run_stage("analysis")
     assert list(resumed.run()) == list(STAGES)[2:]
-    assert fact.location() != earlier
+    assert fact.locations() != earlier
     assert Build(warehouse, sources, resume=True).run() == {}
 
 
@@ -121,7 +185,7 @@ def test_the_merge_command_brings_a_built_model_up_to_date(spark, small_dir, bui
     warehouse = built[0]
     feeds = [f"--{feed}-feed={small_dir}/{feed}_feed.parquet" for feed in ("transaction", "user")]
     assert cli.main(["merge", warehouse.root, f"--snapshot={date(2019, 11, 30)}", *feeds]) == 0
-    exported = warehouse.star("export")
+    exported = warehouse.exported_star()
     assert_matches_sql(warehouse.table("model", FACT_TABLE).read(), upsert_fact, small_dir)
     assert_matches_sql(exported.customer_value, refresh_customer_value, small_dir)
     assert_same_rows(exported.monthly_trend.collect(), monthly_trend_table(exported.transactions).collect())
@@ -186,6 +250,6 @@ def test_a_build_measures_time_up_to_its_snapshot(spark, tmp_path):
     )
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert cli.main(["build", extract, warehouse.root, "--format=parquet", "--snapshot=2020-12-31"]) == 0
-    star = warehouse.star("export")
+    star = warehouse.exported_star()
     assert star.dim_date.agg({"date_key": "max"}).first()[0] == date(2020, 12, 31)
     assert (star.customer_value.first().recency_days, star.dim_card.first().account_tenure_years) == (10, 2.0)

@@ -1,50 +1,63 @@
-"""The fact as it is stored at a large size: one folder per day."""
+"""The fact has one layout, whatever its size and whoever began it: a partition for each range of ids."""
 
-from datetime import date, datetime
-from decimal import Decimal
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from cardmart.incremental.live_fact import LiveFact, upsert_fact
-from cardmart.model.dimensions import date_dimension
-from cardmart.model.fact import FACT_COLUMNS, PARTITION_SETTING
+from cardmart.model.fact import FACT_COLUMNS
 from cardmart.plans.warehouse import Warehouse
-from cardmart.reports.measures import measure_table
-from cardmart.sources import tables
-from tests.support import assert_matches_sql, write_extract
+from cardmart.sources.extract import read_raw
+from cardmart.sources.tables import RANGE_BITS
+from tests.support import assert_matches_sql, plan_of, write_extract
 
-TIMES = [datetime(2011, 12, 30, 12), datetime(2018, 6, 1), datetime(2018, 6, 1, 23, 59), datetime(2019, 3, 2), None]
+RANGE = 2**RANGE_BITS
+SENT_AT = datetime(2019, 11, 2)
 
 
 @pytest.fixture
-def data_dir(tmp_path, settings):
-    settings(PARTITION_SETTING, "0")
-    sent_at = datetime(2019, 11, 2)
+def data_dir(tmp_path):
+    """Facts in four ranges, and a feed that corrects one in the first and adds one in a fifth."""
     return write_extract(
         tmp_path / "extract",
-        raw_transactions=[{"id": n, "date": time, "amount": "$10"} for n, time in enumerate(TIMES)],
-        fraud_labels=[{"entry_no": 1, "transaction_id": 1, "label": "Yes"}],
-        transaction_feed=[{"message_id": n, "sent_at": sent_at, "id": n, "date": sent_at} for n in (1, 4, 8, 9)],
+        raw_transactions=[{"id": n * RANGE + step, "amount": "$10"} for n in range(4) for step in (0, 1)],
+        fraud_labels=[{"entry_no": n, "transaction_id": n * RANGE, "label": "Yes"} for n in range(4)],
+        transaction_feed=[{"message_id": n, "sent_at": SENT_AT, "id": n * RANGE, "date": SENT_AT} for n in (0, 4)],
     )
 
 
-def test_a_date_slicer_leaves_the_other_days_unopened(spark, data_dir, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    warehouse.table("model", "dim_date").write(date_dimension(spark))
-    live = LiveFact.of(warehouse)
-    stored = live.load(data_dir)
-    assert stored.dtypes == list(FACT_COLUMNS.items())
-    assert {row.date_key for row in stored.collect()} == {time and time.date() for time in TIMES}
+@pytest.fixture
+def live(spark, tmp_path):
+    return LiveFact.of(Warehouse(spark, str(tmp_path / "warehouse")))
+
+
+def test_a_batch_of_one_old_and_one_new_id_leaves_the_other_partitions_unopened(spark, data_dir, live):
+    assert live.load(data_dir).dtypes == list(FACT_COLUMNS.items())
+    others = [folder for table in (live.facts, live.verdicts) for folder in table.locations() if folder[-2:] != "=0"]
+    contents = {file: file.read_bytes() for folder in others for file in Path(folder).glob("*.parquet")}
+    assert len(contents) == 6
+
+    # These files are corrupted on purpose while the merge runs: it would fail if it opened one.
+    for file in contents:
+        file.write_bytes(b"not parquet")
+    live.merge(read_raw(spark, data_dir, "transaction_feed"))
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert live.facts.version().partitions == {f"key_range={n}": 2 if n in (0, 4) else 1 for n in range(5)}
+    assert_matches_sql(live.facts.read(), upsert_fact, data_dir)
+    assert live.facts.superseded() == [f"{live.facts.path}/v000001/rows/key_range=0"]
+
 
-    # The file of another day is corrupted on purpose: a query that opened it would fail.
-    (other_day,) = Path(live.facts.location()).glob(f"date_key={date(2019, 3, 2)}/*.parquet")
-    other_day.write_bytes(b"not parquet")
-    sliced = measure_table(warehouse.star(), ["txn_count", "total_value"], where={"year": 2018})
-    assert sliced.collect() == [(2, Decimal(20))]
+def test_a_read_after_merges_is_one_plain_scan(spark, data_dir):
+    plan = plan_of(upsert_fact(spark, data_dir))
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan
+    assert "Exchange" not in plan
 
 
-def test_merges_and_compaction_keep_the_layout(spark, data_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_CHANGES", 1)
-    assert_matches_sql(upsert_fact(spark, data_dir, str(tmp_path / "warehouse")), upsert_fact, data_dir)
-    assert list((tmp_path / "warehouse" / "model").rglob(f"date_key={date(2019, 11, 2)}"))
+def test_a_fact_begun_by_a_feed_has_the_same_layout(spark, data_dir, live):
+    live.merge(read_raw(spark, data_dir, "transaction_feed"))
+    version = live.facts.version()
+    assert (version.compression, sorted(version.partitions)) == ("zstd", ["key_range=0", "key_range=4"])

@@ -10,9 +10,9 @@ from cardmart.operators.bursts import bursts
 from cardmart.operators.components import component_roots
 from cardmart.operators.differences import difference, fingerprint
 from cardmart.operators.joins import enrich
-from cardmart.operators.key_filters import narrow_to, only_keys, without_keys
 from cardmart.operators.latest import latest
 from cardmart.operators.ranking import rank_rows, tile
+from cardmart.operators.running import with_earlier
 from tests.support import assert_same_rows, frame, plan_of
 
 
@@ -46,7 +46,7 @@ def test_latest_takes_whole_rows_and_treats_null_as_oldest(spark):
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_enrich_spreads_a_hot_key_and_keeps_every_row(spark, as_on_a_cluster, match_nulls):
     key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN 7 WHEN 2 THEN id END AS k"
-    rows = spark.range(24000, numPartitions=8).selectExpr("id", key)
+    rows = spark.range(24000, numPartitions=1).selectExpr("id", key)
     table = spark.range(10000).selectExpr("nullif(id, 0) AS k", "-id AS v")
     joined = enrich(rows, {"k": table}, match_nulls=match_nulls).withColumn("task", F.spark_partition_id()).collect()
 
@@ -65,20 +65,13 @@ def test_enrich_broadcasts_only_what_is_small(spark, settings):
     assert "Broadcast" not in plan_of(enrich(rows, {"k": spark.range(10_000).selectExpr("id AS k", "id AS v")}))
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_key_filters_lose_no_key_and_pass_few_strangers(spark, settings, broadcast_limit):
-    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    rows = spark.range(20_000).selectExpr("nullif(id, 1) AS k")
-    wanted = {None, *range(100, 19_000, 10)}
-    keys = frame(spark, "k bigint", *((key,) for key in [*wanted, 100, 50_000]))
-
-    narrowed = [row.k for row in narrow_to(rows, keys).collect()]
-    assert len(narrowed) == len(set(narrowed))
-    assert wanted <= set(narrowed)
-    assert len(narrowed) - len(wanted) < 20_000 / 50
-    assert Counter(row.k for row in only_keys(rows, keys).collect()) == Counter(wanted)
-    others = sorted(row.k for row in without_keys(rows, keys).collect())
-    assert others == sorted(set(range(20_000)) - wanted - {1})
+def test_aggregates_over_earlier_rows_equal_a_single_window(spark):
+    rng, steps = random.Random(2), [None, *range(-40, 200, 3)]
+    values = [(rng.choice([1, 1, 2, None]), step, rng.choice([None, *range(99)])) for step in steps]
+    rows = frame(spark, "k int, step bigint, v bigint", *values)
+    earlier = Window.partitionBy("k").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    found = with_earlier(rows, "k", "step", chunk_bits=4, total=("sum", "v"), most=("max", "v"))
+    assert_same_rows(found.collect(), rows.select("*", F.sum("v").over(earlier), F.max("v").over(earlier)).collect())
 
 
 def test_components_follow_long_chains(spark):

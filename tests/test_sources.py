@@ -2,15 +2,21 @@ import csv
 import json
 import random
 import re
+from contextlib import nullcontext
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import settings as search
+from hypothesis import strategies as st
 
 from cardmart.sources.csv_files import read_csv, write_csv
 from cardmart.sources.csv_lines import ingest_transactions_csv, rejected_csv_lines
 from cardmart.sources.json_documents import convert_label_json, convert_mcc_json, read_mcc_file
-from cardmart.sources.label_file import convert_label_file, read_label_file
+from cardmart.sources.json_outline import DamagedJson, Outline
+from cardmart.sources.label_file import convert_label_file, load_label_file, read_label_file
+from cardmart.sources.tables import Table
 from tests.awkward import JUDGED_LINES
 from tests.support import assert_same_rows, frame, last_report, write_extract
 
@@ -36,6 +42,7 @@ MCC_BODIES = [
     '{"8000": "b", "815": "caf\\u00e9, \\"{x}\\"", "0742": null, "8000": " last ", '
     + '"5": 12, "6": {"a": "b"}, "7": "12"}',
     '{"": "", "é": "true", "z": true}',
+    '{"1": {"a": 1, "a": 2}, "2": "x", "3": ["s", {"s": "s"}], "4": "\\\\", "5": "{\\"a\\": 1}"}',
     "{}",
     '{"1": "cut',
     '{"1": "a"} {"2": "b"}',
@@ -125,12 +132,54 @@ def test_the_label_file_loses_nothing_at_the_borders_of_its_splits(spark, settin
 
 
 @pytest.mark.parametrize(
-    "text", ['{"target": {"1": "Yes", "2": "N', '{"1": "Yes"}', '{"target": {"1": "Yes"}, "other": {"2": "Yes"}}']
+    ("text", "verdicts"),
+    [
+        ('{"a":{"1":0,"8":"Yes"}, "target":{"2":"Yes","3":"No"}, "b":{"x":0,"3":"Yes"}, "4":2}', {2: 1, 3: 0}),
+        ('{"target": {"1": {"7": "Yes", "8": "Yes", "9": 0}, "2": ["Yes", "Yes"], "3": "Yes"}}', {1: 0, 2: 0, 3: 1}),
+        ('{"target": {"1": "Yes", "2": "Yes"}, "target": {"3": "Yes"}, "a": {"target": {"4": 0, "5": 0}}}', {3: 1}),
+        ('\ufeff {"target": {}, "version": 2}\n', {}),
+    ],
 )
-def test_a_label_file_of_another_shape_is_refused(spark, tmp_path, text):
+def test_only_the_entries_of_the_target_are_labels(spark, tmp_path, text, verdicts):
     (tmp_path / "labels.json").write_text(text)
-    with pytest.raises(Exception, match="not one whole object|nested value"):
-        read_label_file(spark, str(tmp_path / "labels.json")).collect()
+    assert dict(read_label_file(spark, str(tmp_path / "labels.json")).collect()) == verdicts
+
+
+def test_a_damaged_label_file_is_refused_and_the_last_good_labels_stay(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "1009")
+    table, entries = Table(spark, str(tmp_path / "labels")), b"".join(b'"%d": "No", ' % n for n in range(200))
+
+    def edition(middle=b"", end=b'"200": "Yes"}}'):
+        return b'{"target": {' + entries + middle + entries + end
+
+    # All but the first are corrupted on purpose.
+    middles = [b'"3": "Yes" "4": "Yes",', b"garbage,", b",", b'"3": "Ye,', b'"3": "\xff",', b'"3": 01,', b'"3": [,']
+    editions = [edition(), *map(edition, middles), edition(end=b'"1": "No"'), edition() + b",", b'{"1": "Yes"}', b""]
+    for number, content in enumerate(editions):
+        (tmp_path / f"{number}.json").write_bytes(content)
+        assert load_label_file(table, str(tmp_path / f"{number}.json"), str(tmp_path)) == (number == 0)
+        assert ("reason" in last_report(tmp_path, "load_label_file")) == (number > 0)
+    assert dict(table.read().collect()) == {n: n == 200 for n in range(201)}
+
+
+SOUND_JSON = '{"a": [1, {"b": "x,\\",y"}, [], -0.5e3], "target": {"1": "Yes", "2": {}, "3": null}, "c": true}'
+
+
+@search(max_examples=2000, deadline=None)
+@given(st.integers(0, len(SOUND_JSON)), st.integers(0, 4), st.text('{}[],:"\\ 1e', max_size=3))
+def test_the_outline_accepts_what_a_json_parser_does(start, removed, inserted):
+    text = SOUND_JSON[:start] + inserted + SOUND_JSON[start + removed :]
+    try:
+        content = json.loads(text)
+        sound = isinstance(content, dict) and isinstance(content.get("target"), dict)
+    except ValueError:
+        sound = False
+
+    outline = Outline("target")
+    with nullcontext() if sound else pytest.raises(DamagedJson):
+        for position, piece in enumerate(text.split(",")):
+            outline.feed(position, piece)
+        outline.member_spans()
 
 
 def test_csv_round_trip_finds_columns_by_name(spark, tmp_path):

@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardmart.model.star import Star
-from cardmart.plans.recovery import StoppingWarehouse
+from cardmart.sources import files
 from cardmart.streaming.daily_kpis import DailyChannelKpis, stream_daily_channel_kpis
 from cardmart.streaming.fact_load import FactLoad, stream_fact_load
 from cardmart.streaming.feed_checks import FeedChecks, stream_feed_checks
 from cardmart.streaming.segment_fraud import SegmentFraud, stream_segment_fraud
 from cardmart.streaming.velocity_bursts import VelocityBursts, stream_velocity_bursts
+from cardmart.workspace import shared_folder
+from tests.faults import StoppingWarehouse
 from tests.support import assert_matches_sql, write_table
 
 # Each job, the last table that it writes in a batch, and the function whose SQL states its result.
@@ -48,6 +50,15 @@ def test_order_and_a_crash_within_a_batch_do_not_matter(spark, awkward_dir, tmp_
     assert_matches_sql(job.result(), query, awkward_dir)
 
 
+@pytest.mark.parametrize("query", [query for *_, query in STREAMS])
+def test_a_second_run_resumes_the_first_and_no_scratch_table_is_left(spark, awkward_dir, tmp_path, query):
+    scratch = f"{shared_folder(spark)}/cardmart"
+    before = files.list_names(spark, scratch)
+    for _ in range(2):
+        assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), query, awkward_dir)
+    assert files.list_names(spark, scratch) == before
+
+
 def test_jobs_that_share_a_warehouse_do_not_disturb_each_other(spark, awkward_dir, tmp_path):
     for feed in FactLoad.feeds:
         messages = pq.read_table(f"{awkward_dir}/{feed}.parquet").to_pylist()

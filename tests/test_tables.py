@@ -6,8 +6,7 @@ from pyspark.errors import PySparkException
 
 from cardmart import workspace
 from cardmart.incremental.upserts import in_batches, tally, upsert
-from cardmart.sources import tables
-from cardmart.sources.tables import MissingTable, Table
+from cardmart.sources.tables import PARTITIONS, RANGE_BITS, MissingTable, Table
 from tests.support import frame
 
 MESSAGES = "k bigint, v string, message_id bigint"
@@ -43,8 +42,7 @@ def test_the_newest_message_wins_in_any_order(spark, table):
     assert table.changes_since(1).groupBy().sum("weight").first()[0] == 1
 
 
-def test_a_repeated_batch_is_applied_once_and_compaction_changes_nothing(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_CHANGES", 2)
+def test_a_repeated_batch_is_applied_once_and_only_a_replacement_ends_the_changes(spark, table):
     batches = [[(1, 2), (2, 1)], [(1, 1)], [(2, -1)], [(2, 4)]]
     for batch_id, deltas in enumerate(batches):
         batch = frame(spark, "k bigint, txn_count bigint", *deltas)
@@ -52,9 +50,20 @@ def test_a_repeated_batch_is_applied_once_and_compaction_changes_nothing(spark,
         assert changes[0] == changes[1]
     assert set(table.read().collect()) == {(1, 3), (2, 4)}
     assert len(table.superseded()) == 3
+    assert table.changes_since(1).selectExpr("sum(weight * txn_count)").first()[0] == 4
+    table.write(table.read())
     assert table.changes_since(1) is None
 
 
+def test_scattered_ids_make_a_bounded_number_of_partitions_and_an_emptied_one_goes(spark, table):
+    keys = [1, 1 + (PARTITIONS << RANGE_BITS), 1 - (PARTITIONS << RANGE_BITS), 2**63 - 1]
+    tally(table, frame(spark, "k bigint, txn_count bigint", *((key, 1) for key in keys)), ["k"])
+    assert len(table.locations()) == 2
+    tally(table, frame(spark, "k bigint, txn_count bigint", (keys.pop(), -1)), ["k"])
+    assert len(table.locations()) == 1
+    assert sorted(row.k for row in table.read().collect()) == sorted(keys)
+
+
 @pytest.mark.parametrize("count", [0, 1, 100])
 def test_batches_hold_every_message_once(spark, count):
     feed = spark.range(count).withColumnRenamed("id", "message_id")
