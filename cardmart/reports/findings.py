@@ -11,18 +11,14 @@ from cardmart.reports.fraud import fraud_lift
 from cardmart.reports.measures import FRAUD_KPIS
 from cardmart.reports.overview import REPORT_SLICERS, side_by_side
 
-# To be called the riskiest, a member needs one in this many labelled facts. A stray spelling with a single
-# fraud would otherwise lead every slicer.
-LABELLED_ONE_IN = 200
-
 # The half-width of a 95% interval, in standard deviations.
 CONFIDENCE_Z = 1.96
 
 
-def _leader(measure: str, figure: str, eligible: str = "true") -> Column:
+def _leader(measure: str, figure: str) -> Column:
     """Aggregate: the `member` with the largest measure and its `figure`. Ties go to the first by name."""
-    order = f"if({measure} IS NOT NULL AND {eligible}, struct(-{measure}, member IS NULL, member), NULL)"
-    return F.expr(f"min_by(struct(member, {figure} AS figure), {order})")
+    order = f"if({measure} IS NOT NULL, struct(-{measure}, member IS NULL, member), NULL)"
+    return F.expr(f"min_by(struct(member, labelled_txns, {figure} AS figure), {order})")
 
 
 def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +26,8 @@ def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each comes with its share of the portfolio, or its multiple of the portfolio's rate. These are the figures
     that a memo to management quotes. A null member with a figure is the blank member.
+
+    A member of any size can lead on risk. `labelled_txns` says on how many judged transactions its rate rests.
     """
     members = side_by_side(Star.open(spark, data_dir), ["total_value", *FRAUD_KPIS], REPORT_SLICERS)
     compared = members.select(
@@ -37,12 +35,11 @@ def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
         share_of_total("total_value", within="slicer").alias("value_share"),
         share_of_total("fraud_exposure", within="slicer").alias("exposure_share"),
         fraud_lift(within="slicer").alias("lift"),
-        F.expr(f"labelled_txns * {LABELLED_ONE_IN} >= sum(labelled_txns) {over_peers('slicer')} AS is_sizeable"),
     )
     leaders = compared.groupBy("slicer").agg(
         _leader("total_value", "value_share").alias("value"),
         _leader("fraud_exposure", "exposure_share").alias("exposure"),
-        _leader("fraud_rate", "lift", eligible="is_sizeable AND fraud_txns > 0").alias("risk"),
+        _leader("nullif(fraud_rate, 0)", "lift").alias("risk"),
     )
     return leaders.selectExpr(
         "slicer",
@@ -52,6 +49,7 @@ def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
         "exposure.figure AS exposure_share",
         "risk.member AS risk_leader",
         "risk.figure AS fraud_lift",
+        "risk.labelled_txns AS labelled_txns",
     )
 
 

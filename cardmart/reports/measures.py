@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.arithmetic import amount_sum, count_sum, money_sum, ratio
-from cardmart.model.star import ATTRIBUTES, Star
+from cardmart.model.analysis import DECILES, by_value
+from cardmart.model.star import ATTRIBUTES, Star, StoredStar
 from cardmart.operators.joins import join_matching_nulls
+from cardmart.operators.ranking import rank_rows, tile
 from cardmart.reports.filter_context import (
     CUSTOMER_ATTRIBUTES,
     DERIVED_ATTRIBUTES,
@@ -94,16 +96,22 @@ def _evaluate(star: Star, measures: Sequence[str], context: FilterContext) -> Da
     needed = {part for name in measures for part in RATIOS.get(name, (name,))}
     distinct = [name for name in CUSTOMERS if name in needed]
     needed |= {"txn_count", *(CUSTOMERS[name] for name in distinct)}
-    parts = [name for name in COUNTS | SUMS if name in needed]
+    # Unsliced cells hold every customer's whole value. Where deciles are not stored, ranking those saves a second scan.
+    unsliced = not context.sliced and len(context.selections) == 1
+    ranks_cells = TOP_DECILE_SHARE in measures and unsliced and not isinstance(star, StoredStar)
+    parts = [name for name in COUNTS | SUMS if name in needed or (ranks_cells and name == "total_value")]
 
-    cells = _cells(star, context, parts, per_customer=bool(distinct))
+    cells = _cells(star, context, parts, per_customer=bool(distinct) or ranks_cells)
+    if ranks_cells:
+        cells = materialize(cells, "cells")
     totals = _totals(cells, context, parts, distinct)
     if "is_fraud" in context.by:
         totals = _across(totals, sorted(LABEL_MEASURES & needed), context.keys, "is_fraud")
     if "is_fraud" in context.sliced and context.by:
         totals = _without_empty_groups(totals, context, parts)
     if TOP_DECILE_SHARE in measures:
-        totals = _with_top_decile_share(star, totals, context)
+        customers = _ranked_customers(cells) if ranks_cells else star.customer_value
+        totals = _with_top_decile_share(star, customers, totals, context)
     return totals.select(*context.keys, *(ratio(*RATIOS[n]).alias(n) if n in RATIOS else n for n in measures))
 
 
@@ -204,10 +212,15 @@ def _without_empty_groups(totals: DataFrame, context: FilterContext, parts: Sequ
     return totals.where(" OR ".join(keep))
 
 
-def _with_top_decile_share(star: Star, totals: DataFrame, context: FilterContext) -> DataFrame:
-    """Add the one measure that is taken from `customer_value`, under the filters that reach that table."""
+def _ranked_customers(cells: DataFrame) -> DataFrame:
+    totals = cells.groupBy("client_id").agg(money_sum("total_value").alias("total_value"))
+    return rank_rows(totals, by_value()).withColumn("value_decile", tile(DECILES))
+
+
+def _with_top_decile_share(star: Star, customers: DataFrame, totals: DataFrame, context: FilterContext) -> DataFrame:
+    """Add the one measure that is taken from the customers' values, under the filters that reach those."""
     reaching = context.attributes.intersection(CUSTOMER_ATTRIBUTES) - {"value_decile"}
-    customers = star.customer_value.select("client_id", "total_value", "value_decile")
+    customers = customers.select("client_id", "total_value", "value_decile")
     if reaching - {"client_id"}:
         customers = customers.join(star.attributes_of("client_id", reaching), "client_id", "left")
     customers = context.per_selection(customers).where(context.passes(reaching))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from cardmart.model.analysis import DECILES, by_value, customer_totals, priced_t
 from cardmart.model.star import Star
 from cardmart.operators.ranking import rank_rows, tile
 from cardmart.reports.measures import FRAUD_KPIS
-from cardmart.rules import CALENDAR_START, SNAPSHOT_DATE
 
 # The decile of a customer in a year without transactions.
 SILENT = 0
@@ -59,9 +58,10 @@ def _value_in_year(snapshot: date, years_back: int) -> Column:
     return F.coalesce(amount_sum(f"date_key > {after} AND date_key <= {until}"), money_total("0"))
 
 
-def retention_targets(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT_DATE) -> DataFrame:
+def retention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known customers of the top decile, with their recency and the change in their yearly spend."""
     star = Star.open(spark, data_dir)
+    _, snapshot = star.calendar_span
     totals = customer_totals(
         star.transactions, last_year_value=_value_in_year(snapshot, 0), prior_year_value=_value_in_year(snapshot, 1)
     )
@@ -99,13 +99,15 @@ def retention_leverage(spark: SparkSession, data_dir: str, top: int = 30, bottom
 
 def decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between the deciles of one year and the next. Decile 0 is a silent year."""
-    facts = Star.open(spark, data_dir).transactions.where(in_calendar("date_key"))
+    star = Star.open(spark, data_dir)
+    first, last = star.calendar_span
+    facts = star.transactions.where(in_calendar("date_key", (first, last)))
     years = priced_totals(facts, F.expr("bigint(year(date_key)) AS year"))
     ranked = rank_rows(years, by_value(), within=["year"]).withColumn("decile", tile(DECILES))
     # A customer's year is the start of one move and the end of another.
     ends = ranked.selectExpr("*", "explode(array(year, year - 1)) AS from_year")
     moves = (
-        ends.where(f"from_year >= {CALENDAR_START.year} AND from_year < {SNAPSHOT_DATE.year}")
+        ends.where(f"from_year >= {first.year} AND from_year < {last.year}")
         .groupBy("client_id", "from_year")
         .agg(
             F.expr(f"max(if(year = from_year, decile, {SILENT})) AS from_decile"),
@@ -123,7 +125,8 @@ def decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the customers first seen in each calendar year, how many transact in each later one, and for what value."""
-    facts = Star.open(spark, data_dir).transactions.where(in_calendar("date_key")).where("client_id IS NOT NULL")
+    star = Star.open(spark, data_dir)
+    facts = star.transactions.where(in_calendar("date_key", star.calendar_span)).where("client_id IS NOT NULL")
     years = facts.groupBy("client_id", F.expr("bigint(year(date_key)) AS year")).agg(amount_sum().alias("value"))
     # A customer brings one row per year to this window, and a cohort one row per year to the next.
     cohorts = (
@@ -151,7 +154,8 @@ def spend_after_fraud(spark: SparkSession, data_dir: str, days: int = REACTION_D
     on neither side, and a customer is compared only if the calendar holds both periods whole.
     """
     star = Star.open(spark, data_dir)
-    facts = star.fact_transactions.where(in_calendar("date_key")).where("client_id IS NOT NULL")
+    first, last = star.calendar_span
+    facts = star.fact_transactions.where(in_calendar("date_key", (first, last))).where("client_id IS NOT NULL")
     customer_days = facts.groupBy("client_id", "date_key").agg(
         F.expr("bool_or(is_fraud) AS struck"),
         F.expr("count_if(is_fraud IS NOT TRUE) AS txns"),
@@ -161,7 +165,7 @@ def spend_after_fraud(spark: SparkSession, data_dir: str, days: int = REACTION_D
     first_fraud = "min(if(struck, date_key, NULL)) OVER (PARTITION BY client_id) AS first_fraud"
     victims = (
         customer_days.selectExpr("*", first_fraud)
-        .where(in_calendar(f"date_sub(first_fraud, {days})") & in_calendar(f"date_add(first_fraud, {days})"))
+        .where(in_calendar("first_fraud", (first + timedelta(days), last - timedelta(days))))
         .selectExpr("*", "datediff(date_key, first_fraud) AS since")
         .groupBy("client_id")
         .agg(

@@ -12,8 +12,10 @@ from cardmart.functions.arithmetic import amount_sum, money_sum, ratio, share_of
 from cardmart.functions.dates import year_month
 from cardmart.model.analysis import with_trend
 from cardmart.model.star import Star
+from cardmart.operators.joins import join_matching_nulls
 from cardmart.reports.measures import VALUE_KPIS, measure_table
-from cardmart.rules import CUSTOMER_BANDS, SNAPSHOT_DATE
+from cardmart.rules import CUSTOMER_BANDS
+from cardmart.workspace import materialize
 
 # The crosstab's column for each income band, from the lowest income to the highest.
 INCOME_COLUMNS = dict(
@@ -78,14 +80,19 @@ def segment_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_growth(spark: SparkSession, data_dir: str, attribute: str = "income_band") -> DataFrame:
     """Explain each segment's yearly growth in value by more customers, more transactions each, or larger ones.
 
-    Growth is a factor over the year before, null if the segment had no facts then. The snapshot's year is not
-    complete, so every year is taken up to the snapshot's month.
+    Growth is a factor over the year before, null if the segment had no facts then. Every year counts whole, and the
+    facts outside the calendar form a null year. If the calendar ends before December, its last year is a
+    `partial_year`, and is compared with the same months of the year before.
     """
-    same_months = {"month_num": range(1, SNAPSHOT_DATE.month + 1)}
-    years = measure_table(Star.open(spark, data_dir), VALUE_KPIS, by=[attribute, "year"], where=same_months)
-    year_before = f"OVER (PARTITION BY {attribute} ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    factors = [ratio(measure, f"max({measure}) {year_before}").alias(name) for name, measure in GROWTH_FACTORS.items()]
-    return years.select(attribute, "year", "total_value", "active_customers", *factors)
+    star, by = Star.open(spark, data_dir), [attribute, "year"]
+    _, snapshot = star.calendar_span
+    years = materialize(measure_table(star, VALUE_KPIS, by), "years")
+    same_months = {"year": snapshot.year - 1, "month_num": range(1, snapshot.month + 1)}
+    bases = years.where(F.col("year") < snapshot.year - 1).union(measure_table(star, VALUE_KPIS, by, same_months))
+    bases = bases.selectExpr(attribute, "year + 1 AS year", f"struct({', '.join(VALUE_KPIS)}) AS base")
+    partial_year = F.expr(f"make_date(year, 12, 1) > DATE '{snapshot}' AS partial_year")
+    factors = [ratio(measure, f"base.{measure}").alias(name) for name, measure in GROWTH_FACTORS.items()]
+    return join_matching_nulls(years, bases, by).select(*by, partial_year, "total_value", "active_customers", *factors)
 
 
 def top_decile_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
