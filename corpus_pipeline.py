@@ -1,11 +1,16 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus. All but the last
-return the columns that they were given. A table without rows passes through every stage.
+return the columns that they were given. Those may have any names and hold nulls, and a table without rows passes through
+every stage. Texts of any length are read whole. Null and empty texts go in the first stage, and repeated rows in the
+third. On its own, a stage treats them, and settles ties, as its operator does.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from cardmart.llm.decontamination import remove_contamination
 from cardmart.llm.language import LETTER, UNDETERMINED, identify_language
 from cardmart.llm.simhash import drop_near_duplicates
 from cardmart.llm.toxicity import score_toxicity
+from cardmart.session import create_session
 from cardmart.workspace import materialize
 
 # Below this score a text resembles none of the corpus's languages.
@@ -66,13 +72,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents. Each result is written to the shared folder and read from there."""
+    """Apply the stages to the corpus's documents. What each hands on is written to the shared folder as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    run(create_session(), options.corpus).write.parquet(options.output)
 
 
 def _nested(docs: DataFrame) -> DataFrame:
     """Each row as the struct `doc`, where no column that an operator adds can replace one of its own."""
     return docs.select(F.struct("*").alias("doc"))
+
+
+if __name__ == "__main__":
+    main()
