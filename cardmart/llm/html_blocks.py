@@ -6,9 +6,10 @@ import re
 from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
-BLOCK = "struct<text: string, link_chars: int, heading: int, region: int, boilerplate: boolean>"
+BLOCK = "struct<text: string, link_chars: int, heading: int, region: int, boilerplate: boolean, parent: int>"
 
 # How firmly the markup declares a part of the page to be its content.
 UNDECLARED, MAIN, ARTICLE = 0, 1, 2
@@ -48,11 +49,14 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 
 class Block(NamedTuple):
+    """`parent` numbers the element around a paragraph. It is None for other blocks, and if that is the page."""
+
     text: str
     link_chars: int
     heading: int
     region: int
     boilerplate: bool
+    parent: int | None
 
 
 class _Scope(NamedTuple):
@@ -80,6 +84,9 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self._scopes = [_Scope()]
+        self._numbers: list[int | None] = [None]
+        self._counter = count()
+        self._parent: int | None = None
         self._open: Counter[str] = Counter()
         self._parts: list[tuple[str, _Scope]] = []
         self._after_line_break = False
@@ -96,7 +103,11 @@ class _BlockParser(HTMLParser):
             self.handle_data(" ")
             self._after_line_break = True
         elif tag not in VOID:
-            self._scopes.append(_scope_inside(self._scopes[-1], tag, () if tag in ("html", "body") else _hints(attrs)))
+            if tag == "p":
+                self._parent = self._numbers[-1]
+            is_page = tag in ("html", "body")
+            self._scopes.append(_scope_inside(self._scopes[-1], tag, () if is_page else _hints(attrs)))
+            self._numbers.append(None if is_page else next(self._counter))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -124,6 +135,7 @@ class _BlockParser(HTMLParser):
         closed = None
         while self._open[tag] and closed != tag:
             closed = self._scopes.pop().tag
+            self._numbers.pop()
             self._open[closed] -= 1
 
     def _end_block(self) -> None:
@@ -136,7 +148,8 @@ class _BlockParser(HTMLParser):
         if text := " ".join("".join(data for data, _ in parts).split()):
             link_chars = sum(len(" ".join(data.split())) for data, scope in parts if scope.link)
             scope = next(scope for data, scope in parts if not data.isspace())
-            self.blocks.append(Block(text, link_chars, scope.heading, scope.region, scope.boilerplate or scope.form))
+            boilerplate, parent = scope.boilerplate or scope.form, self._parent if self._open["p"] else None
+            self.blocks.append(Block(text, link_chars, scope.heading, scope.region, boilerplate, parent))
 
 
 def _hints(attrs: list[tuple[str, str | None]]) -> tuple[str, ...]:
@@ -158,11 +171,13 @@ def _scope_inside(outer: _Scope, tag: str, hints: tuple[str, ...]) -> _Scope:
     words = {word for name in hints if not LAYOUT_NAME.search(name) for word in re.findall("[a-z]+", name)}
     # A header inside the content holds its title. Elsewhere it is the page's.
     page_header = (tag == "header" or "header" in words) and outer.region == UNDECLARED
+    # A name that declares content outweighs other names, as in class="post comments-open".
+    named_furniture = not FURNITURE_WORDS.isdisjoint(words) and CONTENT_NAMES.keys().isdisjoint(hints)
     return _Scope(
         tag=tag,
         heading=HEADINGS.get(tag, outer.heading),
         region=max(outer.region, declared),
-        boilerplate=outer.boilerplate or page_header or tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(words),
+        boilerplate=tag != "main" and (outer.boilerplate or page_header or tag in FURNITURE or named_furniture),
         # Some sites wrap the whole page in a form, so content that is declared inside one is not part of it.
         form=tag == "form" or (outer.form and declared <= outer.region),
         link=outer.link or (tag == "a" and "href" in hints),

@@ -3,7 +3,8 @@
 The passes follow Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
 
 1. Link density, length and stop-word density label each block good, bad or ambiguous. An ambiguous block is
-   near-good if it reads like prose or lies in the part that the page declares as its content, and else short.
+   near-good if it reads like prose, is a paragraph beside a good one, or lies in the part that the page declares as its
+   content. Otherwise it is short.
 2. Ambiguous blocks inherit from their nearest decided neighbours. Between two good ones they stay, and between two bad
    ones they go. Between one of each, they stay from the good one up to the farthest near-good block.
 
@@ -49,22 +50,23 @@ def extract_main_text(
     """
     if stop_words is None:
         stop_words = {word for name in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)}
-    parsed, blocks, region = spare_name(), spare_name(), spare_name()
+    parsed, blocks, parents, region = (spare_name() for _ in range(4))
     split = from_texts(
         pages.sparkSession, html, f"blocks array<{BLOCK}>", lambda pages: [list(map(split_blocks, to_strings(pages)))]
     )
     return (
         pages.withColumn(parsed, split)
         .withColumn(blocks, _first_pass(f"{parsed}.blocks", stop_words))
-        .withColumn(region, _content_region(F.col(blocks)))
+        .withColumns({parents: F.array_distinct(_good(F.col(blocks)).parent), region: _content_region(F.col(blocks))})
         .withColumn(blocks, F.filter(blocks, lambda block: block.region >= F.col(region)))
+        .withColumn(blocks, _among_siblings(F.col(blocks), F.col(parents)))
         .withColumn(output, _second_pass(F.col(blocks), F.col(region) > UNDECLARED))
-        .drop(parsed, blocks, region)
+        .drop(parsed, blocks, parents, region)
     )
 
 
 def _first_pass(blocks: str, stop_words: Collection[str]) -> Column:
-    """The `text`, `region` and `label` of the blocks that are not furniture."""
+    """The blocks that are not furniture, each with the `label` that its own text earns."""
     listed = ", ".join(f"'{word}'" for word in sorted(stop_words) if word.isalpha()) or "NULL"
     measured = F.expr(rf"""
         transform(filter({blocks}, block -> NOT block.boilerplate), block -> struct(
@@ -76,9 +78,7 @@ def _first_pass(blocks: str, stop_words: Collection[str]) -> Column:
                 (n, w) -> struct(n.words + int(w != '') AS words, n.stops + if(w IN ({listed}), 1, 0) AS stops),
                 n -> n.stops / greatest(n.words, 1)
             ) AS stop_words))""")
-    return F.transform(
-        measured, lambda row: F.struct(row.block.text.alias("text"), row.block.region.alias("region"), _label(row))
-    )
+    return F.transform(measured, lambda row: row.block.withField("label", _label(row)))
 
 
 def _label(measured: Column) -> Column:
@@ -93,15 +93,29 @@ def _label(measured: Column) -> Column:
         .when(chars < SHORT_CHARS, SHORT)
         .when(stop_words >= SOME_STOP_WORDS, NEAR_GOOD)
         .otherwise(BAD)
-        .alias("label")
     )
 
 
+def _good(blocks: Column) -> Column:
+    return F.filter(blocks, lambda block: block.label == GOOD)
+
+
+def _among_siblings(blocks: Column, good_parents: Column) -> Column:
+    """Make the paragraphs that share their parent with a good one near-good, unless they are mostly links."""
+
+    def relabel(block: Column) -> Column:
+        is_plain = (block.label != GOOD) & (block.link_chars <= MOSTLY_LINKS * F.length(block.text))
+        vouched_for = is_plain & F.array_contains(good_parents, block.parent)
+        return block.withField("label", F.when(vouched_for, NEAR_GOOD).otherwise(block.label))
+
+    # Used only inside the lambda, `good_parents` would be inlined there and computed again for every block.
+    return F.when(F.size(good_parents) > 0, F.transform(blocks, relabel)).otherwise(blocks)
+
+
 def _content_region(blocks: Column) -> Column:
     """The firmest declaration of content that holds a good block; failing that, one that holds an ambiguous block."""
-    good = F.filter(blocks, lambda block: block.label == GOOD)
     ambiguous = F.filter(blocks, lambda block: block.label != BAD)
-    return F.coalesce(F.array_max(good.region), F.array_max(ambiguous.region), F.lit(UNDECLARED))
+    return F.coalesce(F.array_max(_good(blocks).region), F.array_max(ambiguous.region), F.lit(UNDECLARED))
 
 
 def _second_pass(blocks: Column, declared: Column) -> Column:

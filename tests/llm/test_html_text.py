@@ -40,6 +40,11 @@ PAGES = {
         <section class="comments"><article>{OTHER}</article></section></article>""",
         ["Title", "Before.", "After.", LONG],
     ),
+    "paragraphs beside a good one": (
+        f"<div><p>Menu</div><div><p>Yes.<p>{LONG}<p>{KEYWORDS}<p>No.</div><div><p>Top</div>",
+        ["Yes.", LONG, KEYWORDS, "No."],
+    ),
+    "content among misleading names": (f'<div id="sidebar-wrap"><main><p class="post comments-open">{LONG}', [LONG]),
     "a layout class": (f'<body class="sidebar"><div class="has-sidebar"><p>{LONG}</div>', [LONG]),
     "a form around the page": (f"<form>{LINKS}<main><p>{LONG}</p></main><p>{MEDIUM}</form>", [LONG]),
     "a very long page": (paragraphs(*[LONG, "Yes."] * 3000, LONG), [*[LONG, "Yes."] * 3000, LONG]),
