@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus. All but the last
-return the columns that they were given. Those may have any names and hold nulls, and a table without rows passes through
-every stage. Texts of any length are read whole. Null and empty texts go in the first stage, and repeated rows in the
-third. On its own, a stage treats them, and settles ties, as its operator does.
+return the columns that they were given. Those may have any names and hold nulls, and a table without rows passes
+through every stage. Texts of any length are read whole. Null and empty texts go in the first stage, and repeated rows
+in the third. On its own, a stage treats them, and settles ties, as its operator does.
 """
 
 from __future__ import annotations
