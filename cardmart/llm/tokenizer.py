@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -42,17 +42,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
+class Encoder(ABC):
     """Splits texts into pre-tokens and encodes them, remembering as many as fit into `cache_bytes`."""
 
+    added_tokens: Sequence[str] = ()
+
     def __init__(self, cache_bytes: int = CACHE_BYTES):
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
         self._cache_limit = cache_bytes
 
+    @abstractmethod
     def encode_whole(self, texts: Sequence[str]) -> list[list[int]]:
         """What the library gives for each text, without added special tokens."""
-        raise NotImplementedError
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
@@ -70,7 +72,7 @@ class Encoder:
         content = np.frombuffer(content, np.uint8, ends[-1])
 
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = (content[1:] == SPACE) & (content[:-1] > SPACE)
+        is_cut[1:-1] = self._separable(content[:-1], content[1:])
         is_cut[_ends_of_wide_invisibles(content)] = False
         is_cut[ends[ends > 0] - 1] = False
         is_cut[ends] = True
@@ -93,6 +95,10 @@ class Encoder:
         self._evict()
         return values
 
+    def _separable(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """For pairs of neighbouring bytes, whether a text may be cut between them."""
+        return (after == SPACE) & (before > SPACE)
+
     def _encode_new(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return _flattened(self.encode_whole(pretokens))
 
@@ -105,26 +111,39 @@ class Encoder:
 
 
 class JsonEncoder(Encoder):
-    """A `.json` file of the tokenizers library."""
+    """A tokenizer of the tokenizers library."""
 
-    def __init__(self, content: bytes, cache_bytes: int = CACHE_BYTES):
+    def __init__(self, library: tokenizers.Tokenizer, cache_bytes: int = CACHE_BYTES):
         super().__init__(cache_bytes)
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._library = tokenizers.Tokenizer.from_buffer(content)
-        self._library.no_truncation()
-        self._library.no_padding()
+        self._library = library
+        self.added_tokens = [added.content for added in library.get_added_tokens_decoder().values()]
 
     def encode_whole(self, texts: Sequence[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False)]
 
+
+class ByteLevelEncoder(JsonEncoder):
+    """One that splits by the byte-level pattern alone, and whose tokens spell out the bytes of the text.
+
+    That pattern also ends a pre-token at a line break and at the punctuation after a word, so fewer are new. And the
+    new ones can be encoded in runs, which is a third faster, since the tokens' sizes show where each of them ends.
+    """
+
+    def __init__(self, library: tokenizers.Tokenizer, cache_bytes: int = CACHE_BYTES):
+        super().__init__(library, cache_bytes)
+        sizes = {token_id: len(token) for token, token_id in library.get_vocab().items()}
+        sizes |= {library.token_to_id(token): len(token.encode()) for token in self.added_tokens}
+        self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
+        self._token_bytes[list(sizes)] = list(sizes.values())
+
+    def _separable(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        at_blank = ((after == SPACE) | (after == ord("\n"))) & (before > SPACE)
+        return at_blank | ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+
     def _encode_new(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Where each token spells a known number of bytes, encode runs of pre-tokens, which is a third faster."""
-        if self._token_bytes is None:
-            return super()._encode_new(pretokens)
         runs: list[list[str]] = [[]]
         for pretoken in pretokens:
-            if pretoken[0] != " " or len(runs[-1]) == JOIN_SIZE:
+            if pretoken[0] not in " \n" or len(runs[-1]) == JOIN_SIZE:
                 runs.append([])
             runs[-1].append(pretoken)
             if pretoken[-1].isspace():
@@ -132,20 +151,23 @@ class JsonEncoder(Encoder):
         ids, _ = _flattened(self.encode_whole(["".join(run) for run in runs]))
         return ids, offsets(self._token_bytes[ids]).searchsorted(offsets([len(text.encode()) for text in pretokens]))
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray | None:
-        splitter = self._library.pre_tokenizer
-        byte_level = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel) and not splitter.add_prefix_space
-        if not byte_level or self._library.normalizer is not None:
-            return None
-        vocabulary = self._library.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        for token_id, added in self._library.get_added_tokens_decoder().items():
-            if added.lstrip or added.rstrip:
-                return None
-            sizes[token_id] = len(added.content.encode())
-        return sizes
+
+def json_encoder(content: bytes, cache_bytes: int = CACHE_BYTES) -> JsonEncoder:
+    """The encoder for a `.json` file, with any truncation and padding that the file asks for turned off."""
+    # Spark already runs one task on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    library = tokenizers.Tokenizer.from_buffer(content)
+    library.no_truncation()
+    library.no_padding()
+    splitter = library.pre_tokenizer
+    byte_level = (
+        isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and library.normalizer is None
+        and not any(added.lstrip or added.rstrip for added in library.get_added_tokens_decoder().values())
+    )
+    return (ByteLevelEncoder if byte_level else JsonEncoder)(library, cache_bytes)
 
 
 class SentencePieceEncoder(Encoder):
@@ -165,7 +187,7 @@ class SentencePieceEncoder(Encoder):
         return super()._encode_new([pretoken[1:] for pretoken in pretokens])
 
 
-ENCODERS = {".json": JsonEncoder, ".model": SentencePieceEncoder}
+ENCODERS = {".json": json_encoder, ".model": SentencePieceEncoder}
 
 _last_used: dict[str, Encoder] = {}
 
@@ -185,7 +207,8 @@ class SharedTokenizer:
         self._digest = hashlib.sha256(content).hexdigest()
         self._content = spark.sparkContext.broadcast(content)
         encoder = self.encoder()
-        if encoder.encode(pa.array([PROBE]))[0].tolist() != encoder.encode_whole([PROBE])[0]:
+        probe = PROBE + " ".join(encoder.added_tokens)
+        if encoder.encode(pa.array([probe]))[0].tolist() != encoder.encode_whole([probe])[0]:
             raise ValueError(f"{path}: this tokenizer's ids depend on text beyond a space")
 
     def encoder(self) -> Encoder:

@@ -14,7 +14,7 @@ from cardmart.llm.tokenizer import ENCODERS, SharedTokenizer, tokenizer_path
 from tests.llm.support import BYTE_BPE, ODD_TEXTS, PIECE_BPE, WORD_BPE, by_id, documents, jargon, library_ids, prose
 from tests.support import plan_of
 
-FRAGMENTS = [*"   \n\t\r\x00\x1c\x85\u00a0\u2003\u180e\u200b▁'.!1é\u0301日🙂", "s", "the", "ll", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*"   \n\t\r\x00\x1c\x85\u00a0\u2003\u180e\u200b▁'.,!1é\u0301日🙂", "s", "the", "ll", "<|endoftext|>", "<s>"]
 
 
 @cache
