@@ -164,9 +164,10 @@ def _frequent_combinations(token_sets: DataFrame, frequent: DataFrame, least: fl
     ranked = frequent.selectExpr("token", "struct(1 - support / urls AS doubt, token) AS rank")
     baskets = (
         token_sets.where("support > 0")
-        .select("tokens", "support", F.explode("tokens").alias("token"))
+        .select(F.xxhash64("tokens").alias("basket"), "support", "tokens")
+        .select("basket", "support", F.explode("tokens").alias("token"))
         .join(ranked, "token")
-        .groupBy("tokens", "support")
+        .groupBy("basket", "support")
         .agg(F.slice(F.sort_array(F.collect_list("rank")), 1, basket_size).token.alias("items"))
     )
     baskets = materialize(_one_row_per_url(baskets), "url-baskets")

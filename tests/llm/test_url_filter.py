@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -71,8 +71,8 @@ def test_a_mined_rule_needs_all_its_tokens_and_yields_to_a_site_rule(spark):
 
 def test_a_repeated_very_long_url_and_clashing_columns(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
-    long = "http://casino.com/" + "/".join(a + b for a in letters for b in letters)
-    rows = [(1, long)] * 50 + [(None, "http://news.com/ab"), (2, "http://news.com/")]
+    long = "http://casino.com/" + "/".join(map("".join, product(letters, repeat=3)))
+    rows = [(1, long)] * 50 + [(None, "http://news.com/aab"), (2, "http://news.com/")]
     pages = frame(spark, PAGES, *rows).selectExpr("*", "1 AS host", "2 AS tokens", "3 AS rule", "4 AS key")
     judged = judge_urls(pages, (), mine_rules(label_urls(pages, ())))
     assert {row.page_id: row.verdict for row in judged.collect()} == {1: BLOCK, None: ALLOW, 2: ALLOW}
