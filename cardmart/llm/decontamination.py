@@ -78,19 +78,26 @@ def remove_contamination(
     is dropped. Clean documents and all other columns stay as they are.
     """
     found = find_contamination(docs.select(F.struct("*").alias("doc")), benchmark, text=f"doc.{text}", **options)
-    whole = text_or_empty(f"doc.{text}")
-    kept = F.zip_with(
-        F.array_prepend("spans.end", 0),
-        F.array_append("spans.start", F.length(whole).cast("long")),
-        lambda start, end: F.substr(whole, start + 1, end - start),
-    )
-    cleaned = F.col("doc").withField(text, F.array_join(kept, "\n"))
+    cleaned = F.col("doc").withField(text, _without_spans(text_or_empty(f"doc.{text}"), F.col("spans")))
     if length:
         cleaned = cleaned.withField(length, F.length(cleaned[text]).cast(docs.schema[length].dataType))
     remaining = found.where("n_hit = 0 OR n_hit < n_words")
     return remaining.select(F.when(F.col("n_hit") > 0, cleaned).otherwise(F.col("doc")).alias("doc")).select("doc.*")
 
 
+def _without_spans(text: Column, spans: Column) -> Column:
+    """Cutting UTF-32 takes no scan from the start for each span, so even a long text with many is quick."""
+
+    def between_spans(encoded: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend(spans.end, 0),
+            F.array_append(spans.start, F.length(text).cast("long")),
+            lambda start, end: F.decode(F.substr(encoded, 4 * start + 1, 4 * (end - start)), "UTF-32"),
+        )
+
+    return F.array_join(F.transform(F.array(F.encode(text, "UTF-32")), between_spans)[0], "\n")
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The distinct windows of some items, as rows of positions in `vocabulary`.
