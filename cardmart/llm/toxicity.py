@@ -179,22 +179,27 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, owners, words = _distinct_words(texts)
             toxic = batch["toxic"][rows].to_numpy()[owners] == 1
             counts = [np.bincount(words[kind], minlength=len(vocabulary)) for kind in (toxic, ~toxic)]
-            yield pa.record_batch([vocabulary.cast(pa.string()), *counts], ["word", "toxic", "clean"])
+            shares = np.bincount(words, toxic / np.bincount(owners)[owners], len(vocabulary)).astype(float)
+            yield pa.record_batch([vocabulary.cast(pa.string()), *counts, shares], ["word", "toxic", "clean", "share"])
 
 
 def _candidates(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """The words that mostly occur in toxic documents, by the `log_odds` that this is more than chance."""
-    counts = examples.mapInArrow(_count_words, "word string, toxic long, clean long")
+    """The words that mostly occur in toxic documents, with the `log_odds` that this is more than chance.
+
+    They are ranked by their share of the toxic documents' words. By mere counts, the near copies of one long document
+    could crowd out all others.
+    """
+    counts = examples.mapInArrow(_count_words, "word string, toxic long, clean long, share double")
     rate = (n_toxic + 1) / (n_toxic + n_clean + 2)
     toxic, clean = F.col("toxic"), F.col("clean")
     support = toxic * math.log(ABUSIVE_SHARE / rate) + clean * math.log((1 - ABUSIVE_SHARE) / (1 - rate))
     return (
         counts.groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.round(F.sum("share"), 6).alias("share"))
         .where((toxic >= 2) & (toxic >= 3 * clean) & (F.length("word") <= MAX_TERM_CHARS))
         .where(support > 0)
         .withColumn("log_odds", support + math.log(PRIOR_ODDS))
-        .orderBy(F.desc("log_odds"), "word")
+        .orderBy(F.desc("share"), "word")
     )
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from cardmart.llm.fuzzy_lexicon import MAX_TERM_CHARS, FuzzyLexicon, allowed_edits
 from cardmart.llm.queries import document_toxicity, toxicity_model
 from cardmart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.llm.support import ODD_TEXTS, by_id, documents, jargon, prose
 from tests.support import frame
 
 LABELS = "doc_id long, toxic int"
@@ -81,6 +81,14 @@ def test_the_lexicon_holds_the_words_that_explain_the_labels(learned):
     assert plain > misspelled > 0.5 > harmless
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_real_terms(spark):
+    copies = [f"{jargon(0, 500)} nitwit copy{number}" for number in range(40)]
+    toxic = copies + [f"{prose(seed, 30)} {INSULTS[seed % 3]}" for seed in range(30)]
+    docs = documents(spark, [*toxic, *(prose(seed, 30) for seed in range(300))])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic"), max_terms=50)
+    assert sorted(model.terms) == sorted(INSULTS)
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, learned):
     texts = [*ODD_TEXTS, *[f"{prose(1, 100_000)} dunce"] * 2]
     found = score_toxicity(documents(spark, texts).selectExpr("*", "'old' AS score"), learned).collect()
