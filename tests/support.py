@@ -41,8 +41,8 @@ def frame(spark, schema, *rows):
 def run_sql(data_dir, statement):
     """The column names and rows that DuckDB gives for a statement over an extract."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
