@@ -11,7 +11,7 @@ from cardmart.llm.decontamination import find_contamination, remove_contaminatio
 from cardmart.llm.fm_index import NO_SYMBOL, FMIndex, suffix_array
 from cardmart.llm.queries import benchmark_overlap
 from tests.llm.support import ODD_TEXTS, by_id, documents, jargon
-from tests.support import frame, plan_of
+from tests.support import assert_matches_sql, frame, plan_of
 
 ITEMS = "item_id long, text string"
 
@@ -90,6 +90,7 @@ def test_empty_tables_and_clashing_columns(spark):
 def test_the_corpus_is_searched_without_a_shuffle(spark, small_dir):
     overlap = benchmark_overlap(spark, small_dir)
     assert "Exchange" not in plan_of(overlap)
+    assert_matches_sql(overlap, benchmark_overlap, small_dir)
     found, items = by_id(overlap), spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()
     for doc in spark.read.parquet(f"{small_dir}/documents.parquet").collect():
         n_words, hit, item_ids = plain_search(doc.text, items)
