@@ -10,11 +10,13 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardmart.functions.arithmetic import amount_sum
 from cardmart.model import analysis, dimensions, staging
 from cardmart.model.dimensions import DIMENSION_KEYS
 from cardmart.model.fact import FACT_COLUMNS, unlabelled_facts, with_verdicts
-from cardmart.operators.joins import enrich
+from cardmart.operators.joins import enrich, join_matching_nulls
 from cardmart.rules import CALENDAR_START, SNAPSHOT_DATE
 from cardmart.sources import files
 from cardmart.sources.tables import Table
@@ -90,9 +92,21 @@ class Star:
 
     @cached_property
     def fraud_transactions(self) -> DataFrame:
-        """The `transactions` that are fraud. Their ids are stored first, so that Spark knows how few they are."""
-        ids = staging.stage_fraud_labels(self.spark, self.folder).where("is_fraud").select("transaction_id")
-        return self.transactions.join(materialize(ids, "fraud_ids"), "transaction_id", "left_semi")
+        """The `transactions` that are fraud."""
+        return self.transactions.join(self._fraud_verdicts, "transaction_id", "left_semi")
+
+    @cached_property
+    def customer_value_and_fraud(self) -> DataFrame:
+        """`customer_value` with each customer's `fraud_txns` and `fraud_exposure`, for one pass over the facts."""
+        marked = self.transactions.join(self._fraud_verdicts, "transaction_id", "left")
+        fraud = {"fraud_txns": F.count_if("is_fraud"), "fraud_exposure": amount_sum("is_fraud")}
+        ranked = analysis.ranked_customers(analysis.customer_totals(marked, **fraud))
+        return ranked.select(*analysis.CUSTOMER_VALUE_COLUMNS, *fraud)
+
+    @cached_property
+    def _fraud_verdicts(self) -> DataFrame:
+        """They are stored first, so that Spark knows how few they are when it plans their join."""
+        return materialize(staging.stage_fraud_labels(self.spark, self.folder).where("is_fraud"), "fraud_verdicts")
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -166,6 +180,13 @@ class StoredStar(Star):
     def fraud_transactions(self) -> DataFrame:
         return self.fact_transactions.where("is_fraud").drop("is_fraud")
 
+    @cached_property
+    def customer_value_and_fraud(self) -> DataFrame:
+        fraud = self.fraud_transactions.groupBy("client_id").agg(
+            F.count("*").alias("fraud_txns"), amount_sum().alias("fraud_exposure")
+        )
+        return join_matching_nulls(self.customer_value, fraud, ["client_id"]).fillna({"fraud_txns": 0})
+
     @cached_property
     def dim_customer(self) -> DataFrame:
         return self._read("dim_customer").drop("message_id")

@@ -114,11 +114,8 @@ def segment_drill_through(
 ) -> DataFrame:
     """The active customers of one segment, with their value, portfolio-wide decile, recency and fraud."""
     star = Star.open(spark, data_dir)
-    fraud = star.fraud_transactions.groupBy("client_id").agg(
-        F.expr("count(*) AS fraud_txns"), amount_sum().alias("fraud_exposure")
-    )
-    segment = star.dim_customer.join(star.customer_value, "client_id").where(F.col(attribute) == member)
-    return segment.join(fraud, "client_id", "left").select(
+    segment = star.dim_customer.join(star.customer_value_and_fraud, "client_id").where(F.col(attribute) == member)
+    return segment.select(
         "client_id",
         "current_age",
         "gender",
@@ -129,7 +126,7 @@ def segment_drill_through(
         "total_value",
         "value_decile",
         "recency_days",
-        F.expr("coalesce(fraud_txns, 0) AS fraud_txns"),
+        "fraud_txns",
         "fraud_exposure",
     )
 

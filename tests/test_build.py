@@ -21,6 +21,7 @@ from cardmart.quality.keys import DuplicateKeys, dimensions_by_key
 from cardmart.quality.unreadable import unreadable_values
 from cardmart.reports.fraud import fraud_by_channel
 from cardmart.reports.overview import kpi_overview
+from cardmart.reports.segments import segment_drill_through, segment_growth
 from cardmart.rules import SENSITIVE_COLUMNS
 from cardmart.sources.tables import Table
 from tests.awkward import JUDGED_LINES, LINES
@@ -77,8 +78,9 @@ def test_no_stored_file_holds_a_sensitive_column(built):
     assert not {name for path in stored for name in pq.read_schema(path).names} & set(SENSITIVE_COLUMNS)
 
 
-def test_reports_run_on_the_export(spark, small_dir, built):
-    assert_matches_sql(fraud_by_channel(spark, built[0].layer("export")), fraud_by_channel, small_dir)
+@pytest.mark.parametrize("report", [fraud_by_channel, kpi_overview, segment_drill_through, segment_growth])
+def test_reports_run_on_the_export(spark, small_dir, built, report):
+    assert_matches_sql(report(spark, built[0].layer("export")), report, small_dir)
 
 
 def tiny_extract(folder, ids):
@@ -146,9 +148,11 @@ def test_five_csv_files_are_staged_and_only_one_is_read_as_multiline(spark, sett
 
 
 @pytest.mark.parametrize(
-    ("job", "scans"), [(kpi_overview, 1), (build_fact, 2), (export_star, 4), (rebuild_from_files, 8)]
+    ("job", "scans"),
+    [(kpi_overview, 1), (segment_drill_through, 1), (build_fact, 2), (export_star, 4), (rebuild_from_files, 8)],
 )
 def test_how_often_the_transactions_are_read(spark, tmp_path, job, scans):
+    """Scans of the stored copies count too: the export reads its fact back once, and once for each analysis table."""
     rows = 100_000
     transactions = [{"id": n, "client_id": 1, "amount": "$5"} for n in range(rows)]
     extract = write_extract(tmp_path, raw_transactions=transactions, raw_users=[{"id": 1}], raw_cards=[{"id": 1}])
