@@ -57,9 +57,10 @@ def fingerprint_documents(
 
     If `docs` is already partitioned by some of the `key` columns, and the lexicon is broadcast, nothing is shuffled.
     """
-    terms, every_term, rest, place, term, subsets = (spare_name() for _ in range(6))
+    terms, every_term, rest, place, term, entry = (spare_name() for _ in range(6))
     others = [name for name in docs.columns if name not in (*key, text, "fingerprint")]
-    lookup = lexicon.select(F.col("term").alias(term), F.col("subsets").alias(subsets))
+    # An entry is a term's subsets below half of its hash. Plain numbers gather and sort far faster than structs.
+    lookup = lexicon.selectExpr(f"term AS {term}", f"shiftleft(term, {SUBSETS}) | subsets AS {entry}")
     if lexicon.count() <= MAX_BROADCAST_TERMS:
         lookup = F.broadcast(lookup)
 
@@ -67,21 +68,20 @@ def fingerprint_documents(
     split = split.withColumn(every_term, F.xxhash64(F.sort_array(terms)))
     # A text's first term always passes, and brings the other columns along.
     is_first = F.coalesce(place, F.lit(0)) == 0
-    known = F.col(subsets).isNotNull()
     gathered = (
         split.select(*key, every_term, rest, F.posexplode_outer(terms).alias(place, term))
         .join(lookup, term, "left")
-        .where(is_first | known)
-        .select(*key, every_term, term, subsets, F.when(is_first, F.col(rest)).alias(rest))
+        .where(is_first | F.col(entry).isNotNull())
+        .select(*key, every_term, entry, F.when(is_first, F.col(rest)).alias(rest))
         .groupBy(*key, every_term)
         .agg(
             F.first(rest, ignorenulls=True).alias(rest),
-            F.sort_array(F.collect_set(F.when(known, F.struct(term, subsets)))).alias(terms),
+            F.sort_array(F.array_distinct(F.collect_list(entry))).alias(terms),
         )
     )
 
     def signature(subset: Column) -> Column:
-        digest = F.xxhash64(F.filter(terms, lambda entry: F.bit_get(entry[subsets], subset) == 1)[term])
+        digest = F.xxhash64(F.filter(terms, lambda own: F.bit_get(own, subset) == 1))
         return F.when((subset == 0) & (F.size(terms) < MIN_TERMS), F.col(every_term)).otherwise(digest)
 
     of_nothing = F.xxhash64(F.array().cast("array<long>"))
