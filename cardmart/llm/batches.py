@@ -24,6 +24,9 @@ from cardmart.workspace import scratch_folder
 
 # Working arrays take some tens of bytes for each byte of text, so this size decides a worker's memory.
 BATCH_BYTES = 2 * 2**20
+# Spark keeps several copies of a batch outside the heap while it sends it to Python, by default of 64 MB each.
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 3 * BATCH_BYTES
 
 TextFunction = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -42,7 +45,7 @@ def from_texts(
     spark: SparkSession, text: str | Column, schema: str, compute: TextFunction, batch_bytes: int = BATCH_BYTES
 ) -> Column:
     """A struct column. `compute` gets the distinct texts of a batch, without nulls, and returns each field's values."""
-    ship_library(spark)
+    prepare_workers(spark)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -67,8 +70,13 @@ def bounded_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator
         yield slice(start, stop), texts[start:stop]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the Python workers, whether or not it is installed on their machines."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the Python workers, whether or not it is installed on their machines.
+
+    Unless the session has chosen a size for the batches that go to them, this also sets one.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
     with _shipping:
         if spark.sparkContext not in _supplied:
             spark.sparkContext.addPyFile(_write_archive(spark))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.llm.batches import annotate, ship_library
+from cardmart.llm.batches import annotate, prepare_workers
 from cardmart.llm.columns import text_or_empty
 from cardmart.llm.words import Characters, character_class, offsets, ranges
 from cardmart.session import small_table
@@ -198,7 +198,7 @@ def _excerpts(examples: DataFrame, text: str, label: str, per_language: int) ->
 
 def _normal_equations(excerpts: DataFrame, basis: _Landmarks, languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """K'K and K'Y, where K is the kernel of the excerpts with the landmarks and Y marks their languages."""
-    ship_library(excerpts.sparkSession)
+    prepare_workers(excerpts.sparkSession)
     shared = excerpts.sparkSession.sparkContext.broadcast(basis)
     size = len(basis.bits)
 

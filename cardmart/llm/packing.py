@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardmart.llm.batches import bounded_batches, ship_library
+from cardmart.llm.batches import bounded_batches, prepare_workers
 from cardmart.llm.columns import text_or_empty
 from cardmart.llm.token_store import with_end_ids
 from cardmart.llm.tokenizer import Encoder, SharedTokenizer
@@ -78,7 +78,7 @@ def pack_documents(
     columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     tokenizer = SharedTokenizer(spark, tokenizer_file)
     schema = to_arrow_schema(StructType.fromDDL(SEQUENCES))
 

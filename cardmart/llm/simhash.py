@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.batches import annotate, ship_library
+from cardmart.llm.batches import annotate, prepare_workers
 from cardmart.llm.columns import spare_name
 from cardmart.llm.words import to_strings
 from cardmart.operators.components import component_roots
@@ -108,7 +108,7 @@ def spanning_links(
     """
     if segments not in (2, 4, 8):
         raise ValueError("A fingerprint is cut into 2, 4 or 8 segments.")
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     width = BITS // segments
     own_buckets = [
         F.shiftrightunsigned("fingerprint", width * segment).bitwiseAND(2**width - 1) + (segment << width)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.llm.batches import bounded_batches, ship_library
+from cardmart.llm.batches import bounded_batches, prepare_workers
 from cardmart.llm.columns import text_or_empty
 from cardmart.llm.tokenizer import SharedTokenizer
 
@@ -42,7 +42,7 @@ def write_tokens(
     whatever their names. The only shuffle is the range partitioning of the text.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     tokenizer = SharedTokenizer(spark, tokenizer_file)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

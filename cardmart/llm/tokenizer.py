@@ -25,7 +25,7 @@ from cardmart.llm.words import character_class, code_points, offsets, strings_be
 
 TOKEN_ID = np.dtype("<u4")
 
-CACHE_BYTES = 128 * 2**20
+CACHE_BYTES = 96 * 2**20
 CACHE_ENTRY_OVERHEAD = 128
 # How many pre-tokens go to the library in one call, and how many of them are joined into one text where that is safe.
 CALL_SIZE = 4096

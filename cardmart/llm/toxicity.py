@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.batches import annotate, bounded_batches, ship_library
+from cardmart.llm.batches import annotate, bounded_batches, prepare_workers
 from cardmart.llm.columns import text_or_empty
 from cardmart.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_CHARS, FuzzyLexicon
 from cardmart.llm.words import Characters, Words, character_class, to_strings
@@ -139,7 +139,7 @@ def fit_toxicity(
     Labels are 0 or 1, and those with a null key or value are ignored. Copies of a text count once, as toxic if any of
     them is. Without toxic examples the lexicon is empty, and every score is 0.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).dropna()
     chosen = known.groupBy("key").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("key")).limit(max_examples)
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
