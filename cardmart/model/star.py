@@ -71,9 +71,12 @@ class Star:
         return ExportedStar(spark, folder) if files.exists(spark, f"{folder}/{FACT_TABLE}") else Star(spark, folder)
 
     def with_facts(self, facts: DataFrame) -> Star:
-        """The same star, given a copy of its facts that is cheaper to read than the extract."""
+        """The same star on a parsed copy of its facts, from one pass over which come both analysis tables."""
         star = Star(self.spark, self.folder)
         star.fact_transactions, star.transactions = facts, facts.drop("is_fraud")
+        customers, months = analysis.both_totals(facts)
+        star.customer_value = analysis.valued_customers(customers).drop(analysis.PRICED_TXNS)
+        star.monthly_trend = analysis.with_trend(months).drop(analysis.PRICED_TXNS)
         return star
 
     @cached_property

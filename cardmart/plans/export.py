@@ -39,20 +39,22 @@ def store_export(warehouse: Warehouse, star: Star) -> list[Check]:
     """
     spark, stamp = warehouse.spark, run_stamp()
     draft = f"{warehouse.layer('export_drafts')}/{stamp}"
+    checks: dict[str, Check] = {}
 
-    def export(name: str, source: Star) -> Check:
-        return _read_back(source.table(name), name, draft, _write(source.table(name), name, draft))
+    def export(name: str, source: Star) -> None:
+        checks[name] = _read_back(source.table(name), name, draft, _write(source.table(name), name, draft))
 
-    def fact_and_analysis() -> dict[str, Check]:
-        written = _write(star.fact_transactions, FACT_TABLE, draft)
-        # A star that would derive its analysis tables from the raw extract takes them from these files instead.
+    def export_analysis() -> None:
+        # A star that would derive its analysis tables from the raw extract takes them from the fact's files instead.
         parsed = star.with_facts(spark.read.schema(star.fact_transactions.schema).parquet(f"{draft}/{FACT_TABLE}"))
-        tasks = {name: partial(export, name, parsed) for name in ANALYSIS_TABLES}
-        tasks[FACT_TABLE] = partial(_read_back, star.fact_transactions, FACT_TABLE, draft, written)
-        return run_together(spark, tasks)
+        run_together(spark, {name: partial(export, name, parsed) for name in ANALYSIS_TABLES})
+
+    def export_fact_then_analysis() -> None:
+        written = _write(star.fact_transactions, FACT_TABLE, draft)
+        read_back = partial(_read_back, star.fact_transactions, FACT_TABLE, draft, written)
+        checks[FACT_TABLE] = run_together(spark, {"fact": read_back, "analysis": export_analysis})["fact"]
 
-    checks = run_together(spark, {"rest": fact_and_analysis} | {n: partial(export, n, star) for n in DIMENSION_KEYS})
-    checks |= checks.pop("rest")
+    run_together(spark, {"fact": export_fact_then_analysis} | {n: partial(export, n, star) for n in DIMENSION_KEYS})
     for name in STAR_TABLES:
         if files.exists(spark, warehouse.export_folder(name)):
             files.move(spark, warehouse.export_folder(name), f"{warehouse.layer('former_exports')}/{stamp}/{name}")

@@ -48,11 +48,12 @@ class BuildInputs:
 
         `multiline` names the CSV files whose fields may hold line breaks. Only those cannot be split among tasks.
         """
-        return cls(
-            *_read_csv_sources(spark, raw_dir, multiline),
-            read_mcc_file(spark, f"{raw_dir}/{MCC_JSON}"),
-            read_label_file(spark, f"{raw_dir}/{LABELS_JSON}"),
-        )
+        readers = {
+            "csv": partial(_read_csv_sources, spark, raw_dir, multiline),
+            "labels": partial(read_label_file, spark, f"{raw_dir}/{LABELS_JSON}"),
+        }
+        opened = run_together(spark, readers)
+        return cls(*opened["csv"], read_mcc_file(spark, f"{raw_dir}/{MCC_JSON}"), opened["labels"])
 
     @classmethod
     def from_csv_files(cls, spark: SparkSession, raw_dir: str, *, multiline: Collection[str] = ()) -> BuildInputs:

@@ -163,11 +163,8 @@ def store_fact(
 def store_analysis(warehouse: Warehouse, snapshot: date = SNAPSHOT_DATE) -> list[Check]:
     """Write `customer_value` and `monthly_trend` from the stored fact, and check them against it."""
     fact = warehouse.table("model", FACT_TABLE)
-    facts, version = fact.read(), fact.version().number
-    # A struct is never null, so the facts without a customer or a date count as one more.
-    distinct = facts.selectExpr("count(DISTINCT struct(client_id))", "count(DISTINCT struct(trunc(date_key, 'month')))")
-    passes = run_together(warehouse.spark, {"totals": partial(analysis.both_totals, facts), "distinct": distinct.first})
-    (customer_totals, month_totals), (fact_customers, fact_months) = passes.values()
+    version = fact.version().number
+    customer_totals, month_totals = analysis.both_totals(fact.read())
 
     def customers() -> dict[str, object]:
         values = analysis.valued_customers(customer_totals, snapshot)
@@ -185,11 +182,12 @@ def store_analysis(warehouse: Warehouse, snapshot: date = SNAPSHOT_DATE) -> list
         last = "max_by(running_value, struct(year_month IS NULL, year_month))"
         return table.agg(F.expr("count(*) AS months"), money_total(last).alias("final_running_value")).first().asDict()
 
-    found = run_together(warehouse.spark, {"customers": customers, "months": months})
+    distinct = {"fact_customers": customer_totals.count, "fact_months": month_totals.count}
+    found = run_together(warehouse.spark, {"customers": customers, "months": months, **distinct})
     summary = found["customers"] | found["months"]
     checks = [
-        _count_check("row_count", "customer_value", summary["customers"], fact_customers),
-        _count_check("row_count", "monthly_trend", summary["months"], fact_months),
+        _count_check("row_count", "customer_value", summary["customers"], found["fact_customers"]),
+        _count_check("row_count", "monthly_trend", summary["months"], found["fact_months"]),
         Check("totals", "analysis", summary["customer_total"] == summary["final_running_value"], summary),
     ]
     return warehouse.report("analysis", checks)

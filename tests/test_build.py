@@ -149,10 +149,10 @@ def test_five_csv_files_are_staged_and_only_one_is_read_as_multiline(spark, sett
 
 @pytest.mark.parametrize(
     ("job", "scans"),
-    [(kpi_overview, 1), (segment_drill_through, 1), (build_fact, 2), (export_star, 4), (rebuild_from_files, 8)],
+    [(kpi_overview, 1), (segment_drill_through, 1), (build_fact, 2), (export_star, 3), (rebuild_from_files, 7)],
 )
 def test_how_often_the_transactions_are_read(spark, tmp_path, job, scans):
-    """Scans of the stored copies count too: the export reads its fact back once, and once for each analysis table."""
+    """Scans of the stored copies count too: the export reads its fact back once, and once for the analysis tables."""
     rows = 100_000
     transactions = [{"id": n, "client_id": 1, "amount": "$5"} for n in range(rows)]
     extract = write_extract(tmp_path, raw_transactions=transactions, raw_users=[{"id": 1}], raw_cards=[{"id": 1}])
