@@ -33,10 +33,11 @@ from cardmart.sources import files
 COMMIT_FILE = "_commit.json"
 VERSION_FOLDER = re.compile(r"v(\d+)")
 
-# A range is a day, or 2 ** RANGE_BITS consecutive ids: a few hundred megabytes of facts. Ids grow with time, so a batch
-# falls into few ranges. The ranges take turns among PARTITIONS folders, so scattered ids make no more.
+# A range is 2 ** RANGE_BITS consecutive ids, a few hundred megabytes of facts, or 2 ** DAY_BITS days. Ids grow with
+# time, so a batch falls into few ranges. The ranges take turns among PARTITIONS folders, so scattered ids make no more.
 KEY_RANGE = "key_range"
 RANGE_BITS = 24
+DAY_BITS = 4
 PARTITIONS = 1024
 
 
@@ -227,7 +228,7 @@ class Table:
 
 def _key_range(rows: DataFrame, key: str) -> Column:
     is_date = isinstance(rows.schema[key].dataType, DateType)
-    number = F.unix_date(key) if is_date else F.shiftright(key, RANGE_BITS)
+    number = F.shiftright(F.unix_date(key), DAY_BITS) if is_date else F.shiftright(key, RANGE_BITS)
     return F.coalesce(F.pmod(number, F.lit(PARTITIONS)), F.lit(0))
 
 
