@@ -7,7 +7,8 @@ Mining" (1998). An inverted index lists each rule under its rarest token, so a U
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -86,34 +87,34 @@ def mine_rules(
     """Rules that block: `tokens`, `support` (blocked URLs that have them all) and `confidence` (their share of all).
 
     A rule needs `min_count` and the share `min_support` of the blocked URLs, and no shorter rule may be part of it.
-    Rows with a null label are ignored, and repeated rows count each time. Without blocked URLs there are no rules.
+    It must also be among the most confident rules of some blocked URL, so a word that merely stands beside a telling
+    one blocks nothing. Rows with a null label are ignored, and repeated rows count each time. Without blocked URLs
+    there are no rules.
 
-    FP-growth lists every subset of a frequent basket, so one repeated URL of many words would never end. A URL
-    therefore proposes combinations of its `basket_size` most telling tokens. Support and confidence are counted on all
-    tokens of all URLs.
+    FP-growth lists every subset of a frequent basket, so one repeated URL of many words would never end. Baskets of
+    over `basket_size` frequent tokens are searched a token at a time instead. The rules do not depend on that size.
     """
     urls = labelled.select(F.col(url).alias("url"), F.col(blocked).cast("boolean").alias("blocked"))
-    urls = urls.dropna(subset="blocked")
     counts = F.count_if("blocked").alias("support"), F.count("*").alias("urls")
-    token_sets = materialize(_parsed(urls, ()).groupBy("tokens").agg(*counts), "url-tokens")
-    least = max(min_support * (token_sets.agg(F.sum("support")).first()[0] or 0), min_count)
-
-    totals = F.sum("support").alias("support"), F.sum("urls").alias("urls")
-    frequent = token_sets.select(F.explode("tokens").alias("token"), "support", "urls").groupBy("token").agg(*totals)
-    frequent = _broadcast_if_small(materialize(frequent.where(F.col("support") >= least), "frequent-url-tokens"))
-
-    candidates = materialize(_frequent_combinations(token_sets, frequent, least, basket_size), "url-combinations")
-    confident = (
-        _fitting_rules(token_sets, candidates)
-        .where("rule IS NOT NULL")
-        .groupBy(F.col("rule.tokens").alias("tokens"))
-        .agg(*totals)
-        .select("tokens", "support", (F.col("support") / F.col("urls")).alias("confidence"))
-        .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
-    )
-    confident = materialize(confident, "confident-url-rules")
-    redundant = _fitting_rules(confident, confident).where("size(rule.tokens) < size(tokens)")
-    return materialize(confident.join(redundant.select("tokens"), "tokens", "left_anti"), "url-rules")
+    token_sets = _parsed(urls.dropna(subset="blocked"), ()).groupBy("tokens").agg(*counts)
+    token_sets = materialize(token_sets.withColumn("basket", F.xxhash64("tokens")), "url-tokens")
+    unwanted = token_sets.where("support > 0")
+    least = max(min_support * (unwanted.agg(F.sum("support")).first()[0] or 0), min_count)
+    confidence = F.col("support") / F.col("urls")
+    is_frequent, is_confident = F.col("support") >= least, confidence >= min_confidence
+
+    frequent = _by_token(token_sets).groupBy("token").agg(*_totals(), F.bit_xor("basket").alias("cover"))
+    frequent = materialize(frequent.where(is_frequent), "frequent-url-tokens")
+    baskets = materialize(_narrowed(unwanted, frequent), "url-baskets")
+    is_short = F.size("tokens") <= basket_size
+    in_long = frequent.join(_by_token(baskets.where(~is_short)).select("token").distinct(), "token")
+    grown = _grown_combinations(token_sets, materialize(in_long, "long-url-tokens"), is_frequent, is_confident)
+    proposed = reduce(DataFrame.union, grown, _frequent_combinations(baskets.where(is_short), least))
+    candidates = materialize(_rarest_first(proposed, frequent), "url-combinations")
+
+    counted = _fitting_rules(token_sets, candidates).groupBy(F.col("rule.tokens").alias("tokens")).agg(*_totals())
+    confident = counted.where(is_frequent & is_confident).select("tokens", "support", confidence.alias("confidence"))
+    return materialize(_pruned(materialize(confident, "confident-url-rules"), unwanted), "url-rules")
 
 
 def judge_urls(
@@ -131,8 +132,17 @@ def judge_urls(
     """
     parsed = _parsed(pages.select(F.col(key).alias("key"), F.col(url).alias("url")), site_rules)
     strength = F.when(F.col("rule").isNotNull(), F.struct("rule.confidence", "rule.support", "rule.tokens"))
-    fitting = _fitting_rules(parsed, mined_rules)
-    judged = fitting.groupBy("key", "host", "path", "site").agg(F.max(strength).alias("best"))
+    # A URL's first token always passes, and brings the URL along, which is thus not copied for every rule that fits.
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    page = F.when(is_first, F.struct("host", "path", "site"))
+    judged = (
+        _fitting_rules(parsed.withColumn("address", F.xxhash64("host", "path")), mined_rules, "left")
+        .where(is_first | F.col("rule").isNotNull())
+        .select("key", "address", page.alias("page"), strength.alias("strength"))
+        .groupBy("key", "address")
+        .agg(F.first("page", ignorenulls=True).alias("page"), F.max("strength").alias("best"))
+        .select("key", "page.*", "best")
+    )
     return judged.select(
         F.col("key").alias(key),
         "host",
@@ -159,30 +169,88 @@ def _parsed(urls: DataFrame, site_rules: Sequence[SiteRule]) -> DataFrame:
     return parts.withColumns({"tokens": url_tokens(host, path), "site": site})
 
 
-def _frequent_combinations(token_sets: DataFrame, frequent: DataFrame, least: float, basket_size: int) -> DataFrame:
-    """The `tokens` of each combination that `least` blocked URLs propose, rarest token first."""
-    ranked = frequent.selectExpr("token", "struct(1 - support / urls AS doubt, token) AS rank")
-    baskets = (
-        token_sets.where("support > 0")
-        .select(F.xxhash64("tokens").alias("basket"), "support", "tokens")
-        .select("basket", "support", F.explode("tokens").alias("token"))
-        .join(ranked, "token")
-        .groupBy("basket", "support")
-        .agg(F.slice(F.sort_array(F.collect_list("rank")), 1, basket_size).token.alias("items"))
+def _totals() -> tuple[Column, Column]:
+    return F.sum("support").alias("support"), F.sum("urls").alias("urls")
+
+
+def _by_token(token_sets: DataFrame) -> DataFrame:
+    return token_sets.withColumn("token", F.explode("tokens")).drop("tokens")
+
+
+def _narrowed(token_sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct sets that remain when only the `wanted` tokens are kept, with their totals."""
+    return (
+        _by_token(token_sets)
+        .join(_broadcast_if_small(wanted.select("token")), "token")
+        .groupBy("basket", "support", "urls")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .groupBy("tokens")
+        .agg(*_totals())
     )
-    baskets = materialize(_one_row_per_url(baskets), "url-baskets")
+
+
+def _frequent_combinations(baskets: DataFrame, least: float) -> DataFrame:
+    """The `items` of each combination that `least` blocked URLs of these baskets hold."""
+    baskets = materialize(_one_row_per_url(baskets.withColumnRenamed("tokens", "items")), "repeated-url-baskets")
     # Half a basket less keeps rounding from lifting the threshold.
     share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
-    combinations = FPGrowth(minSupport=share).fit(baskets).freqItemsets
+    return FPGrowth(minSupport=share).fit(baskets).freqItemsets.select("items")
+
+
+def _grown_combinations(
+    token_sets: DataFrame, tokens: DataFrame, is_frequent: Column, is_confident: Column
+) -> Iterator[DataFrame]:
+    """For each length, confident combinations (`items`) of `tokens`. All that hold no shorter one are among them.
+
+    A combination grows only until it is confident, and only by a token that rids it of some allowed URL. Twins, which
+    occur in the very same URLs, are searched as one token and told apart afterwards.
+    """
+    yield tokens.where(is_confident).select(F.array("token").alias("items"))
+    undecided = tokens.where(~is_confident)
+    if undecided.isEmpty():
+        return
+    seeds = undecided.groupBy("cover", "support", "urls").agg(F.min("token").alias("token"))
+    twins = undecided.selectExpr("cover", "token AS twin").join(seeds, "cover").select("token", "twin")
+    baskets = materialize(_narrowed(token_sets, seeds), "undecided-url-baskets")
+    growing, length = seeds.select(F.array("token").alias("tokens"), "support", "urls"), 1
+    while not growing.isEmpty():
+        grown = (
+            _by_token(_fitting_rules(baskets, growing))
+            .where("token > element_at(rule.tokens, -1)")
+            .groupBy("rule", "token")
+            .agg(*_totals())
+            .where(is_frequent & F.expr("urls - support < rule.urls - rule.support"))
+            .selectExpr("array_append(rule.tokens, token) AS tokens", "support", "urls")
+        )
+        grown, length = materialize(grown, "grown-url-combinations"), length + 1
+        found = grown.where(is_confident).selectExpr("tokens AS items")
+        for _ in range(length):
+            found = found.join(twins, F.expr("items[0] = token"))
+            found = found.selectExpr(f"array_append(slice(items, 2, {length}), twin) AS items")
+        yield found
+        growing = grown.where(~is_confident)
+
+
+def _rarest_first(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The `tokens` of each distinct combination, rarest first."""
     return (
-        combinations.select("items", F.explode("items").alias("token"))
-        .join(frequent, "token")
+        combinations.select(F.sort_array("items").alias("items"), F.explode("items").alias("token"))
+        .join(_broadcast_if_small(frequent), "token")
         .groupBy("items")
-        .agg(F.sort_array(F.collect_list(F.struct("urls", "token"))).token.alias("tokens"))
+        .agg(F.sort_array(F.collect_set(F.struct("urls", "token"))).token.alias("tokens"))
         .select("tokens")
     )
 
 
+def _pruned(rules: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rules that hold no shorter one, and that are among the most confident for some `unwanted` token set."""
+    redundant = _fitting_rules(rules, rules).where("size(rule.tokens) < size(tokens)")
+    shortest = materialize(rules.join(redundant.select("tokens"), "tokens", "left_anti"), "shortest-url-rules")
+    fitting = _fitting_rules(unwanted, shortest).select("basket", "rule.*")
+    surest = fitting.groupBy("basket").agg(F.max("confidence").alias("confidence"))
+    return fitting.join(surest, ["basket", "confidence"], "left_semi").select(*rules.columns).distinct()
+
+
 def _one_row_per_url(baskets: DataFrame, run: int = 10_000) -> DataFrame:
     """FP-growth takes no weights, so repeat each basket `support` times. A heavy basket is spread over tasks first."""
     runs = baskets.selectExpr("items", f"explode(sequence(support, 1L, -{run}L)) AS remaining")
@@ -190,13 +258,13 @@ def _one_row_per_url(baskets: DataFrame, run: int = 10_000) -> DataFrame:
     return spread.selectExpr(f"explode(array_repeat(items, int(least(remaining, {run})))) AS items")
 
 
-def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with every `rule` that its `tokens` find in the inverted index and fit, and at most once with null."""
+def _fitting_rules(rows: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
+    """Each row with every `rule` that its `tokens` fit, and the `place` of the token that found it in the index."""
     index = rules.select(F.col("tokens")[0].alias("listed_under"), F.struct("*").alias("rule"))
-    fits = F.expr("token = listed_under AND size(array_except(rule.tokens, tokens)) = 0")
+    has_all = "size(rule.tokens) = 1 OR size(array_intersect(tokens, rule.tokens)) = size(rule.tokens)"
     tokens = rows.select("*", F.posexplode_outer("tokens").alias("place", "token"))
-    looked_up = tokens.join(_broadcast_if_small(index), fits, "left")
-    return looked_up.where("rule IS NOT NULL OR coalesce(place, 0) = 0").select(*rows.columns, "rule")
+    looked_up = tokens.join(_broadcast_if_small(index), F.expr(f"token = listed_under AND ({has_all})"), how)
+    return looked_up.select(*rows.columns, "place", "rule")
 
 
 def _broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -57,6 +57,26 @@ def test_mined_rules_equal_a_search_of_all_combinations(spark):
     assert frozenset({"free", "win"}) in expected
 
 
+@pytest.mark.parametrize("basket_size", [1, 5, 9])
+def test_the_rules_do_not_depend_on_the_length_of_urls(spark, basket_size):
+    baskets = [set(words) for size in range(1, 8) for words in combinations("abcdefg", size)]
+    # Two more words that never part from "a".
+    baskets = [words | {"x", "y"} if "a" in words else words for words in baskets]
+    rules = [set(rule) for rule in ("abc", "xbc", "ybc", "de", "g")]
+    urls = [(f"http://{'-'.join(sorted(words))}/", any(rule <= words for rule in rules)) for words in baskets]
+    mined = mine_rules(frame(spark, LABELS, *urls), min_confidence=1.0, basket_size=basket_size).collect()
+    assert sorted((sorted(row.tokens), row.support) for row in mined) == sorted(
+        (sorted(f"host:{word}" for word in rule), sum(rule <= words for words in baskets)) for rule in rules
+    )
+
+
+def test_a_rule_goes_if_surer_ones_explain_all_that_it_blocks(spark):
+    urls = [("http://casino.shop/", True), ("http://bargains/", True)] * 30
+    urls += [("http://books.shop/", False), ("http://bargains/", False)]
+    mined = mine_rules(frame(spark, LABELS, *urls))
+    assert sorted(mined.collect()) == [(["host:bargains"], 30, 30 / 31), (["host:casino"], 30, 1.0)]
+
+
 def test_a_mined_rule_needs_all_its_tokens_and_yields_to_a_site_rule(spark):
     rules = frame(spark, RULES, (["host:win", "host:free"], 9, 0.96), (["path:bonus"], 5, 1.0), (["path:a"], 5, 1.0))
     urls = ["http://free-win.com/", "http://free.com/win", "http://win.free.com/bonus/a", "http://free-win.org/"]
