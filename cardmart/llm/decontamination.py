@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,36 +54,59 @@ def find_contamination(
       and their ends are exclusive;
     - `item_ids`: the items that have an occurring window, as sorted strings.
     """
-    findings = spare_name()
-    for number, block in enumerate(_blocks(benchmark, window_words, block_chars)):
-        found = from_texts(docs.sparkSession, text, FINDINGS, _ShardSearch(block), shard_bytes)
-        if number == 0:
-            docs = docs.withColumn(findings, found)
-        else:
-            # Storing the earlier pass means that no task holds two blocks at once.
-            more = spare_name()
-            docs = materialize(docs, "contamination").withColumn(more, found)
-            docs = docs.withColumn(findings, _combined(F.col(findings), F.col(more))).drop(more)
-    found = F.col(findings)
-    n_hit = F.aggregate(found.spans, F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
-    columns = {"n_words": found.n_words, "n_hit": n_hit, "spans": found.spans, "item_ids": found.item_ids}
-    return docs.withColumns(columns).drop(findings)
+    searches = [_ShardSearch(block) for block in _blocks(benchmark, window_words, block_chars)]
+    return _with_findings(docs, text, searches, shard_bytes)
 
 
 def remove_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, text: str = "text", length: str | None = None, **options: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    text: str = "text",
+    length: str | None = None,
+    window_words: int = WINDOW_WORDS,
+    shard_bytes: int = BATCH_BYTES,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """The documents with a line break in place of each span that `find_contamination` finds.
 
+    Where the words on both sides of a cut form a window, that is cut too, so the result holds no window at all.
     The column `length`, if one is named, gets the new number of code points. A document that had nothing but such spans
     is dropped. Clean documents and all other columns stay as they are.
     """
-    found = find_contamination(docs.select(F.struct("*").alias("doc")), benchmark, text=f"doc.{text}", **options)
+    searches = [_ShardSearch(block, across_cuts=True) for block in _blocks(benchmark, window_words, block_chars)]
     cleaned = F.col("doc").withField(text, _without_spans(text_or_empty(f"doc.{text}"), F.col("spans")))
     if length:
         cleaned = cleaned.withField(length, F.length(cleaned[text]).cast(docs.schema[length].dataType))
-    remaining = found.where("n_hit = 0 OR n_hit < n_words")
-    return remaining.select(F.when(F.col("n_hit") > 0, cleaned).otherwise(F.col("doc")).alias("doc")).select("doc.*")
+    is_hit = F.col("n_hit") > 0
+
+    def cut(rows: DataFrame) -> DataFrame:
+        remaining = _with_findings(rows, f"doc.{text}", searches, shard_bytes).where("n_hit = 0 OR n_hit < n_words")
+        return remaining.select(F.when(is_hit, cleaned).otherwise(F.col("doc")).alias("doc"), "n_hit")
+
+    rows, clean = cut(docs.select(F.struct("*").alias("doc"))), []
+    # A cut for one block may join a window of another, so the texts that were cut meet all blocks again.
+    while len(searches) > 1 and not (rows := materialize(rows, "cut-documents")).where(is_hit).isEmpty():
+        clean.append(rows.where(~is_hit))
+        rows = cut(rows.where(is_hit).select("doc"))
+    return reduce(DataFrame.union, clean, rows).select("doc.*")
+
+
+def _with_findings(docs: DataFrame, text: str, searches: Sequence[_ShardSearch], shard_bytes: int) -> DataFrame:
+    findings = spare_name()
+    for number, search in enumerate(searches):
+        found = from_texts(docs.sparkSession, text, FINDINGS, search, shard_bytes)
+        if number == 0:
+            docs = docs.withColumn(findings, found)
+        else:
+            # Storing the earlier pass means that no task holds two blocks at once.
+            more = spare_name()
+            docs = materialize(docs, "contamination").withColumn(more, found)
+            docs = docs.withColumn(findings, _combined(F.col(findings), F.col(more))).drop(more)
+    found = F.col(findings)
+    n_hit = F.aggregate(found.spans, F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
+    columns = {"n_words": found.n_words, "n_hit": n_hit, "spans": found.spans, "item_ids": found.item_ids}
+    return docs.withColumns(columns).drop(findings)
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
@@ -148,12 +172,13 @@ class _ShardSearch:
     """Indexes the texts of one shard, and gives the fields of FINDINGS for each."""
 
     block: Broadcast
+    across_cuts: bool = False
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
         windows: _Windows = self.block.value
         characters, words = _split(texts)
-        found, first_words, owners = _occurrences(words, windows)
-        end_words = first_words + (windows.words[found] != NO_SYMBOL).sum(axis=1)
+        search = _occurrences_across_cuts if self.across_cuts else _occurrences
+        found, first_words, end_words, owners = search(words, windows)
         spans = _merged_spans(first_words, end_words, owners, characters, words)
         return np.diff(words.bounds), spans, _items_by_text(found, owners, windows, len(texts))
 
@@ -163,8 +188,8 @@ def _split(texts: pa.Array) -> tuple[Characters, Words]:
     return characters, characters.words(character_class(WORD_CHARACTER).take(characters.points))
 
 
-def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The window, the first word and the text of every occurrence, in the order of the words."""
+def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, ...]:
+    """The window, the first word, the end word and the text of every occurrence, in the order of the words."""
     # Text t ends in a symbol of its own, t, so that no occurrence runs on into the next text.
     texts = np.arange(len(words.bounds) - 1)
     encoded = pc.dictionary_encode(words.values)
@@ -181,7 +206,25 @@ def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarra
     found, starts = index.find(patterns[possible])
     in_order = np.argsort(starts)
     owners = np.searchsorted(words.bounds[1:] + texts, starts[in_order])
-    return possible[found[in_order]], starts[in_order] - owners, owners
+    found, first = possible[found[in_order]], starts[in_order] - owners
+    return found, first, first + (windows.words[found] != NO_SYMBOL).sum(axis=1), owners
+
+
+def _occurrences_across_cuts(words: Words, windows: _Windows) -> tuple[np.ndarray, ...]:
+    """The occurrences, and those that arise once they are cut out, until none is left. Each spans the cuts in it."""
+    found, first, end, owners = _occurrences(words, windows)
+    passes = [(found, first, end, owners)]
+    texts, left = words.owners(), np.arange(len(words.starts))
+    while len(found):
+        stays = np.isin(texts[left], owners)
+        stays[ranges(first, end - first)] = False
+        left = left[stays]
+        rest = Words(words.values.take(left), words.starts[left], words.ends[left], left.searchsorted(words.bounds))
+        found, first, end, owners = _occurrences(rest, windows)
+        passes.append((found, left[first], left[end - 1] + 1, owners))
+    found, first, end, owners = map(np.concatenate, zip(*passes))
+    in_order = np.argsort(first)
+    return found[in_order], first[in_order], end[in_order], owners[in_order]
 
 
 def _merged_spans(

@@ -80,6 +80,19 @@ def test_removal_cuts_the_spans_and_leaves_all_else(spark):
     assert cleaned.collect() == [(*row, 1, 2) for row in [(1, "Café 🙂: \n! And \n", 16), *rows[2:], rows[2]]]
 
 
+@pytest.mark.parametrize("options", [{}, {"block_chars": 100}], ids=["one block", "two blocks"])
+def test_removal_also_cuts_what_a_cut_joins(spark, options):
+    items = [jargon(seed, 10) for seed in range(3)]
+
+    def inside(outer, inner):
+        return " ".join([*outer.split()[:4], inner, *outer.split()[4:]])
+
+    nested = inside(items[0], inside(items[2], items[1]))
+    texts = [f"Café {nested}, and {items[1]} end", nested, inside(items[0], "apart"), *ODD_TEXTS]
+    cleaned = remove_contamination(documents(spark, texts), frame(spark, ITEMS, *enumerate(items)), **options)
+    assert sorted(cleaned.collect()) == [(0, "Café \n, and \n end"), *list(enumerate(texts))[2:]]
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs = documents(spark, ["some text"]).selectExpr("*", "'old' AS n_hit")
     found = find_contamination(docs, frame(spark, ITEMS))
