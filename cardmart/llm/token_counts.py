@@ -1,24 +1,33 @@
 """Exact token counts by a two-tier lookup on the map side. Neither documents nor pre-tokens are shuffled.
 
 The first tier is a broadcast hash table of fixed size, which holds the token counts of frequent pre-tokens. What it
-lacks is encoded through the worker's own cache. The table is filled from a sample of the corpus. That sample decides
-only which tier answers: every pre-token of every document is counted.
+lacks is encoded through the worker's own cache.
+
+The frequent pre-tokens are found in a pass over all documents. Each task keeps a summary of fixed size, and the stored
+summaries are merged in a tree; see Agarwal et al., "Mergeable Summaries" (PODS 2012).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cardmart.llm.batches import annotate
+from cardmart.llm.batches import annotate, bounded_batches, prepare_workers
 from cardmart.llm.columns import text_or_empty
 from cardmart.llm.tokenizer import TOKEN_ID, Encoder, SharedTokenizer
 from cardmart.llm.words import offsets
+from cardmart.workspace import materialize
 
-SAMPLE_CHARS_PER_DOCUMENT = 4096
+SUMMARY = pa.schema({"pretoken": pa.string(), "count": pa.int64()})
+SUMMARIES_PER_MERGE = 64
+SLOTS_PER_PRETOKEN = 4
 
 KEY_BYTES = 15
 LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
@@ -62,16 +71,17 @@ class LengthTable:
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_file: str, *, text: str = "text", table_bits: int = 19, sample_documents: int = 2000
+    docs: DataFrame, tokenizer_file: str, *, text: str = "text", frequent: LengthTable | None = None
 ) -> DataFrame:
     """Add `n_tokens`, in place of any column of that name: what the tokenizer's library gives for the whole text.
 
     No special tokens are added and no text is truncated, however long. A null or empty text has 0 tokens. Every row
     keeps its place, repeated or not, and no rows give none.
+
+    Passing the `frequent_lengths` of an earlier corpus, for the same tokenizer, saves a pass and changes no count.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file)
-    frequent = frequent_lengths(_sample(docs, text, sample_documents), tokenizer.encoder(), table_bits)
-    table = docs.sparkSession.sparkContext.broadcast(frequent)
+    table = docs.sparkSession.sparkContext.broadcast(frequent or frequent_lengths(docs, tokenizer_file, text=text))
 
     def count(texts: pa.Array) -> list[np.ndarray]:
         encoder = tokenizer.encoder()
@@ -85,19 +95,51 @@ def count_tokens(
     return annotate(docs, text, "n_tokens long", count)
 
 
-def frequent_lengths(texts: pa.Array, encoder: Encoder, bits: int) -> LengthTable:
-    """The table of the pre-tokens that recur in `texts`. The more frequent of two gets a slot that both want."""
-    pretokens, counts = pc.value_counts(encoder.split(texts)[0]).flatten()
-    counts = counts.to_numpy()
-    recurring = pretokens.take(np.argsort(-counts, kind="stable")[: np.count_nonzero(counts > 1)])
-    return LengthTable(recurring, _lengths(encoder, recurring), bits)
+def frequent_lengths(docs: DataFrame, tokenizer_file: str, *, text: str = "text", bits: int = 19) -> LengthTable:
+    """The table of the documents' frequent pre-tokens. The more frequent of two gets a slot that both want."""
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file)
+    pretokens = frequent_pretokens(docs, tokenizer, 2**bits // SLOTS_PER_PRETOKEN, text=text)
+    return LengthTable(pretokens, _lengths(tokenizer.encoder(), pretokens), bits)
+
+
+def frequent_pretokens(docs: DataFrame, tokenizer: SharedTokenizer, size: int, *, text: str = "text") -> pa.Array:
+    """At most `size` pre-tokens that fit a slot, commonest first. Any with over 1 / `size` of all uses is included."""
+    prepare_workers(docs.sparkSession)
+    summarize, schema = partial(_summary, size=size), from_arrow_schema(SUMMARY)
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = tokenizer.encoder()
+        for batch in batches:
+            for _, texts in bounded_batches(batch["text"]):
+                pretokens, uses = pc.value_counts(encoder.split(texts)[0]).flatten()
+                fits = pc.less_equal(pc.binary_length(pretokens), KEY_BYTES)
+                yield pa.record_batch([pretokens, uses], SUMMARY.names).filter(fits)
+
+    texts = docs.select(text_or_empty(text).alias("text"))
+    summaries = materialize(texts.mapInArrow(lambda batches: summarize(counts(batches)), schema), "pretoken-summaries")
+    while (stored := len(summaries.inputFiles())) > 1:
+        merged = summaries.coalesce(math.ceil(stored / SUMMARIES_PER_MERGE)).mapInArrow(summarize, schema)
+        summaries = materialize(merged, "pretoken-summaries")
+    ranked = summaries.toArrow().sort_by([("count", "descending"), ("pretoken", "ascending")])
+    return ranked["pretoken"].combine_chunks().cast(pa.large_string())
 
 
 def _lengths(encoder: Encoder, pretokens: pa.Array) -> np.ndarray:
     return np.fromiter(map(len, encoder.lookup(pretokens)), np.int64, len(pretokens)) // TOKEN_ID.itemsize
 
 
-def _sample(docs: DataFrame, text: str, size: int) -> pa.Array:
-    excerpts = docs.select(F.left(text_or_empty(text), F.lit(SAMPLE_CHARS_PER_DOCUMENT)))
-    sample = excerpts.sample(min(size / max(docs.count(), 1), 1.0), seed=0).take(size)
-    return pa.array([excerpt for (excerpt,) in sample], pa.string())
+def _summary(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    held = SUMMARY.empty_table()
+    for batch in batches:
+        held = pa.concat_tables([held, pa.table(batch).cast(SUMMARY)])
+        if len(held) > 3 * size:
+            held = _thinned(held, size)
+    yield from _thinned(held, size).to_batches()
+
+
+def _thinned(counts: pa.Table, size: int) -> pa.Table:
+    """Add up each pre-token's counts, and lower all by the same amount until at most `size` are above zero."""
+    summed = counts.group_by("pretoken", use_threads=False).aggregate([("count", "sum")])
+    totals = summed["count_sum"].to_numpy()
+    floor = np.partition(totals, -size - 1)[-size - 1] if len(totals) > size else 0
+    return pa.table([summed["pretoken"], totals - floor], schema=SUMMARY).filter(totals > floor)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardmart.llm.queries import TOKEN_LIMIT, document_token_counts
-from cardmart.llm.token_counts import LengthTable, count_tokens
+from cardmart.llm.token_counts import LengthTable, count_tokens, frequent_lengths, frequent_pretokens
 from cardmart.llm.tokenizer import ENCODERS, SharedTokenizer, tokenizer_path
 from tests.llm.support import BYTE_BPE, ODD_TEXTS, PIECE_BPE, WORD_BPE, by_id, documents, jargon, library_ids, prose
 from tests.support import plan_of
@@ -55,6 +55,22 @@ def test_nothing_to_fill_the_table_with(spark, texts):
     assert [row.n_tokens for row in counted.collect()] == [len(library_ids(PIECE_BPE, text)) for text in texts]
 
 
+def test_frequent_pretokens_are_found_in_any_task_and_any_part_of_a_text(spark):
+    texts = [f"{jargon(seed, 50)}{' everywhere' * 10}" for seed in range(140)] + [jargon(0, 2000) + " late" * 700]
+    tokenizer = SharedTokenizer(spark, tokenizer_path(PIECE_BPE))
+    found = frequent_pretokens(documents(spark, texts).repartition(70), tokenizer, size=20).to_pylist()
+    assert found[:2] == [" everywhere", " late"]
+    assert len(found) <= 20
+
+
+def test_the_table_of_another_corpus_gives_the_same_counts(spark):
+    frequent = frequent_lengths(documents(spark, [prose(1, 500)]), tokenizer_path(PIECE_BPE))
+    assert frequent.get(pa.array([" river", " Fluss"], pa.large_string())).tolist() == [1, -1]
+    texts = [prose(2, 500), prose(3, 500, "de")]
+    counted = count_tokens(documents(spark, texts), tokenizer_path(PIECE_BPE), frequent=frequent)
+    assert [row.n_tokens for row in counted.collect()] == [len(library_ids(PIECE_BPE, text)) for text in texts]
+
+
 def test_a_tokenizer_that_cannot_work_by_pretokens_is_refused(spark, tmp_path):
     tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path(BYTE_BPE))
     tokenizer.normalizer = tokenizers.normalizers.Prepend("#")
