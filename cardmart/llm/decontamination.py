@@ -111,15 +111,15 @@ def _with_findings(docs: DataFrame, text: str, searches: Sequence[_ShardSearch],
 
 def _without_spans(text: Column, spans: Column) -> Column:
     """Cutting UTF-32 takes no scan from the start for each span, so even a long text with many is quick."""
-
-    def between_spans(encoded: Column) -> Column:
-        return F.zip_with(
-            F.array_prepend(spans.end, 0),
-            F.array_append(spans.start, F.length(text).cast("long")),
-            lambda start, end: F.decode(F.substr(encoded, 4 * start + 1, 4 * (end - start)), "UTF-32"),
-        )
-
-    return F.array_join(F.transform(F.array(F.encode(text, "UTF-32")), between_spans)[0], "\n")
+    gaps = F.zip_with(
+        F.array_prepend(spans.end, 0),
+        F.array_append(spans.start, F.length(text).cast("long")),
+        lambda start, end: F.struct((4 * start + 1).alias("first_byte"), (4 * (end - start)).alias("bytes")),
+    )
+    # The repeats share their bytes. Nested lambdas would too, but Spark cannot give their result to a Python function.
+    encoded = F.array_repeat(F.encode(text, "UTF-32"), F.size(spans) + 1)
+    kept = F.zip_with(encoded, gaps, lambda whole, gap: F.decode(F.substr(whole, gap.first_byte, gap.bytes), "UTF-32"))
+    return F.array_join(kept, "\n")
 
 
 @dataclass(frozen=True)

@@ -93,6 +93,13 @@ def test_removal_also_cuts_what_a_cut_joins(spark, options):
     assert sorted(cleaned.collect()) == [(0, "Café \n, and \n end"), *list(enumerate(texts))[2:]]
 
 
+def test_a_long_text_with_many_cuts_goes_straight_into_the_next_operator(spark):
+    item = jargon(1, 10)
+    benchmark = frame(spark, ITEMS, (1, item))
+    cleaned = remove_contamination(documents(spark, [f"é {item} " * 30_000, "clean", None]), benchmark)
+    assert find_contamination(cleaned, benchmark).select("n_words", "n_hit").collect() == [(30_000, 0), (1, 0), (0, 0)]
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs = documents(spark, ["some text"]).selectExpr("*", "'old' AS n_hit")
     found = find_contamination(docs, frame(spark, ITEMS))
