@@ -23,6 +23,7 @@ from cardmart.quality.unreadable import quarantine_rows, with_findings
 from cardmart.rules import SNAPSHOT_DATE
 from cardmart.session import no_rows, run_together, small_table
 from cardmart.sources.extract import read_raw
+from cardmart.workspace import materialize
 
 STAGING_TABLES = ("transactions", "users", "cards", "mcc", "fraud_labels")
 
@@ -79,6 +80,9 @@ def store_staging(
             quarantine_rows(with_findings(getattr(inputs, name), raw_name, strict=strict), raw_name)
             for name, (raw_name, _, _) in TYPED_TABLES.items()
         ]
+        if strict:
+            # One table after the other, so that a delivery always fails on the same one.
+            found = [materialize(rows, "unreadable") for rows in found]
         stored = warehouse.table("quarantine", "unreadable_values").write(reduce(DataFrame.union, found))
         lost = dict(stored.groupBy("column_name").count().collect())
         return Check("readable", "staging", not lost, lost)
