@@ -7,6 +7,9 @@ The lexicon holds the terms that are neither common nor rare. A signature is the
 within one random subset of the lexicon, so it survives any edit outside that subset. A fingerprint is a list of
 signatures for ever smaller subsets: the first ones match for near copies only, the last ones for loosely related texts.
 
+A text that the lexicon hardly covers is its own lexicon. That is so for short texts, and for one with so many copies
+that all its terms are common.
+
 A term is a run of letters and digits in lower case, and is held as its 64-bit hash.
 """
 
@@ -39,10 +42,8 @@ def build_lexicon(docs: DataFrame, *, text: str = "text", idf_band: tuple[float,
     """
     documents = docs.count()
     frequencies = docs.select(F.explode(_terms(text)).alias("term")).groupBy("term").count()
-    chances = (2 ** (-subset / SUBSETS_PER_HALVING) for subset in range(SUBSETS))
-    bits = [f"if(xxhash64(term, {k}) / {2.0**64} + 0.5 <= {p}D, {2**k}L, 0L)" for k, p in enumerate(chances)]
     in_band = frequencies.where(F.log(documents / F.col("count")).between(idf_band[0] - 1e-9, idf_band[1] + 1e-9))
-    return materialize(in_band.select("term", F.expr(" | ".join(bits)).alias("subsets")), "lexicon")
+    return materialize(in_band.select("term", F.expr(_subsets("term")).alias("subsets")), "lexicon")
 
 
 def fingerprint_documents(
@@ -51,13 +52,13 @@ def fingerprint_documents(
     """The rows with `fingerprint` in place of the text, and of any column of that name.
 
     It holds one signature for each subset, null where the text has no term of the subset. If the text has fewer than
-    MIN_TERMS lexicon terms, the first signature covers all of its terms instead. So it is never null, and null and
-    empty texts share one. Texts of any length are read whole. Rows that are equal in their key and terms give one row,
-    null is a key like any other, and no rows give none.
+    MIN_TERMS lexicon terms, every signature is drawn from all of its terms instead. The first is never null, and null
+    and empty texts share one. Texts of any length are read whole. Rows that are equal in their key and terms give one
+    row, null is a key like any other, and no rows give none.
 
     If `docs` is already partitioned by some of the `key` columns, and the lexicon is broadcast, nothing is shuffled.
     """
-    terms, every_term, rest, place, term, entry = (spare_name() for _ in range(6))
+    terms, every_term, rest, place, term, entry, entries = (spare_name() for _ in range(7))
     others = [name for name in docs.columns if name not in (*key, text, "fingerprint")]
     # An entry is a term's subsets below half of its hash. Plain numbers gather and sort far faster than structs.
     lookup = lexicon.selectExpr(f"term AS {term}", f"shiftleft(term, {SUBSETS}) | subsets AS {entry}")
@@ -66,27 +67,31 @@ def fingerprint_documents(
 
     split = docs.select(*key, F.struct(*(f"`{name}`" for name in others)).alias(rest), _terms(text).alias(terms))
     split = split.withColumn(every_term, F.xxhash64(F.sort_array(terms)))
-    # A text's first term always passes, and brings the other columns along.
+    # A text's first term always passes, and it alone brings the other terms and columns along.
     is_first = F.coalesce(place, F.lit(0)) == 0
     gathered = (
-        split.select(*key, every_term, rest, F.posexplode_outer(terms).alias(place, term))
+        split.select(*key, every_term, rest, terms, F.posexplode_outer(terms).alias(place, term))
+        .withColumns({name: F.when(is_first, F.col(name)) for name in (rest, terms)})
         .join(lookup, term, "left")
         .where(is_first | F.col(entry).isNotNull())
-        .select(*key, every_term, entry, F.when(is_first, F.col(rest)).alias(rest))
         .groupBy(*key, every_term)
         .agg(
-            F.first(rest, ignorenulls=True).alias(rest),
-            F.sort_array(F.array_distinct(F.collect_list(entry))).alias(terms),
+            *(F.first(name, ignorenulls=True).alias(name) for name in (rest, terms)),
+            F.array_distinct(F.collect_list(entry)).alias(entry),
         )
     )
+    is_covered = F.size(entry) >= MIN_TERMS
+    own_entries = F.expr(f"transform({terms}, own -> shiftleft(own, {SUBSETS}) | {_subsets('own')})")
+    gathered = gathered.withColumn(entries, F.sort_array(F.when(is_covered, F.col(entry)).otherwise(own_entries)))
 
     def signature(subset: Column) -> Column:
-        digest = F.xxhash64(F.filter(terms, lambda own: F.bit_get(own, subset) == 1))
-        return F.when((subset == 0) & (F.size(terms) < MIN_TERMS), F.col(every_term)).otherwise(digest)
+        return F.xxhash64(F.filter(entries, lambda own: F.bit_get(own, subset) == 1))
 
+    # Used only inside the lambda, `entries` would be inlined there and computed again for every subset.
+    of_all = F.when(is_covered, F.xxhash64(entries)).otherwise(F.col(every_term))
     of_nothing = F.xxhash64(F.array().cast("array<long>"))
-    signatures = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), signature)
-    fingerprint = F.transform(signatures, lambda digest, subset: F.when((subset == 0) | (digest != of_nothing), digest))
+    signatures = F.transform(F.sequence(F.lit(1), F.lit(SUBSETS - 1)), signature)
+    fingerprint = F.array_prepend(F.transform(signatures, lambda digest: F.when(digest != of_nothing, digest)), of_all)
     return gathered.select(*key, f"{rest}.*", fingerprint.alias("fingerprint"))
 
 
@@ -102,6 +107,13 @@ def fingerprint_text(fingerprint: str | Column) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda digest: F.lpad(F.hex(digest), 16, "0")), ":", ""))
 
 
+def _subsets(term: str) -> str:
+    """SQL for the bits that say which subsets hold a term. They depend on nothing but its hash."""
+    chances = (2 ** (-subset / SUBSETS_PER_HALVING) for subset in range(SUBSETS))
+    bits = [f"if(xxhash64({term}, {k}) / {2.0**64} + 0.5 <= {p}D, {2**k}L, 0L)" for k, p in enumerate(chances)]
+    return " | ".join(bits)
+
+
 def _terms(text: str) -> Column:
     words = F.array_remove(F.split(F.lower(text_or_empty(text)), r"[^\p{L}\p{M}\p{N}]+"), "")
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))

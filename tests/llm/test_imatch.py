@@ -64,11 +64,27 @@ def test_likeness_falls_as_more_of_the_text_changes(spark, lexicon):
 
 def test_texts_without_lexicon_terms_are_told_apart_by_all_their_terms(spark, lexicon):
     found = fingerprints(spark, lexicon, ODD_TEXTS)
-    assert all(fingerprint[0] is not None and not any(fingerprint[1:]) for fingerprint in found)
+    assert all(fingerprint[0] is not None for fingerprint in found)
+    assert [any(fingerprint[1:]) for fingerprint in found] == [bool(text and text.strip()) for text in ODD_TEXTS]
     assert found[0] == found[1] == found[2] == found[3]
     assert len({fingerprint[0] for fingerprint in found}) == len(ODD_TEXTS) - 3
 
 
+def test_near_copies_of_a_text_that_fills_a_third_of_the_rows_are_alike(spark):
+    common = jargon(1000, 200)
+    words = common.split()
+    edits = [f"{common} new", " ".join(["new", *words[1:]]), " ".join(words[:-30]), jargon(1001, 200)]
+    lexicon = build_lexicon(documents(spark, [*TEXTS, *[common] * 50]))
+    original, *edited = fingerprints(spark, lexicon, [common, *edits])
+    pairs = frame(spark, "a array<long>, b array<long>", *((original, one) for one in edited))
+    added, replaced, related, unrelated = (row[0] for row in pairs.select(likeness("a", "b")).collect())
+    assert 1 > added >= replaced > related > unrelated == 0
+    assert replaced > 0.5
+
+    covering = build_lexicon(documents(spark, [*TEXTS, common]))
+    assert fingerprints(spark, covering, [common])[0][1:] == original[1:]
+
+
 def test_repeated_rows_null_keys_and_clashing_columns(spark, lexicon):
     rows = [(1, TEXTS[0]), (1, TEXTS[0]), (1, TEXTS[1]), (None, TEXTS[0])]
     docs = frame(spark, "doc_id long, text string", *rows).selectExpr("*", "7 AS term", "8 AS fingerprint", "9 `a.b`")
