@@ -43,8 +43,8 @@ REPORTING = frozenset(
 ADDRESSING = frozenset("you your yourself toi vous tu dich dein deine bist tú eres usted".split())
 QUOTED, REPORTED, ADDRESSED = 0.05, 0.2, 1.5
 
-# A long text is likelier to hold a term by accident, so the odds of its hits shrink with its length. They shrink only
-# so far, or padding could hide abuse.
+# A long text is likelier to hold a term by accident, so a term's odds shrink with the text's words per hit.
+# They shrink only so far, or padding could hide abuse.
 TYPICAL_WORDS = 400
 MAX_DILUTION = 4
 
@@ -90,17 +90,19 @@ class ToxicityModel:
         evidence[matched] = self.evidence[terms[matched], edits[matched]]
 
         hits = np.flatnonzero((evidence > 0)[spellings])
-        strongest: dict[tuple[int, int], float] = {}
+        weights: dict[tuple[int, int], list[float]] = {}
         for hit, owner in zip(hits.tolist(), (words.bounds.searchsorted(hits, "right") - 1).tolist()):
             start, end, word = words.starts[hit], words.ends[hit], spellings[hit]
             before = characters.joined[max(start - CONTEXT_CHARS, characters.bounds[owner]) : start]
             after = characters.joined[end : min(end + CONTEXT_CHARS, characters.bounds[owner + 1])]
-            weight = evidence[word] * context_weight(before, after)
-            strongest[owner, terms[word]] = max(weight, strongest.get((owner, terms[word]), 0))
+            weights.setdefault((owner, terms[word]), []).append(evidence[word] * context_weight(before, after))
         totals = np.full(len(texts), self.background)
-        dilution = np.clip(np.diff(words.bounds) / TYPICAL_WORDS, 1, MAX_DILUTION)
-        for (owner, _), weight in strongest.items():
-            totals[owner] += math.log1p(math.expm1(weight) / dilution[owner])
+        lengths = np.diff(words.bounds) / TYPICAL_WORDS
+        for (owner, _), own in weights.items():
+            # A hit counts by its share of the strongest, so quoting a term adds little to one use of it.
+            strongest = max(own)
+            dilution = min(max(lengths[owner] / (sum(own) / strongest), 1), MAX_DILUTION)
+            totals[owner] += math.log1p(math.expm1(strongest) / dilution)
         return -np.expm1(-totals)
 
 

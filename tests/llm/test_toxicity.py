@@ -63,6 +63,14 @@ def test_context_tells_quotation_from_abuse():
     assert scores(model, 'the word "', "nitwit", '" you')[1] == plain
 
 
+@pytest.mark.parametrize("spelling", ["bl0ckhead", "bl0ckh3ad"])
+def test_a_long_text_does_not_hide_a_repeated_misspelling(spelling):
+    model, padding = ToxicityModel.of_terms(INSULTS), prose(1, 1600)
+    alone, once, repeated = scores(model, spelling, f"{padding} {spelling}", f"{prose(1, 31)} {spelling} " * 50)
+    assert once < 0.5 < repeated == alone
+    assert scores(model, f'{prose(1, 31)} "{spelling}" ' * 50)[0] < 0.5
+
+
 @pytest.fixture(scope="module")
 def learned(spark):
     rng = random.Random(1)
