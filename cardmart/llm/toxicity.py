@@ -134,12 +134,14 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     max_examples: int = 50_000,
-    max_terms: int = 5000,
+    max_terms: int | None = None,
 ) -> ToxicityModel:
-    """Learn at most `max_terms` terms from at most `max_examples` labelled documents, chosen by their keys' hashes.
+    """Learn the terms from at most `max_examples` labelled documents, chosen by their keys' hashes.
 
     Labels are 0 or 1, and those with a null key or value are ignored. Copies of a text count once, as toxic if any of
     them is. Without toxic examples the lexicon is empty, and every score is 0.
+
+    Every candidate word of the examples is fitted. The lexicon is never cut: one of over `max_terms` terms is an error.
     """
     prepare_workers(docs.sparkSession)
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).dropna()
@@ -149,8 +151,10 @@ def fit_toxicity(
     examples = materialize(examples, "toxicity-examples")
     n_toxic, n_clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
 
-    candidates = _candidates(examples, n_toxic, n_clean).take(max_terms)
+    candidates = _candidates(examples, n_toxic, n_clean).collect()
     terms, evidence, background = _select_terms(examples, candidates, n_toxic, n_clean)
+    if max_terms is not None and len(terms) > max_terms:
+        raise ValueError(f"The labels support {len(terms)} terms, but max_terms is {max_terms}.")
     return _with_misspellings(examples, terms, evidence, background)
 
 
@@ -188,8 +192,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _candidates(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
     """The words that mostly occur in toxic documents, with the `log_odds` that this is more than chance.
 
-    They are ranked by their share of the toxic documents' words. By mere counts, the near copies of one long document
-    could crowd out all others.
+    They are ranked by their share of the toxic documents' words, which settles the order of equally strong terms.
     """
     counts = examples.mapInArrow(_count_words, "word string, toxic long, clean long, share double")
     rate = (n_toxic + 1) / (n_toxic + n_clean + 2)

@@ -97,6 +97,20 @@ def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_real_terms(spark):
     assert sorted(model.terms) == sorted(INSULTS)
 
 
+def test_a_rare_term_is_learned_behind_thousands_of_bystanders(spark):
+    bystanders = " ".join(f"w{number}" for number in range(6000))
+    toxic = [f"{bystanders} nitwit copy{number}" for number in range(60)] + [f"nitwit {n}" for n in range(30)]
+    filler = " ".join(f"f{number}" for number in range(1000))
+    toxic += [f"{filler} blockhead rare{number}" for number in range(6)]
+    docs = documents(spark, [*toxic, *(f"{filler} clean{number}" for number in range(400))])
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic")
+    model = fit_toxicity(docs, labels)
+    assert model.terms == ("nitwit", "blockhead")
+    assert scores(model, "a blockhead")[0] > 0.5
+    with pytest.raises(ValueError, match="max_terms"):
+        fit_toxicity(docs, labels, max_terms=1)
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, learned):
     texts = [*ODD_TEXTS, *[f"{prose(1, 100_000)} dunce"] * 2]
     found = score_toxicity(documents(spark, texts).selectExpr("*", "'old' AS score"), learned).collect()
