@@ -8,8 +8,9 @@ The passes follow Pomikálek, "Removing Boilerplate and Duplicate Content from W
 2. Ambiguous blocks inherit from their nearest decided neighbours. Between two good ones they stay, and between two bad
    ones they go. Between one of each, they stay from the good one up to the farthest near-good block.
 
-The edges of the declared content count as good neighbours, and the edges of a page without any as bad ones. Blocks that
-the markup names as furniture are left out first, so an advert in an article does not cost it the lines around it.
+A good block stays wherever it lies. The edges of the page count as bad neighbours, and those of the declared content as
+good ones for the blocks inside it, so a declaration never costs a block outside it. Blocks that the markup names as
+furniture are left out first, so an advert in an article does not cost it the lines around it.
 
 Python only cuts a page into blocks. Both passes are Spark expressions over each page's blocks, with no shuffle.
 """
@@ -50,18 +51,18 @@ def extract_main_text(
     """
     if stop_words is None:
         stop_words = {word for name in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)}
-    parsed, blocks, parents, region = (spare_name() for _ in range(4))
+    parsed, blocks, parents, regions = (spare_name() for _ in range(4))
     split = from_texts(
         pages.sparkSession, html, f"blocks array<{BLOCK}>", lambda pages: [list(map(split_blocks, to_strings(pages)))]
     )
     return (
         pages.withColumn(parsed, split)
         .withColumn(blocks, _first_pass(f"{parsed}.blocks", stop_words))
-        .withColumns({parents: F.array_distinct(_good(F.col(blocks)).parent), region: _content_region(F.col(blocks))})
-        .withColumn(blocks, F.filter(blocks, lambda block: block.region >= F.col(region)))
-        .withColumn(blocks, _among_siblings(F.col(blocks), F.col(parents)))
-        .withColumn(output, _second_pass(F.col(blocks), F.col(region) > UNDECLARED))
-        .drop(parsed, blocks, parents, region)
+        .withColumn(parents, F.array_distinct(_good(F.col(blocks)).parent))
+        .withColumn(regions, _content_regions(F.col(blocks)))
+        .withColumn(blocks, _in_context(F.col(blocks), F.col(parents), F.col(regions)))
+        .withColumn(output, _second_pass(F.col(blocks)))
+        .drop(parsed, blocks, parents, regions)
     )
 
 
@@ -87,7 +88,6 @@ def _label(measured: Column) -> Column:
     return (
         F.when(links > MOSTLY_LINKS, BAD)
         .when((block.heading == 1) | ((chars >= LONG_CHARS) & (stop_words >= PROSE_STOP_WORDS)), GOOD)
-        .when(block.region > UNDECLARED, NEAR_GOOD)
         .when(links > SOME_LINKS, BAD)
         .when(block.heading > 0, HEADING)
         .when(chars < SHORT_CHARS, SHORT)
@@ -100,31 +100,47 @@ def _good(blocks: Column) -> Column:
     return F.filter(blocks, lambda block: block.label == GOOD)
 
 
-def _among_siblings(blocks: Column, good_parents: Column) -> Column:
-    """Make the paragraphs that share their parent with a good one near-good, unless they are mostly links."""
+def _is_plain(block: Column) -> Column:
+    return block.link_chars <= MOSTLY_LINKS * F.length(block.text)
 
-    def relabel(block: Column) -> Column:
-        is_plain = (block.label != GOOD) & (block.link_chars <= MOSTLY_LINKS * F.length(block.text))
-        vouched_for = is_plain & F.array_contains(good_parents, block.parent)
-        return block.withField("label", F.when(vouched_for, NEAR_GOOD).otherwise(block.label))
 
-    # Used only inside the lambda, `good_parents` would be inlined there and computed again for every block.
-    return F.when(F.size(good_parents) > 0, F.transform(blocks, relabel)).otherwise(blocks)
+def _content_regions(blocks: Column) -> Column:
+    """The declarations of content that count: all that hold prose, and the firmest that holds more than links."""
+    prose = F.filter(blocks, lambda block: block.label.isin(GOOD, NEAR_GOOD))
+    firmest = F.array_max(F.filter(blocks, _is_plain).region)
+    return F.filter(F.array_union(prose.region, F.array(firmest)), lambda region: region > UNDECLARED)
 
 
-def _content_region(blocks: Column) -> Column:
-    """The firmest declaration of content that holds a good block; failing that, one that holds an ambiguous block."""
-    ambiguous = F.filter(blocks, lambda block: block.label != BAD)
-    return F.coalesce(F.array_max(_good(blocks).region), F.array_max(ambiguous.region), F.lit(UNDECLARED))
+def _in_context(blocks: Column, good_parents: Column, regions: Column) -> Column:
+    """Give each block its `place`, and say whether it is `declared` as content.
+
+    Those that are, and paragraphs that share their parent with a good one, are near-good unless they are mostly links.
+    """
+
+    def relabel(block: Column, place: Column, context: Column) -> Column:
+        declared = F.array_contains(context.regions, block.region)
+        vouched_for = declared | F.array_contains(context.parents, block.parent)
+        label = F.when((block.label != GOOD) & _is_plain(block) & vouched_for, NEAR_GOOD).otherwise(block.label)
+        return block.withField("label", label).withField("place", place).withField("declared", declared)
+
+    # Used only inside the lambda, these two would be inlined there and computed again for every block.
+    once = F.array(F.struct(good_parents.alias("parents"), regions.alias("regions")))
+    return F.transform(once, lambda context: F.transform(blocks, lambda block, n: relabel(block, n, context)))[0]
+
+
+def _second_pass(blocks: Column) -> Column:
+    """The text of the blocks that stay among their neighbours, on the page or within the declared content."""
+    declared = F.filter(blocks, lambda block: block.declared)
+    places = F.sort_array(F.array_union(_staying(blocks, F.lit(BAD)), _staying(declared, F.lit(GOOD))))
+    return F.array_join(F.transform(places, lambda place: blocks[place].text), "\n")
 
 
-def _second_pass(blocks: Column, declared: Column) -> Column:
-    """The text of the blocks that stay.
+def _staying(blocks: Column, edge: Column) -> Column:
+    """The places of the blocks that stay, if the label `edge` stands before the first and after the last.
 
     The labels form a string, which the bad ones cut into runs. Of a run with a good block, everything stays but the
     short blocks at its start, and the short blocks and headings at its end.
     """
-    edge = F.when(declared, GOOD).otherwise(BAD)
     runs = F.split(F.concat(edge, F.array_join(blocks.label, ""), edge), BAD)
 
     def decide(run: Column) -> Column:
@@ -133,4 +149,4 @@ def _second_pass(blocks: Column, declared: Column) -> Column:
         return F.lpad(F.rpad(staying, F.length(from_first), BAD), F.length(run), BAD)
 
     decided = F.slice(F.split(F.array_join(F.transform(runs, decide), BAD), ""), 2, F.size(blocks))
-    return F.array_join(F.zip_with(blocks.text, decided, lambda text, label: F.when(label != BAD, text)), "\n")
+    return F.array_compact(F.zip_with(blocks.place, decided, lambda place, label: F.when(label != BAD, place)))

@@ -32,7 +32,19 @@ PAGES = {
     "few stop words": (paragraphs(KEYWORDS, LONG), [LONG]),
     "headings belong to what follows": (f"<h2>Title</h2><p>{LONG}<h2>More</h2>{LINKS}", ["Title", LONG]),
     "a short article": ("<div>Hello</div><article><p>Yes.<p>a | b</article><div>Bye</div>", ["Yes.", "a | b"]),
-    "prose outside the article": (f"<div>{OTHER}</div><main><article>{LONG}</article>{MEDIUM}</main>", [LONG]),
+    "prose outside the article": (
+        f"<div>{OTHER}</div><main><article>{LONG}</article>{MEDIUM}</main>",
+        [OTHER, LONG, MEDIUM],
+    ),
+    "short lines outside the article": (f"<main><div>News</div><article>{LONG}</article><div>Top</div></main>", [LONG]),
+    "a story in main beside a teaser": (
+        f"<main><p>{MEDIUM}<p>Yes.</main>{LINKS}<article><h1>Teaser</h1></article>",
+        [MEDIUM, "Yes.", "Teaser"],
+    ),
+    "an undeclared story beside a teaser": (
+        f"<article>{OTHER}</article>{LINKS}<div><h2>Title</h2><p>{LONG}<p>Yes.</div><div>Top</div>",
+        [OTHER, "Title", LONG, "Yes."],
+    ),
     "furniture in the article": (
         f"""<header><h1>Site</h1></header><div id="cookie-notice">{OTHER}</div>
         <article><header><h1>Title</h1></header><p>Before.</p><div class="ad">{OTHER}</div><p>After.</p>{LINKS}
@@ -100,3 +112,18 @@ def test_the_crawl_yields_its_articles_without_a_shuffle(spark, medium_dir):
         lines = (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in article.split("<p>"))
         text = "\n".join(filter(None, lines))
         assert found[page.page_id][1:] == (page.url, text, len(text))
+
+
+def test_the_crawl_yields_its_articles_without_semantic_tags_and_beside_a_teaser(spark, medium_dir):
+    articles = by_id(page_texts(spark, medium_dir), "page_id")
+    plain = "regexp_replace(html, '<(/?)(article|nav|footer)>', '<$1div>')"
+    teased = f"replace({plain}, '<body>', '<body><article><h1>Teaser</h1></article>') AS html"
+    pages = spark.read.parquet(f"{medium_dir}/pages.parquet").selectExpr("page_id", teased)
+    right = expected = found = 0
+    for page in extract_main_text(pages).collect():
+        lines, article = set(page.text.split("\n")), set(articles[page.page_id].text.split("\n"))
+        right += sum(map(len, lines & article))
+        expected += sum(map(len, article))
+        found += sum(map(len, lines))
+    assert right > 0.95 * expected
+    assert right > 0.95 * found
