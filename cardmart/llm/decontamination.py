@@ -4,7 +4,8 @@ A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z lowe
 consecutive words of a benchmark item; a shorter item is one window. Each task indexes its documents shard by shard
 and searches all windows in each shard, so the corpus is never shuffled.
 
-The benchmark is the set of queries. It is broadcast in blocks of bounded size, with one pass for each block.
+The benchmark is the set of queries. A Spark job cuts it into blocks of bounded size, and writes each block's windows to
+a file in the shared folder. The searching tasks load those files, with one pass for each block.
 
 A null or empty text has no words and no hits, and so has such an item. An item without an id still hits words, but
 is not listed. A repeated item id is listed once. A text of any length is indexed whole, in one shard. Every row keeps
@@ -13,22 +14,25 @@ its place, repeated or not. No documents give no rows, and no items no hits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.batches import BATCH_BYTES, from_texts
+from cardmart.llm.batches import BATCH_BYTES, from_texts, prepare_workers
 from cardmart.llm.columns import spare_name, text_or_empty
 from cardmart.llm.fm_index import NO_SYMBOL, FMIndex
 from cardmart.llm.words import Characters, Words, character_class, offsets, ranges
-from cardmart.workspace import materialize
+from cardmart.operators.ranking import rank_rows
+from cardmart.session import small_table
+from cardmart.workspace import materialize, scratch_folder
 
 WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WINDOW_WORDS = 10
@@ -36,6 +40,7 @@ BLOCK_CHARS = 4 * 2**20
 
 SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 FINDINGS = f"n_words long, spans {SPANS}, item_ids array<string>"
+STORED_WINDOWS = "vocabulary array<string>, item_ids array<string>, words binary, items binary, item_bounds binary"
 
 
 def find_contamination(
@@ -54,7 +59,7 @@ def find_contamination(
       and their ends are exclusive;
     - `item_ids`: the items that have an occurring window, as sorted strings.
     """
-    searches = [_ShardSearch(block) for block in _blocks(benchmark, window_words, block_chars)]
+    searches = [_ShardSearch(block, window_words) for block in _blocks(benchmark, window_words, block_chars)]
     return _with_findings(docs, text, searches, shard_bytes)
 
 
@@ -74,7 +79,8 @@ def remove_contamination(
     The column `length`, if one is named, gets the new number of code points. A document that had nothing but such spans
     is dropped. Clean documents and all other columns stay as they are.
     """
-    searches = [_ShardSearch(block, across_cuts=True) for block in _blocks(benchmark, window_words, block_chars)]
+    blocks = _blocks(benchmark, window_words, block_chars)
+    searches = [_ShardSearch(block, window_words, across_cuts=True) for block in blocks]
     cleaned = F.col("doc").withField(text, _without_spans(text_or_empty(f"doc.{text}"), F.col("spans")))
     if length:
         cleaned = cleaned.withField(length, F.length(cleaned[text]).cast(docs.schema[length].dataType))
@@ -153,29 +159,68 @@ class _Windows:
         members, bounds = _distinct_by_group(windows[numbers >= 0], numbers[numbers >= 0], len(distinct))
         return cls(encoded.dictionary, distinct, item_ids, members, bounds)
 
+    @classmethod
+    def load(cls, path: str, window_words: int) -> _Windows:
+        """Read a Parquet file whose one row has the fields of STORED_WINDOWS."""
+        with pq.ParquetFile(path) as file:
+            row = file.read(use_threads=False)
+        return cls(
+            row["vocabulary"][0].values.cast(pa.large_string()),
+            np.frombuffer(row["words"][0].as_buffer(), np.int32).reshape(-1, window_words),
+            row["item_ids"][0].values,
+            np.frombuffer(row["items"][0].as_buffer(), np.int64),
+            np.frombuffer(row["item_bounds"][0].as_buffer(), np.int64),
+        )
 
-def _blocks(benchmark: DataFrame, window_words: int, block_chars: int) -> Iterator[Broadcast]:
-    """The windows of the whole benchmark. A block exceeds `block_chars` by less than one item."""
-    broadcast = benchmark.sparkSession.sparkContext.broadcast
-    items, size = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), text_or_empty("text")).toLocalIterator():
-        if size >= block_chars:
-            yield broadcast(_Windows.of(items, window_words))
-            items, size = [], 0
-        items.append((item_id, text))
-        size += len(text) + 1
-    yield broadcast(_Windows.of(items, window_words))
+    def stored(self) -> dict[str, pa.Array | list[bytes]]:
+        """The fields of STORED_WINDOWS, as columns of one row."""
+        return {
+            "vocabulary": pa.ListArray.from_arrays([0, len(self.vocabulary)], self.vocabulary.cast(pa.string())),
+            "item_ids": pa.ListArray.from_arrays([0, len(self.item_ids)], self.item_ids),
+            "words": [self.words.astype(np.int32).tobytes()],
+            "items": [self.items.astype(np.int64).tobytes()],
+            "item_bounds": [self.item_bounds.astype(np.int64).tobytes()],
+        }
+
+
+def _blocks(benchmark: DataFrame, window_words: int, block_chars: int) -> list[str]:
+    """The names of the Spark files that hold all windows. A block exceeds `block_chars` by less than one item."""
+    spark = benchmark.sparkSession
+    prepare_workers(spark)
+    items = benchmark.select(F.col("item_id").cast("string"), text_or_empty("text").alias("text"))
+    # An item without words gives even an empty benchmark its one block.
+    items = items.union(small_table(spark, [{"text": ""}], "item_id string, text string"))
+    sized = items.withColumn("size", F.length("text") + 1)
+    ranked = rank_rows(sized, [F.col("item_id"), F.xxhash64("text")], running=["size"])
+
+    def build(block: pa.Table) -> pa.Table:
+        windows = _Windows.of(list(zip(block["item_id"].to_pylist(), block["text"].to_pylist())), window_words)
+        return pa.table({"block": block["block"][:1], **windows.stored()})
+
+    blocks = ranked.selectExpr("item_id", "text", f"(size_running - size) div {block_chars} AS block").groupBy("block")
+    folder = f"{scratch_folder(spark, 'benchmark')}/windows"
+    blocks.applyInArrow(build, f"block long, {STORED_WINDOWS}").write.option("maxRecordsPerFile", 1).parquet(folder)
+    written = spark.read.schema("block long").parquet(folder)
+    paths = [path for _, path in sorted(written.select("block", "_metadata.file_path").collect())]
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    return [path.rpartition("/")[2] for path in paths]
 
 
 @dataclass(frozen=True)
 class _ShardSearch:
     """Indexes the texts of one shard, and gives the fields of FINDINGS for each."""
 
-    block: Broadcast
+    block: str
+    window_words: int
     across_cuts: bool = False
 
+    @cached_property
+    def windows(self) -> _Windows:
+        return _Windows.load(SparkFiles.get(self.block), self.window_words)
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        windows: _Windows = self.block.value
+        windows = self.windows
         characters, words = _split(texts)
         search = _occurrences_across_cuts if self.across_cuts else _occurrences
         found, first_words, end_words, owners = search(words, windows)

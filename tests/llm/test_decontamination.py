@@ -71,6 +71,14 @@ def test_findings_equal_a_plain_search(spark, options):
         assert all(words_of(text[s.start : s.end]) == words[s.first_word : s.end_word] for s in row.spans)
 
 
+def test_the_windows_of_all_blocks_are_built_in_the_tasks(spark, monkeypatch):
+    # The tasks run in other processes, which this does not reach.
+    monkeypatch.setattr("cardmart.llm.decontamination._split", lambda _: pytest.fail("split outside a task"))
+    items = [jargon(seed, 12) for seed in range(6)]
+    found = find_contamination(documents(spark, items), frame(spark, ITEMS, *enumerate(items)), block_chars=200)
+    assert sorted(found.select("doc_id", "n_hit", "item_ids").collect()) == [(n, 12, [str(n)]) for n in range(6)]
+
+
 def test_removal_cuts_the_spans_and_leaves_all_else(spark):
     item = jargon(1, 12)
     rows = [(1, f"Café 🙂: {item.upper()}! And {item}", 0), (2, f" {item}.", 0), (3, "clean", 99), (None, None, None)]
