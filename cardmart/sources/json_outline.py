@@ -1,10 +1,16 @@
-"""Checking a JSON text that comes as the pieces between its commas, and finding where one top-level object lies."""
+"""Checking a JSON text that comes as the pieces between its commas, and finding where one top-level object lies.
+
+The text may be cut into stretches of pieces that are checked apart. `change_over` tells what a stretch does to the open
+strings and brackets, and those changes add up to the `State` in which each stretch's own `Outline` starts.
+"""
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
 from enum import Enum, auto
+from typing import NamedTuple
 
 # JSON's tokens, as RFC 8259 defines them.
 BLANK = r"[ \t\n\r]*+"
@@ -12,6 +18,7 @@ STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 SCALAR = rf"{STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
 TOKEN = re.compile(rf"({SCALAR})|([^ \t\n\r])")
 ESCAPE = re.compile(r"\\.")
+MARK = re.compile(r"[{}\[\]:,]")
 CLOSERS = {"{": "}", "[": "]"}
 
 
@@ -26,58 +33,113 @@ class _Due(Enum):
     COMMA = auto()
 
 
+class State(NamedTuple):
+    """What is open between two pieces. `mark` is the last bracket, colon or comma outside a string."""
+
+    closers: str = ""
+    in_string: bool = False
+    mark: str = ""
+
+    def after(self, change: list[dict]) -> State:
+        """The state after a stretch with that result of `change_over`."""
+        own = change[self.in_string]
+        still_open = self.closers[: max(len(self.closers) - own["closed"], 0)]
+        return State(still_open + "".join(own["opened"]), own["in_string"], own["mark"] or self.mark)
+
+
+def change_over(pieces: Iterable[str]) -> list[dict]:
+    """What the pieces close and leave open: first if they start outside a string, then if they start inside one."""
+    change = [{"closed": 0, "opened": [], "in_string": in_string, "mark": ""} for in_string in (False, True)]
+    for piece in pieces:
+        parts = ESCAPE.sub("", f",{piece}").split('"')
+        for own in change:
+            for mark in MARK.findall("".join(parts[own["in_string"] :: 2])):
+                own["mark"] = mark
+                if mark in CLOSERS:
+                    own["opened"].append(CLOSERS[mark])
+                elif mark in "}]" and own["opened"]:
+                    own["opened"].pop()
+                elif mark in "}]":
+                    own["closed"] += 1
+            own["in_string"] ^= len(parts) % 2 == 0
+    return change
+
+
 class Outline:
     """Follows the pieces in order, keeping only the brackets that are open.
 
     A run of pieces that are each a whole `"name": scalar` may be given as a single one, since any number of them fits
-    wherever one does. That is what lets a file of any size be checked from its few other pieces.
+    wherever one does. `start` is the state before the first piece, unless that is also the first of the text.
     """
 
-    def __init__(self, member: str):
+    def __init__(self, member: str, start: State | None = None):
         self._member = member
         self._closers: list[str] = []
+        self._in_string = False
         self._due = _Due.VALUE
         self._just_opened = False
         self._name = ""
-        self._unfinished: list[str] = []
-        self._in_member = False
-        self._was_direct = False
+        self._met_member = False
         self._borders: list[int] | None = None
+        self._first_end: int | None = None
         self.first_entry: tuple[str, str] | None = None
+        if start is not None:
+            self._closers, self._in_string = list(start.closers), start.in_string
+            in_name = start.in_string and start.mark != ":" and start.closers.endswith("}")
+            self._due = _Due.COLON if in_name else _Due.COMMA
+
+    @property
+    def in_nested_object(self) -> bool:
+        """Whether the next piece starts in an object that lies deeper than a top-level member."""
+        return len(self._closers) > 2 and self._closers[-1] == "}"
 
     def feed(self, position: int, piece: str) -> None:
         """Take the piece that stands after that many commas."""
-        odd_quotes = ESCAPE.sub("", piece).count('"') % 2 == 1
-        ends_in_string = odd_quotes != bool(self._unfinished)
-        self._unfinished.append(f",{piece}" if position else piece)
-        if ends_in_string:
-            return
-        text, self._unfinished = "".join(self._unfinished), []
+        continues_string = self._in_string
+        self._in_string ^= ESCAPE.sub("", piece).count('"') % 2 == 1
+        # A string with commas is checked part by part, each in quotes of its own. Only its first part is a token.
+        text = '"' * continues_string + (f",{piece}" if position else piece) + ',"' * self._in_string
         for token in TOKEN.finditer(text):
-            if not self._accept(token[0], is_scalar=token[1] is not None):
+            is_scalar = token[1] is not None
+            if not (is_scalar if continues_string else self._accept(token[0], is_scalar, position)):
                 raise DamagedJson(f"unexpected {text[token.start() :][:30]!r} after comma {position}")
-        is_direct = self._in_member and len(self._closers) == 2
-        if is_direct != self._was_direct:
-            self._borders.append(position)
-        self._was_direct = is_direct
+            continues_string = False
+        if not self._in_string and self._due is not _Due.COMMA:
+            raise DamagedJson(f"the text after comma {position} ends before its value does")
+
+    def summary(self) -> dict:
+        """What `extend` needs to know of this stretch, in values that JSON can hold."""
+        member = {"borders": self._borders, "first_entry": self.first_entry} if self._met_member else None
+        end = {"closers": self._closers, "in_string": self._in_string, "due": self._due.name}
+        return {"member": member, "first_end": self._first_end, **end}
+
+    def extend(self, summary: dict) -> None:
+        """Take the next stretch, which another outline has checked."""
+        if member := summary["member"]:
+            self._borders, self.first_entry = member["borders"], member["first_entry"]
+        elif self._in_member() and summary["first_end"] is not None:
+            self._borders.append(summary["first_end"])
+        self._closers, self._in_string, self._due = summary["closers"], summary["in_string"], _Due[summary["due"]]
 
     def member_spans(self) -> list[tuple[int, int]]:
-        """Once all pieces are in: the pieces that start an entry of the member, as spans (after, up to).
+        """Once all pieces are in: the pieces that start inside the member, as spans (after, up to).
 
         Its `first_entry` is not among them, as it shares a piece with the opening brace.
         """
-        if self._closers or self._unfinished or self._due is not _Due.COMMA:
+        if self._closers or self._in_string or self._due is not _Due.COMMA:
             raise DamagedJson("the text ends before its value does")
         if self._borders is None:
             raise DamagedJson(f"there is no top-level object named {self._member!r}")
         return list(zip(self._borders[0::2], self._borders[1::2]))
 
-    def _accept(self, token: str, is_scalar: bool) -> bool:
+    def _in_member(self) -> bool:
+        return self._borders is not None and len(self._borders) == 1
+
+    def _accept(self, token: str, is_scalar: bool, position: int) -> bool:
         """Move on by one token, if JSON allows it here."""
         closer = self._closers[-1] if self._closers else None
         if token == closer and (self._due is _Due.COMMA or self._just_opened):
-            self._closers.pop()
-            self._due = _Due.COMMA
+            self._close(position)
         elif self._due is _Due.COMMA and token == "," and closer:
             self._due = _Due.NAME if closer == "}" else _Due.VALUE
         elif self._due is _Due.NAME and is_scalar and token[0] == '"':
@@ -85,19 +147,27 @@ class Outline:
         elif self._due is _Due.COLON and token == ":":
             self._due = _Due.VALUE
         elif self._due is _Due.VALUE and (is_scalar or token in CLOSERS):
-            self._start_value(token)
+            self._start_value(token, position)
         else:
             return False
         self._just_opened = token in CLOSERS
         return True
 
-    def _start_value(self, token: str) -> None:
-        if self._closers == ["}"]:
-            self._in_member = self._name == self._member and token == "{"
-            # Of a repeated name, the last value counts.
-            if self._name == self._member:
-                self._borders, self._was_direct, self.first_entry = [] if self._in_member else None, False, None
-        elif self._in_member and self.first_entry is None:
+    def _close(self, position: int) -> None:
+        self._closers.pop()
+        self._due = _Due.COMMA
+        if len(self._closers) == 1:
+            # The first top-level member to end may be one that an earlier stretch opened.
+            if self._first_end is None:
+                self._first_end = position
+            if self._in_member():
+                self._borders.append(position)
+
+    def _start_value(self, token: str, position: int) -> None:
+        # Of a repeated name, the last value counts.
+        if self._closers == ["}"] and self._name == self._member:
+            self._met_member, self._borders, self.first_entry = True, [position] if token == "{" else None, None
+        elif self._in_member() and self.first_entry is None:
             self.first_entry = self._name, token
         if token in CLOSERS:
             self._closers.append(CLOSERS[token])

@@ -5,34 +5,45 @@ which it does in parallel like line ends. A piece that starts with a quoted numb
 No piece from inside a string can look like that, as its quotes would be escaped.
 
 The tasks check every piece that is a whole entry. The other pieces, in a usual file just the first and the last, go
-through an `Outline`. Between them, the two accept a file only if it is valid JSON from end to end.
+through an `Outline` for each split, in the tasks too. Between them, the two accept a file only if it is valid JSON from
+end to end. Only summaries of the splits are collected.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.rules import FRAUD_LABEL
 from cardmart.session import small_table
-from cardmart.sources import files
+from cardmart.sources import files, json_outline
 from cardmart.sources.csv_files import write_csv
-from cardmart.sources.json_outline import BLANK, SCALAR, DamagedJson, Outline
+from cardmart.sources.json_outline import BLANK, SCALAR, DamagedJson, Outline, State, change_over
 from cardmart.sources.tables import Table
 from cardmart.workspace import materialize, report, run_stamp
 
 ENTRY_START = rf'\A{BLANK}"(-?[0-9]++)"{BLANK}:{BLANK}'
 WHOLE_ENTRY = rf"{ENTRY_START}(?:{SCALAR}){BLANK}\z"
-ANY_WHOLE_ENTRY = '"0": null'
+ANY_WHOLE_ENTRY = b'"0": null'
 
 # JSON may spell any letter as an escape.
 FRAUD_TEXT = '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in FRAUD_LABEL) + '"'
 
+# The pieces of a block in order, each with the positions that it stands for.
+Runs = Iterator[tuple[range, bytes]]
+
 log = logging.getLogger("cardmart")
 
+# The tasks get that module's code with their work, so this library need not be installed on their machines.
+cloudpickle.register_pickle_by_value(json_outline)
+
 
 def read_label_file(spark: SparkSession, path: str) -> DataFrame:
     """One `is_fraud` verdict for each `transaction_id` in the file's target; an id's last entry wins.
@@ -45,17 +56,16 @@ def read_label_file(spark: SparkSession, path: str) -> DataFrame:
     pieces = spark.read.text(path, lineSep=",").select(*map(F.expr, (*place, irregular)), *_entry())
     pieces = materialize(pieces, "label-pieces")
 
-    outline, offsets = _follow(pieces)
+    numbered = _numbered(pieces)
+    outline, nested = _follow(numbered)
     spans = outline.member_spans()
     # The reader yields no piece after a comma that ends the file.
     if files.read_bytes(spark, path, start=files.size_in_bytes(spark, path) - 1) == b",":
         raise DamagedJson("the file ends in a comma")
 
-    # There is one offset for each split.
-    numbered = pieces.join(F.broadcast(offsets), "block").withColumn("position", F.expr("place + offset"))
     pairs = ", ".join(f"array({after}L, {until}L)" for after, until in spans or [(0, 0)])
     entries = numbered.where(f"exists(array({pairs}), span -> position > span[0] AND position <= span[1])")
-    entries = entries.select("position", "transaction_id", "is_fraud")
+    entries = entries.select("position", "transaction_id", "is_fraud").join(nested, "position", "left_anti")
     if outline.first_entry:
         name, value = outline.first_entry
         first = small_table(spark, [{"value": f"{json.dumps(name)}: {value}"}], "value string")
@@ -71,30 +81,83 @@ def _entry() -> list[Column]:
     return [F.expr(f"try_cast(regexp_extract(value, r'{ENTRY_START}') AS BIGINT) AS transaction_id"), F.expr(is_fraud)]
 
 
-def _follow(pieces: DataFrame) -> tuple[Outline, DataFrame]:
-    """The outline of the file, and for each `block` the `offset` that turns its places into positions in the file."""
-    # The blocks arrive a partition at a time, and the first damage ends the reading.
-    blocks = pieces.groupBy("block").agg(
-        F.expr("min(place) AS first_place"),
-        F.expr("count(*) AS size"),
-        F.expr("sort_array(collect_list(struct(place, irregular)) FILTER (WHERE irregular IS NOT NULL)) AS irregular"),
-    )
-    outline, offsets, total, due = Outline("target"), [], 0, 0
-    for block in blocks.orderBy("block").toLocalIterator():
-        offset = total - block.first_place
-        for place, text in block.irregular:
-            if due < place + offset:
-                outline.feed(due, ANY_WHOLE_ENTRY)
-            try:
-                outline.feed(place + offset, text.decode())
-            except UnicodeDecodeError as error:
-                raise DamagedJson(f"the text after comma {place + offset} is not UTF-8") from error
-            due = place + offset + 1
-        offsets.append({"block": block.block, "offset": offset})
-        total += block.size
-    if due < total:
-        outline.feed(due, ANY_WHOLE_ENTRY)
-    return outline, small_table(pieces.sparkSession, offsets, "block bigint, offset bigint")
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Add each piece's `position` in the file, and the positions at which its block `starts` and the next `follows`."""
+    blocks, total = [], 0
+    for block, first_place, size in sorted(pieces.groupBy("block").agg(F.min("place"), F.count("*")).collect()):
+        blocks.append({"block": block, "offset": total - first_place, "starts": total, "follows": total + size})
+        total += size
+    # There is one offset for each split.
+    offsets = small_table(pieces.sparkSession, blocks, "block bigint, offset bigint, starts bigint, follows bigint")
+    return pieces.join(F.broadcast(offsets), "block").withColumn("position", F.expr("place + offset"))
+
+
+def _follow(numbered: DataFrame) -> tuple[Outline, DataFrame]:
+    """The outline of the file, and the `position` of each piece that starts in a nested object."""
+
+    def measure(block: int, runs: Runs) -> Iterator[dict]:
+        yield {"summary": json.dumps(change_over(piece.decode(errors="replace") for _, piece in runs))}
+
+    states, state = {}, None
+    for block, change in _summaries(_map_blocks(numbered, measure)):
+        states[block], state = state, (state or State()).after(change)
+
+    def check(block: int, runs: Runs) -> Iterator[dict]:
+        own = Outline("target", states[block])
+        try:
+            for positions, piece in runs:
+                if own.in_nested_object:
+                    yield from ({"position": position} for position in positions)
+                own.feed(positions.start, piece.decode())
+            summary = own.summary()
+        except UnicodeDecodeError:
+            summary = {"damage": f"the text after comma {positions.start} is not UTF-8"}
+        except DamagedJson as damage:
+            summary = {"damage": str(damage)}
+        yield {"summary": json.dumps(summary)}
+
+    outline, checked = Outline("target"), materialize(_map_blocks(numbered, check), "label-outline")
+    # The states are right up to the first damage, so that is the one to report.
+    for _, summary in _summaries(checked):
+        if "damage" in summary:
+            raise DamagedJson(summary["damage"])
+        outline.extend(summary)
+    return outline, checked.select("position").dropna()
+
+
+def _map_blocks(numbered: DataFrame, work: Callable[[int, Runs], Iterator[dict]]) -> DataFrame:
+    """Have tasks stream each block's runs through `work`, whose rows hold either a `position` or a `summary`."""
+    schema = pa.schema({"block": pa.int64(), "position": pa.int64(), "summary": pa.string()})
+
+    def runs_of(rows: Iterator[dict], due: int, follows: int) -> Runs:
+        for row in rows:
+            if due < row["position"]:
+                yield range(due, row["position"]), ANY_WHOLE_ENTRY
+            due = row["position"] + 1
+            yield range(row["position"], due), ANY_WHOLE_ENTRY if row["irregular"] is None else row["irregular"]
+        if due < follows:
+            yield range(due, follows), ANY_WHOLE_ENTRY
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        results = (
+            {"block": block, **result}
+            for (block, *borders), own in groupby(rows, lambda row: (row["block"], row["starts"], row["follows"]))
+            for result in work(block, runs_of(own, *borders))
+        )
+        while batch := list(islice(results, 10_000)):
+            yield pa.RecordBatch.from_pylist(batch, schema)
+
+    # A block's first piece always goes along, so that one with nothing but whole entries is seen too.
+    needed = numbered.where("irregular IS NOT NULL OR position = starts")
+    needed = needed.select("block", "starts", "follows", "position", "irregular")
+    in_order = needed.repartition("block").sortWithinPartitions("position")
+    return in_order.mapInArrow(in_task, "block bigint, position bigint, summary string")
+
+
+def _summaries(results: DataFrame) -> list[tuple[int, dict | list]]:
+    """Each block with its summary, in the order of the file."""
+    return [(block, json.loads(text)) for block, text in sorted(results.select("block", "summary").dropna().collect())]
 
 
 def load_label_file(labels: Table, path: str, output_dir: str) -> bool:

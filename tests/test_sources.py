@@ -1,3 +1,4 @@
+import cProfile
 import csv
 import json
 import random
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from cardmart.sources.csv_files import read_csv, write_csv
 from cardmart.sources.csv_lines import ingest_transactions_csv, rejected_csv_lines
 from cardmart.sources.json_documents import convert_label_json, convert_mcc_json, read_mcc_file
-from cardmart.sources.json_outline import DamagedJson, Outline
+from cardmart.sources.json_outline import DamagedJson, Outline, State, change_over
 from cardmart.sources.label_file import convert_label_file, load_label_file, read_label_file
 from cardmart.sources.tables import Table
 from tests.awkward import JUDGED_LINES
@@ -145,6 +146,21 @@ def test_only_the_entries_of_the_target_are_labels(spark, tmp_path, text, verdic
     assert dict(read_label_file(spark, str(tmp_path / "labels.json")).collect()) == verdicts
 
 
+def test_commas_and_nested_values_are_checked_in_the_tasks(spark, settings, tmp_path):
+    # Made-up labels, most of which do not fit into one piece.
+    labels = ["Yes", "Yes, or no", {"x": 0, "1": "Yes", "9999": "Yes", "y,z": [1, 2]}, ["Yes", {"a": 0, "2": "Yes"}]]
+    target = {str(number): labels[number % 4] for number in range(400)}
+    target |= {"400": "{[," * 900, "a," * 900: "Yes", "401": dict.fromkeys(range(500), "Yes")}
+    path = tmp_path / "labels.json"
+    path.write_text(json.dumps({"before": list(range(900)), "target": target, "z": dict.fromkeys(range(300), "Yes")}))
+    settings("spark.sql.files.maxPartitionBytes", "1009")
+
+    with cProfile.Profile() as this_process:
+        verdicts = dict(read_label_file(spark, str(path)).collect())
+    assert verdicts == {number: number % 4 == 0 and number < 400 for number in range(402)}
+    assert not any(call.code is Outline.feed.__code__ for call in this_process.getstats())
+
+
 def test_a_damaged_label_file_is_refused_and_the_last_good_labels_stay(spark, settings, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", "1009")
     table, entries = Table(spark, str(tmp_path / "labels")), b"".join(b'"%d": "No", ' % n for n in range(200))
@@ -182,6 +198,27 @@ def test_the_outline_accepts_what_a_json_parser_does(start, removed, inserted):
         outline.member_spans()
 
 
+@search(max_examples=2000, deadline=None)
+@given(st.integers(0, len(SOUND_JSON)), st.integers(0, 4), st.text('{}[],:"\\ 1e', max_size=3), st.integers(1, 4))
+def test_stretches_that_are_checked_apart_give_the_outline_of_the_whole(start, removed, inserted, size):
+    pieces = (SOUND_JSON[:start] + inserted + SOUND_JSON[start + removed :]).split(",")
+
+    def outcome(size):
+        whole, state = Outline("target"), None
+        try:
+            for first in range(0, len(pieces), size):
+                stretch, own = pieces[first : first + size], Outline("target", state)
+                for position, piece in enumerate(stretch, first):
+                    own.feed(position, piece)
+                whole.extend(own.summary())
+                state = (state or State()).after(change_over(stretch))
+            return whole.member_spans()
+        except DamagedJson as damage:
+            return str(damage)
+
+    assert outcome(size) == outcome(len(pieces))
+
+
 def test_csv_round_trip_finds_columns_by_name(spark, tmp_path):
     texts = ['Bad PIN,"No" Funds', " padded ", "back\\slash\\", "#hash", "two\nlines", "Zürich", None]
     written = frame(spark, "text string, extra int, id bigint", *((text, 0, n) for n, text in enumerate(texts)))
