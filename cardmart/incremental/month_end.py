@@ -22,7 +22,7 @@ from cardmart.plans.inputs import BuildInputs
 from cardmart.plans.warehouse import Check, Warehouse
 from cardmart.quality.keys import BAD_KEY_COUNTS, dimensions_by_key, foreign_key_summary, key_uniqueness
 from cardmart.quality.labels import label_coverage
-from cardmart.session import run_together
+from cardmart.session import run_together, sortable_splits
 from cardmart.sources.extract import read_raw_tables
 
 FEEDS = ("transaction_feed", "label_feed", "user_feed", "card_feed")
@@ -46,7 +46,8 @@ def close_month(
         merges["cards"] = lambda: merge_cards(warehouse.table("model", "dim_card"), feeds["card_feed"], snapshot)
     if "transaction_feed" in feeds or "label_feed" in feeds:
         merges["facts"] = lambda: LiveFact.of(warehouse).merge(feeds.get("transaction_feed"), feeds.get("label_feed"))
-    run_together(spark, merges)
+    with sortable_splits(spark):
+        run_together(spark, merges)
     advance_snapshot(warehouse, snapshot)
     checks = warehouse.report("month_end", _model_checks(warehouse.star()))
     return checks + (store_export(warehouse, warehouse.star()) if export else [])

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from cardmart.functions.arithmetic import count_sum
 from cardmart.operators.differences import replacements
-from cardmart.operators.joins import join_matching_nulls
 from cardmart.sources.tables import Table
 
 
@@ -41,7 +40,7 @@ def merge(
 
 def stored_rows(table: Table, keys: DataFrame, schema: StructType) -> DataFrame:
     """The table's rows that have one of `keys`. Null is a key like any other."""
-    return join_matching_nulls(table.read_around(keys, schema), keys.distinct(), keys.columns, "left_semi")
+    return table.read_keys(keys, schema)
 
 
 def newest_record(stored: Column) -> Column:

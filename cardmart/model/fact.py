@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.sources.tables import Table
+from cardmart.sources.tables import Table, join_in_layout
 
 FACT_COLUMNS = {
     "transaction_id": "bigint",
@@ -60,5 +60,6 @@ def write_fact(
     At every size it is partitioned by ranges of its id. So a merge opens only the partitions that it touches, and
     since ids grow with time, Parquet's statistics let a date slicer skip most files.
     """
-    facts = with_verdicts(unlabelled_facts(transactions), verdicts)
+    flags = verdicts.select("transaction_id", "is_fraud")
+    facts = join_in_layout(unlabelled_facts(transactions), flags, "transaction_id")
     return table.write(facts, key="transaction_id", compression=FACT_CODEC, observe=observe)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,14 @@ from cardmart.functions.sketches import frequent_items
 HOT_SHARE = 0.001
 MAX_SALTS = 1024
 
+# The bytes of files that one task of a join should take. Sorted and hashed, they need some thirty times that memory.
+MIN_TASK_BYTES = 2**19
+MAX_TASK_BYTES = 2**23
+MAX_TASKS = 2**16
+
+# The rows of a file are marked in pages of this many 64-bit words.
+PAGE_WORDS = 64
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate of a table's size, which costs no job. It is close for a scan, and far too high for a join."""
@@ -25,6 +34,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def task_count(scan: DataFrame) -> int:
+    """Over how many tasks to spread the rows of a scan, so that a task's share does not grow with the table."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not scan.inputFiles():
+        return cores
+    size = estimated_bytes(scan)
+    return min(max(1, ceil(size / MAX_TASK_BYTES), min(cores, size // MIN_TASK_BYTES)), MAX_TASKS)
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Per column, the values (null included) that an estimated `share` of the rows or more hold.
 
@@ -47,6 +65,31 @@ def join_matching_nulls(rows: DataFrame, table: DataFrame, key: Sequence[str], h
     return rows.join(renamed, condition, how).drop(*(f"_other_{name}" for name in key))
 
 
+def filter_by_keys(scan: DataFrame, keys: DataFrame, *, keep: bool) -> DataFrame:
+    """The rows of a Parquet scan that have one of `keys`, or without `keep` the others. Null is a key like any other.
+
+    However many the keys are, the rows are not shuffled. Only their key columns go through the join, which finds
+    the places of the matches in the files. Those come back to the scan as one bit for each row.
+    """
+    places = {
+        "_file": F.expr("_metadata.file_path"),
+        "_page": F.expr(f"_metadata.row_index div {64 * PAGE_WORDS}"),
+        "_bit": F.expr(f"int(_metadata.row_index % {64 * PAGE_WORDS})"),
+    }
+    placed = scan.withColumns(places)
+    pages = (
+        join_matching_nulls(placed.select(*keys.columns, *places), keys, keys.columns, "left_semi")
+        .groupBy("_file", "_page", F.expr("shiftright(_bit, 6) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, _bit % 64)) AS bits"))
+        .groupBy("_file", "_page")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
+        .selectExpr("_file", "_page", f"transform(sequence(0, {PAGE_WORDS - 1}), word -> words[word]) AS _marks")
+    )
+    matched = F.expr("getbit(_marks[shiftright(_bit, 6)], _bit % 64) <=> 1")
+    marked = placed.join(F.broadcast(pages), ["_file", "_page"], "left")
+    return marked.where(matched if keep else ~matched).select(*scan.columns)
+
+
 def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], *, match_nulls: bool = False) -> DataFrame:
     """Left-join each lookup table, which has one row per key, on the key column that names it.
 

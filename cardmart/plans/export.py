@@ -23,7 +23,7 @@ from cardmart.quality.keys import require_unique
 from cardmart.reports.measures import FRAUD_KPIS, VALUE_KPIS
 from cardmart.reports.overview import REPORT_SLICERS, side_by_side
 from cardmart.rules import SENSITIVE_COLUMNS
-from cardmart.session import run_together
+from cardmart.session import run_together, sortable_splits
 from cardmart.sources import files
 from cardmart.sources.schemas import identifier
 from cardmart.workspace import run_stamp
@@ -54,7 +54,8 @@ def store_export(warehouse: Warehouse, star: Star) -> list[Check]:
         read_back = partial(_read_back, star.fact_transactions, FACT_TABLE, draft, written)
         checks[FACT_TABLE] = run_together(spark, {"fact": read_back, "analysis": export_analysis})["fact"]
 
-    run_together(spark, {"fact": export_fact_then_analysis} | {n: partial(export, n, star) for n in DIMENSION_KEYS})
+    with sortable_splits(spark):
+        run_together(spark, {"fact": export_fact_then_analysis} | {n: partial(export, n, star) for n in DIMENSION_KEYS})
     for name in STAR_TABLES:
         if files.exists(spark, warehouse.export_folder(name)):
             files.move(spark, warehouse.export_folder(name), f"{warehouse.layer('former_exports')}/{stamp}/{name}")

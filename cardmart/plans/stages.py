@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.arithmetic import money_sum, money_total
 from cardmart.model import analysis, dimensions, staging
 from cardmart.model.dimensions import DIMENSION_KEYS
-from cardmart.model.fact import write_fact
+from cardmart.model.fact import FACT_CODEC, write_fact
 from cardmart.model.star import FACT_TABLE, Star
 from cardmart.plans.inputs import BuildInputs
 from cardmart.plans.warehouse import Check, Warehouse
@@ -69,7 +69,10 @@ def store_staging(
             rows = typed(rows)
         totals = F.count("*").alias("row_count"), money_sum(money).alias("money_total")
         stored = warehouse.table("staging", name).write(
-            rows, key=MERGE_KEYS.get(name), observe=lambda final: final.observe(written, *totals)
+            rows,
+            key=MERGE_KEYS.get(name),
+            compression=FACT_CODEC if name == "transactions" else "snappy",
+            observe=lambda final: final.observe(written, *totals),
         )
         wanted = (expected or {}).get(name, source.get.get("rows", 0))
         figures = {**written.get, "expected": wanted, "column_count": len(stored.columns)}

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -29,6 +30,10 @@ TUNING = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# Stored facts take some fifteen times their bytes in memory, so a task can sort this many without spilling.
+SORTABLE_SPLIT_BYTES = 2**25
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A tuned session. Without `master`, the one given to spark-submit is used."""
@@ -46,6 +51,23 @@ def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> d
     return {name: future.result() for name, future in futures.items()}
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, the session's scans give no task more than it can sort in memory."""
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= SORTABLE_SPLIT_BYTES:
+        yield
+        return
+    own = spark.conf.get(SPLIT_SETTING, None)
+    spark.conf.set(SPLIT_SETTING, SORTABLE_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(SPLIT_SETTING)
+        else:
+            spark.conf.set(SPLIT_SETTING, own)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
     """A few rows that are already in hand as a DataFrame. Going through Arrow starts no Python workers."""
     fields = StructType.fromDDL(schema)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from cardmart.operators.differences import WEIGHT
-from cardmart.operators.joins import join_matching_nulls
+from cardmart.operators.joins import estimated_bytes, filter_by_keys, join_matching_nulls, task_count
 from cardmart.session import no_rows
 from cardmart.sources import files
 
@@ -40,6 +40,15 @@ RANGE_BITS = 24
 DAY_BITS = 4
 PARTITIONS = 1024
 
+# A range of ids is cut into 2 ** SLICE_BITS slices, so that many tasks can join and write it.
+SLICE_BITS = 4
+CROWDED_SLICE_ROWS = 2**21
+
+# A merge gathers the rows of files that are smaller than this on average. Those of larger files are not shuffled.
+SMALL_FILE_BYTES = 2**20
+# Rows with no more columns than this cost as little to shuffle as their keys and places do.
+NARROW_COLUMNS = 4
+
 
 class MissingTable(LookupError):
     """The table has no complete version."""
@@ -111,6 +120,13 @@ class Table:
         """
         return self._scan(schema, self._locations(self.version(), _partitions_of(keys)) if self.exists() else [])
 
+    def read_keys(self, keys: DataFrame, schema: StructType) -> DataFrame:
+        """Those rows of `read_around` that have one of `keys`. Null is a key like any other."""
+        stored = self.read_around(keys, schema)
+        if _is_bulky(stored):
+            return filter_by_keys(stored, keys, keep=True)
+        return join_matching_nulls(stored, keys.distinct(), keys.columns, "left_semi")
+
     def write(
         self,
         rows: DataFrame,
@@ -123,11 +139,14 @@ class Table:
         """Replace the table's rows, and return them as stored.
 
         A table that will take merges is given their `key`, an id or a date. `observe` may attach an observation to the
-        last stage of the write, where a task that is run again is still counted once.
+        last stage of the write, where a task that is run again is still counted once. Rows from `join_in_layout` are
+        written from where they lie.
         """
-        number = self._next_number()
+        number, schema = self._next_number(), (rows.drop(KEY_RANGE) if key else rows).schema
+        if key and KEY_RANGE not in rows.columns:
+            rows = _in_layout(rows, key)
         partitions = self._write_rows(rows, number, key, compression, observe)
-        self.commit(Version(number, rows.schema.jsonValue(), compression, batch_id, key, partitions))
+        self.commit(Version(number, schema.jsonValue(), compression, batch_id, key, partitions))
         return self.read()
 
     def change(
@@ -146,8 +165,12 @@ class Table:
         if previous.key not in (None, key[0]):
             raise ValueError(f"{self.path} is partitioned by {previous.key}, not by {key[0]}")
         stored = self._scan(schema, self._locations(previous, touched))
-        kept = join_matching_nulls(stored, changes.where(f"{WEIGHT} < 0").select(*key), key, "left_anti")
-        rows = kept.unionByName(changes.where(f"{WEIGHT} > 0").drop(WEIGHT))
+        lost, gained = changes.where(f"{WEIGHT} < 0").select(*key), changes.where(f"{WEIGHT} > 0").drop(WEIGHT)
+        if previous.key and _is_bulky(stored):
+            kept = filter_by_keys(stored, lost, keep=False)
+            rows = kept.withColumn(KEY_RANGE, _key_range(kept, key[0])).unionByName(_in_layout(gained, key[0]))
+        else:
+            rows = _in_layout(join_matching_nulls(stored, lost, key, "left_anti").unionByName(gained), key[0])
         partitions = {name: holder for name, holder in previous.partitions.items() if name not in touched}
         partitions |= self._write_rows(rows, number, key[0], compression)
         self.commit(Version(number, schema.jsonValue(), compression, batch_id, key[0], partitions, is_merge=True))
@@ -180,9 +203,8 @@ class Table:
         compression: str,
         observe: Callable[[DataFrame], DataFrame] | None = None,
     ) -> dict[str, int]:
-        """Write the files of a version, and return its partitions. A large partition is split over many tasks."""
+        """Write the files of a version, and return its partitions. With a key, the rows must have their KEY_RANGE."""
         if key:
-            rows = rows.withColumn(KEY_RANGE, _key_range(rows, key)).hint("rebalance", KEY_RANGE)
             rows = rows.sortWithinPartitions(KEY_RANGE, key)
         writer = (observe(rows) if observe else rows).write.option("compression", compression)
         if not key:
@@ -226,6 +248,37 @@ class Table:
         return f"{self.path}/v{number:06d}"
 
 
+def join_in_layout(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Left-join two large tables on an id, for `Table.write` with that key. One shuffle serves the join and the write.
+
+    Each slice of a partition goes to one task, and so becomes one file of neighbouring ids. Ids that crowd a slice,
+    as when they differ only in their highest bits, are joined by hash instead, and the write shuffles them again.
+    """
+    # An odd number of tasks also shares out slices that lie a power of two apart.
+    tasks = min(task_count(rows), PARTITIONS << SLICE_BITS) | 1
+    own_slice = F.pmod(F.shiftright(F.col(key).cast("bigint"), RANGE_BITS - SLICE_BITS), PARTITIONS << SLICE_BITS)
+    if tasks > 1 and rows.groupBy(own_slice).count().where(f"count > {CROWDED_SLICE_ROWS}").collect():
+        return rows.join(other.hint("merge"), key, "left")
+
+    def dealt(side: DataFrame) -> DataFrame:
+        placed = side.withColumns({KEY_RANGE: _key_range(side, key), "_task": F.pmod(own_slice, tasks).cast("int")})
+        return placed.repartitionById(tasks, "_task")
+
+    return dealt(rows).join(dealt(other).hint("merge"), [KEY_RANGE, key, "_task"], "left").drop("_task")
+
+
+def _in_layout(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with their KEY_RANGE, and shuffled by it. A large partition is split over many tasks."""
+    return rows.withColumn(KEY_RANGE, _key_range(rows, key)).hint("rebalance", KEY_RANGE)
+
+
+def _is_bulky(stored: DataFrame) -> bool:
+    """Whether a scan has wide rows in large files."""
+    if len(stored.columns) <= NARROW_COLUMNS:
+        return False
+    return 0 < len(stored.inputFiles()) * SMALL_FILE_BYTES <= estimated_bytes(stored)
+
+
 def _key_range(rows: DataFrame, key: str) -> Column:
     is_date = isinstance(rows.schema[key].dataType, DateType)
     number = F.shiftright(F.unix_date(key), DAY_BITS) if is_date else F.shiftright(key, RANGE_BITS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import uuid
 from pathlib import Path
 
@@ -32,6 +33,12 @@ def write_extract(folder, **tables):
     return str(folder)
 
 
+def wide_transactions(rows, width):
+    """Transactions whose city, made up for the test, is that many random characters, which a shuffle cannot shrink."""
+    noise = random.Random(0)
+    return [{"id": n, "amount": "$10", "merchant_city": noise.randbytes(width // 2).hex()} for n in range(rows)]
+
+
 def frame(spark, schema, *rows):
     """Tuples as a DataFrame."""
     names = spark.createDataFrame([], schema).columns
@@ -77,6 +84,11 @@ def plan_of(result):
 
 def records_read(spark, action):
     """How many records the Spark jobs of an action read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark, action):
+    """The metrics of each stage of the Spark jobs of an action."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -86,4 +98,4 @@ def records_read(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]

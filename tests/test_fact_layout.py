@@ -10,7 +10,7 @@ from cardmart.model.fact import FACT_COLUMNS
 from cardmart.plans.warehouse import Warehouse
 from cardmart.sources.extract import read_raw
 from cardmart.sources.tables import RANGE_BITS
-from tests.support import assert_matches_sql, plan_of, write_extract
+from tests.support import assert_matches_sql, plan_of, stages_of, wide_transactions, write_extract
 
 RANGE = 2**RANGE_BITS
 SENT_AT = datetime(2019, 11, 2)
@@ -50,6 +50,24 @@ def test_a_batch_of_one_old_and_one_new_id_leaves_the_other_partitions_unopened(
     assert live.facts.superseded() == [f"{live.facts.path}/v000001/rows/key_range=0"]
 
 
+def test_a_load_shuffles_the_facts_once_and_a_merge_only_those_it_names(spark, as_on_a_cluster, tmp_path, live):
+    rows, width = 10_000, 512
+    messages = [{"message_id": n, "sent_at": SENT_AT} for n in (0, 63, 4096, rows, RANGE)]
+    data_dir = write_extract(
+        tmp_path / "extract",
+        raw_transactions=wide_transactions(rows, width),
+        fraud_labels=[{"entry_no": n, "transaction_id": n, "label": "Yes"} for n in range(0, rows, 3)],
+        transaction_feed=[message | {"id": message["message_id"], "date": SENT_AT} for message in messages],
+    )
+
+    def copies_shuffled(action):
+        return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action)) / (rows * width)
+
+    assert copies_shuffled(lambda: live.load(data_dir)) < 1.5
+    assert copies_shuffled(lambda: live.merge(read_raw(spark, data_dir, "transaction_feed"))) < 0.2
+    assert_matches_sql(live.facts.read(), upsert_fact, data_dir)
+
+
 def test_a_read_after_merges_is_one_plain_scan(spark, data_dir):
     plan = plan_of(upsert_fact(spark, data_dir))
     assert plan.count("FileScan") == 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardmart.operators.bursts import bursts
 from cardmart.operators.components import component_roots
 from cardmart.operators.differences import difference, fingerprint
-from cardmart.operators.joins import enrich
+from cardmart.operators.joins import enrich, filter_by_keys
 from cardmart.operators.latest import latest
 from cardmart.operators.ranking import rank_rows, tile
 from cardmart.operators.running import with_earlier
@@ -105,3 +105,14 @@ def test_difference_and_fingerprint_see_where_a_null_is(spark):
     assert set(difference(old, new).collect()) == {(1, None, -1), (None, 1, 1)}
     assert old.agg(*fingerprint(old)).first() != new.agg(*fingerprint(new)).first()
     assert old.agg(*fingerprint(old)).first() == old.repartition(3).agg(*fingerprint(old)).first()
+
+
+@pytest.mark.parametrize("keep", [True, False])
+def test_filtering_by_keys_is_exact_across_files_and_splits(spark, as_on_a_cluster, settings, tmp_path, keep):
+    rows = spark.range(20_000, numPartitions=2).selectExpr("nullif(id % 7001, 5) AS k", "id")
+    rows.write.option("parquet.block.size", 16_384).parquet(str(tmp_path / "rows"))
+    settings("spark.sql.files.maxPartitionBytes", "32k")
+    wanted = {None, -1, *range(0, 7001, 3)}
+    keys = frame(spark, "k bigint", *[(key,) for key in wanted] * 2)
+    found = filter_by_keys(spark.read.parquet(str(tmp_path / "rows")), keys, keep=keep)
+    assert_same_rows(found.collect(), [row for row in rows.collect() if (row.k in wanted) == keep])

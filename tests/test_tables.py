@@ -6,8 +6,10 @@ from pyspark.errors import PySparkException
 
 from cardmart import workspace
 from cardmart.incremental.upserts import in_batches, tally, upsert
-from cardmart.sources.tables import PARTITIONS, RANGE_BITS, MissingTable, Table
-from tests.support import frame
+from cardmart.session import SORTABLE_SPLIT_BYTES, SPLIT_SETTING, sortable_splits
+from cardmart.sources import tables
+from cardmart.sources.tables import PARTITIONS, RANGE_BITS, MissingTable, Table, join_in_layout
+from tests.support import assert_same_rows, frame
 
 MESSAGES = "k bigint, v string, message_id bigint"
 
@@ -64,6 +66,25 @@ def test_scattered_ids_make_a_bounded_number_of_partitions_and_an_emptied_one_go
     assert sorted(row.k for row in table.read().collect()) == sorted(keys)
 
 
+@pytest.mark.parametrize("crowded_from", [1, tables.CROWDED_SLICE_ROWS])
+def test_a_join_in_layout_stores_what_a_plain_left_join_gives(spark, table, monkeypatch, crowded_from):
+    monkeypatch.setattr(tables, "CROWDED_SLICE_ROWS", crowded_from)
+    keys = [None, 1, 1, -7, 2**20, 2**RANGE_BITS, 2**63 - 1]
+    rows = frame(spark, "k bigint, a bigint", *((key, n) for n, key in enumerate([*keys, 2])))
+    other = frame(spark, "k bigint, b bigint", *((key, n) for n, key in enumerate([*keys, 3])))
+    stored = table.write(join_in_layout(rows, other, "k"), key="k")
+    assert_same_rows(stored.collect(), rows.join(other, "k", "left").collect())
+
+
+@pytest.mark.parametrize("own", [None, "1g", "1m"])
+def test_splits_are_only_ever_lowered_and_only_within_the_block(spark, settings, own):
+    if own:
+        settings(SPLIT_SETTING, own)
+    with sortable_splits(spark):
+        assert spark.conf.get(SPLIT_SETTING) == ("1m" if own == "1m" else str(SORTABLE_SPLIT_BYTES))
+    assert spark.conf.get(SPLIT_SETTING, None) == own
+
+
 @pytest.mark.parametrize("count", [0, 1, 100])
 def test_batches_hold_every_message_once(spark, count):
     feed = spark.range(count).withColumnRenamed("id", "message_id")
