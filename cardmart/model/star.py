@@ -16,9 +16,10 @@ from cardmart.functions.arithmetic import amount_sum
 from cardmart.model import analysis, dimensions, staging
 from cardmart.model.dimensions import DIMENSION_KEYS
 from cardmart.model.fact import FACT_COLUMNS, unlabelled_facts, with_verdicts
-from cardmart.operators.joins import enrich, join_matching_nulls
+from cardmart.operators.joins import enrich, join_matching_nulls, task_count
 from cardmart.rules import CALENDAR_START, SNAPSHOT_DATE
 from cardmart.sources import files
+from cardmart.sources.extract import read_raw
 from cardmart.sources.tables import Table
 from cardmart.workspace import materialize
 
@@ -91,7 +92,11 @@ class Star:
 
     @cached_property
     def fact_transactions(self) -> DataFrame:
-        return with_verdicts(self.transactions, staging.stage_fraud_labels(self.spark, self.folder))
+        # The join takes its number of tasks from the labels. Left to itself, Spark would go by the shuffled bytes,
+        # which are so few that one task would sort and sum millions of facts.
+        labels = read_raw(self.spark, self.folder, "fraud_labels")
+        labels = labels.repartition(task_count(self.transactions), "transaction_id")
+        return with_verdicts(self.transactions, staging.final_verdicts(labels))
 
     @cached_property
     def fraud_transactions(self) -> DataFrame:

@@ -3,6 +3,8 @@
 import pytest
 
 from cardmart.jobs import JOBS
+from cardmart.operators import joins as join_operators
+from tests.support import stages_of, wide_transactions, write_extract
 
 
 def shuffled_joins_of_raw_facts(node, joins=()):
@@ -41,3 +43,14 @@ def test_single_facts_are_shuffled_only_by_their_unique_id(spark, as_on_a_cluste
     plan = JOBS[name](spark, awkward_dir)._jdf.queryExecution().optimizedPlan()
     (join,) = shuffled_joins_of_raw_facts(plan)
     assert "transaction_id" in join
+
+
+@pytest.mark.parametrize("name", ["fraud_rate_significance"])
+def test_the_label_join_is_shared_out_by_the_size_of_the_facts(spark, tmp_path, monkeypatch, name):
+    """The facts fill ten tasks' shares, but what is shuffled of them is so little that Spark would use one task."""
+    rows, width = 10_000, 256
+    monkeypatch.setattr(join_operators, "MAX_TASK_BYTES", rows * width // 10)
+    labels = [{"entry_no": n, "transaction_id": n, "label": "No" if n % 9 else "Yes"} for n in range(rows)]
+    extract = write_extract(tmp_path, raw_transactions=wide_transactions(rows, width), fraud_labels=labels)
+    stages = stages_of(spark, lambda: JOBS[name](spark, extract).collect())
+    assert max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages) < rows / 3
