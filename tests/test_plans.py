@@ -45,7 +45,7 @@ def test_single_facts_are_shuffled_only_by_their_unique_id(spark, as_on_a_cluste
     assert "transaction_id" in join
 
 
-@pytest.mark.parametrize("name", ["fraud_rate_significance", "fraud_risk_relativities"])
+@pytest.mark.parametrize("name", ["fraud_rate_significance", "fraud_risk_relativities", "segment_leaders"])
 def test_the_label_join_is_shared_out_by_the_size_of_the_facts(spark, tmp_path, monkeypatch, name):
     """The facts fill ten tasks' shares, but what is shuffled of them is so little that Spark would use one task."""
     rows, width = 10_000, 256
