@@ -62,7 +62,7 @@ def fraud_features(star: Star, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     split = f"""CASE WHEN is_fraud IS NULL THEN 'unlabelled'
                      WHEN date_key >= DATE '{holdout_from}' THEN 'holdout'
                      ELSE 'train' END AS data_split"""
-    return star.with_attributes(star.fact_transactions, ATTRIBUTES).selectExpr(
+    return star.with_attributes(star.fact_transactions, ATTRIBUTES, star.join_tasks).selectExpr(
         "transaction_id", "is_fraud", split, *(f"{formula} AS {name}" for name, formula in FEATURES.items())
     )
 

@@ -90,12 +90,18 @@ class Star:
         """The facts for work that does not need `is_fraud`, and so need not wait for the labels."""
         return unlabelled_facts(staging.stage_transactions(self.spark, self.folder))
 
+    @cached_property
+    def join_tasks(self) -> int:
+        """Into how many partitions to deal a table that the facts join by shuffle, and so the join itself.
+
+        Left to itself, Spark would go by the shuffled bytes, which are so few that one task would sort and sum
+        millions of facts.
+        """
+        return task_count(self.transactions)
+
     @cached_property
     def fact_transactions(self) -> DataFrame:
-        # The join takes its number of tasks from the labels. Left to itself, Spark would go by the shuffled bytes,
-        # which are so few that one task would sort and sum millions of facts.
-        labels = read_raw(self.spark, self.folder, "fraud_labels")
-        labels = labels.repartition(task_count(self.transactions), "transaction_id")
+        labels = read_raw(self.spark, self.folder, "fraud_labels").repartition(self.join_tasks, "transaction_id")
         return with_verdicts(self.transactions, staging.final_verdicts(labels))
 
     @cached_property
@@ -152,14 +158,18 @@ class Star:
             dimension = dimension.join(self.customer_value.select(key, "value_decile"), key, "left")
         return dimension.select(key, *wanted)
 
-    def with_attributes(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
-        """Add dimension attributes to rows that have the keys. An unknown key leaves its attributes null."""
+    def with_attributes(self, rows: DataFrame, names: Collection[str], tasks: int | None = None) -> DataFrame:
+        """Add dimension attributes to rows that have the keys. An unknown key leaves its attributes null.
+
+        A dimension that is too large to broadcast is joined in at least `tasks` tasks.
+        """
         keys = [key for key, attributes in ATTRIBUTES.items() if set(attributes) & set(names)]
         lookups = {key: self.attributes_of(key, names) for key in keys}
         if "value_decile" in names:
             # This lookup is itself a join. Only once it is stored does its size say whether the rows must move.
             lookups["client_id"] = materialize(lookups["client_id"], "customers")
-        return enrich(rows, lookups)
+        row_id = "transaction_id" if "transaction_id" in rows.columns else None
+        return enrich(rows, lookups, tasks=tasks, row_id=row_id)
 
 
 class StoredStar(Star):
@@ -241,5 +251,5 @@ def star_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "year_month",
         "is_weekend",
     ]
-    wide = star.with_attributes(star.fact_transactions, attributes)
+    wide = star.with_attributes(star.fact_transactions, attributes, star.join_tasks)
     return wide.select("transaction_id", "client_id", "amount", "channel", "is_fraud", *attributes)

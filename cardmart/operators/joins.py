@@ -90,11 +90,21 @@ def filter_by_keys(scan: DataFrame, keys: DataFrame, *, keep: bool) -> DataFrame
     return marked.where(matched if keep else ~matched).select(*scan.columns)
 
 
-def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], *, match_nulls: bool = False) -> DataFrame:
+def enrich(
+    rows: DataFrame,
+    lookups: Mapping[str, DataFrame],
+    *,
+    match_nulls: bool = False,
+    tasks: int | None = None,
+    row_id: str | None = None,
+) -> DataFrame:
     """Left-join each lookup table, which has one row per key, on the key column that names it.
 
     A table is broadcast only if its size allows. Otherwise it is joined by shuffle, and the keys that
     are frequent in `rows` are salted, so that no task receives all the rows of a hot key.
+
+    Such a join has at least `tasks` tasks, unless it matches nulls. Its salts come from the column `row_id`,
+    or else from all columns, none of which Spark can then leave out of the steps before.
     """
     large = [key for key, table in lookups.items() if not fits_broadcast(table)]
     hot = _hot_keys(rows, large) if large else {}
@@ -103,8 +113,10 @@ def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], *, match_nulls: bo
         if key not in large:
             table = F.broadcast(table)
         elif key in hot:
-            rows, table = _salted(rows, table, hot[key])
+            rows, table = _salted(rows, table, hot[key], [row_id] if row_id else rows.columns)
             on.append("_salt")
+        if key in large and tasks:
+            table = table.repartition(tasks, *on)
         rows = join_matching_nulls(rows, table, on) if match_nulls else rows.join(table, on, "left")
         rows = rows.drop("_salt")
     return rows
@@ -121,10 +133,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
     return conditions
 
 
-def _salted(rows: DataFrame, table: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+def _salted(rows: DataFrame, table: DataFrame, is_hot: Column, salt_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides with a `_salt` column: hot rows get one of many salts, their lookup rows all of them."""
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     # Unlike a random number, a hash of the row is the same when a lost task is run again.
-    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(F.hash(*salt_by), F.lit(salts))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn("_salt", own_salt), table.withColumn("_salt", F.explode(all_salts))

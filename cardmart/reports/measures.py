@@ -129,7 +129,7 @@ def _cells(star: Star, context: FilterContext, parts: Sequence[str], per_custome
     labelled = "is_fraud" in context.attributes or LABEL_MEASURES.intersection(parts)
     facts = star.fact_transactions if labelled else star.transactions
     facts = facts.withColumns({name: derive() for name, derive in DERIVED_ATTRIBUTES.items() if name in early})
-    facts = star.with_attributes(_pruned(star, facts, context), early)
+    facts = star.with_attributes(_pruned(star, facts, context), early, star.join_tasks)
     facts = context.per_selection(facts).where(context.passes(early))
     facts = facts.withColumn("in_slice", context.passes(["is_fraud"]))
 

@@ -54,3 +54,34 @@ def test_the_label_join_is_shared_out_by_the_size_of_the_facts(spark, tmp_path,
     extract = write_extract(tmp_path, raw_transactions=wide_transactions(rows, width), fraud_labels=labels)
     stages = stages_of(spark, lambda: JOBS[name](spark, extract).collect())
     assert max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages) < rows / 3
+
+
+FACTS, CITY_WIDTH = 10_000, 256
+
+
+@pytest.fixture
+def portfolio(tmp_path, monkeypatch):
+    """Write an extract with that many customers. Its facts fill ten tasks' shares, and one card has a third of them."""
+    monkeypatch.setattr(join_operators, "MAX_TASK_BYTES", FACTS * CITY_WIDTH // 10)
+
+    def write(customers):
+        return write_extract(
+            tmp_path,
+            raw_transactions=[
+                row | {"client_id": n % customers, "card_id": n if n % 3 else 0, "mcc": 5411}
+                for n, row in enumerate(wide_transactions(FACTS, CITY_WIDTH))
+            ],
+            fraud_labels=[{"entry_no": n, "transaction_id": n, "label": "No"} for n in range(FACTS)],
+            raw_users=[{"id": n, "current_age": 40} for n in range(customers)],
+            raw_cards=[{"id": n, "card_type": "Debit"} for n in range(FACTS)],
+            mcc_codes=[{"mcc_code": 5411}],
+        )
+
+    return write
+
+
+def test_large_lookups_are_shared_out_and_move_no_unused_column(spark, settings, portfolio):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stages = stages_of(spark, lambda: JOBS["fraud_risk_relativities"](spark, portfolio(customers=5)).collect())
+    assert max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages) < FACTS / 3
+    assert max(stage.shuffleWriteBytes() for stage in stages) < FACTS * CITY_WIDTH / 2
