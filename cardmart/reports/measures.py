@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.arithmetic import amount_sum, count_sum, money_sum, ratio
 from cardmart.model.analysis import DECILES, by_value
 from cardmart.model.star import ATTRIBUTES, Star, StoredStar
-from cardmart.operators.joins import join_matching_nulls
+from cardmart.operators.joins import fits_broadcast, join_matching_nulls
 from cardmart.operators.ranking import rank_rows, tile
 from cardmart.reports.filter_context import (
     CUSTOMER_ATTRIBUTES,
@@ -136,7 +136,10 @@ def _cells(star: Star, context: FilterContext, parts: Sequence[str], per_custome
     grain = dict.fromkeys(["selection", *filter(None, [late_key]), *(n for n in context.by if n not in late)])
     cells = facts.groupBy(*grain).agg(*map(_over_facts, parts))
     if late:
-        cells = cells.join(star.attributes_of(late_key, late), late_key, "left").where(context.passes(late))
+        lookup = star.attributes_of(late_key, late)
+        if not fits_broadcast(lookup):
+            lookup = lookup.repartition(star.join_tasks, late_key)
+        cells = cells.join(lookup, late_key, "left").where(context.passes(late))
     return cells
 
 

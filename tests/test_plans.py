@@ -85,3 +85,10 @@ def test_large_lookups_are_shared_out_and_move_no_unused_column(spark, settings,
     stages = stages_of(spark, lambda: JOBS["fraud_risk_relativities"](spark, portfolio(customers=5)).collect())
     assert max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages) < FACTS / 3
     assert max(stage.shuffleWriteBytes() for stage in stages) < FACTS * CITY_WIDTH / 2
+
+
+def test_the_sums_of_many_customers_are_shared_out_for_their_join(spark, settings, portfolio):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stages = stages_of(spark, lambda: JOBS["segment_leaders"](spark, portfolio(customers=FACTS)).collect())
+    joins = [stage for stage in stages if stage.shuffleReadRecords() > FACTS]
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in joins) < FACTS / 3
